@@ -19,7 +19,7 @@ def split_ticket(unit: str | Column, salt: str, algorithm: str = "blake2b") -> C
     """The ticket for the 8-byte big-endian digest of the UTF-8 text ``<id>|<salt>``."""
     text = F.concat(level(unit), F.lit(KEY_SEPARATOR + salt)).cast("binary")
     if algorithm == "blake2b":
-        digest = F.pandas_udf(kernels.blake2b_64, "bigint")(text)
+        digest = F.arrow_udf(kernels.blake2b_64, "bigint")(text)
     elif algorithm == "md5":
         digest = F.conv(F.substring(F.md5(text), 1, 16), 16, -10).cast("bigint")
     else:

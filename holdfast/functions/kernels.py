@@ -4,7 +4,7 @@ import hashlib
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 from holdfast.session import ship_with_tasks
 
@@ -17,16 +17,22 @@ _NEGLIGIBLE_BEYOND = 4.4
 _FIRST_PATH_WEIGHT = 2.0**-850
 
 
-def blake2b_64(texts: pd.Series) -> pd.Series:
+def blake2b_64(texts: pa.Array) -> pa.Array:
     """The 8-byte BLAKE2b digest of each text, read as a big-endian signed long."""
-    digests = b"".join([hashlib.blake2b(text, digest_size=8).digest() for text in texts])
-    return pd.Series(np.frombuffer(digests, dtype=">i8").astype(np.int64))
+    digests = [hashlib.blake2b(text, digest_size=8).digest() for text in texts.to_pylist()]
+    return _to_arrow(np.frombuffer(b"".join(digests), dtype=">i8").astype(np.int64))
 
 
-def ks_p_values(statistic: pd.Series, first_n: pd.Series, second_n: pd.Series) -> pd.Series:
+def ks_p_values(statistic: pa.Array, first_n: pa.Array, second_n: pa.Array) -> pa.Array:
     """:func:`ks_p_value` for a batch of tests."""
-    tests = zip(statistic, first_n, second_n)
-    return pd.Series([ks_p_value(d, int(m), int(n)) for d, m, n in tests], dtype="float64")
+    tests = (column.to_pylist() for column in (statistic, first_n, second_n))
+    return _to_arrow(np.fromiter(map(ks_p_value, *tests), np.float64))
+
+
+def _to_arrow(values: np.ndarray) -> pa.Array:
+    """Wrap the buffer. ``pa.array`` would make every new worker import pandas first."""
+    data_type = pa.from_numpy_dtype(values.dtype)
+    return pa.Array.from_buffers(data_type, len(values), [None, pa.py_buffer(values)])
 
 
 def ks_p_value(statistic: float, m: int, n: int) -> float:

@@ -33,7 +33,7 @@ def chi2_p_value(chi2: str) -> Column:
 
 def ks_p_value(statistic: str, first_n: str, second_n: str) -> Column:
     """Two-sided p-value of a two-sample Kolmogorov-Smirnov statistic; one input row per test."""
-    return F.pandas_udf(kernels.ks_p_values, "double")(statistic, first_n, second_n)
+    return F.arrow_udf(kernels.ks_p_values, "double")(statistic, first_n, second_n)
 
 
 def fdr_q_value(p_value: str, by: Sequence[str] = ()) -> Column:

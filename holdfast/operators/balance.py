@@ -190,16 +190,12 @@ def strongest_signals(report: DataFrame, by: Sequence[str] = (), top: int = TOP_
 def group_sizes(subjects: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Size and share of every group label, null included; ``sort_no`` 1 is the largest."""
     sizes = subjects.groupBy(*by, "experiment_group").agg(F.count("*").alias("subs_cnt"))
-    ranked = running_totals(
-        sizes.withColumn("labels", F.lit(1)),
-        by,
-        [F.desc("subs_cnt"), F.asc_nulls_last("experiment_group")],
-        ["subs_cnt", "labels"],
-    )
-    return ranked.select(
-        *sizes.columns,
-        ratio("subs_cnt", "subs_cnt_total").alias("subs_share"),
-        F.col("labels_upto").cast("int").alias("sort_no"),
+    largest_first = [F.desc("subs_cnt"), F.asc_nulls_last("experiment_group")]
+    return sizes.withColumns(
+        {
+            "subs_share": ratio("subs_cnt", within(by, F.sum("subs_cnt"))),
+            "sort_no": position(*largest_first, by=by),
+        }
     )
 
 

@@ -44,24 +44,25 @@ def campaign_members(
     rules = campaigns.select(
         "campaign_id",
         F.col("baseline_dt").alias("dt"),
+        F.add_months("baseline_dt", 1).alias("later_dt"),
         *[f"target_{name}" for name in TARGET_COLUMNS],
     )
-    rows = mart.where(F.col("dt").isin(distinct_dates(rules, "dt")))
+    before = mart.where(F.col("dt").isin(distinct_dates(rules, "dt")))
+    after = mart.where(F.col("dt").isin(distinct_dates(rules, "later_dt")))
     population = (
         Lookup(rules, ["dt"])
-        .attach(rows, "inner", meets_rule)
-        .groupBy("campaign_id", "dt", "subs_id")
+        .attach(before, "inner", meets_rule)
+        .groupBy("campaign_id", "dt", "later_dt", "subs_id")
         .agg(*[F.min(level(name)).alias(name) for name in segments])
     )
     members = with_group(population, ledger, "dt").where(F.col("experiment_group").isin(*GROUPS))
 
     value = F.min(finite(metric))
-    later = subscriber_months(mart, {"outcome": value, "active": any_active().cast("double")})
-    is_known = F.col("later_dt").isin(distinct_dates(mart, "dt"))
+    outcomes = subscriber_months(after, {"outcome": value, "active": any_active().cast("double")})
+    is_known = F.col("later_dt").isin(distinct_dates(after, "dt"))
     return (
-        members.join(subscriber_months(rows, {"baseline": value}), ["dt", "subs_id"], "left")
-        .withColumn("later_dt", F.add_months("dt", 1))
-        .join(later.withColumnRenamed("dt", "later_dt"), ["later_dt", "subs_id"], "left")
+        members.join(subscriber_months(before, {"baseline": value}), ["dt", "subs_id"], "left")
+        .join(outcomes.withColumnRenamed("dt", "later_dt"), ["later_dt", "subs_id"], "left")
         .fillna(0.0, ["baseline", "outcome", "active"])
         .withColumns({name: F.when(is_known, F.col(name)) for name in ("outcome", "active")})
         .drop("dt", "later_dt")

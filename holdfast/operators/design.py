@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.config import CANDIDATE_STRATA, CORE_STRATA
-from holdfast.functions.values import first_match, level, percent, strata_key, total
+from holdfast.functions.values import first_match, level, strata_key
 from holdfast.operators.policy import EXCLUDE, KS_CHECK, names_field, present_fields
 from holdfast.operators.quantiles import interpolated
 from holdfast.operators.reshape import aggregate_by_value, literal, melt, position, within
 from holdfast.sources.staging import stage
 
 SMALL_SIZES = (5, 10, 20, 50)
+SIZE_PERCENTILES = {"median_strata_size": 0.5, "p10_strata_size": 0.1, "p90_strata_size": 0.9}
 FRAGMENTATION = ("median_strata_size", "rows_share_lt_10_pct", "rows_share_lt_20_pct")
 
 
@@ -126,21 +127,20 @@ def size_statistics(strata: DataFrame, by: Sequence[str], summed: Sequence[str]
     totals = classes.withColumns(
         {"strata_upto": F.sum("strata").over(group), "strata_total": F.sum("strata").over(whole)}
     )
-    size, rows = F.col("size"), F.col("size") * F.col("strata")
-    return totals.groupBy(*by).agg(
-        F.sum("strata").alias("n_strata"),
-        (F.sum(rows) / F.sum("strata")).alias("mean_strata_size"),
-        interpolated("size", "strata", 0.5).alias("median_strata_size"),
-        interpolated("size", "strata", 0.1).alias("p10_strata_size"),
-        interpolated("size", "strata", 0.9).alias("p90_strata_size"),
-        F.max(size).alias("largest_stratum"),
-        *[total("strata", size < k).alias(f"strata_lt_{k}") for k in SMALL_SIZES],
-        *[
-            percent(total(rows, size < k), F.sum(rows)).alias(f"rows_share_lt_{k}_pct")
-            for k in SMALL_SIZES
-        ],
-        *[F.sum(name).alias(name) for name in summed],
-    )
+    figures = [
+        "sum(strata) AS n_strata",
+        "sum(size * strata) / sum(strata) AS mean_strata_size",
+        "max(size) AS largest_stratum",
+        *[f"sum({name}) AS {name}" for name in summed],
+    ]
+    for limit in SMALL_SIZES:
+        small = f"IF(size < {limit}, strata, 0)"
+        figures += [
+            f"sum({small}) AS strata_lt_{limit}",
+            f"100 * sum(size * {small}) / sum(size * strata) AS rows_share_lt_{limit}_pct",
+        ]
+    percentiles = [interpolated("size", "strata", p).alias(n) for n, p in SIZE_PERCENTILES.items()]
+    return totals.groupBy(*by).agg(*map(F.expr, figures), *percentiles)
 
 
 def compare_designs(

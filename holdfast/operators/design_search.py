@@ -129,7 +129,7 @@ def collapse_small_strata(
 
 def column_stability(mart: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per month and column: how many subscribers changed level since the month before."""
-    months = subscriber_months(mart, {name: F.min(level(name)) for name in columns})
+    months = stage(subscriber_months(mart, {name: F.min(level(name)) for name in columns}))
     earlier = months.withColumnsRenamed({name: f"earlier_{name}" for name in ["dt", *columns]})
     changes = (
         months.withColumn("earlier_dt", F.add_months("dt", -1))

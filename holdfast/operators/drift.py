@@ -56,7 +56,7 @@ def cohort_attrition(mart: DataFrame, ledger: DataFrame) -> DataFrame:
     cohort = ["cohort_dt", "experiment_group"]
     order = ["cohort_dt", "created_at", "experiment_group"]
     rows = ledger.withColumnRenamed("assignment_dt", "cohort_dt").select("subs_id", *order)
-    first = first_row(rows, ["subs_id"], [F.col(name) for name in order])
+    first = first_row(rows, ["subs_id"], order)
     members = stage(first.where(F.col("experiment_group").isin(*GROUPS)).drop("created_at"))
     seen = (
         subscriber_months(mart, {"active": any_active()})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.config import DEFAULT_RULES, EligibilityRules
 from holdfast.functions.values import first_match, total
+from holdfast.operators.lookup import Lookup
 from holdfast.operators.ranking import first_row
 from holdfast.sources.schemas import require_columns
 
@@ -22,53 +23,51 @@ SNAPSHOT_COLUMNS = (
 PACKAGE_COLUMNS = ("subscription_id", "package_code", "subspack_deactivated_at")
 
 
-def eligible_ids(
-    snapshots: DataFrame,
-    packages: DataFrame,
-    carriers: DataFrame,
-    rules: EligibilityRules = DEFAULT_RULES,
-) -> DataFrame:
-    """One row per month ``dt`` and ``subs_id`` that is eligible on the month's last day.
-
-    One and the same line must be live, commercial and own-brand. Lines are reduced to ids before
-    the join on the id, so a reseller's pool of lines is a single row by then.
-    """
-    lines = month_end_lines(snapshots).where(
-        F.col("subs_id").isNotNull() & is_live() & is_commercial(rules)
-    )
-    own_brand = lines.join(excluded_numbers(carriers, rules), "subs_msisdn", "left_anti")
-    candidates = own_brand.select("dt", "subs_id").distinct()
-    return candidates.join(machine_lines(packages, rules), _is_machine(), "left_anti")
+class Eligibility:
+    """The exclusion rules with their side tables, prepared once for any number of snapshots."""
 
+    def __init__(
+        self, packages: DataFrame, carriers: DataFrame, rules: EligibilityRules = DEFAULT_RULES
+    ) -> None:
+        self._machines = machine_lines(packages, rules)
+        self._excluded_numbers = Lookup(excluded_numbers(carriers, rules), ["subs_msisdn"])
+        self._is_commercial = is_commercial(rules)
 
-def eligibility_funnel(
-    snapshots: DataFrame,
-    packages: DataFrame,
-    carriers: DataFrame,
-    rules: EligibilityRules = DEFAULT_RULES,
-) -> DataFrame:
-    """Per month, the number of ids left after each exclusion in turn.
+    def ids(self, snapshots: DataFrame) -> DataFrame:
+        """One row per month ``dt`` and ``subs_id`` that is eligible on the month's last day.
 
-    Each line is scored by how many filters it passes in a row and each id by its best line, which
-    takes one aggregation instead of five distinct counts.
-    """
-    excluded = excluded_numbers(carriers, rules).withColumn("is_excluded", F.lit(True))
-    lines = month_end_lines(snapshots).join(excluded, "subs_msisdn", "left")
-    own_brand = is_live() & F.col("is_excluded").isNull()
-    passed = first_match([(own_brand & is_commercial(rules), 3), (own_brand, 2), (is_live(), 1)], 0)
-    ids = lines.groupBy("dt", "subs_id").agg(F.max(passed).alias("passed"))
-    steps = {
-        "listed": F.col("passed") >= 0,
-        "live": F.col("passed") >= 1,
-        "own_brand": F.col("passed") >= 2,
-        "commercial": F.col("passed") >= 3,
-        "eligible": (F.col("passed") >= 3) & F.col("machine_id").isNull(),
-    }
-    return (
-        ids.join(machine_lines(packages, rules), _is_machine(), "left")
-        .groupBy("dt")
-        .agg(*[F.count(F.when(left, F.col("subs_id"))).alias(n) for n, left in steps.items()])
-    )
+        One and the same line must be live, commercial and own-brand. Lines are reduced to ids
+        before the join on the id, so a reseller's pool of lines is a single row by then.
+        """
+        lines = month_end_lines(snapshots).where(
+            F.col("subs_id").isNotNull() & is_live() & self._is_commercial
+        )
+        own_brand = self._excluded_numbers.attach(lines, "left_anti")
+        candidates = own_brand.select("dt", "subs_id").distinct()
+        return candidates.join(self._machines, _is_machine(), "left_anti")
+
+    def funnel(self, snapshots: DataFrame) -> DataFrame:
+        """Per month, the number of ids left after each exclusion in turn.
+
+        Each line is scored by how many filters it passes in a row and each id by its best line,
+        which takes one aggregation instead of five distinct counts.
+        """
+        lines = self._excluded_numbers.attach(month_end_lines(snapshots))
+        own_brand = is_live() & F.col("is_excluded").isNull()
+        scores = [(own_brand & self._is_commercial, 3), (own_brand, 2), (is_live(), 1)]
+        ids = lines.groupBy("dt", "subs_id").agg(F.max(first_match(scores, 0)).alias("passed"))
+        steps = {
+            "listed": F.col("passed") >= 0,
+            "live": F.col("passed") >= 1,
+            "own_brand": F.col("passed") >= 2,
+            "commercial": F.col("passed") >= 3,
+            "eligible": (F.col("passed") >= 3) & F.col("machine_id").isNull(),
+        }
+        return (
+            ids.join(self._machines, _is_machine(), "left")
+            .groupBy("dt")
+            .agg(*[F.count(F.when(left, F.col("subs_id"))).alias(n) for n, left in steps.items()])
+        )
 
 
 def population_flow(eligible: DataFrame, months: DataFrame) -> DataFrame:
@@ -83,8 +82,8 @@ def population_flow(eligible: DataFrame, months: DataFrame) -> DataFrame:
         "returned",
     )
     departure = F.when(~F.col("after").eqNullSafe(next_month), "left")
-    moves = stays.select(F.stack(F.lit(2), month, arrival, next_month, departure).alias("dt", "move"))
-    move = F.col("move")
+    both = F.stack(F.lit(2), month, arrival, next_month, departure)
+    moves, move = stays.select(both.alias("dt", "move")), F.col("move")
     return (
         months.join(moves.groupBy("dt", "move").count(), "dt", "left")
         .groupBy("dt")
@@ -106,7 +105,7 @@ def one_row_per_id(mart: DataFrame, columns: Sequence[str], keys: Sequence[str])
     rows = mart.select(*keys, *columns)
     floating = [name for name, data_type in rows.dtypes if data_type in ("float", "double")]
     rows = rows.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in floating})
-    order = [part for name in columns for part in (F.isnull(name), F.col(name))]
+    order = [part for name in columns for part in (F.isnull(name), name)]
     return first_row(rows, keys, order)
 
 
@@ -138,7 +137,7 @@ def excluded_numbers(carriers: DataFrame, rules: EligibilityRules = DEFAULT_RULE
     """The phone numbers of the excluded carrier, as ``subs_msisdn``."""
     require_columns(carriers, ["msisdn", "carrier"], "The carrier dictionary")
     excluded = carriers.where(F.col("carrier") == rules.excluded_carrier)
-    return excluded.select(F.col("msisdn").alias("subs_msisdn"))
+    return excluded.select(F.col("msisdn").alias("subs_msisdn"), F.lit(True).alias("is_excluded"))
 
 
 def machine_lines(packages: DataFrame, rules: EligibilityRules = DEFAULT_RULES) -> DataFrame:

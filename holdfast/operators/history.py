@@ -46,9 +46,7 @@ def latest_assignments(ledger: DataFrame, as_of: date | None = None) -> DataFram
     """
     if as_of is not None:
         ledger = ledger.where(F.col("assignment_dt") <= as_of)
-    decisive = ("subs_id", "assignment_dt", "created_at", "experiment_group")
-    order = [newest_first("assignment_dt"), newest_first("created_at"), F.col("experiment_group")]
-    order += [F.col(name) for name in LEDGER_COLUMNS if name not in decisive]
+    order = [newest_first("assignment_dt"), newest_first("created_at"), "experiment_group"]
     return first_row(ledger.select(*LEDGER_COLUMNS), ["subs_id"], order)
 
 

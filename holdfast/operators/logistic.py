@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.operators.reshape import melt
 from holdfast.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -105,22 +106,26 @@ def fit_logistic(
 
 
 def _starting_models(data: DataFrame, features: Sequence[str]) -> dict[int, LogisticModel]:
-    spreads = [f"IF(max({name}) > min({name}), 1 / stddev_pop({name}), 0)" for name in features]
-    moments = data.groupBy("_population").agg(
-        F.count("*").alias("n"),
-        F.avg("_label").alias("rate"),
-        F.array(*map(F.avg, features)).alias("means"),
-        F.array(*map(F.expr, spreads)).alias("inverse_scales"),
+    """For each population with both labels, the model that predicts its base rate."""
+    long = melt(data, ["_population"], {name: F.col(name) for name in ["_label", *features]})
+    moments = long.groupBy("_population", "feature").agg(
+        F.expr("count(*) AS n"),
+        F.expr("avg(value) AS mean"),
+        F.expr("IF(max(value) > min(value), 1 / stddev_pop(value), 0) AS inverse_scale"),
     )
+    populations = defaultdict(dict)
+    for row in moments.collect():
+        populations[row["_population"]][row.feature] = row
     return {
-        row["_population"]: LogisticModel(
+        key: LogisticModel(
             tuple(features),
-            row.n,
-            np.array(row.means),
-            np.array(row.inverse_scales),
-            np.array([np.log(row.rate / (1 - row.rate))] + [0.0] * len(features)),
+            label.n,
+            np.array([columns[name].mean for name in features]),
+            np.array([columns[name].inverse_scale for name in features]),
+            np.array([np.log(label.mean / (1 - label.mean))] + [0.0] * len(features)),
         )
-        for row in moments.where("rate > 0 AND rate < 1").collect()
+        for key, columns in populations.items()
+        if (label := columns["_label"]).inverse_scale
     }
 
 

@@ -7,7 +7,7 @@ then computed from these counts, which are usually far smaller than the table.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import cached_property
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from holdfast.functions.dates import DATE_TYPES, utc_date
-from holdfast.functions.values import column, finite, level, percent, ratio, total
+from holdfast.functions.values import column, finite, level, percent, quoted, ratio, total
 from holdfast.operators.quantiles import exact_quantiles
 from holdfast.operators.reshape import (
     aggregate_by_value,
@@ -56,7 +56,7 @@ def value_counts(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The value is given as ``number``, ``day`` or ``text``, whichever apply. Null, NaN and the
     infinities have ``is_missing`` set. Columns are counted in their own type, so that 64-bit ids
-    and long decimals stay distinct; each type's columns are read by one scan.
+    and long decimals stay distinct.
     """
     by_type: dict[str, list[StructField]] = defaultdict(list)
     for field in frame.schema:
@@ -77,8 +77,8 @@ def _counting_type(field: StructField) -> str:
 def _count_type(
     frame: DataFrame, by: Sequence[str], fields: Sequence[StructField], data_type: str
 ) -> DataFrame:
-    values = {field.name: column(field.name).cast(data_type) for field in fields}
-    counts = aggregate_by_value(frame, by, values, F.count("*").alias("rows"))
+    values = {f.name: F.expr(f"CAST({quoted(f.name)} AS {data_type})") for f in fields}
+    counts = _count_each(frame, by, values)
     kind, value, nothing = kind_of(fields[0]), F.col("value"), F.lit(None)
     usable = finite(value) if kind == NUMERIC else value
     is_label = kind != TEMPORAL and data_type != "double"
@@ -93,6 +93,10 @@ def _count_type(
     )
 
 
+def _count_each(frame: DataFrame, by: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    return aggregate_by_value(frame, by, values, F.count("*").alias("rows"), in_column_groups=True)
+
+
 def summarize(frame: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """One row per column: its type, gaps, cardinality, zeros, range and placeholder dates."""
     counts = value_counts(frame) if counts is None else counts
@@ -236,8 +240,7 @@ def missing_report(frame: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
 
 def top_levels(frame: DataFrame, columns: Sequence[str], top: int) -> DataFrame:
     """Each column's ``top`` commonest levels and their percentage of all rows."""
-    levels = {name: level(name) for name in columns}
-    return commonest(aggregate_by_value(frame, [], levels, F.count("*").alias("rows")), top)
+    return commonest(_count_each(frame, [], {name: level(name) for name in columns}), top)
 
 
 def commonest(counts: DataFrame, top: int) -> DataFrame:

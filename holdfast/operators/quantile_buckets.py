@@ -30,6 +30,11 @@ class QuantileBands:
     labels: tuple[str, ...]
     zero_label: str
 
+    def cuts_below(self, place: Column, cuts: str) -> Column:
+        """How many elements of the array column ``cuts`` lie below ``place``."""
+        below = [(place > F.get(cuts, k)).eqNullSafe(True) for k in range(len(self.labels) - 1)]
+        return sum((is_below.cast("int") for is_below in below), F.lit(0))
+
     def label(self, cuts_passed: Column) -> Column:
         """The label of a value that lies above ``cuts_passed`` of the cuts."""
         value = finite(self.source)
@@ -72,7 +77,7 @@ def with_quantile_buckets(
     labels = {}
     for name, band in bands.items():
         place = F.struct(finite(band.source).alias("value"), id_column)
-        labels[name] = band.label(_cuts_passed(F.col(f"_{name}_cuts"), place))
+        labels[name] = band.label(band.cuts_below(place, f"_{name}_cuts"))
     return rows.withColumns(labels).drop(*[f"_{name}_cuts" for name in bands])
 
 
@@ -88,7 +93,7 @@ def with_estimated_buckets(
     shares = [k / len(band.labels) for k in range(1, len(band.labels))]
     estimate = F.percentile_approx(value, shares, EDGE_ACCURACY).alias("_edges")
     edges = Lookup(units.where(value > 0).groupBy(*by).agg(estimate), by)
-    passed = _cuts_passed(F.col("_edges"), value)
+    passed = band.cuts_below(value, "_edges")
     added = {name: band.label(passed), "upper_edge": F.when(value > 0, F.get("_edges", passed))}
     return edges.attach(units).withColumns(added).drop("_edges")
 
@@ -104,9 +109,10 @@ def _bucket_cuts(
     bins = positives.groupBy(*keys).agg(
         F.least(F.count_distinct("value"), label_counts[F.col("feature")]).cast("int").alias("bins")
     )
-    cut_ranks = F.expr(
-        "transform(slice(sequence(1, bins), 1, bins - 1), k -> k * (rows_total - 1) div bins + 1)"
-    )
+    cut_ranks = [
+        f"IF({k} < bins, {k} * (rows_total - 1) div bins + 1, NULL)"
+        for k in range(1, max(len(band.labels) for band in bands.values()))
+    ]
     last_members = running_totals(
         Lookup(bins, keys).attach(positives, "inner").withColumn("rows", F.lit(1)),
         [*keys, "bins"],
@@ -120,7 +126,3 @@ def _bucket_cuts(
     return last_members.groupBy(*by).agg(
         *[F.collect_list(F.when(F.col("feature") == n, cut)).alias(f"_{n}_cuts") for n in bands]
     )
-
-
-def _cuts_passed(cuts: Column, place: Column) -> Column:
-    return F.coalesce(F.array_size(F.filter(cuts, lambda cut: place > cut)), F.lit(0))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +13,16 @@ from holdfast.operators.ranking import running_totals
 
 def interpolated(value: str, weight: str, p: float) -> Column:
     """Aggregate the ``p`` quantile of ``value`` from the output of :func:`running_totals`."""
-    upto, total = F.col(f"{weight}_upto"), F.col(f"{weight}_total")
-    index = (total - 1) * p
-    lower = F.min(F.when(upto > F.floor(index), F.col(value)))
-    upper = F.min(F.when(upto > F.ceil(index), F.col(value)))
-    return lower + (upper - lower) * F.max(index - F.floor(index))
+    index = f"({weight}_total - 1) * {p}D"
+    lower = f"min({value}) FILTER (WHERE {weight}_upto > floor({index}))"
+    upper = f"min({value}) FILTER (WHERE {weight}_upto > ceil({index}))"
+    return F.expr(f"{lower} + ({upper} - {lower}) * max({index} - floor({index}))")
 
 
-def holds_rank(ranks: Column, weight: str) -> Column:
-    """Whether a row of running totals covers any of the given ranks, counted from 1."""
-    upto = F.col(f"{weight}_upto")
-    return F.exists(ranks, lambda rank: (upto - F.col(weight) < rank) & (rank <= upto))
+def holds_rank(ranks: Iterable[str], weight: str) -> Column:
+    """Whether a row of running totals covers any of some ranks: SQL expressions, counted from 1."""
+    covers = [f"{rank} BETWEEN {weight}_upto - {weight} + 1 AND {weight}_upto" for rank in ranks]
+    return F.expr(" OR ".join(covers) or "false")
 
 
 def exact_quantiles(
@@ -39,8 +38,11 @@ def exact_quantiles(
     ``percentile`` would gather a group's values in the memory of one task; here only the few
     values around each wanted rank are ever sorted.
     """
-    indexes = [(F.col(f"{weight}_total") - 1) * p for p in probabilities.values()]
-    ranks = F.array(*[side(index) + 1 for index in indexes for side in (F.floor, F.ceil)])
+    ranks = [
+        f"{side}(({weight}_total - 1) * {p}D) + 1"
+        for p in probabilities.values()
+        for side in ("floor", "ceil")
+    ]
     neighbours = running_totals(
         counts.where(F.col(value).isNotNull()).select(*by, value, weight),
         by,

@@ -21,14 +21,16 @@ from holdfast.sources.staging import stage
 _BAND_DEVIATIONS = 8
 
 
-def first_row(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep each key's row that sorts first by ``order``, ascending.
+def first_row(frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Keep each key's row that sorts first by ``order``, and then by its other columns.
 
     This is an aggregate, so a key with millions of rows leaves each task as a single row.
     """
     others = [name for name in frame.columns if name not in keys]
-    first = F.min_by(F.struct(*others), F.struct(*order)).alias("_first")
-    return frame.groupBy(*keys).agg(first).select(*keys, "_first.*")
+    named = [item for item in order if isinstance(item, str)]
+    row = F.struct(*order, *[name for name in others if name not in named])
+    first = frame.groupBy(*keys).agg(F.min(row).alias("_first"))
+    return first.select(*keys, *[f"_first.{name}" for name in others])
 
 
 def largest_group(frame: DataFrame, by: Sequence[str]) -> int:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
@@ -10,12 +11,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+COLUMNS_PER_GROUP = 14
+MAX_COLUMN_GROUPS = 6
+
 
 def melt(
     frame: DataFrame, keep: Sequence[str], values: Mapping[str, Column], name: str = "feature"
 ) -> DataFrame:
     """One row per input row and entry of ``values``: ``keep``, the entry's name and ``value``."""
-    long = frame.select(*keep, _numbered(values))
+    long = frame.select(*keep, F.posexplode(F.array(*values.values())).alias("_position", "value"))
     return long.select(*keep, _name_at_position(values).alias(name), "value")
 
 
@@ -25,15 +29,32 @@ def aggregate_by_value(
     values: Mapping[str, Column],
     *aggregates: Column,
     name: str = "feature",
+    in_column_groups: bool = False,
 ) -> DataFrame:
-    """Group by each entry of ``values`` in one scan: ``by``, its name, ``value``, the aggregates.
+    """Group by each entry of ``values`` at once: ``by``, its name, ``value`` and the aggregates.
 
     Equal values are combined before the shuffle, so a value that fills most of a column costs
-    one row per task. Names are attached afterwards, which keeps the grouping key short.
+    one row per task. Names are attached afterwards, which keeps the grouping key short. Set
+    ``in_column_groups`` if the entries are many columns of a stored table.
     """
-    long = frame.select("*", _numbered(values, "_value"))
-    grouped = long.groupBy(*by, "_position", F.col("_value").alias("value")).agg(*aggregates)
-    return grouped.withColumn(name, _name_at_position(values)).drop("_position")
+    names = list(values)
+    parts = []
+    for group in column_groups(names) if in_column_groups else [names]:
+        numbered = F.posexplode(F.array(*[values[n] for n in group])).alias("_index", "_value")
+        place = F.col("_index") + names.index(group[0])
+        parts.append(frame.select("*", numbered).withColumn("_position", place))
+    grouped = stack(parts).groupBy(*by, "_position", F.col("_value").alias("value"))
+    return grouped.agg(*aggregates).withColumn(name, _name_at_position(values)).drop("_position")
+
+
+def column_groups(names: Sequence[str]) -> list[Sequence[str]]:
+    """Cut a wide table's columns into a few groups, to be read by separate tasks.
+
+    A columnar table is still read only once in total. Each task then holds less state and runs
+    shorter generated code, and a table stored in few pieces keeps more cores busy.
+    """
+    count = min(MAX_COLUMN_GROUPS, math.ceil(len(names) / COLUMNS_PER_GROUP))
+    return [names[len(names) * k // count : len(names) * (k + 1) // count] for k in range(count)]
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -79,9 +100,5 @@ def literal_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) ->
     )
 
 
-def _numbered(values: Mapping[str, Column], value: str = "value") -> Column:
-    return F.posexplode(F.array(*values.values())).alias("_position", value)
-
-
 def _name_at_position(values: Mapping[str, Column]) -> Column:
     return literal(list(values), "array<string>")[F.col("_position")]

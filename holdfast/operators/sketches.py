@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.values import quoted, ratio
 from holdfast.operators.profile import MAX_LEVELS, QUANTILES
-from holdfast.operators.reshape import melt, within
+from holdfast.operators.reshape import column_groups, literal, stack, within
 
 # HyperLogLog with 2**14 registers: a standard error of 0.8% of the count.
 HLL_LOG_REGISTERS = 14
@@ -91,22 +91,20 @@ def _sketch_columns(
     merge: Callable[[Column], Column],
 ) -> DataFrame:
     """Per ``by`` and named SQL expression: its merged ``sketch`` and its non-null count ``n``."""
-    slots = {name: f"_value_{index}" for index, name in enumerate(values)}
-    prepared = frame.selectExpr(
-        *map(quoted, by),
-        f"spark_partition_id() % {MERGE_SHARDS} AS _shard",
-        *[f"{values[name]} AS {slot}" for name, slot in slots.items()],
-    )
-    shards = prepared.groupBy(*by, "_shard").agg(
-        *[
-            F.expr(f"struct({build.format(slot)} AS sketch, count({slot}) AS n) AS {slot}")
-            for slot in slots.values()
-        ]
-    )
+    shards = frame.groupBy(*by, (F.spark_partition_id() % MERGE_SHARDS).alias("_shard"))
+    parts = []
+    for group in column_groups(list(values)):
+        states = ", ".join(
+            f"struct({build.format(values[name])} AS sketch, count({values[name]}) AS n)"
+            for name in group
+        )
+        named = F.map_from_arrays(literal(group, "array<string>"), F.expr(f"array({states})"))
+        sketched = shards.agg(named.alias("states"))
+        parts.append(sketched.select(*by, F.explode("states").alias("feature", "state")))
     return (
-        melt(shards, by, {name: F.col(slot) for name, slot in slots.items()})
+        stack(parts)
         .groupBy(*by, "feature")
-        .agg(merge(F.col("value.sketch")).alias("sketch"), F.sum("value.n").alias("n"))
+        .agg(merge(F.col("state.sketch")).alias("sketch"), F.sum("state.n").alias("n"))
     )
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import parse_month
+from holdfast.session import concurrently
 from holdfast.sources.files import exists, write_parquet
 from holdfast.sources.warehouse import SQL_FOLDER, Warehouse
 
@@ -54,7 +56,9 @@ def export_snapshots(
     unknown = [name for name in tables if name not in SNAPSHOT_TABLES]
     if unknown:
         raise ValueError(f"Cannot export {', '.join(unknown)}; use {', '.join(SNAPSHOT_TABLES)}")
-    return {name: _export_table(warehouse, name, day, f"{output_dir}/{day}") for name in tables}
+    folder = f"{output_dir}/{day}"
+    exports = {name: partial(_export_table, warehouse, name, day, folder) for name in tables}
+    return concurrently(warehouse.spark, exports)
 
 
 def _export_table(warehouse: Warehouse, name: str, day: date, folder: str) -> str | None:

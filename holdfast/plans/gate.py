@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.config import HoldoutConfig
+from holdfast.config import DEFAULT_CONFIG, HoldoutConfig
 from holdfast.operators.balance import check_split
-from holdfast.operators.ledger_audit import NAMED_IDS
+from holdfast.operators.ledger_audit import NAMED_IDS, recheck_batches
 from holdfast.session import concurrently
+from holdfast.sources.staging import stage
+from holdfast.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 
 def refusal_reasons(
@@ -34,6 +39,17 @@ def refusal_reasons(
     return [reason for reasons in found.values() for reason in reasons]
 
 
+def audit_batches(
+    warehouse: Warehouse, history: DataFrame, config: HoldoutConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Test every stored batch after the fact; log each failed test and return the verdicts."""
+    one_row_per_batch = stage(recheck_batches(history, warehouse["monthly_mart"], config))
+    for month, errors in sorted(one_row_per_batch.select("assignment_dt", "errors").collect()):
+        for error in errors:
+            log.warning("The batch for %s should have been stopped. %s", month, error)
+    return one_row_per_batch
+
+
 def _name_ids(problem: str, offenders: DataFrame) -> list[str]:
     first = offenders.select("subs_id").orderBy("subs_id").take(NAMED_IDS)
     named = ", ".join(str(row.subs_id) for row in first)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.config import DEFAULT_CONFIG, HoldoutConfig
 from holdfast.functions.buckets import source_columns
 from holdfast.functions.dates import month_end
-from holdfast.operators.eligibility import SNAPSHOT_COLUMNS, eligible_ids, one_row_per_id
+from holdfast.operators.eligibility import SNAPSHOT_COLUMNS, Eligibility, one_row_per_id
 from holdfast.operators.history import attach_history
 from holdfast.sources.schemas import require_columns
 from holdfast.sources.warehouse import Warehouse
@@ -41,6 +41,12 @@ SLICE_COLUMNS = (
 )
 
 
+def eligibility_of(warehouse: Warehouse, config: HoldoutConfig = DEFAULT_CONFIG) -> Eligibility:
+    """The exclusion rules, with the warehouse's packages and carrier dictionary."""
+    packages, carriers = warehouse["subscription_packages"], warehouse["carrier_numbers"]
+    return Eligibility(packages, carriers, config.eligibility)
+
+
 def eligible_in(
     warehouse: Warehouse,
     months: Sequence[date] | None = None,
@@ -51,8 +57,7 @@ def eligible_in(
     require_columns(snapshots, SNAPSHOT_COLUMNS, "The subscription snapshot")
     if months is not None:
         snapshots = snapshots.where(F.col("eff_dt").isin([month_end(month) for month in months]))
-    packages, carriers = warehouse["subscription_packages"], warehouse["carrier_numbers"]
-    return eligible_ids(snapshots, packages, carriers, config.eligibility)
+    return eligibility_of(warehouse, config).ids(snapshots)
 
 
 def eligible_subscribers(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.config import CANDIDATE_STRATA, CORE_STRATA, STORED_STRATA
 from holdfast.functions.buckets import with_buckets
 from holdfast.operators import design, design_search, policy, sketches
-from holdfast.operators.design import SMALL_SIZES, Design
+from holdfast.operators.design import SIZE_PERCENTILES, SMALL_SIZES, Design
 from holdfast.plans.analysis import review_design
 from holdfast.queries.months import REPORT_MONTH
 from holdfast.sources.staging import scratch_path
@@ -17,7 +17,6 @@ from holdfast.sources.warehouse import FolderWarehouse
 
 CURRENT_CORE = Design("current_core", CORE_STRATA)
 WITHOUT_BUCKETS = Design("without_buckets", STORED_STRATA)
-SIZE_PERCENTILES = ("median_strata_size", "p10_strata_size", "p90_strata_size")
 
 
 def split_column_selection(spark: SparkSession, data_dir: str) -> DataFrame:

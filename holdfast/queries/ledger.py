@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import ledger_audit
 from holdfast.operators.history import latest_assignments
+from holdfast.plans.gate import audit_batches
 from holdfast.queries.months import CLOSED_MONTH
 from holdfast.sources.warehouse import FolderWarehouse
 
@@ -67,4 +68,4 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rechecked(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = FolderWarehouse(spark, data_dir)
-    return ledger_audit.recheck_batches(tables["assignment_ledger"], tables["monthly_mart"])
+    return audit_batches(tables, tables["assignment_ledger"])

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import eligibility, ledger_audit
-from holdfast.plans.selection import eligible_in, month_slice
+from holdfast.plans.selection import eligibility_of, eligible_in, month_slice
 from holdfast.queries.months import REPORT_MONTH
 from holdfast.sources.warehouse import FolderWarehouse
 
@@ -18,9 +18,7 @@ def eligible_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def eligibility_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many subscribers each exclusion rule leaves in each month."""
     tables = FolderWarehouse(spark, data_dir)
-    return eligibility.eligibility_funnel(
-        tables["subscription_snapshots"], tables["subscription_packages"], tables["carrier_numbers"]
-    )
+    return eligibility_of(tables).funnel(tables["subscription_snapshots"])
 
 
 def population_flow(spark: SparkSession, data_dir: str) -> DataFrame:

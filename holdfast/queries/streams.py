@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.plans.selection import eligibility_of
 from holdfast.sources.staging import scratch_path
 from holdfast.sources.warehouse import FolderWarehouse
 from holdfast.streaming import assignments, campaigns
@@ -36,11 +37,6 @@ def stream_ledger_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_first_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible subscribers who are waiting for their first assignment."""
-    tables = FolderWarehouse(spark, data_dir)
-    return assignments.waiting_list(
-        tables.stream("subscription_snapshots"),
-        tables["subscription_packages"],
-        tables["carrier_numbers"],
-        tables["assignment_ledger"],
-        scratch_path(spark, "stream"),
-    ).catch_up()
+    tables, folder = FolderWarehouse(spark, data_dir), scratch_path(spark, "stream")
+    snapshots, ledger = tables.stream("subscription_snapshots"), tables["assignment_ledger"]
+    return assignments.waiting_list(snapshots, eligibility_of(tables), ledger, folder).catch_up()

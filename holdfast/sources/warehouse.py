@@ -45,11 +45,16 @@ class Warehouse(ABC):
         return self._opened[name]
 
     def sql(self, statement: str, **parameters: object) -> DataFrame:
-        """Run Spark SQL over the warehouse tables, binding its ``:name`` parameters as values."""
-        for name in TABLES:
-            if re.search(rf"\b{name}\b", statement, re.IGNORECASE):
-                self[name].createOrReplaceTempView(name)
-        return self.spark.sql(statement, args=parameters)
+        """Run a query over the warehouse tables, binding its ``:name`` parameters as values.
+
+        The tables are named only within the query, so the session's own views stay untouched.
+        """
+        used = {name: self[name] for name in TABLES if re.search(rf"(?i)\b{name}\b", statement)}
+        if used:
+            names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in used)
+            body = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+            statement = f"WITH {names} (\n{body}\n)"
+        return self.spark.sql(statement, args=parameters, **used)
 
     def sql_file(self, path: str | Path, /, **parameters: object) -> DataFrame:
         """Run the statement stored in a file; see :meth:`sql`."""

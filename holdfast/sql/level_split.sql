@@ -82,7 +82,7 @@ class_places AS (
 
 -- Only the class in which the spare places run out has to be ordered by key.
 quotas AS (
-    SELECT
+    SELECT /*+ BROADCAST(class_places) */
         strata_key,
         base_quota + int(
             row_number() OVER (

@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.config import DEFAULT_CONFIG, DEFAULT_RULES, EligibilityRules, HoldoutConfig
+from holdfast.config import DEFAULT_CONFIG, HoldoutConfig
 from holdfast.operators.balance import group_counts, with_ratio_test
-from holdfast.operators.eligibility import eligible_ids
+from holdfast.operators.eligibility import Eligibility
 from holdfast.operators.history import latest_assignments
 from holdfast.operators.reshape import distinct_dates
 from holdfast.sources import files
@@ -71,11 +71,9 @@ def ledger_monitor(
 
 def waiting_list(
     snapshots: DataFrame,
-    packages: DataFrame,
-    carriers: DataFrame,
+    eligibility: Eligibility,
     ledger: DataFrame,
     folder: str,
-    rules: EligibilityRules = DEFAULT_RULES,
     shards: int = ID_SHARDS,
 ) -> StreamJob:
     """Keep the eligible subscribers who have no assignment, with their first and last month.
@@ -90,7 +88,7 @@ def waiting_list(
         return rows.join(assigned, "subs_id", "left_anti")
 
     def add_sightings(batch: DataFrame, batch_id: int) -> None:
-        waiting = unassigned(eligible_ids(batch, packages, carriers, rules))
+        waiting = unassigned(eligibility.ids(batch))
         seen = waiting.selectExpr("subs_id", "dt AS first_seen_dt", "dt AS last_seen_dt")
         table.upsert(seen, batch_id)
 

@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from holdfast.sources import files
 from holdfast.sources.staging import stage
 
-ID_SHARDS = 8
+ID_SHARDS = 256
+IDS_PER_RUN = 2**20
 
 
 def id_shard(shards: int = ID_SHARDS) -> Column:
-    """Spread subscribers evenly over a fixed number of partitions."""
-    return F.pmod(F.hash("subs_id"), F.lit(shards))
+    """Deal runs of consecutive ids out to a fixed number of partitions.
+
+    A large base fills all partitions evenly, while a batch of recent ids touches only a few.
+    """
+    return F.pmod(F.hash(F.expr(f"subs_id div {IDS_PER_RUN}")), F.lit(shards))
 
 
 def month_shard(day: str) -> Column:
@@ -75,7 +79,7 @@ class KeyedTable:
             return None
         stored = self._read_sharded(f"{self.folder}/table").where(F.col("shard").isin(touched))
         merged = self.combine(changes.unionByName(stored.drop("shard")))
-        return merged.withColumn("shard", self.shard)
+        return merged.withColumn("shard", self.shard).hint("rebalance", "shard")
 
     def _read_sharded(self, path: str) -> DataFrame:
         return files.read_or_empty(self.spark, path, f"{self.schema}, shard int")
