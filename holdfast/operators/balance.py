@@ -13,7 +13,7 @@ from holdfast.functions.values import finite, magnitude_block, ratio
 from holdfast.operators.lookup import Lookup
 from holdfast.operators.quantiles import interpolated
 from holdfast.operators.ranking import running_totals
-from holdfast.operators.reshape import aggregate_by_value, melt, position, side_by_side
+from holdfast.operators.reshape import aggregate_by_value, melt, position, side_by_side, within
 from holdfast.operators.sampling import mark_sample
 from holdfast.sources.staging import stage
 
@@ -144,7 +144,7 @@ def ks_report(
 
 
 def verdicts(ratio_tests: DataFrame, report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Combine both kinds of test into one row per population, with ``ok`` and readable ``errors``."""
+    """Both kinds of test in one row per population, with ``ok`` and readable ``errors``."""
     significant = F.col("ks_significant_0_05")
     failed_names = F.sort_array(F.collect_list(F.when(significant, F.col("feature"))))
     balance = report.groupBy(*by).agg(

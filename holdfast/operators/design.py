@@ -164,13 +164,13 @@ def key_metrics_long(comparison: DataFrame, by: Sequence[str] = ()) -> DataFrame
     return long.withColumnRenamed("value", "metric_value")
 
 
-def judge_capacity(
+def rate_capacity(
     frame: DataFrame,
     designs: Sequence[Design],
     by: Sequence[str] = (),
     limits: CapacityLimits = CAPACITY_LIMITS,
 ) -> DataFrame:
-    """Compare each design's possible and observed strata, and judge it against the first design."""
+    """Compare each design's possible and observed strata, and rate it against the first design."""
     cells = stage(count_cells(frame, designs, by))
     return (
         _measure(cells, designs, by)
@@ -200,7 +200,7 @@ def addition_impact(
     designs = [baseline, *[baseline.plus(f"core_plus_{name}", name) for name in addable]]
     return (
         fields.withColumn("design", F.concat(F.lit("core_plus_"), "field_name"))
-        .join(judge_capacity(frame, designs, limits=limits), "design", "left")
+        .join(rate_capacity(frame, designs, limits=limits), "design", "left")
         .select(
             *fields.columns,
             "observed_strata",

@@ -66,7 +66,7 @@ def feature_passport(
 ) -> DataFrame:
     """One row per column with the figures that suit its family; the others are null."""
     profile = Profile(frame)
-    figures = per_feature(profile.everything(), _level_lists(profile))
+    figures = per_feature(profile.everything(), _level_lists(profile)).fillna({"top_levels": ""})
     is_measured = _in_family(BINARY, MEASURE)
     return classify(figures, descriptions).select(
         *HEAD_COLUMNS,

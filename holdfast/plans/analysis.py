@@ -87,7 +87,7 @@ def review_design(
     fields, requests = warehouse["field_policy"], warehouse["field_requests"]
     steps = {
         "addition_impact": lambda: stage(design.addition_impact(dataset, fields, core)),
-        "design_capacity": lambda: design.judge_capacity(dataset, design.capacity_designs(core)),
+        "design_capacity": lambda: design.rate_capacity(dataset, design.capacity_designs(core)),
         "field_selection": lambda: stage(policy.policy_report(fields, requests, dataset, core)),
         "requested_fields": lambda: policy.resolve_requests(requests, dataset, core),
     }

@@ -18,7 +18,18 @@ from holdfast.queries import (
     streams,
 )
 
-TOPICS = (runs, population, splits, ledger, balance, extracts, profiling, design, campaigns, streams)
+TOPICS = (
+    runs,
+    population,
+    splits,
+    ledger,
+    balance,
+    extracts,
+    profiling,
+    design,
+    campaigns,
+    streams,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member

@@ -110,6 +110,21 @@ GROUPED_SUBSCRIBERS = f"""(
 )"""
 
 
+def columns_of(table: str) -> str:
+    """One row per column of a table, with its type and kind."""
+    return f"""(
+        SELECT
+            column_name AS feature,
+            column_type,
+            CASE
+                WHEN column_type = 'VARCHAR' THEN 'text'
+                WHEN column_type IN ('DATE', 'TIMESTAMP') THEN 'date'
+                ELSE 'numeric'
+            END AS kind
+        FROM (DESCRIBE SELECT * FROM {table})
+    )"""
+
+
 def cells_of(table: str) -> str:
     """One row per row and column of a table, with its value as text, number and day."""
     return f"""(
@@ -123,17 +138,7 @@ def cells_of(table: str) -> str:
             CASE WHEN number = 0 THEN '0' WHEN kind <> 'numeric' OR number <> 0 THEN raw END AS text
         FROM (SELECT COLUMNS(*)::VARCHAR FROM {table})
         UNPIVOT INCLUDE NULLS (raw FOR feature IN (COLUMNS(*)))
-        JOIN (
-            SELECT
-                column_name AS feature,
-                column_type,
-                CASE
-                    WHEN column_type = 'VARCHAR' THEN 'text'
-                    WHEN column_type IN ('DATE', 'TIMESTAMP') THEN 'date'
-                    ELSE 'numeric'
-                END AS kind
-            FROM (DESCRIBE SELECT * FROM {table})
-        ) USING (feature)
+        JOIN {columns_of(table)} USING (feature)
     )"""
 
 
@@ -144,7 +149,6 @@ def statistics_of(table: str) -> str:
         basics AS (
             SELECT
                 feature,
-                kind,
                 count(text) AS n,
                 100.0 * (count(*) - count(text)) / count(*) AS missing_pct,
                 count(DISTINCT text) AS unique_values,
@@ -160,7 +164,7 @@ def statistics_of(table: str) -> str:
                 END AS sentinel_pct,
                 min(day) AS min_date,
                 max(day) AS max_date
-            FROM cells GROUP BY feature, kind
+            FROM cells GROUP BY feature
         ),
         shapes AS (
             SELECT
@@ -177,12 +181,12 @@ def statistics_of(table: str) -> str:
             GROUP BY feature
         )
         SELECT
-            basics.*,
+            * REPLACE (coalesce(n, 0) AS n, coalesce(unique_values, 0) AS unique_values),
             CASE WHEN n > 3 AND kind = 'numeric' THEN coalesce(g1, 0) END AS skew,
             CASE WHEN n > 3 AND kind = 'numeric' THEN coalesce(g2, 0) END AS kurtosis,
             CASE WHEN n >= 20 AND kind = 'numeric' THEN 100.0 * coalesce(beyond_fences, 0) / n
             END AS iqr_outlier_pct,
             CASE WHEN n >= 20 AND kind = 'numeric' THEN 100.0 * coalesce(beyond_z, 0) / n
             END AS z_outlier_pct
-        FROM basics LEFT JOIN shapes USING (feature)
+        FROM {columns_of(table)} LEFT JOIN basics USING (feature) LEFT JOIN shapes USING (feature)
     )"""

@@ -76,14 +76,15 @@ def design_depth_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each month's base can carry designs richer than the core."""
     mart = with_buckets(_mart(spark, data_dir))
-    return design.judge_capacity(mart, design.capacity_designs(), ["dt"])
+    return design.rate_capacity(mart, design.capacity_designs(), ["dt"])
 
 
 def strata_design_review_job(
     spark: SparkSession, data_dir: str, month: date = REPORT_MONTH
 ) -> DataFrame:
     """What adding each policy field to the core would do to a month's analysis dataset."""
-    return review_design(FolderWarehouse(spark, data_dir), month, scratch_path(spark, "design")).table
+    tables, folder = FolderWarehouse(spark, data_dir), scratch_path(spark, "design")
+    return review_design(tables, month, folder).table
 
 
 def strata_column_stability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,6 @@ SELECT
     kind = 'text' AND unique_values <= 200 AS selected_for_profile,
     row_number() OVER (ORDER BY {_WORST_FIRST})::INT AS sort_no
 FROM {_STATISTICS}
-JOIN (DESCRIBE monthly_mart) ON column_name = feature
 """
 
 NUMERIC_PROFILE = f"""

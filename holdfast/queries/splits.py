@@ -83,7 +83,8 @@ def current_assignment_slice(
 
 def study_split_job(spark: SparkSession, data_dir: str, month: date = REPORT_MONTH) -> DataFrame:
     """Run the design study and return the assignment that it saved."""
-    return study.run_study(FolderWarehouse(spark, data_dir), month, scratch_path(spark, "study")).table
+    tables, folder = FolderWarehouse(spark, data_dir), scratch_path(spark, "study")
+    return study.run_study(tables, month, folder).table
 
 
 def study_split_verdict(

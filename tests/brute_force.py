@@ -79,7 +79,8 @@ def ks_p_value(gap, m, n):
     if max(m, n) > 10_000:
         scale = math.sqrt(m * n / (m + n))
         x = gap / (m * n) * (scale + 0.12 + 0.11 / scale)
-        return min(1.0, sum(2 * (-1) ** (k - 1) * math.exp(-2 * (k * x) ** 2) for k in range(1, 500)))
+        terms = ((-1) ** (k - 1) * math.exp(-2 * (k * x) ** 2) for k in range(1, 500))
+        return min(1.0, 2 * sum(terms))
     inside = [1] + [0] * (n + 1)
     for i in range(m + 1):
         for j in range(max(0, ((i - 1) * n - gap) // m), min(n, (i * n + gap) // m) + 1):

@@ -1,15 +1,18 @@
 """Shared sessions and test warehouses."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from holdfast.queries.catalog import QUERIES
 from holdfast.session import BROADCAST_BYTES, TASK_ROWS, build_session
 from holdfast.sources.staging import scratch_scope
-from tests.messy import write_messy_warehouse
+from tests.messy import write_empty_warehouse, write_messy_warehouse
 from tests.support import Tables
 
+DERIVED_TABLES = {"messy": write_messy_warehouse, "empty": write_empty_warehouse}
 DEFAULT_TABLES = ("sf0.01", "messy:large")
 
 
@@ -17,8 +20,8 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         action="append",
-        help="check the queries on this folder of TEST_DATA_DIR, or on 'messy'; add ':large' to "
-        f"run them as they would on huge tables (default: {' and '.join(DEFAULT_TABLES)})",
+        help="check the queries on this folder of TEST_DATA_DIR, on 'messy' or on 'empty'; add "
+        f"':large' to run them as on huge tables (default: {' and '.join(DEFAULT_TABLES)})",
     )
 
 
@@ -63,17 +66,20 @@ def any_spark(request):
 
 
 @pytest.fixture(scope="session")
-def messy_dir(data_root, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("messy")
-    write_messy_warehouse(data_root / "sf0.001", folder)
-    return folder
-
-
-@pytest.fixture(scope="session")
-def tables(request, data_root):
+def tables(request, data_root, tmp_path_factory):
     name, _, size = request.param.partition(":")
-    folder = request.getfixturevalue("messy_dir") if name == "messy" else data_root / name
-    return Tables(request.getfixturevalue("large_spark" if size else "spark"), folder)
+    folder = data_root / name
+    if name in DERIVED_TABLES:
+        folder = tmp_path_factory.mktemp(name)
+        DERIVED_TABLES[name](data_root / "sf0.001", folder)
+    chosen = Tables(request.getfixturevalue("large_spark" if size else "spark"), folder)
+    tests = [item.name for item in request.session.items if "tables" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    for query_name, query in QUERIES.items():
+        if any(query_name in test for test in tests):
+            chosen.start(query, pool)
+    yield chosen
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")

@@ -83,6 +83,13 @@ def write_messy_warehouse(source, target):
         pq.write_table(pa.Table.from_pylist(rows, table.schema), target / f"{name}.parquet")
 
 
+def write_empty_warehouse(source, target):
+    """Copy only the tables' schemas."""
+    for name in TABLES:
+        schema = pq.read_schema(source / f"{name}.parquet")
+        pq.write_table(schema.empty_table(), target / f"{name}.parquet")
+
+
 def _with_odd_months_and_columns(rows):
     """Add month-end dates, a one-row month, an empty column and a nearly empty one."""
     month_ends = (date(2026, 1, 31), date(2026, 2, 28))

@@ -1,10 +1,16 @@
 """Comparing results, and reading one folder of tables with both Spark and DuckDB."""
 
+import csv
+import json
 import math
 from collections import defaultdict
 from operator import itemgetter
+from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from holdfast.sources.warehouse import TABLES, FolderWarehouse
 
@@ -16,11 +22,20 @@ class Tables:
         self.spark = spark
         self.folder = folder
         self.warehouse = FolderWarehouse(spark, str(folder))
+        self._started = {}
         self._duck = duckdb.connect()
         for name in TABLES:
             self._duck.sql(f"CREATE TABLE {name} AS SELECT * FROM '{folder}/{name}.parquet'")
 
+    def start(self, query, pool):
+        """Begin a query ahead of its test. On small tables, one query leaves most cores idle."""
+        self._started[query] = pool.submit(self._answer, query)
+
     def run(self, query):
+        started = self._started.pop(query, None)
+        return started.result() if started else self._answer(query)
+
+    def _answer(self, query):
         return records(query(self.spark, str(self.folder)))
 
     def sql(self, statement):
@@ -33,6 +48,33 @@ def records(frame):
     return [row.asDict() for row in frame.collect()]
 
 
+def frame_of(spark, schema, rows):
+    """A DataFrame of tuples, or of single values if the schema has one column."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    rows = [dict(zip(fields.names, row if len(fields) > 1 else [row])) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, fields), schema)
+
+
+def evaluate(spark, schema, rows, expression):
+    """The value of an expression for each row, in order."""
+    return [row[0] for row in frame_of(spark, schema, rows).select(expression).collect()]
+
+
+def read_csv(path):
+    """The rows of a saved CSV report, as Python's own parser sees them."""
+    rows = []
+    for part in sorted(Path(path).glob("part-*.csv")):
+        with part.open(encoding="utf-8", newline="") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
+def read_json(path):
+    """The rows of a saved JSON report."""
+    parts = sorted(Path(path).glob("part-*.json"))
+    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+
+
 def only(rows, *names):
     """The rows with just the named columns."""
     return [{name: row[name] for name in names} for row in rows]

@@ -174,7 +174,8 @@ def test_churn_risk_scores_beat_unpaid_days_on_a_month_they_never_saw(spark, dat
     """)
     parts = grouped(active, "is_scored")
     by_id = {row["subs_id"]: row["churn_score"] for row in tables.run(campaigns.churn_risk_scores)}
-    scores, outcomes = [by_id[row["subs_id"]] for row in parts[True]], usable(parts[True], "churned")
+    scores = [by_id[row["subs_id"]] for row in parts[True]]
+    outcomes = usable(parts[True], "churned")
     rule_of_thumb = area_under_curve(usable(parts[True], "unpaid"), outcomes)
     assert area_under_curve(scores, outcomes) > rule_of_thumb + 0.05
     assert np.mean(scores) == pytest.approx(np.mean(usable(parts[False], "churned")), abs=0.01)

@@ -181,8 +181,9 @@ def test_pre_insert_gate_and_its_errors(tables):
             SELECT DISTINCT ON (dt, subs_id) assignment_dt AS dt, subs_id, experiment_group
             FROM assignment_ledger ORDER BY dt, subs_id, created_at DESC, experiment_group
         )
-        LEFT JOIN (SELECT dt, subs_id, {brute_force.SMALLEST_METRICS} FROM monthly_mart GROUP BY ALL)
-        USING (dt, subs_id)
+        LEFT JOIN (
+            SELECT dt, subs_id, {brute_force.SMALLEST_METRICS} FROM monthly_mart GROUP BY ALL
+        ) USING (dt, subs_id)
     """)
     batches = grouped(members, "dt").items()
     verdicts = [{"assignment_dt": dt, **brute_force.verdict(rows)} for dt, rows in batches]
@@ -210,7 +211,7 @@ def test_greedy_strata_selection(tables):
             means = [statistics.fmean(row["revenue_total"] for row in s) for s in strata]
             share = sum(n * (m - mean) ** 2 for n, m in zip(sizes, means)) / squares
             if statistics.median(sizes) >= 10 and 10 * sum(n for n in sizes if n < 10) <= len(rows):
-                allowed.append({"feature": feature, "n_strata": len(sizes), "explained_share": share})
+                allowed.append(dict(feature=feature, n_strata=len(sizes), explained_share=share))
         if not allowed:
             break
         best = max(allowed, key=lambda step: round(step["explained_share"], 9))
@@ -218,7 +219,7 @@ def test_greedy_strata_selection(tables):
     assert_same_rows(tables.run(design.greedy_strata_selection), expected)
 
 
-def test_control_raking_weights(tables, spark):
+def test_control_raking_weights(tables):
     segments = ("active_ind", "flag_4g", "app_user", "periodicity", "region")
     members = tables.sql(f"""
         SELECT dt, subs_id, experiment_group, 1e0 AS weight, {each("min({0}) AS {0}", segments)}
@@ -231,5 +232,4 @@ def test_control_raking_weights(tables, spark):
             for row in groups["control"]:
                 row["weight"] *= len(groups["test"]) / held if held else 1
     expected = only(grouped(members, "experiment_group")["control"], "dt", "subs_id", "weight")
-    weights = balance.control_raking_weights(spark, str(tables.folder))
-    assert_same_rows([row.asDict() for row in weights.collect()], expected)
+    assert_same_rows(tables.run(balance.control_raking_weights), expected)
