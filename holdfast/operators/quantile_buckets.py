@@ -110,7 +110,7 @@ def _bucket_cuts(
         F.least(F.count_distinct("value"), label_counts[F.col("feature")]).cast("int").alias("bins")
     )
     cut_ranks = [
-        f"IF({k} < bins, {k} * (rows_total - 1) div bins + 1, NULL)"
+        f"IF({k} < bins, {k} * (rows_total - 1) div bins, NULL)"
         for k in range(1, max(len(band.labels) for band in bands.values()))
     ]
     last_members = running_totals(

@@ -20,8 +20,11 @@ def interpolated(value: str, weight: str, p: float) -> Column:
 
 
 def holds_rank(ranks: Iterable[str], weight: str) -> Column:
-    """Whether a row of running totals covers any of some ranks: SQL expressions, counted from 1."""
-    covers = [f"{rank} BETWEEN {weight}_upto - {weight} + 1 AND {weight}_upto" for rank in ranks]
+    """Whether a row of running totals covers any of some ranks: SQL expressions, counted from 0.
+
+    A fractional rank stands for both of its neighbours.
+    """
+    covers = [f"({r} > {weight}_upto - {weight} - 1 AND {r} < {weight}_upto)" for r in ranks]
     return F.expr(" OR ".join(covers) or "false")
 
 
@@ -38,11 +41,7 @@ def exact_quantiles(
     ``percentile`` would gather a group's values in the memory of one task; here only the few
     values around each wanted rank are ever sorted.
     """
-    ranks = [
-        f"{side}(({weight}_total - 1) * {p}D) + 1"
-        for p in probabilities.values()
-        for side in ("floor", "ceil")
-    ]
+    ranks = [f"({weight}_total - 1) * {p}D" for p in probabilities.values()]
     neighbours = running_totals(
         counts.where(F.col(value).isNotNull()).select(*by, value, weight),
         by,

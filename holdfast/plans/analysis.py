@@ -7,11 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.config import DEFAULT_CONFIG, HoldoutConfig
+from holdfast.config import CANDIDATE_STRATA, DEFAULT_CONFIG, HoldoutConfig
 from holdfast.functions.buckets import with_buckets
 from holdfast.functions.dates import decode_epoch_dates, parse_month
 from holdfast.operators import design, passport, policy, profile, risks
 from holdfast.operators.lookup import Lookup
+from holdfast.operators.reshape import stack
 from holdfast.plans.exports import ELIGIBLE_BASE_SQL, extract_month
 from holdfast.plans.selection import eligible_in
 from holdfast.session import concurrently
@@ -83,8 +84,10 @@ def review_design(
 ) -> Saved:
     """Save the tables from which the business decides on the strata; return the impact table."""
     month, core = parse_month(month), config.strata
-    dataset = with_buckets(eligible_dataset(warehouse, month, config))
     fields, requests = warehouse["field_policy"], warehouse["field_requests"]
+    dataset = with_buckets(eligible_dataset(warehouse, month, config))
+    named = policy.present_fields(stack([fields, requests]), dataset)
+    dataset = stage(dataset.select(*dict.fromkeys([*core, *CANDIDATE_STRATA, *named])))
     steps = {
         "addition_impact": lambda: stage(design.addition_impact(dataset, fields, core)),
         "design_capacity": lambda: design.rate_capacity(dataset, design.capacity_designs(core)),

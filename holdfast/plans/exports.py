@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import parse_month
 from holdfast.session import concurrently
-from holdfast.sources.files import exists, write_parquet
+from holdfast.sources.files import set_aside, write_parquet
 from holdfast.sources.warehouse import SQL_FOLDER, Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,8 +49,8 @@ def export_snapshots(
 ) -> dict[str, str | None]:
     """Save each table's rows of one day, ascending by id across all files.
 
-    Returns each table's path, or None if it has no rows that day. Nothing is written then, unless
-    an earlier export of the day has to be emptied.
+    Returns each table's path, or None if it has no rows that day. Nothing is written then, and
+    any earlier export of that day no longer stands.
     """
     day = date.fromisoformat(str(day))
     unknown = [name for name in tables if name not in SNAPSHOT_TABLES]
@@ -66,8 +66,7 @@ def _export_table(warehouse: Warehouse, name: str, day: date, folder: str) -> st
     rows = warehouse[name].where(F.col(date_column) == day)
     if rows.isEmpty():
         log.info("%s has no rows for %s", name, day)
-        if exists(warehouse.spark, f"{folder}/{name}.parquet"):
-            write_parquet(rows, folder, name)
+        set_aside(warehouse.spark, folder, f"{name}.parquet")
         return None
     # The second sort key lets the rows of one very frequent id span several files.
     ordered = rows.withColumn("_split", F.spark_partition_id()).orderBy(

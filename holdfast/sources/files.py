@@ -1,22 +1,26 @@
 """Parquet, CSV and JSON outputs on any file system that Spark can reach.
 
 Each writer takes a folder and a name, and returns the path it wrote. A rerun replaces that one
-named output; the folder and whatever else it holds are left alone.
+output, and only once the new files are complete. Nothing is deleted: what an earlier run wrote is
+kept under ``_replaced``, which Parquet readers skip, until its owner decides to let it go.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+
+REPLACED = "_replaced"
+INCOMING = "_incoming"
 
 # RFC 4180 quoting with no trimming, so that notes keep their commas, quotes and line breaks.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -29,56 +33,75 @@ class Saved(NamedTuple):
     paths: dict[str, str]
 
 
-def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system that holds ``path``, and the path on it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a file or a folder."""
-    file_system, location = hadoop_path(spark, path)
-    return file_system.exists(location)
-
-
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file."""
-    file_system, location = hadoop_path(spark, path)
-    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
-
-
 def write_parquet(frame: DataFrame, folder: str, name: str) -> str:
     """Save a table as Snappy Parquet."""
-    path = f"{folder}/{name}.parquet"
-    _replacing(frame).parquet(path, compression="snappy")
-    return path
+    return _write(frame, folder, name, "parquet", compression="snappy")
 
 
 def write_csv(frame: DataFrame, folder: str, name: str) -> str:
     """Save a report as CSV with a header."""
-    path = f"{folder}/{name}.csv"
-    _replacing(frame).options(**CSV_OPTIONS).csv(path)
-    return path
+    return _write(frame, folder, name, "csv", **CSV_OPTIONS)
 
 
 def write_json(frame: DataFrame, folder: str, name: str) -> str:
     """Save a report as JSON lines, with nulls spelled out."""
-    path = f"{folder}/{name}.json"
-    _replacing(frame).json(path, ignoreNullFields=False)
+    return _write(frame, folder, name, "json", ignoreNullFields="false")
+
+
+def _write(frame: DataFrame, folder: str, name: str, file_format: str, **options: str) -> str:
+    spark, entry = frame.sparkSession, f"{name}.{file_format}"
+    path, writer = f"{folder}/{entry}", frame.write.format(file_format).options(**options)
+    if exists(spark, path):
+        draft = draft_path(folder)
+        writer.save(draft)
+        set_aside(spark, folder, entry)
+        move(spark, draft, path)
+    else:
+        writer.save(path)
     return path
 
 
-def replace_partitions(frame: DataFrame, path: str, *partition_by: str) -> None:
-    """Swap in the partitions that ``frame`` has rows for, once all their files are written."""
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+def draft_path(folder: str) -> str:
+    """A new path inside ``folder`` that readers skip, for files that are still being written."""
+    return f"{folder}/{INCOMING}/{uuid.uuid4().hex}"
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at ``path`` with the given columns; no rows if it isn't there yet."""
-    paths = [path] if exists(spark, path) else []
-    return spark.read.schema(schema).parquet(*paths).select(*StructType.fromDDL(schema).names)
+def set_aside(spark: SparkSession, folder: str, entry: str) -> None:
+    """Archive an entry of ``folder``, if it exists, under the time at which it was replaced."""
+    if exists(spark, f"{folder}/{entry}"):
+        moment = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}"
+        move(spark, f"{folder}/{entry}", f"{folder}/{REPLACED}/{moment}/{entry}")
 
 
-def _replacing(frame: DataFrame) -> DataFrameWriter:
-    return frame.write.mode("overwrite")
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that doesn't exist yet."""
+    file_system, old = hadoop_path(spark, source)
+    _, new = hadoop_path(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file or a folder."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """The names inside a folder; none if it doesn't exist."""
+    file_system, location = hadoop_path(spark, folder)
+    statuses = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(status.getPath().getName() for status in statuses)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path on it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

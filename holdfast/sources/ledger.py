@@ -14,10 +14,14 @@ from holdfast.config import HoldoutConfig
 from holdfast.functions.labels import group_labels
 from holdfast.operators.reshape import distinct_dates
 from holdfast.sources import files
+from holdfast.sources.partitioned import PartitionedTable
 from holdfast.sources.schemas import ASSIGNMENTS, LABELLED_ASSIGNMENTS
 
 log = logging.getLogger(__name__)
 
+# Holds a Parquet file without rows, which declares the schema and marks the folder as a ledger.
+SCHEMA_FOLDER = "_schema"
+
 
 class Replacement(NamedTuple):
     """What replacing a month did to the ledger."""
@@ -30,11 +34,16 @@ NO_CHANGE = Replacement(0, 0)
 
 
 class Ledger:
-    """Every assignment ever made. Any Parquet reader can open it; one job writes at a time."""
+    """Every assignment in force. Any Parquet reader can open it; one job writes at a time.
+
+    Rows that are replaced or withdrawn leave the table but stay on record in its ``_replaced``
+    folder, because campaigns may already have been sent on their strength.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._table = PartitionedTable(spark, self.path, LABELLED_ASSIGNMENTS, ["assignment_dt"])
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, *, drop_existing: bool = False) -> Ledger:
@@ -43,37 +52,40 @@ class Ledger:
         No other method creates a ledger, so a mistyped path cannot start a second holdout.
         """
         ledger = cls(spark, path)
-        if not ledger.exists():
-            ledger._no_rows().write.parquet(ledger._schema_path)
-        elif drop_existing:
+        if drop_existing and ledger.exists():
             for month in ledger.months():
                 ledger.withdraw_month(month)
+        elif files.entries(spark, ledger.path):
+            raise FileExistsError(f"Cannot create a ledger at {path}, which is not empty")
         else:
-            raise FileExistsError(f"A ledger already exists at {path}")
+            ledger._table.read().write.parquet(f"{ledger.path}/{SCHEMA_FOLDER}")
         return ledger
 
     def exists(self) -> bool:
         """Whether a ledger has been created at this path."""
-        return files.exists(self.spark, self._schema_path)
+        return files.exists(self.spark, f"{self.path}/{SCHEMA_FOLDER}")
 
     def read(self) -> DataFrame:
         """All rows stored now, with their group labels. Read again after a write."""
-        self._require()
-        stored = self.spark.read.schema(LABELLED_ASSIGNMENTS).parquet(self.path)
-        return stored.select(*StructType.fromDDL(LABELLED_ASSIGNMENTS).names)
+        if not self.exists():
+            raise FileNotFoundError(f"No ledger at {self.path}; create it first")
+        return self._table.read()
 
     def months(self) -> list[date]:
         """The dates of the stored batches, oldest first."""
         return distinct_dates(self.read(), "assignment_dt")
 
     def append(self, batch: DataFrame) -> int:
-        """Add rows and return how many. Unlike :meth:`replace_month`, a rerun adds them again."""
-        self._require()
-        rows = inspect_batch(batch).rows
-        if rows:
-            _stored_form(batch).write.mode("append").partitionBy("assignment_dt").parquet(self.path)
-        log.info("Appended %d rows to %s", rows, self.path)
-        return rows
+        """Add rows and return how many. Unlike :meth:`replace_month`, a rerun adds them again.
+
+        Each month gets all of its new rows at once, so a stop never leaves half a batch.
+        """
+        stored, found = self.read(), inspect_batch(batch)
+        if found.rows:
+            same_months = stored.where(F.col("assignment_dt").isin(found.months))
+            self._store(batch.unionByName(same_months.select(*batch.columns)))
+        log.info("Appended %d rows to %s", found.rows, self.path)
+        return found.rows
 
     def replace_month(self, month: date, batch: DataFrame) -> Replacement:
         """Make ``batch``, even if empty, the month's only rows.
@@ -84,36 +96,28 @@ class Ledger:
         found = inspect_batch(batch)
         if not found.rows:
             return Replacement(self.withdraw_month(month), 0)
-        if (found.first_dt, found.last_dt) != (month, month):
+        if found.months != [month]:
             raise ValueError(f"The batch for {month} holds rows of other dates")
         deleted = self._rows_of(month)
-        files.replace_partitions(_stored_form(batch), self.path, "assignment_dt")
+        self._store(batch)
         log.info("Replaced %s: %d rows deleted, %d inserted", month, deleted, found.rows)
         return Replacement(deleted, found.rows)
 
     def withdraw_month(self, month: date) -> int:
-        """Empty one month's partition and return the number of rows it held."""
+        """Take one month's batch out of the ledger and return the number of rows it held."""
         deleted = self._rows_of(month)
-        if deleted:
-            partition = f"{self.path}/assignment_dt={month:%Y-%m-%d}"
-            self._no_rows().drop("assignment_dt").write.mode("overwrite").parquet(partition)
+        self._table.retire(f"assignment_dt={month}")
         log.info("Withdrew %s: %d rows deleted", month, deleted)
         return deleted
 
-    @property
-    def _schema_path(self) -> str:
-        return f"{self.path}/_schema"
-
-    def _require(self) -> None:
-        if not self.exists():
-            raise FileNotFoundError(f"No ledger at {self.path}; create it first")
-
-    def _no_rows(self) -> DataFrame:
-        return self.spark.read.schema(LABELLED_ASSIGNMENTS).parquet()
-
     def _rows_of(self, month: date) -> int:
         return self.read().where(F.col("assignment_dt") == month).count()
 
+    def _store(self, rows: DataFrame) -> None:
+        # Sorted by id within each file, so that a lookup by id skips most row groups.
+        ordered = rows.sortWithinPartitions("assignment_dt", "subs_id")
+        self._table.replace(ordered.withColumns(group_labels("experiment_group")))
+
 
 def ledger_rows(
     split: DataFrame, month: date, config: HoldoutConfig, created_at: datetime | None = None
@@ -137,7 +141,7 @@ def ledger_rows(
 
 
 def inspect_batch(batch: DataFrame) -> Row:
-    """Return the batch's size and date range; raise if it doesn't fit the declared schema."""
+    """Return the batch's ``rows`` and ``months``; raise if it doesn't fit the declared schema."""
     declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(ASSIGNMENTS)}
     given = dict(batch.dtypes)
     misfits = [
@@ -149,17 +153,10 @@ def inspect_batch(batch: DataFrame) -> Row:
         raise ValueError(f"The batch doesn't fit the ledger: {'; '.join(misfits)}")
     found = batch.agg(
         F.count("*").alias("rows"),
-        F.min("assignment_dt").alias("first_dt"),
-        F.max("assignment_dt").alias("last_dt"),
+        F.collect_set("assignment_dt").alias("months"),
         *[F.count(name).alias(name) for name in declared],
     ).first()
     with_nulls = [name for name in declared if found[name] < found.rows]
     if with_nulls:
         raise ValueError(f"The batch doesn't fit the ledger: nulls in {', '.join(with_nulls)}")
     return found
-
-
-def _stored_form(batch: DataFrame) -> DataFrame:
-    """Sort by id within each file, so that a lookup by id skips most row groups."""
-    ordered = batch.sortWithinPartitions("assignment_dt", "subs_id")
-    return ordered.withColumns(group_labels("experiment_group"))

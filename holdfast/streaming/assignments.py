@@ -12,7 +12,7 @@ from holdfast.operators.balance import group_counts, with_ratio_test
 from holdfast.operators.eligibility import Eligibility
 from holdfast.operators.history import latest_assignments
 from holdfast.operators.reshape import distinct_dates
-from holdfast.sources import files
+from holdfast.sources.partitioned import PartitionedTable
 from holdfast.sources.schemas import ASSIGNMENTS
 from holdfast.sources.staging import stage
 from holdfast.streaming.job import StreamJob
@@ -33,8 +33,8 @@ def current_assignments(ledger_rows: DataFrame, folder: str, shards: int = ID_SH
     The stored table is the only state, so no row is ever too late to be compared with it.
     ``shards`` must stay the same for the life of ``folder``.
     """
-    spark = ledger_rows.sparkSession
-    table = KeyedTable(spark, folder, ASSIGNMENTS, id_shard(shards), latest_assignments)
+    spark, path = ledger_rows.sparkSession, f"{folder}/table"
+    table = KeyedTable(spark, path, ASSIGNMENTS, id_shard(shards), latest_assignments)
     return StreamJob(ledger_rows, folder, table.upsert, table.read)
 
 
@@ -46,11 +46,12 @@ def ledger_monitor(
     The state is one row per batch date, so it needs no watermark and late rows always count.
     """
     spark, path = ledger_rows.sparkSession, f"{folder}/table"
+    table = PartitionedTable(spark, path, BATCH_COUNTS, ["assignment_dt"], discard_own=True)
     counts = ledger_rows.groupBy("assignment_dt").agg(
         F.count("*").alias("row_count"), *group_counts()
     )
 
-    def publish(changed: DataFrame, _batch_id: int) -> None:
+    def publish(changed: DataFrame, batch_id: int) -> None:
         figures = stage(
             with_ratio_test(changed, config).selectExpr(
                 *changed.columns,
@@ -59,14 +60,11 @@ def ledger_monitor(
                 "srm_failed AS alarm",
             )
         )
-        files.replace_partitions(figures, path, "assignment_dt")
+        table.replace(figures, batch_id)
         for month in distinct_dates(figures.where("alarm"), "assignment_dt"):
             log.warning("The group sizes of the batch for %s are off the planned ratio", month)
 
-    def read() -> DataFrame:
-        return files.read_or_empty(spark, path, BATCH_COUNTS)
-
-    return StreamJob(counts, folder, publish, read, output_mode="update")
+    return StreamJob(counts, folder, publish, table.read, output_mode="update")
 
 
 def waiting_list(
@@ -82,7 +80,8 @@ def waiting_list(
     must stay the same for the life of ``folder``.
     """
     assigned = stage(ledger.select("subs_id").distinct())
-    table = KeyedTable(ledger.sparkSession, folder, WAITING_LIST, id_shard(shards), _widest_spans)
+    spark, path = ledger.sparkSession, f"{folder}/table"
+    table = KeyedTable(spark, path, WAITING_LIST, id_shard(shards), _widest_spans)
 
     def unassigned(rows: DataFrame) -> DataFrame:
         return rows.join(assigned, "subs_id", "left_anti")

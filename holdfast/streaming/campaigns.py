@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.reshape import distinct_dates
 from holdfast.operators.suppression import HoldoutRoster, distinct_messages
-from holdfast.sources import files
+from holdfast.sources.partitioned import PartitionedTable
 from holdfast.sources.schemas import AUDIENCES
 from holdfast.sources.staging import stage
 from holdfast.streaming.job import StreamJob
 from holdfast.streaming.keyed_table import KeyedTable, month_shard
 
+DECISIONS = f"{AUDIENCES}, decision string, batch bigint"
 DAILY_COUNTS = "campaign_id bigint, sent_dt date, contacts bigint, leaked_contacts bigint"
 COUNTED_MESSAGES = "contact_id bigint, sent_dt date, month date, batch bigint"
 
@@ -21,18 +22,15 @@ def screen_audiences(audiences: DataFrame, ledger: DataFrame, folder: str) -> St
     """Decide on every queued row by the group in force on its own date.
 
     Senders read ``table/decision=send``; suppressed and quarantined rows lie beside it. Each
-    micro-batch has partitions of its own, which a retry replaces.
+    micro-batch adds partitions of its own, once.
     """
-    roster, path = HoldoutRoster(ledger), f"{folder}/table"
+    spark, roster = ledger.sparkSession, HoldoutRoster(ledger)
+    table = PartitionedTable(spark, f"{folder}/table", DECISIONS, ["decision", "batch"])
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        decided = roster.screen(batch).withColumn("batch", F.lit(batch_id))
-        files.replace_partitions(decided, path, "decision", "batch")
+        table.replace(roster.screen(batch).withColumn("batch", F.lit(batch_id)), batch_id)
 
-    def read() -> DataFrame:
-        return files.read_or_empty(ledger.sparkSession, path, f"{AUDIENCES}, decision string")
-
-    return StreamJob(audiences, folder, route, read)
+    return StreamJob(audiences, folder, route, lambda: table.read().drop("batch"))
 
 
 def daily_leakage(contacts: DataFrame, ledger: DataFrame, folder: str) -> StreamJob:
@@ -42,21 +40,21 @@ def daily_leakage(contacts: DataFrame, ledger: DataFrame, folder: str) -> Stream
     Spark's deduplication state would grow without end. Counted ids go to a table instead. Copies
     share their date, so each micro-batch reads back only the days that it touches.
     """
-    spark, roster, counted_path = ledger.sparkSession, HoldoutRoster(ledger), f"{folder}/counted"
-    table = KeyedTable(spark, folder, DAILY_COUNTS, month_shard("sent_dt"), _add_up_days)
+    spark, roster = ledger.sparkSession, HoldoutRoster(ledger)
+    counted = PartitionedTable(spark, f"{folder}/counted", COUNTED_MESSAGES, ["month", "batch"])
+    table = KeyedTable(spark, f"{folder}/table", DAILY_COUNTS, month_shard("sent_dt"), _add_up_days)
 
     def count_new_messages(batch: DataFrame, batch_id: int) -> None:
         dated = distinct_messages(batch).withColumn("sent_dt", F.col("sent_at").cast("date"))
         days = distinct_dates(dated, "sent_dt")
-        counted = files.read_or_empty(spark, counted_path, COUNTED_MESSAGES).where(
+        seen = counted.read().where(
             (F.col("batch") < batch_id)
             & F.col("month").isin(list({day.replace(day=1) for day in days}))
             & F.col("sent_dt").isin(days)
         )
-        new = stage(dated.join(counted, "contact_id", "left_anti"))
+        new = stage(dated.join(seen, "contact_id", "left_anti"))
         month, number = F.trunc("sent_dt", "month").alias("month"), F.lit(batch_id).alias("batch")
-        new_ids = new.select("contact_id", "sent_dt", month, number)
-        files.replace_partitions(new_ids, counted_path, "month", "batch")
+        counted.replace(new.select("contact_id", "sent_dt", month, number), batch_id)
         ones = {"contacts": F.lit(1), "leaked_contacts": F.col("in_holdout").cast("int")}
         table.upsert(roster.mark(new, "sent_dt").withColumns(ones), batch_id)
 

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.sources import files
+from holdfast.sources.partitioned import PartitionedTable
 from holdfast.sources.staging import stage
 
 ID_SHARDS = 256
@@ -28,58 +27,38 @@ def month_shard(day: str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, of which an upsert rewrites only the partitions it touches.
 
-    Attributes:
+    Args:
         spark: The session to read with.
-        folder: Holds ``table``, which readers use, and ``pending``.
+        path: Where the table is stored.
         schema: The table's columns.
         shard: An integer derived from the key, with a bounded number of values.
         combine: Reduces stored and arriving rows to one row per key.
     """
 
-    spark: SparkSession
-    folder: str
-    schema: str
-    shard: Column
-    combine: Callable[[DataFrame], DataFrame]
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        shard: Column,
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        sharded = f"{schema}, shard int"
+        self._table = PartitionedTable(spark, path, sharded, ["shard"], discard_own=True)
+        self._shard = shard
+        self._combine = combine
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._read_sharded(f"{self.folder}/table").drop("shard")
+        return self._table.read().drop("shard")
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch into the table.
-
-        The merged partitions are first saved under the batch's number and then copied in. A retry
-        finds that copy and repeats only the second step, so it neither counts the batch twice nor
-        reads a table that a stop has left half replaced.
-        """
-        pending = f"{self.folder}/pending"
-        prepared = f"{pending}/batch={batch_id}"
-        if not all(files.exists(self.spark, path) for path in (prepared, f"{pending}/_SUCCESS")):
-            merged = self._merge(stage(self.combine(changes)))
-            if merged is None:
-                return
-            (
-                merged.withColumn("batch", F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "static")
-                .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-                .partitionBy("batch", "shard")
-                .parquet(pending)
-            )
-        files.replace_partitions(self._read_sharded(prepared), f"{self.folder}/table", "shard")
-
-    def _merge(self, changes: DataFrame) -> DataFrame | None:
-        touched = [row[0] for row in changes.select(self.shard).distinct().collect()]
-        if not touched:
-            return None
-        stored = self._read_sharded(f"{self.folder}/table").where(F.col("shard").isin(touched))
-        merged = self.combine(changes.unionByName(stored.drop("shard")))
-        return merged.withColumn("shard", self.shard).hint("rebalance", "shard")
-
-    def _read_sharded(self, path: str) -> DataFrame:
-        return files.read_or_empty(self.spark, path, f"{self.schema}, shard int")
+        """Merge one micro-batch into the table; a retry of the same batch merges nothing twice."""
+        changes = stage(self._combine(changes))
+        touched = [row[0] for row in changes.select(self._shard).distinct().collect()]
+        stored = self._table.read().where(F.col("shard").isin(touched)).drop("shard")
+        merged = self._combine(changes.unionByName(stored)).withColumn("shard", self._shard)
+        self._table.replace(merged.hint("rebalance", "shard"), batch_id)

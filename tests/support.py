@@ -4,14 +4,18 @@ import csv
 import json
 import math
 from collections import defaultdict
+from contextlib import contextmanager
 from operator import itemgetter
 from pathlib import Path
+from unittest.mock import DEFAULT, patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from holdfast.sources import files
 from holdfast.sources.warehouse import TABLES, FolderWarehouse
 
 
@@ -75,6 +79,14 @@ def read_json(path):
     return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 
 
+@contextmanager
+def stopping_after(moves):
+    """Expect the block to be cut short by a made-up stop, once it has moved this many folders."""
+    with patch.object(files, "move", wraps=files.move) as move, pytest.raises(InterruptedError):
+        move.side_effect = [DEFAULT] * moves + [InterruptedError]
+        yield
+
+
 def only(rows, *names):
     """The rows with just the named columns."""
     return [{name: row[name] for name in names} for row in rows]

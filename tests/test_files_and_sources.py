@@ -88,7 +88,9 @@ def test_a_rerun_replaces_an_export_and_an_empty_day_writes_nothing(spark, tmp_p
     assert export(0) is None and not any(tmp_path.iterdir())
     path = export(5)
     assert export(2) == path and pq.read_table(path).num_rows == 2
-    assert export(0) is None and pq.read_table(path).num_rows == 0
+    assert export(0) is None and not Path(path).exists()
+    archived = sorted(tmp_path.glob("2026-02-01/_replaced/*/monthly_mart.parquet"))
+    assert [pq.read_table(earlier).num_rows for earlier in archived] == [5, 2]
 
 
 def test_unknown_tables_are_rejected_before_anything_is_exported(small_tables, tmp_path):

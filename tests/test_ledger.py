@@ -2,18 +2,17 @@
 
 from datetime import datetime, timedelta, timezone
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from holdfast.config import HoldoutConfig
 from holdfast.operators.history import LEDGER_COLUMNS
 from holdfast.plans.ledger_load import load_batches
 from holdfast.queries import runs
-from holdfast.sources import files
 from holdfast.sources.ledger import Ledger, ledger_rows
 from tests.builders import FEBRUARY, JANUARY, MARCH, assignments
-from tests.support import assert_same_rows, grouped, only
+from tests.support import assert_same_rows, grouped, only, stopping_after
 
 STORED = [(1, JANUARY, "control"), (2, FEBRUARY, "test"), (2, FEBRUARY, "test")]
 
@@ -53,6 +52,8 @@ def test_an_existing_ledger_is_emptied_only_on_request(spark, ledger, tmp_path):
     (tmp_path / "ledger" / "_notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
         Ledger.create(spark, ledger.path)
+    with pytest.raises(FileExistsError):
+        Ledger.create(spark, tmp_path, drop_existing=True)
     assert entries(ledger) == STORED
     assert entries(Ledger.create(spark, ledger.path, drop_existing=True)) == []
     assert (tmp_path / "ledger" / "_notes.txt").exists()
@@ -87,17 +88,22 @@ def test_replacing_a_month_leaves_the_others_alone_even_with_an_empty_batch(spar
     assert entries(ledger) == STORED[:1]
 
 
-def test_a_write_that_fails_keeps_the_old_rows(spark, ledger, monkeypatch):
-    replace_partitions = files.replace_partitions
+@pytest.mark.parametrize("moves_before_the_stop", [0, 1])
+def test_a_stopped_replacement_loses_nothing(spark, ledger, tmp_path, moves_before_the_stop):
+    batch = assignments(spark, (3, FEBRUARY, "test"))
+    with stopping_after(moves_before_the_stop):
+        ledger.replace_month(FEBRUARY, batch)
+    assert entries(ledger) == (STORED[:1] if moves_before_the_stop else STORED)
 
-    def fail_while_writing(frame, *arguments):
-        failure = F.raise_error("made-up disk failure").cast("string")
-        replace_partitions(frame.withColumn("salt", failure), *arguments)
+    ledger.replace_month(FEBRUARY, batch)
+    assert entries(ledger) == [STORED[0], (3, FEBRUARY, "test")]
+    (archived,) = tmp_path.glob("ledger/_replaced/*/assignment_dt=2026-02-01")
+    assert pq.read_table(archived)["subs_id"].to_pylist() == [2, 2]
 
-    monkeypatch.setattr(files, "replace_partitions", fail_while_writing)
-    with pytest.raises(PySparkException):
-        ledger.replace_month(FEBRUARY, assignments(spark, (3, FEBRUARY, "test")))
-    assert entries(ledger) == STORED
+
+def test_an_append_adds_to_a_stored_month_and_any_parquet_reader_sees_it(spark, ledger):
+    assert ledger.append(assignments(spark, (3, FEBRUARY, "test"), (4, MARCH, "test"))) == 2
+    assert sorted(pq.read_table(ledger.path)["subs_id"].to_pylist()) == [1, 2, 2, 3, 4]
 
 
 def test_withdrawing_can_be_repeated(ledger):

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from holdfast.plans.selection import eligibility_of
 from holdfast.queries import streams_sql
-from holdfast.sources import files
 from holdfast.sources.warehouse import FolderWarehouse
 from holdfast.streaming import assignments, campaigns
 from holdfast.streaming.keyed_table import KeyedTable
-from tests.support import assert_same_rows, frame_of, only, records
+from tests.support import assert_same_rows, frame_of, only, records, stopping_after
+
+COUNTERS = "key int, n bigint"
 
 # For each stream: the table it follows, how to build it, and the statement for its final table.
 STREAMS = {
@@ -80,23 +81,33 @@ def test_a_stream_survives_shuffled_arrivals_and_a_stop(spark, small_tables, tmp
     assert_same_rows(only(records(job().catch_up()), *expected[0]), expected)
 
 
-def test_an_upsert_recovers_a_partition_lost_in_mid_replacement(spark, tmp_path, monkeypatch):
+def counter_table(spark, path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    def lose_partition(frame, path, *_):
-        frame.limit(0).drop("shard").write.mode("overwrite").parquet(f"{path}/shard=1")
-        raise InterruptedError
-
-    schema = "key int, n bigint"
-    table = KeyedTable(spark, str(tmp_path), schema, F.col("key") % 2, add_up)
-    table.upsert(frame_of(spark, schema, [(1, 1), (2, 1), (3, 1)]), 0)
-    untouched = set((tmp_path / "table" / "shard=0").iterdir())
-
-    changes = frame_of(spark, schema, [(1, 10)])
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "replace_partitions", lose_partition)
-        table.upsert(changes, 1)
-    table.upsert(changes, 1)
-    assert dict(table.read().collect()) == {1: 11, 2: 1, 3: 1}
-    assert set((tmp_path / "table" / "shard=0").iterdir()) == untouched
+    return KeyedTable(spark, str(path), COUNTERS, F.col("key") % 3, add_up)
+
+
+@pytest.mark.parametrize("moves_before_the_stop", range(5))
+def test_an_upsert_counts_once_wherever_it_is_stopped(spark, tmp_path, moves_before_the_stop):
+    counter_table(spark, tmp_path).upsert(frame_of(spark, COUNTERS, [(k, 1) for k in range(5)]), 0)
+    untouched = set((tmp_path / "shard=0").iterdir())
+
+    changes = frame_of(spark, COUNTERS, [(1, 10), (2, 20)])
+    with stopping_after(moves_before_the_stop):
+        counter_table(spark, tmp_path).upsert(changes, 1)
+    restarted = counter_table(spark, tmp_path)
+    restarted.upsert(changes, 1)
+    assert dict(restarted.read().collect()) == {0: 1, 1: 11, 2: 21, 3: 1, 4: 1}
+    assert set((tmp_path / "shard=0").iterdir()) == untouched
+
+
+def test_a_run_discards_its_own_superseded_files_but_never_those_of_another(spark, tmp_path):
+    changes, first_run = frame_of(spark, COUNTERS, [(1, 1)]), counter_table(spark, tmp_path)
+    first_run.upsert(changes, 0)
+    first_run.upsert(changes, 1)
+    assert not (tmp_path / "_replaced").exists()
+
+    counter_table(spark, tmp_path).upsert(changes, 2)
+    (archived,) = tmp_path.glob("_replaced/*/shard=1")
+    assert [pq.read_table(path)["n"].to_pylist() for path in (archived, tmp_path)] == [[2], [3]]
