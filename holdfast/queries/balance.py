@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.config import BALANCE_METRICS, DEFAULT_CONFIG
 from holdfast.functions.buckets import with_strata
 from holdfast.operators import balance, drift
+from holdfast.operators.effect_sizes import standardized_differences
 from holdfast.operators.history import (
     monthly_members,
     smallest_finite,
@@ -68,6 +69,12 @@ def segment_ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def balance_effect_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the groups' means differ by enough to matter, however large the base."""
+    subscribers = _subscribers(spark, data_dir, smallest_finite(BALANCE_METRICS))
+    return standardized_differences(subscribers, ["dt"])
+
+
 def capped_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of bounded size from each month's control and test group."""
     members = stage(monthly_members(*_mart_and_ledger(spark, data_dir), {}))

@@ -1,6 +1,14 @@
 """The balance queries that need no p-value, in DuckDB's SQL."""
 
-from holdfast.queries.common_sql import BUCKETED_MART, CORE, GROUPED_SUBSCRIBERS, STORED, key, union
+from holdfast.queries.common_sql import (
+    BUCKETED_MART,
+    CORE,
+    GROUPED_SUBSCRIBERS,
+    METRICS,
+    STORED,
+    key,
+    union,
+)
 
 _STRATIFIED = f"""(
     SELECT dt, subs_id, experiment_group, min({key(CORE)}) AS strata_key
@@ -24,6 +32,30 @@ FROM {GROUPED_SUBSCRIBERS}
 GROUP BY dt, experiment_group
 """
 
+_METRIC_VALUES = """
+SELECT dt, subs_id, '{0}' AS feature, min({0}::DOUBLE) FILTER (isfinite({0}::DOUBLE)) AS x
+FROM monthly_mart GROUP BY dt, subs_id
+"""
+
+BALANCE_EFFECT_SIZES = f"""
+SELECT
+    dt,
+    feature,
+    count(control) AS control_n,
+    count(test) AS test_n,
+    (avg(test) - avg(control)) / nullif(sqrt(var_samp(test) / 2 + var_samp(control) / 2), 0)
+        AS standardized_difference,
+    abs(standardized_difference) > 0.1 AS is_material
+FROM (
+    SELECT
+        *,
+        IF(experiment_group = 'control', x, NULL) AS control,
+        IF(experiment_group = 'test', x, NULL) AS test
+    FROM ({union(_METRIC_VALUES, METRICS)}) JOIN {GROUPED_SUBSCRIBERS} USING (dt, subs_id)
+)
+GROUP BY dt, feature
+"""
+
 STRATA_BALANCE = f"""
 SELECT *, max(abs_deviation) OVER (PARTITION BY dt) AS max_abs_deviation
 FROM (

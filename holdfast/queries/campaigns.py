@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.operators import campaigns, suppression
 from holdfast.operators.bootstrap import bootstrap_effects
 from holdfast.operators.churn import churn_scores
+from holdfast.operators.effect_sizes import detectable_effects
 from holdfast.operators.history import with_group
 from holdfast.plans.audiences import save_cleared_audiences
 from holdfast.queries.months import REPORT_MONTH
@@ -53,6 +54,11 @@ def adjusted_campaign_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.adjusted_effects(_members(FolderWarehouse(spark, data_dir)))
 
 
+def campaign_detectable_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest revenue effect that each campaign's share of the holdout can reveal."""
+    return detectable_effects(_members(FolderWarehouse(spark, data_dir)))
+
+
 def churn_risk_scores(spark: SparkSession, data_dir: str, month: date = REPORT_MONTH) -> DataFrame:
     """The group and churn score of each subscriber who is active in the month."""
     tables = FolderWarehouse(spark, data_dir)

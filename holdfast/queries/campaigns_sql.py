@@ -136,3 +136,17 @@ FROM (
 )
 WHERE effect IS NOT NULL
 """
+
+# The two numbers are the 97.5th and 80th percentiles of the standard normal distribution.
+CAMPAIGN_DETECTABLE_EFFECT = f"""
+SELECT
+    campaign_id,
+    count(*) FILTER (NOT is_test) AS control_n,
+    count(*) FILTER (is_test) AS test_n,
+    avg(baseline) AS baseline_mean,
+    (1.959963984540054 + 0.841621233572914) * stddev_samp(baseline)
+        * sqrt(count(*) / nullif(control_n * test_n, 0)) AS detectable_effect,
+    100 * detectable_effect / nullif(abs(baseline_mean), 0) AS detectable_effect_pct
+FROM {MEMBERS}
+GROUP BY campaign_id
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.config import BUCKET_COLUMNS, STORED_STRATA
-from holdfast.functions.buckets import with_strata
+from holdfast.functions.buckets import PAYMENT_GAP, with_strata
 from holdfast.functions.values import strata_key
 from holdfast.operators.assignment import ASSIGNED_COLUMNS, allocate_quotas, assign
 from holdfast.operators.history import smallest_finite, subscriber_months
@@ -32,6 +32,12 @@ def behavior_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_strata(mart).select("dt", "subs_id", *BUCKET_COLUMNS, "strata_key")
 
 
+def payment_gap_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each mart row has gone without a payment, in the bands of the older design."""
+    mart = FolderWarehouse(spark, data_dir)["monthly_mart"]
+    return mart.select("dt", "subs_id", PAYMENT_GAP.label().alias("payment_gap_bucket"))
+
+
 def quantile_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's exact revenue and traffic quartile within the month."""
     mart = FolderWarehouse(spark, data_dir)["monthly_mart"]

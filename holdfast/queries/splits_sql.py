@@ -71,6 +71,12 @@ SELECT dt, subs_id, tenure_bucket, arpu_bucket, traffic_bucket, {key(CORE)} AS s
 FROM {BUCKETED_MART}
 """
 
+_PAYMENT_GAP = """IF(days_without_payment = 0, '0d', ['1-3d', '4-7d', '8-15d', '16-30d', '30d+'][
+    1 + len([edge FOR edge IN [3, 7, 15, 30] IF days_without_payment > edge])
+])"""
+
+PAYMENT_GAP_BUCKET = f"SELECT dt, subs_id, {_PAYMENT_GAP} AS payment_gap_bucket FROM monthly_mart"
+
 QUANTILE_BUCKETS = _both_quartiles("monthly_mart")
 
 KEYED_SUBSCRIBERS = f"""
@@ -104,9 +110,7 @@ WITH banded AS (
         ['0-30d', '31-90d', '91-180d', '181-365d', '1-2y', '2y+'][
             1 + len([edge FOR edge IN [30, 90, 180, 365, 730] IF lifetime_total > edge])
         ] AS tenure,
-        IF(days_without_payment = 0, '0d', ['1-3d', '4-7d', '8-15d', '16-30d', '30d+'][
-            1 + len([edge FOR edge IN [3, 7, 15, 30] IF days_without_payment > edge])
-        ]) AS gap
+        {_PAYMENT_GAP} AS gap
     FROM monthly_mart
     WHERE dt = DATE '2026-02-01'
 ),
