@@ -1,7 +1,7 @@
 """The command line: ``python -m holdfast <command>``.
 
-Every command prints its outcome as one JSON document. The exit code is 0 on success, 1 if a
-batch was refused and 2 if the request itself was wrong.
+Every command prints its outcome as one JSON document. The exit code is 0 on success, 2 if the
+request or its input was wrong and 3 if a batch was refused.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from dataclasses import fields, replace
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from holdfast.config import DEFAULT_CONFIG, HASH_ALGORITHMS, HoldoutConfig
@@ -38,6 +39,8 @@ from holdfast.streaming import assignments, campaigns
 from holdfast.streaming.job import StreamJob
 
 CATALOG_PREFIX = "catalog:"
+EXIT_BAD_REQUEST = 2
+EXIT_REFUSED = 3
 
 
 def _create_ledger(spark: SparkSession, args: Namespace) -> dict:
@@ -252,11 +255,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             outcome = args.run(spark, args)
-    except (ValueError, FileNotFoundError, FileExistsError) as error:
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
         print(f"holdfast: {error}", file=sys.stderr)
-        return 2
+        return EXIT_BAD_REQUEST
     print(json.dumps(outcome, indent=2, default=str))
-    return 1 if outcome.get("status") == REFUSED else 0
+    return EXIT_REFUSED if outcome.get("status") == REFUSED else 0
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:

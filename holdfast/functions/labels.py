@@ -1,11 +1,11 @@
-"""Business names of the experiment groups."""
+"""Membership of the experiment groups, and their business names."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.config import CONTROL, TEST
+from holdfast.config import CONTROL, GROUPS, TEST
 
 # For each label column: its text for control, for test and for any other group.
 GROUP_LABELS = {
@@ -20,10 +20,19 @@ GROUP_LABELS = {
 }
 
 
-def group_labels(group: str) -> dict[str, Column]:
-    """The label columns for the group held in the column ``group``."""
-    value = F.col(group)
+def in_group(group: str) -> Column:
+    """Whether a row's ``experiment_group`` is exactly ``group``."""
+    return F.col("experiment_group") == group
+
+
+def in_either_group() -> Column:
+    """Whether a row is in control or test, rather than unassigned or oddly labelled."""
+    return F.col("experiment_group").isin(*GROUPS)
+
+
+def group_labels() -> dict[str, Column]:
+    """The label columns for a row's ``experiment_group``."""
     return {
-        name: F.when(value == CONTROL, control).when(value == TEST, test).otherwise(other)
+        name: F.when(in_group(CONTROL), control).when(in_group(TEST), test).otherwise(other)
         for name, (control, test, other) in GROUP_LABELS.items()
     }

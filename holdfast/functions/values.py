@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -25,21 +24,25 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def number(value: str | Column) -> Column:
-    """The value as a double; NaN and text that is no number become null."""
-    return F.nanvl(column(value).try_cast("double"), F.lit(None))
+def number(name: str) -> Column:
+    """The column as a double; NaN and text that is no number become null."""
+    return F.expr(f"nanvl(try_cast({quoted(name)} AS double), NULL)")
 
 
-def finite(value: str | Column) -> Column:
+def finite(name: str) -> Column:
     """Like :func:`number`, and infinities become null too."""
-    parsed = column(value).try_cast("double")
-    # Spark orders NaN above infinity, so this one comparison rejects both.
-    return F.when(F.abs(parsed) < math.inf, parsed)
+    return F.expr(finite_sql(name))
 
 
-def level(value: str | Column) -> Column:
-    """The value as text, with null as the level ``MISSING``."""
-    return F.coalesce(column(value).cast("string"), F.lit(MISSING))
+def finite_sql(name: str) -> str:
+    """:func:`finite` as SQL. Spark orders NaN above infinity, so one comparison rejects both."""
+    parsed = f"try_cast({quoted(name)} AS double)"
+    return f"IF(abs({parsed}) < double('inf'), {parsed}, NULL)"
+
+
+def level(name: str) -> Column:
+    """The column as text, with null as the level ``MISSING``."""
+    return F.expr(f"coalesce(string({quoted(name)}), '{MISSING}')")
 
 
 def strata_key(columns: Sequence[str]) -> Column:

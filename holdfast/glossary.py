@@ -11,38 +11,89 @@ HEAVY_TAILED = (
     "gm",
 )
 
-# Business domains, each with a pattern for the whole column name. The first match wins.
+# Business domains and their columns; * stands for any text, and the first match wins.
 DOMAINS = {
-    "id_and_device": "|".join(IDENTIFIERS),
-    "dates": "dt|date_inactive|date_lad|price_change_date|act_date|date_abonka|date_contract",
-    "finance": "revenue.*|gm.*|interconnect.*|.*charge|balance_end",
-    "usage": "usage.*|count_sms|total_mou",
+    "id_and_device": IDENTIFIERS,
+    "dates": (
+        "dt",
+        "date_inactive",
+        "date_lad",
+        "price_change_date",
+        "act_date",
+        "date_abonka",
+        "date_contract",
+    ),
+    "finance": ("revenue*", "gm*", "interconnect*", "*charge", "balance_end"),
+    "usage": ("usage*", "count_sms", "total_mou"),
     "customer_and_tariff": (
-        "status|cust_level|region|region_cell|price_plan|price_plan_local|periodicity"
-        "|orig_price_plan|prev_price_plan"
+        "status",
+        "cust_level",
+        "region",
+        "region_cell",
+        "price_plan",
+        "price_plan_local",
+        "periodicity",
+        "orig_price_plan",
+        "prev_price_plan",
+    ),
+    "technology": ("dev_name", "dev_type", "flag_device_4g", "os_name", "flag_4g"),
+    "flags": (
+        "active_ind",
+        "flag_abonka",
+        "tranz_flag",
+        "first_sim",
+        "app_user",
+        "balance_user",
+        "multiplay",
+        "m2m_flag",
     ),
-    "technology": "dev_name|dev_type|flag_device_4g|os_name|flag_4g",
-    "flags": "active_ind|flag_abonka|tranz_flag|first_sim|app_user|balance_user|multiplay|m2m_flag",
 }
 
 # Features worth deriving once several months are at hand, and the columns they come from.
 ENGINEERING_HINTS = {
     "days_since_event": (
-        "act_date|date_contract|date_lad|date_abonka|price_change_date|date_inactive"
+        "act_date",
+        "date_contract",
+        "date_lad",
+        "date_abonka",
+        "price_change_date",
+        "date_inactive",
     ),
     "payment_lags_and_trends": (
-        "days_without_payment|total_recharge|count_recharge|revenue_total|revenue_abonka"
-        "|balance_end"
+        "days_without_payment",
+        "total_recharge",
+        "count_recharge",
+        "revenue_total",
+        "revenue_abonka",
+        "balance_end",
     ),
     "usage_trends_and_ratios": (
-        "usage_internet|usage_internet_lte|usage_internet_3g|usage_internet_2g|total_mou"
-        "|count_sms|usage_num_out|usage_num_inc"
+        "usage_internet",
+        "usage_internet_lte",
+        "usage_internet_3g",
+        "usage_internet_2g",
+        "total_mou",
+        "count_sms",
+        "usage_num_out",
+        "usage_num_inc",
     ),
     "tariff_change_history": (
-        "price_plan|price_plan_local|prev_price_plan|orig_price_plan|periodicity|subscription_fee"
+        "price_plan",
+        "price_plan_local",
+        "prev_price_plan",
+        "orig_price_plan",
+        "periodicity",
+        "subscription_fee",
     ),
     "months_in_same_state": (
-        "active_ind|status|flag_abonka|tranz_flag|first_sim|app_user|balance_user|multiplay"
+        "active_ind",
+        "status",
+        "flag_abonka",
+        "tranz_flag",
+        "first_sim",
+        "app_user",
+        "balance_user",
+        "multiplay",
     ),
 }
 
@@ -99,11 +150,11 @@ DESCRIPTIONS = {
     "gm": "Gross margin",
 }
 
-# Descriptions shared by whole families of detail columns, each with a pattern for their names.
+# Descriptions shared by whole families of detail columns.
 FAMILY_DESCRIPTIONS = {
-    "Number of calls, fees or add-ons of one kind": "usage_num.*|usage.*abonka.*",
-    "Megabytes of one kind of data": "usage.*internet.*",
-    "Minutes of one kind of call": "usage.*voice.*",
-    "Settlement with other networks": "interconnect.*",
-    "Revenue from one kind of service": "revenue.*|bundle.*|other_charges",
+    "Number of calls, fees or add-ons of one kind": ("usage_num*", "usage*abonka*"),
+    "Megabytes of one kind of data": ("usage*internet*",),
+    "Minutes of one kind of call": ("usage*voice*",),
+    "Settlement with other networks": ("interconnect*",),
+    "Revenue from one kind of service": ("revenue*", "bundle*", "other_charges"),
 }

@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.config import CONTROL, DEFAULT_CONFIG, GROUPS, TEST, HoldoutConfig
+from holdfast.config import CONTROL, DEFAULT_CONFIG, GROUPS, HoldoutConfig
+from holdfast.functions.labels import in_either_group, in_group
 from holdfast.functions.statistics import chi2_p_value, fdr_q_value, ks_p_value
 from holdfast.functions.values import finite, magnitude_block, ratio
 from holdfast.operators.lookup import Lookup
 from holdfast.operators.quantiles import interpolated
 from holdfast.operators.ranking import running_totals
 from holdfast.operators.reshape import aggregate_by_value, melt, position, side_by_side, within
-from holdfast.operators.sampling import mark_sample
+from holdfast.operators.sampling import SAMPLE_CAP, draw_sample
 from holdfast.sources.staging import stage
 
 TOP_ROWS = 15
@@ -34,11 +35,6 @@ KS_REPORT_COLUMNS = (
 )
 
 
-def in_group(group: str) -> Column:
-    """Whether a row's ``experiment_group`` is exactly ``group``."""
-    return F.col("experiment_group") == group
-
-
 def group_counts() -> list[Column]:
     """Aggregates ``control_count`` and ``test_count``; other labels count for neither."""
     return [F.count_if(in_group(group)).alias(f"{group}_count") for group in GROUPS]
@@ -67,58 +63,52 @@ def ratio_test(
 
 
 def ks_statistics(
-    subjects: DataFrame,
-    config: HoldoutConfig = DEFAULT_CONFIG,
-    by: Sequence[str] = (),
-    at_most: int | None = None,
+    subjects: DataFrame, metrics: Sequence[str], by: Sequence[str] = (), at_most: int | None = None
 ) -> DataFrame:
     """Per population and metric: the Kolmogorov-Smirnov distance and each group's n, mean, median.
 
     ``subjects`` has one row per ``by`` and subscriber; ``at_most`` bounds their number, if known.
-    Both distribution functions are running totals over the distinct values. A metric without
-    finite values in both groups has no row. A sample cap affects only the distance and the
-    ``_sample_n`` columns.
+    A metric without finite values in both groups has no row.
     """
-    keys = [*by, "feature"]
-    counts, compared = _count_values(subjects, config, by)
-    totals = running_totals(
-        counts,
-        keys,
-        ["value"],
-        sorted({*GROUPS, *compared.values()}),
-        at_most=at_most,
-        block=magnitude_block("value"),
-    ).where((F.col(f"{CONTROL}_total") > 0) & (F.col(f"{TEST}_total") > 0))
-
-    reached = {group: ratio(f"{name}_upto", f"{name}_total") for group, name in compared.items()}
-    figures = [F.max(F.abs(reached[CONTROL] - reached[TEST])).alias("ks_stat")]
-    for group, name in compared.items():
+    values = {name: finite(name) for name in metrics}
+    counts = aggregate_by_value(subjects.where(in_either_group()), by, values, *group_counts())
+    figures = []
+    for group in GROUPS:
+        count = f"{group}_count"
         figures += [
-            F.sum(group).alias(f"{group}_n"),
-            F.sum(name).alias(f"{group}_sample_n"),
-            ratio(F.sum(F.col("value") * F.col(group)), F.sum(group)).alias(f"{group}_mean"),
-            interpolated("value", group, 0.5).alias(f"{group}_median"),
+            F.sum(count).alias(f"{group}_n"),
+            F.expr(f"sum(value * {count}) / sum({count}) AS {group}_mean"),
+            interpolated("value", count, 0.5).alias(f"{group}_median"),
         ]
-    return totals.groupBy(*keys).agg(*figures)
-
+    return _distances(counts.dropna(subset="value"), by, figures, at_most)
 
-def _count_values(
-    subjects: DataFrame, config: HoldoutConfig, by: Sequence[str]
-) -> tuple[DataFrame, dict[str, str]]:
-    """Count each group's members per value; also name, per group, the count to be compared."""
-    members = subjects.where(F.col("experiment_group").isin(*GROUPS))
-    values = {name: finite(name) for name in config.metrics}
-    everyone = [F.count_if(in_group(group)).alias(group) for group in GROUPS]
-    if config.ks_sample_cap is None:
-        counts = aggregate_by_value(members, by, values, *everyone)
-        return counts.where(F.col("value").isNotNull()), {group: group for group in GROUPS}
 
+def sampled_ks_statistics(
+    subjects: DataFrame, metrics: Sequence[str], by: Sequence[str] = (), cap: int = SAMPLE_CAP
+) -> DataFrame:
+    """The distance between samples of at most ``cap`` values from each group, with all sizes."""
     keep = [*by, "subs_id", "experiment_group"]
-    long = melt(stage(members.select(*keep, *config.metrics)), keep, values).dropna(subset="value")
-    marked = mark_sample(long, [*by, "feature", "experiment_group"], config.ks_sample_cap)
-    compared = {group: f"sampled_{group}" for group in GROUPS}
-    sampled = [F.count_if(in_group(g) & F.col("picked")).alias(n) for g, n in compared.items()]
-    return marked.groupBy(*by, "feature", "value").agg(*everyone, *sampled), compared
+    members = stage(subjects.where(in_either_group()).select(*keep, *metrics))
+    long = melt(members, keep, {name: finite(name) for name in metrics}).dropna(subset="value")
+    sample = draw_sample(long, [*by, "feature", "experiment_group"], cap)
+    sizes = [F.max(F.when(in_group(g), F.col("group_size"))).alias(f"{g}_n") for g in GROUPS]
+    counts = sample.groupBy(*by, "feature", "value").agg(*group_counts(), *sizes)
+    figures = [F.max(f"{group}_n").alias(f"{group}_n") for group in GROUPS]
+    figures += [F.sum(f"{group}_count").alias(f"{group}_sample_n") for group in GROUPS]
+    return _distances(counts, by, figures, len(GROUPS) * cap)
+
+
+def _distances(
+    counts: DataFrame, by: Sequence[str], figures: Sequence[Column], at_most: int | None
+) -> DataFrame:
+    """Turn each group's counts per value into its distribution function; find the largest gap."""
+    keys, weights = [*by, "feature"], [f"{group}_count" for group in GROUPS]
+    totals = running_totals(
+        counts, keys, ["value"], weights, at_most=at_most, block=magnitude_block("value")
+    )
+    control, test = (ratio(f"{name}_upto", f"{name}_total") for name in weights)
+    gap = F.abs(control - test)
+    return totals.where(gap.isNotNull()).groupBy(*keys).agg(*figures, F.max(gap).alias("ks_stat"))
 
 
 def ks_report(
@@ -132,11 +122,16 @@ def ks_report(
     """:func:`ks_statistics` with p-values and false-discovery control.
 
     Each level of ``segments`` is tested separately. All tests of one ``by`` population are
-    corrected together.
+    corrected together. A sample cap affects the tests, but not the sizes, means and medians.
     """
+    parts, cap = [*by, *segments], config.ks_sample_cap
+    tests, sizes = ks_statistics(subjects, config.metrics, parts, at_most), ["control_n", "test_n"]
+    if cap is not None:
+        sampled = sampled_ks_statistics(subjects, config.metrics, parts, cap)
+        tests = side_by_side(tests.drop("ks_stat"), sampled, by=[*parts, "feature"])
+        sizes = ["control_sample_n", "test_sample_n"]
     return (
-        ks_statistics(subjects, config, [*by, *segments], at_most)
-        .withColumn("p_value", ks_p_value("ks_stat", "control_sample_n", "test_sample_n"))
+        tests.withColumn("p_value", ks_p_value("ks_stat", *sizes))
         .withColumn("fdr_q_value", fdr_q_value("p_value", by))
         .withColumn("ks_significant_0_05", F.col("fdr_q_value") < config.ks_alpha)
         .select(*by, *segments, *KS_REPORT_COLUMNS)
@@ -203,7 +198,7 @@ def strata_shares(
     subjects: DataFrame, config: HoldoutConfig = DEFAULT_CONFIG, by: Sequence[str] = ()
 ) -> DataFrame:
     """Each stratum's control share among its members, and its distance from the target."""
-    members = subjects.where(F.col("experiment_group").isin(*GROUPS))
+    members = subjects.where(in_either_group())
     return (
         members.groupBy(*by, "strata_key")
         .agg(*group_counts(), F.count("*").alias("total_count"))

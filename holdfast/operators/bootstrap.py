@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.config import CONTROL, TEST
+from holdfast.functions.labels import in_group
 from holdfast.functions.values import ratio, total
-from holdfast.operators.balance import in_group
 from holdfast.operators.lookup import Lookup
 from holdfast.operators.reshape import side_by_side
-from holdfast.session import ship_with_tasks
+from holdfast.session import SHUFFLE_PARTITIONS, ship_with_tasks
 from holdfast.sources.staging import stage
 
 ship_with_tasks(__name__)
@@ -103,7 +103,7 @@ def _resample(blocked: DataFrame, replicates: int, seed: int) -> DataFrame:
         .applyInPandas(deal_draws, f"{group_schema}, block bigint, draws array<bigint>")
     )
     # A block is few bytes but much work, so the partition count is fixed against coalescing.
-    tasks = int(blocked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(blocked.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     values, draws = (side.repartition(tasks, *_BLOCK).groupBy(*_BLOCK) for side in (blocked, dealt))
     return values.cogroup(draws).applyInPandas(
         draw_in_block, f"{group_schema}, replicate bigint, n bigint, outcome_sum double"

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.config import GROUPS
+from holdfast.functions.labels import in_either_group, in_group
 from holdfast.functions.values import WHOLE_BASE, finite, level, ratio
-from holdfast.operators.balance import in_group
 from holdfast.operators.history import any_active, subscriber_months, with_group
 from holdfast.operators.lookup import Lookup
 from holdfast.operators.reshape import aggregate_by_value, distinct_dates
@@ -50,12 +50,12 @@ def campaign_members(
     before = mart.where(F.col("dt").isin(distinct_dates(rules, "dt")))
     after = mart.where(F.col("dt").isin(distinct_dates(rules, "later_dt")))
     population = (
-        Lookup(rules, ["dt"])
+        Lookup(rules, ["dt"], staged=True)
         .attach(before, "inner", meets_rule)
         .groupBy("campaign_id", "dt", "later_dt", "subs_id")
         .agg(*[F.min(level(name)).alias(name) for name in segments])
     )
-    members = with_group(population, ledger, "dt").where(F.col("experiment_group").isin(*GROUPS))
+    members = with_group(population, ledger, "dt").where(in_either_group())
 
     value = F.min(finite(metric))
     outcomes = subscriber_months(after, {"outcome": value, "active": any_active().cast("double")})

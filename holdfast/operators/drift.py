@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.config import BALANCE_METRICS, CONTROL, GROUPS, STORED_STRATA
+from holdfast.functions.labels import in_either_group, in_group
 from holdfast.functions.values import level, ratio
-from holdfast.operators.balance import group_counts, in_group
+from holdfast.operators.balance import group_counts
 from holdfast.operators.history import (
     any_active,
     monthly_members,
@@ -57,7 +58,7 @@ def cohort_attrition(mart: DataFrame, ledger: DataFrame) -> DataFrame:
     order = ["cohort_dt", "created_at", "experiment_group"]
     rows = ledger.withColumnRenamed("assignment_dt", "cohort_dt").select("subs_id", *order)
     first = first_row(rows, ["subs_id"], order)
-    members = stage(first.where(F.col("experiment_group").isin(*GROUPS)).drop("created_at"))
+    members = stage(first.where(in_either_group()).drop("created_at"))
     seen = (
         subscriber_months(mart, {"active": any_active()})
         .join(members, "subs_id")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.config import BALANCE_METRICS, GROUPS
+from holdfast.functions.labels import in_group
 from holdfast.functions.values import finite, percent, ratio
-from holdfast.operators.balance import in_group
 from holdfast.operators.reshape import melt
 
 # The customary limit, in standard deviations, for a difference that can be ignored.

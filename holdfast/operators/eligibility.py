@@ -30,7 +30,7 @@ class Eligibility:
         self, packages: DataFrame, carriers: DataFrame, rules: EligibilityRules = DEFAULT_RULES
     ) -> None:
         self._machines = machine_lines(packages, rules)
-        self._excluded_numbers = Lookup(excluded_numbers(carriers, rules), ["subs_msisdn"])
+        self._excluded = Lookup(excluded_numbers(carriers, rules), ["subs_msisdn"], staged=True)
         self._is_commercial = is_commercial(rules)
 
     def ids(self, snapshots: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ class Eligibility:
         lines = month_end_lines(snapshots).where(
             F.col("subs_id").isNotNull() & is_live() & self._is_commercial
         )
-        own_brand = self._excluded_numbers.attach(lines, "left_anti")
+        own_brand = self._excluded.attach(lines, "left_anti")
         candidates = own_brand.select("dt", "subs_id").distinct()
         return candidates.join(self._machines, _is_machine(), "left_anti")
 
@@ -52,7 +52,7 @@ class Eligibility:
         Each line is scored by how many filters it passes in a row and each id by its best line,
         which takes one aggregation instead of five distinct counts.
         """
-        lines = self._excluded_numbers.attach(month_end_lines(snapshots))
+        lines = self._excluded.attach(month_end_lines(snapshots))
         own_brand = is_live() & F.col("is_excluded").isNull()
         scores = [(own_brand & self._is_commercial, 3), (own_brand, 2), (is_live(), 1)]
         ids = lines.groupBy("dt", "subs_id").agg(F.max(first_match(scores, 0)).alias("passed"))

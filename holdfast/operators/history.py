@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.config import GROUPS
 from holdfast.functions.dates import newest_first
+from holdfast.functions.labels import in_either_group
 from holdfast.functions.values import finite
 from holdfast.operators.ranking import first_row
 
@@ -108,7 +108,7 @@ def subscriber_months(mart: DataFrame, figures: Mapping[str, Column]) -> DataFra
 def monthly_members(mart: DataFrame, ledger: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
     """:func:`subscriber_months` for those in control or test that month, with their group."""
     grouped = with_group(subscriber_months(mart, figures), ledger, "dt")
-    return grouped.where(F.col("experiment_group").isin(*GROUPS))
+    return grouped.where(in_either_group())
 
 
 def smallest_finite(metrics: Sequence[str]) -> dict[str, Column]:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.config import CONTROL, DEFAULT_CONFIG, GROUPS, TEST, HoldoutConfig
-from holdfast.functions.labels import group_labels
+from holdfast.config import CONTROL, DEFAULT_CONFIG, TEST, HoldoutConfig
+from holdfast.functions.labels import group_labels, in_either_group, in_group
 from holdfast.functions.values import first_match, total
-from holdfast.operators.balance import check_split, group_sizes, in_group
+from holdfast.operators.balance import check_split, group_sizes
 from holdfast.operators.history import batch_groups, smallest_finite, subscriber_months
 from holdfast.operators.reshape import distinct_dates, position, side_by_side, stack
 from holdfast.sources.staging import stage
@@ -38,7 +38,7 @@ def group_summary(ledger: DataFrame) -> DataFrame:
     """The ledger's rows by group label, largest first, so that stray labels show up."""
     return group_sizes(ledger).select(
         "experiment_group",
-        group_labels("experiment_group")["group_short_name"].alias("group_short_name"),
+        group_labels()["group_short_name"].alias("group_short_name"),
         "subs_cnt",
         F.bround("subs_share", SHARE_DECIMALS).alias("subs_share"),
         "sort_no",
@@ -72,7 +72,7 @@ def integrity_findings(ledger: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
         F.count_distinct("assignment_dt").alias("month_count"),
         (F.min(group) != F.max(group)).alias("group_changed"),
-        F.bool_or(~group.isin(*GROUPS)).alias("unknown_group"),
+        F.bool_or(~in_either_group()).alias("unknown_group"),
         F.bool_or(contradicted).alias("flag_mismatch"),
     )
     rehashed = (

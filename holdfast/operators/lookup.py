@@ -23,14 +23,14 @@ class Lookup:
 
     If it is small, it is broadcast. If not, only its entries for the hot keys are: the rows of
     those keys then stay where they are, and all others are joined by an even shuffle. A null key
-    matches a null key.
+    matches a null key. Pass ``staged`` if the table is already a plain scan of stored data.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, table: DataFrame, keys: Sequence[str], *, staged: bool = False) -> None:
         if not keys:
             raise ValueError("A lookup needs at least one key column")
         self.keys = list(keys)
-        self.table = stage(table)
+        self.table = table if staged else stage(table)
         self.is_small = is_broadcastable(self.table)
 
     def attach(self, rows: DataFrame, how: str = "left", where: Column | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ class Lookup:
         """
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), self.keys, how, where)
-        digest = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in self.keys])
+        digest = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys])
         hot_digests = rows.select(digest.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
         is_hot = digest.isin(hot_digests)
         hot_entries = F.broadcast(self.table.where(is_hot))

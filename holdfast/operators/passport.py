@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -140,6 +140,8 @@ def _in_family(*families: str) -> Column:
     return F.col("family").isin(*families)
 
 
-def _by_name(patterns: Mapping[str, str], otherwise: str | Column) -> Column:
-    name = F.col("feature")
-    return first_match([(name.rlike(f"^({p})$"), text) for text, p in patterns.items()], otherwise)
+def _by_name(lists: Mapping[str, Sequence[str]], otherwise: str | Column) -> Column:
+    """The key of the first list that names the feature; ``*`` in a name stands for any text."""
+    patterns = {key: "|".join(names).replace("*", ".*") for key, names in lists.items()}
+    rules = [(F.col("feature").rlike(f"^({pattern})$"), key) for key, pattern in patterns.items()]
+    return first_match(rules, otherwise)

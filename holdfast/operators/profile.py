@@ -80,7 +80,7 @@ def _count_type(
     values = {f.name: F.expr(f"CAST({quoted(f.name)} AS {data_type})") for f in fields}
     counts = _count_each(frame, by, values)
     kind, value, nothing = kind_of(fields[0]), F.col("value"), F.lit(None)
-    usable = finite(value) if kind == NUMERIC else value
+    usable = finite("value") if kind == NUMERIC else value
     is_label = kind != TEMPORAL and data_type != "double"
     return counts.select(
         *by,
@@ -138,7 +138,7 @@ class Profile:
     def __init__(self, frame: DataFrame) -> None:
         self.counts = stage(value_counts(frame))
         self.basics = summarize(frame, self.counts)
-        self._numbers = self.counts.select("feature", "number", "rows").dropna(subset="number")
+        self._numbers = self.counts.where("number IS NOT NULL").select("feature", "number", "rows")
 
     @cached_property
     def distribution(self) -> DataFrame:

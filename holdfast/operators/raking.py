@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.config import CONTROL
+from holdfast.functions.labels import in_group
 from holdfast.functions.values import ratio
-from holdfast.operators.balance import group_counts, in_group
+from holdfast.operators.balance import group_counts
 from holdfast.operators.history import monthly_members
 from holdfast.operators.lookup import Lookup
 from holdfast.operators.ranking import largest_group

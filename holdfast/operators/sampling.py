@@ -15,14 +15,14 @@ SAMPLE_CAP = 100_000
 SAMPLE_SEED = 42
 
 
-def mark_sample(
+def draw_sample(
     units: DataFrame,
     by: Sequence[str],
     cap: int = SAMPLE_CAP,
     seed: int = SAMPLE_SEED,
     id_column: str = "subs_id",
 ) -> DataFrame:
-    """Add ``group_size``, and ``picked`` for a uniform sample of at most ``cap`` ids per group.
+    """A uniform sample of at most ``cap`` ids per group, each row with its ``group_size``.
 
     ``units`` is a stored table with one row per ``by`` and id. The ids with the lowest seeded
     hashes are picked, so row order has no effect.
@@ -31,20 +31,10 @@ def mark_sample(
     largest = sizes.table.agg(F.max("group_size")).first()[0] or 0
     sized = sizes.attach(units, "inner")
     if largest <= cap:
-        return sized.withColumn("picked", F.lit(True))
+        return sized
     quotas = sizes.table.select(
         *by, F.col("group_size").alias("n"), F.least("group_size", F.lit(cap)).alias("quota")
     )
     ticketed = sized.withColumn("_ticket", sample_ticket(seed, *by, id_column))
-    return pick_lowest(ticketed, quotas, by, "_ticket", id_column, at_most=largest).drop("_ticket")
-
-
-def draw_sample(
-    units: DataFrame,
-    by: Sequence[str],
-    cap: int = SAMPLE_CAP,
-    seed: int = SAMPLE_SEED,
-    id_column: str = "subs_id",
-) -> DataFrame:
-    """The rows that :func:`mark_sample` picks."""
-    return mark_sample(units, by, cap, seed, id_column).where("picked").drop("picked")
+    marked = pick_lowest(ticketed, quotas, by, "_ticket", id_column, at_most=largest)
+    return marked.where("picked").select(*sized.columns)

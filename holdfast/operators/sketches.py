@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.values import quoted, ratio
+from holdfast.functions.values import finite_sql, quoted, ratio
 from holdfast.operators.profile import MAX_LEVELS, QUANTILES
 from holdfast.operators.reshape import column_groups, literal, stack, within
 
@@ -27,7 +27,7 @@ def estimate_quantiles(frame: DataFrame, columns: Sequence[str], by: Sequence[st
     sketches = _sketch_columns(
         frame,
         by,
-        {name: _finite_only(name) for name in columns},
+        {name: finite_sql(name) for name in columns},
         f"kll_sketch_agg_double({{}}, {KLL_SIZE})",
         lambda sketch: F.kll_merge_agg_double(sketch, KLL_SIZE),
     )
@@ -44,7 +44,7 @@ def estimate_cardinalities(
     digests = {}
     for name, data_type in frame.dtypes:
         if name not in by:
-            value = _finite_only(name) if data_type in ("float", "double") else quoted(name)
+            value = finite_sql(name) if data_type in ("float", "double") else quoted(name)
             digests[name] = f"IF({value} IS NULL, NULL, xxhash64({quoted(name)}))"
     return _count_distinct(frame, by, digests).select(
         *by,
@@ -108,11 +108,6 @@ def _sketch_columns(
     )
 
 
-def _finite_only(name: str) -> str:
-    value = f"DOUBLE({quoted(name)})"
-    return f"IF(abs({value}) < DOUBLE('inf'), {value}, NULL)"
-
-
 def _digest(names: Sequence[str]) -> str:
     """Hash a combination of values. The hash skips nulls, so they are marked separately."""
     parts = [f"{name}, {name} IS NULL" for name in map(quoted, names)]

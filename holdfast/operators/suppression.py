@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.config import CONTROL
+from holdfast.functions.labels import in_group
 from holdfast.functions.values import first_match, ratio, total
-from holdfast.operators.balance import in_group
 from holdfast.operators.history import group_periods, in_period, with_group
 from holdfast.operators.lookup import Lookup
 

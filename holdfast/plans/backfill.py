@@ -10,9 +10,10 @@ from holdfast.config import DEFAULT_CONFIG, HoldoutConfig
 from holdfast.functions.buckets import with_strata
 from holdfast.operators.assignment import assign
 from holdfast.operators.reshape import distinct_dates
-from holdfast.plans.monthly import RunResult, record_run, store_if_sound
+from holdfast.plans.monthly import VERDICT, RunResult, record_run, store_if_sound
 from holdfast.plans.selection import eligible_subscribers
-from holdfast.sources.ledger import Ledger
+from holdfast.sources.files import exists
+from holdfast.sources.ledger import Ledger, Replacement
 from holdfast.sources.staging import stage
 from holdfast.sources.warehouse import Warehouse
 
@@ -23,24 +24,37 @@ def backfill(
     """Create the ledger if need be, and assign each subscriber in their first eligible month.
 
     A refused month stores nothing; its subscribers are newcomers again the next time they are
-    eligible. The ledger itself is the record of progress: a restart redoes its latest month, which
-    a stop may have left without a verdict, and goes on from there. The warehouse is read once for
-    all months.
+    eligible. A month is stored whole or not at all, so the ledger is its own record of progress:
+    a restart leaves the stored months alone and returns the runs of the later ones. The warehouse
+    is read once for all of them.
     """
     spark = warehouse.spark
     if not ledger.exists():
         Ledger.create(spark, ledger.path)
-    resume_from = max(ledger.months(), default=date.min)
-    dates = distinct_dates(warehouse["monthly_mart"], "dt")
-    months = [month for month in dates if month.day == 1 and month >= resume_from]
+    months = [month for month in distinct_dates(warehouse["monthly_mart"], "dt") if month.day == 1]
+    if stored := ledger.months():
+        _record_if_missing(ledger, stored[-1], report_dir)
+        months = [month for month in months if month > stored[-1]]
 
     subscribers = with_strata(eligible_subscribers(warehouse, months, config), config.strata)
     subscribers = subscribers.select("dt", "subs_id", "strata_key", *config.metrics)
     subscribers = stage(subscribers, partition_by=["dt"])
     results = []
     for month in months:
-        assigned = ledger.read().where(F.col("assignment_dt") < month)
-        unassigned = subscribers.where(F.col("dt") == month).join(assigned, "subs_id", "left_anti")
-        result = store_if_sound(ledger, stage(assign(unassigned, config)), month, config)
-        results.append(record_run(spark, result, f"{report_dir}/{month}/backfill"))
+        eligible = subscribers.where(F.col("dt") == month)
+        batch = stage(assign(eligible.join(ledger.read(), "subs_id", "left_anti"), config))
+        result = store_if_sound(ledger, batch, month, config)
+        results.append(record_run(spark, result, _report_folder(report_dir, month)))
     return results
+
+
+def _record_if_missing(ledger: Ledger, month: date, report_dir: str) -> None:
+    """Write the verdict of a month that was stored just before a stop."""
+    folder = _report_folder(report_dir, month)
+    if not exists(ledger.spark, f"{folder}/{VERDICT}.json"):
+        rows = ledger.rows_of(month)
+        record_run(ledger.spark, RunResult(month, rows, change=Replacement(0, rows)), folder)
+
+
+def _report_folder(report_dir: str, month: date) -> str:
+    return f"{report_dir}/{month}/backfill"

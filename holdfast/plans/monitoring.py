@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from holdfast.config import CONTROL, DEFAULT_CONFIG, HoldoutConfig
 from holdfast.functions.buckets import ARPU, with_strata
 from holdfast.functions.dates import parse_month
+from holdfast.functions.labels import in_group
 from holdfast.operators import balance, ledger_audit
 from holdfast.operators.assignment import with_stored_groups
 from holdfast.plans.selection import month_slice
@@ -88,7 +89,7 @@ def monitor(
         F.count("*").alias("eligible_rows"),
         F.count_if(F.col("experiment_group").isNull()).alias("unassigned_rows"),
         F.count_if(is_new).alias("new_rows"),
-        F.count_if(is_new & balance.in_group(CONTROL)).alias("new_control"),
+        F.count_if(is_new & in_group(CONTROL)).alias("new_control"),
         *balance.group_counts(),
     )
     verdict = balance.verdicts(balance.with_ratio_test(counts, config), report)

@@ -25,6 +25,7 @@ from holdfast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+VERDICT = "verdict"
 RUN_RECORD = (
     "report_dt date, status string, dry_run boolean, refusal_reasons array<string>, "
     "batch_rows bigint, deleted_rows bigint, inserted_rows bigint"
@@ -159,5 +160,5 @@ def record_run(spark: SparkSession, result: RunResult, folder: str) -> RunResult
     for reason in result.refusal_reasons:
         log.error("The batch for %s is refused. %s", result.month, reason)
     log.info("Run finished: %s", result.record())
-    path = write_json(literal_table(spark, [result.record()], RUN_RECORD), folder, "verdict")
-    return replace(result, reports={**result.reports, "verdict": path})
+    path = write_json(literal_table(spark, [result.record()], RUN_RECORD), folder, VERDICT)
+    return replace(result, reports={**result.reports, VERDICT: path})

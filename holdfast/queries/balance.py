@@ -1,7 +1,6 @@
 """Month by month: do control and test still have the planned sizes, and still look alike?"""
 
 from collections.abc import Mapping
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from holdfast.operators.history import (
     with_group,
 )
 from holdfast.operators.raking import raking_weights
-from holdfast.operators.sampling import SAMPLE_CAP, draw_sample
+from holdfast.operators.sampling import draw_sample
 from holdfast.sources.staging import stage
 from holdfast.sources.warehouse import FolderWarehouse
 
@@ -46,10 +45,7 @@ def top_ks_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_ks_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance between the groups' distributions, on a sample of bounded size from each."""
     subscribers = _subscribers(spark, data_dir, smallest_finite(BALANCE_METRICS))
-    config = replace(DEFAULT_CONFIG, ks_sample_cap=SAMPLE_CAP)
-    return balance.ks_statistics(subscribers, config, ["dt"]).select(
-        "dt", "feature", "control_n", "test_n", "control_sample_n", "test_sample_n", "ks_stat"
-    )
+    return balance.sampled_ks_statistics(subscribers, BALANCE_METRICS, ["dt"])
 
 
 def segment_ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:

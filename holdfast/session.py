@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 TASK_ROWS = "spark.holdfast.taskRows"
 BROADCAST_BYTES = "spark.holdfast.broadcastBytes"
 DEFAULT_LIMITS = {TASK_ROWS: 100_000, BROADCAST_BYTES: 32 * 1024 * 1024}
@@ -37,7 +38,15 @@ def build_session(
     builder = SparkSession.builder.appName("holdfast")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this one machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def fits_one_task(spark: SparkSession, rows: int | None) -> bool:

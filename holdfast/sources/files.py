@@ -1,8 +1,8 @@
 """Parquet, CSV and JSON outputs on any file system that Spark can reach.
 
-Each writer takes a folder and a name, and returns the path it wrote. A rerun replaces that one
-output, and only once the new files are complete. Nothing is deleted: what an earlier run wrote is
-kept under ``_replaced``, which Parquet readers skip, until its owner decides to let it go.
+Each writer takes a folder and a name, and returns the path it wrote. An output appears only once
+it is complete, and a rerun replaces it. Nothing is deleted: what an earlier run wrote is kept
+under ``_replaced``, which Parquet readers skip, until its owner decides to let it go.
 """
 
 from __future__ import annotations
@@ -49,16 +49,11 @@ def write_json(frame: DataFrame, folder: str, name: str) -> str:
 
 
 def _write(frame: DataFrame, folder: str, name: str, file_format: str, **options: str) -> str:
-    spark, entry = frame.sparkSession, f"{name}.{file_format}"
-    path, writer = f"{folder}/{entry}", frame.write.format(file_format).options(**options)
-    if exists(spark, path):
-        draft = draft_path(folder)
-        writer.save(draft)
-        set_aside(spark, folder, entry)
-        move(spark, draft, path)
-    else:
-        writer.save(path)
-    return path
+    spark, entry, draft = frame.sparkSession, f"{name}.{file_format}", draft_path(folder)
+    frame.write.save(draft, file_format, **options)
+    set_aside(spark, folder, entry)
+    move(spark, draft, f"{folder}/{entry}")
+    return f"{folder}/{entry}"
 
 
 def draft_path(folder: str) -> str:

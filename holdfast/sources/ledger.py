@@ -75,6 +75,10 @@ class Ledger:
         """The dates of the stored batches, oldest first."""
         return distinct_dates(self.read(), "assignment_dt")
 
+    def rows_of(self, month: date) -> int:
+        """The size of one month's batch."""
+        return self.read().where(F.col("assignment_dt") == month).count()
+
     def append(self, batch: DataFrame) -> int:
         """Add rows and return how many. Unlike :meth:`replace_month`, a rerun adds them again.
 
@@ -98,25 +102,22 @@ class Ledger:
             return Replacement(self.withdraw_month(month), 0)
         if found.months != [month]:
             raise ValueError(f"The batch for {month} holds rows of other dates")
-        deleted = self._rows_of(month)
+        deleted = self.rows_of(month)
         self._store(batch)
         log.info("Replaced %s: %d rows deleted, %d inserted", month, deleted, found.rows)
         return Replacement(deleted, found.rows)
 
     def withdraw_month(self, month: date) -> int:
         """Take one month's batch out of the ledger and return the number of rows it held."""
-        deleted = self._rows_of(month)
+        deleted = self.rows_of(month)
         self._table.retire(f"assignment_dt={month}")
         log.info("Withdrew %s: %d rows deleted", month, deleted)
         return deleted
 
-    def _rows_of(self, month: date) -> int:
-        return self.read().where(F.col("assignment_dt") == month).count()
-
     def _store(self, rows: DataFrame) -> None:
         # Sorted by id within each file, so that a lookup by id skips most row groups.
         ordered = rows.sortWithinPartitions("assignment_dt", "subs_id")
-        self._table.replace(ordered.withColumns(group_labels("experiment_group")))
+        self._table.replace(ordered.withColumns(group_labels()))
 
 
 def ledger_rows(

@@ -56,16 +56,21 @@ class PartitionedTable:
             files.move(self.spark, f"{ready}/{partition}", f"{self.path}/{partition}")
             if is_first_try and self._discard_own:
                 self._own_partitions.add(partition)
+        self._remove_own(draft)
 
     def retire(self, partition: str) -> None:
         """Take a partition, named like ``column=value``, out of the table."""
         if partition in self._own_partitions:
             self._own_partitions.remove(partition)
-            file_system, own_files = files.hadoop_path(self.spark, f"{self.path}/{partition}")
-            file_system.delete(own_files, True)
+            self._remove_own(f"{self.path}/{partition}")
         else:
             files.set_aside(self.spark, self.path, partition)
 
+    def _remove_own(self, folder: str) -> None:
+        """Delete a folder that this object wrote."""
+        file_system, own_folder = files.hadoop_path(self.spark, folder)
+        file_system.delete(own_folder, True)
+
     def _partitions_in(self, folder: str) -> list[str]:
         found = [""]
         for column in self.partition_by:

@@ -14,6 +14,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.session import is_local
 from holdfast.sources.files import hadoop_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -27,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="holdfast-"))
     return context.getCheckpointDir()
@@ -52,7 +53,8 @@ def stage(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep what the block stages in a folder made for it, and remove that folder afterwards.
 
-    DataFrames built inside the block must not be used after it.
+    DataFrames built inside the block must not be used after it. The scope covers the whole
+    session, so unrelated work that runs at the same time needs a session of its own.
     """
     outer = spark.conf.get(_SCOPE, _UNSCOPED)
     scope = f"holdfast-{uuid.uuid4().hex}"

@@ -127,8 +127,10 @@ def test_a_sample_cap_changes_the_compared_sizes_but_not_the_means(spark):
         "IF(id % 10 = 0, 'control', 'test') AS experiment_group",
         "IF(id % 10 = 0, id + 6000, id) AS x",
     )
-    whole = balance.ks_statistics(subjects, ONE_METRIC).first()
-    capped = balance.ks_statistics(subjects, replace(ONE_METRIC, ks_sample_cap=20_000)).first()
-    assert (capped.control_sample_n, capped.test_sample_n, capped.test_n) == (6000, 20_000, 54_000)
+    sampled = balance.sampled_ks_statistics(subjects, ["x"], cap=20_000).first()
+    assert sampled[1:5] == (6000, 54_000, 6000, 20_000)
+    whole = balance.ks_report(subjects, ONE_METRIC).first()
+    capped = balance.ks_report(subjects, replace(ONE_METRIC, ks_sample_cap=20_000)).first()
     assert (capped.test_mean, capped.test_median) == (whole.test_mean, whole.test_median)
+    assert capped.ks_stat == sampled.ks_stat
     assert 0 < abs(capped.ks_stat - whole.ks_stat) < 0.015

@@ -37,10 +37,15 @@ def test_the_life_of_a_ledger(holdfast):
     assert run["summary"]["control_count"] == round(run["inserted_rows"] * 0.05) > 0
 
     code, out_of_order = holdfast("monthly", "2026-01")
-    assert (code, out_of_order["status"], out_of_order["dry_run"]) == (1, "refused", True)
+    assert (code, out_of_order["status"], out_of_order["dry_run"]) == (3, "refused", True)
     assert holdfast("withdraw", "2026-02") == (0, {"deleted_rows": run["inserted_rows"]})
 
 
+def test_a_missing_input_is_reported_in_one_line(holdfast, tmp_path):
+    code, message = holdfast("passport", f"{tmp_path}/absent")
+    assert code == 2 and "absent" in message.splitlines()[-1]
+
+
 def test_results_outlive_the_command(holdfast):
     _, extract = holdfast("extract", "2026-02")
     assert pq.read_table(extract["path"]).num_rows == extract["rows"] > 0

@@ -115,7 +115,10 @@ def test_a_backfill_resumes_and_returning_ids_keep_their_group(spark, tmp_path,
     runs = backfill_module.backfill(warehouse, ledger, tmp_path)
     newcomers = {JANUARY: range(30), FEBRUARY: range(30, 50), MARCH: range(50, 70)}
     assert entries(ledger) == [row for item in newcomers.items() for row in batch_of(*item)]
-    assert [read_json(run.reports["verdict"])[0]["inserted_rows"] for run in runs] == [30, 20, 20]
+    assert [run.month for run in runs] == [FEBRUARY, MARCH]
+    verdicts = sorted(tmp_path.glob("*/backfill/verdict.json"))
+    assert [read_json(path)[0]["inserted_rows"] for path in verdicts] == [30, 20, 20]
+    assert backfill_module.backfill(warehouse, ledger, tmp_path) == []
 
 
 def test_a_new_version_gets_a_ledger_of_its_own(spark, ledger, tmp_path):

@@ -18,8 +18,8 @@ from tests import brute_force
 from tests.support import assert_same_rows, frame_of, grouped, records
 
 
-@pytest.mark.parametrize("in_blocks", [False, True])
-def test_running_totals(any_spark, in_blocks):
+@pytest.mark.parametrize("blocks", [None, magnitude_block, F.floor], ids=["no", "crowded", "fine"])
+def test_running_totals(any_spark, blocks):
     chance = random.Random(1)
     values = {
         "spread": [chance.uniform(-1e4, 1e4) for _ in range(200)],
@@ -33,7 +33,7 @@ def test_running_totals(any_spark, in_blocks):
             expected.append({"k": key, "x": x, "w": w, "w_upto": upto, "w_total": sum(weights)})
     rows = [(row["k"], row["x"], row["w"]) for row in chance.sample(expected, len(expected))]
     frame = frame_of(any_spark, "k string, x double, w bigint", rows)
-    block = magnitude_block("x") if in_blocks else None
+    block = blocks("x") if blocks else None
     assert_same_rows(records(running_totals(frame, ["k"], ["x"], ["w"], block=block)), expected)
 
 
