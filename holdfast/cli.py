@@ -6,6 +6,7 @@ request or its input was wrong and 3 if a batch was refused.
 
 from __future__ import annotations
 
+import inspect
 import json
 import logging
 import sys
@@ -172,7 +173,10 @@ def _stream_batches(spark: SparkSession, args: Namespace) -> dict:
 
 def _query(spark: SparkSession, args: Namespace) -> dict:
     """Save the result of a ready-made query."""
-    result = QUERIES[args.query](spark, args.warehouse)
+    query, options = QUERIES[args.query], {"month": args.month} if args.month else {}
+    if options and "month" not in inspect.signature(query).parameters:
+        raise ValueError(f"{args.query} covers all months and takes no --month")
+    result = query(spark, args.warehouse, **options)
     return {"result": write_parquet(result, args.output, args.query)}
 
 
@@ -192,6 +196,7 @@ ARGUMENTS = {
     "--ledger": {"required": True, "help": "path of the ledger"},
     "--new-ledger": {"required": True, "help": "path for the new version's ledger"},
     "--output": {"required": True, "help": "folder for results and reports"},
+    "--month": {"type": _month, "help": "for a query that looks at one month"},
     "--write": {"action": "store_true", "help": "change the ledger instead of rehearsing"},
     "--drop-existing": {"action": "store_true", "help": "empty the ledger if there is one"},
     "--tables": {
@@ -230,7 +235,7 @@ COMMANDS = {
     "stream-waiting": (_stream_waiting, "--warehouse --ledger --output --every"),
     "stream-assignments": (_stream_assignments, "--warehouse --output --every"),
     "stream-batches": (_stream_batches, "--warehouse --output --every --control-share"),
-    "query": (_query, "query --warehouse --output"),
+    "query": (_query, "query --warehouse --output --month"),
 }
 
 
@@ -256,7 +261,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         with scratch_scope(spark):
             outcome = args.run(spark, args)
     except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
-        print(f"holdfast: {error}", file=sys.stderr)
+        print("holdfast:", str(error).partition("\n")[0], file=sys.stderr)
         return EXIT_BAD_REQUEST
     print(json.dumps(outcome, indent=2, default=str))
     return EXIT_REFUSED if outcome.get("status") == REFUSED else 0

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 
-from holdfast.config import CORE_STRATA
+from holdfast.config import BUCKET_COLUMNS, CORE_STRATA
 from holdfast.functions.values import first_match, number, strata_key
 
 UNKNOWN = "UNKNOWN"
@@ -81,19 +81,23 @@ PAYMENT_GAP = Bands(
     zero_label="0d",
 )
 
-BEHAVIOR_BANDS = {"tenure_bucket": TENURE, "arpu_bucket": ARPU, "traffic_bucket": TRAFFIC}
-ALL_BANDS = {**BEHAVIOR_BANDS, "payment_gap_bucket": PAYMENT_GAP}
+ALL_BANDS = {
+    "tenure_bucket": TENURE,
+    "arpu_bucket": ARPU,
+    "traffic_bucket": TRAFFIC,
+    "payment_gap_bucket": PAYMENT_GAP,
+}
 
 
-def with_buckets(frame: DataFrame, bands: Mapping[str, Bands] = BEHAVIOR_BANDS) -> DataFrame:
-    """Add one bucket column per entry of ``bands``."""
-    return frame.withColumns({name: band.label() for name, band in bands.items()})
+def with_buckets(frame: DataFrame, names: Sequence[str] = BUCKET_COLUMNS) -> DataFrame:
+    """Derive those of the named columns that are buckets and that the table doesn't have yet."""
+    needed = [name for name in names if name in ALL_BANDS and name not in frame.columns]
+    return frame.withColumns({name: ALL_BANDS[name].label() for name in needed})
 
 
 def with_strata(frame: DataFrame, strata: Sequence[str] = CORE_STRATA) -> DataFrame:
-    """Add ``strata_key``, after deriving those of its bucket columns that the table lacks."""
-    needed = {n: ALL_BANDS[n] for n in strata if n in ALL_BANDS and n not in frame.columns}
-    return with_buckets(frame, needed).withColumn("strata_key", strata_key(strata))
+    """Add ``strata_key``, and any bucket that it needs."""
+    return with_buckets(frame, strata).withColumn("strata_key", strata_key(strata))
 
 
 def source_columns(strata: Sequence[str]) -> list[str]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.config import CONTROL, DEFAULT_CONFIG, TEST, HoldoutConfig
 from holdfast.functions.hashing import split_ticket, ticket_to_hash
-from holdfast.operators.ranking import pick_lowest, running_totals
+from holdfast.operators.ranking import largest_group, pick_lowest, running_totals
 from holdfast.sources.schemas import require_columns
 from holdfast.sources.staging import stage
 
@@ -58,12 +58,12 @@ def assign(
     require_columns(units, [*by, id_column, "strata_key"], "The table to split")
     ticket = split_ticket(id_column, config.salt, config.hash_algorithm)
     ticketed = stage(units.withColumn("_ticket", ticket))
-    rows = ticketed.count()
+    population = largest_group(ticketed, by)
 
     keys = [*by, "strata_key"]
     sizes = ticketed.groupBy(*keys).agg(F.count("*").alias("n"))
-    quotas = allocate_quotas(sizes, config.control_share, by, at_most=rows)
-    marked = pick_lowest(ticketed, quotas, keys, "_ticket", id_column, at_most=rows)
+    quotas = allocate_quotas(sizes, config.control_share, by, at_most=population)
+    marked = pick_lowest(ticketed, quotas, keys, "_ticket", id_column, at_most=population)
     outcome = {
         "split_hash": ticket_to_hash("_ticket"),
         "experiment_group": F.when(F.col("picked"), CONTROL).otherwise(TEST),

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.config import CANDIDATE_STRATA, DEFAULT_CONFIG, HoldoutConfig
+from holdfast.config import BUCKET_COLUMNS, CANDIDATE_STRATA, DEFAULT_CONFIG, HoldoutConfig
 from holdfast.functions.buckets import with_buckets
 from holdfast.functions.dates import decode_epoch_dates, parse_month
 from holdfast.operators import design, passport, policy, profile, risks
@@ -16,7 +16,7 @@ from holdfast.operators.reshape import stack
 from holdfast.plans.exports import ELIGIBLE_BASE_SQL, extract_month
 from holdfast.plans.selection import eligible_in
 from holdfast.session import concurrently
-from holdfast.sources.files import Saved, write_csv, write_parquet
+from holdfast.sources.files import Saved, write_csv, write_parquet, write_reports
 from holdfast.sources.schemas import first_present
 from holdfast.sources.staging import stage
 from holdfast.sources.warehouse import Warehouse, lower_case_columns
@@ -69,14 +69,14 @@ def save_passport(dataset: DataFrame, output_dir: str) -> Saved:
         "features_at_risk": risks.features_at_risk(metrics),
         "worst_features": risks.worst_features(metrics),
     }
-    return Saved(table, {"overview": done["overview"], **_write_reports(reports, output_dir)})
+    return Saved(table, {"overview": done["overview"], **write_reports(output_dir, reports)})
 
 
 def save_modeling_advice(dataset: DataFrame, output_dir: str) -> Saved:
     """Save the advice on which columns to use, transform or exclude in models."""
     table = stage(passport.modeling_advice(dataset))
     ordered = table.orderBy("shortlist", "family", *profile.worst_first())
-    return Saved(table, _write_reports({"modeling_recommendations": ordered}, output_dir))
+    return Saved(table, write_reports(output_dir, {"modeling_recommendations": ordered}))
 
 
 def review_design(
@@ -85,7 +85,7 @@ def review_design(
     """Save the tables from which the business decides on the strata; return the impact table."""
     month, core = parse_month(month), config.strata
     fields, requests = warehouse["field_policy"], warehouse["field_requests"]
-    dataset = with_buckets(eligible_dataset(warehouse, month, config))
+    dataset = with_buckets(eligible_dataset(warehouse, month, config), [*BUCKET_COLUMNS, *core])
     named = policy.present_fields(stack([fields, requests]), dataset)
     dataset = stage(dataset.select(*dict.fromkeys([*core, *CANDIDATE_STRATA, *named])))
     steps = {
@@ -96,7 +96,7 @@ def review_design(
     }
     reports = concurrently(warehouse.spark, steps)
     reports["field_selection"] = policy.selection_template(reports["field_selection"])
-    return Saved(reports["addition_impact"], _write_reports(reports, f"{output_dir}/{month}"))
+    return Saved(reports["addition_impact"], write_reports(f"{output_dir}/{month}", reports))
 
 
 def _eligible_lookup(warehouse: Warehouse, month: date, config: HoldoutConfig) -> Lookup:
@@ -105,8 +105,3 @@ def _eligible_lookup(warehouse: Warehouse, month: date, config: HoldoutConfig) -
 
 def _eligible_rows(warehouse: Warehouse, month: date, ids: Lookup) -> DataFrame:
     return ids.attach(warehouse.sql_file(ELIGIBLE_BASE_SQL, month=month), "left_semi")
-
-
-def _write_reports(reports: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    spark = next(iter(reports.values())).sparkSession
-    return concurrently(spark, {n: partial(write_csv, r, folder, n) for n, r in reports.items()})

@@ -26,6 +26,7 @@ class SnapshotTable(NamedTuple):
 
     date_column: str
     id_column: str
+    line_column: str
 
 
 class Extract(NamedTuple):
@@ -36,8 +37,8 @@ class Extract(NamedTuple):
 
 
 SNAPSHOT_TABLES = {
-    "monthly_mart": SnapshotTable("dt", "subs_id"),
-    "subscription_snapshots": SnapshotTable("eff_dt", "subscription_id"),
+    "monthly_mart": SnapshotTable("dt", "subs_id", "ctn"),
+    "subscription_snapshots": SnapshotTable("eff_dt", "subscription_id", "subs_msisdn"),
 }
 
 
@@ -62,17 +63,16 @@ def export_snapshots(
 
 
 def _export_table(warehouse: Warehouse, name: str, day: date, folder: str) -> str | None:
-    date_column, id_column = SNAPSHOT_TABLES[name]
+    date_column, id_column, line_column = SNAPSHOT_TABLES[name]
     rows = warehouse[name].where(F.col(date_column) == day)
     if rows.isEmpty():
         log.info("%s has no rows for %s", name, day)
         set_aside(warehouse.spark, folder, f"{name}.parquet")
         return None
-    # The second sort key lets the rows of one very frequent id span several files.
-    ordered = rows.withColumn("_split", F.spark_partition_id()).orderBy(
-        F.asc_nulls_last(id_column), "_split"
-    )
-    return write_parquet(ordered.drop("_split"), folder, name)
+    # The further sort keys let the lines and copies of one very frequent id span several files.
+    order = [F.asc_nulls_last(id_column), line_column]
+    ranges = rows.withColumn("_split", F.spark_partition_id()).repartitionByRange(*order, "_split")
+    return write_parquet(ranges.drop("_split").sortWithinPartitions(*order), folder, name)
 
 
 def extract_month(

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +16,7 @@ from holdfast.functions.labels import in_group
 from holdfast.operators import balance, ledger_audit
 from holdfast.operators.assignment import with_stored_groups
 from holdfast.plans.selection import month_slice
-from holdfast.session import concurrently
-from holdfast.sources.files import write_csv, write_json
+from holdfast.sources.files import set_aside, write_reports
 from holdfast.sources.ledger import NO_CHANGE, Replacement
 from holdfast.sources.staging import stage
 from holdfast.sources.warehouse import Warehouse
@@ -52,26 +49,26 @@ class Monitoring:
         """Write the reports, ledger validations and figures for charts; return the paths."""
         this_month = history.where(F.col("assignment_dt") == self.month)
         as_json = {
-            "summary": lambda: self.summary,
-            "checks": lambda: self.summary.select(*CHECK_COLUMNS),
-            "ledger_month": lambda: ledger_audit.batch_summary(this_month),
-            "ledger_total": lambda: ledger_audit.ledger_summary(history),
-            "ledger_groups": lambda: ledger_audit.group_summary(history),
+            "summary": self.summary,
+            "checks": self.summary.select(*CHECK_COLUMNS),
+            "ledger_month": ledger_audit.batch_summary(this_month),
+            "ledger_total": ledger_audit.ledger_summary(history),
+            "ledger_groups": ledger_audit.group_summary(history),
         }
         as_csv = {
-            "group_sizes": lambda: balance.group_sizes(self.current),
-            "largest_strata": lambda: balance.largest_strata(self.current),
+            "group_sizes": balance.group_sizes(self.current),
+            "largest_strata": balance.largest_strata(self.current),
+        }
+        test_reports = {
+            "ks_report": self.ks_report.orderBy("p_value", "feature"),
+            "strongest_signals": balance.strongest_signals(self.ks_report),
         }
         if self.figures["ks_features_checked"]:
-            as_csv["ks_report"] = lambda: self.ks_report.orderBy("p_value", "feature")
-            as_csv["strongest_signals"] = lambda: balance.strongest_signals(self.ks_report)
-
-        def write(writer: Callable, name: str, report: Callable[[], DataFrame]) -> str:
-            return writer(report(), folder, name)
-
-        writes = {name: partial(write, write_json, name, r) for name, r in as_json.items()}
-        writes |= {name: partial(write, write_csv, name, r) for name, r in as_csv.items()}
-        paths = concurrently(history.sparkSession, writes)
+            as_csv |= test_reports
+        else:
+            for name in test_reports:
+                set_aside(history.sparkSession, folder, f"{name}.csv")
+        paths = write_reports(folder, as_csv, as_json)
         log.info("Reports written: %s", ", ".join(paths.values()))
         return paths
 

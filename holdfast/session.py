@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -15,7 +16,7 @@ Result = TypeVar("Result")
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 TASK_ROWS = "spark.holdfast.taskRows"
 BROADCAST_BYTES = "spark.holdfast.broadcastBytes"
-DEFAULT_LIMITS = {TASK_ROWS: 100_000, BROADCAST_BYTES: 32 * 1024 * 1024}
+DEFAULT_LIMITS = {TASK_ROWS: 50_000, BROADCAST_BYTES: 32 * 1024 * 1024}
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -49,6 +50,22 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def fits_one_task(spark: SparkSession, rows: int | None) -> bool:
     """Whether a group of ``rows`` rows may be sorted by one task. An unknown size may not."""
     return rows is not None and rows <= _limit(spark, TASK_ROWS)

@@ -8,12 +8,16 @@ under ``_replaced``, which Parquet readers skip, until its owner decides to let
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from datetime import datetime, timezone
+from functools import partial
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.session import concurrently
+
 REPLACED = "_replaced"
 INCOMING = "_incoming"
 
@@ -48,6 +52,15 @@ def write_json(frame: DataFrame, folder: str, name: str) -> str:
     return _write(frame, folder, name, "json", ignoreNullFields="false")
 
 
+def write_reports(
+    folder: str, as_csv: Mapping[str, DataFrame], as_json: Mapping[str, DataFrame] | None = None
+) -> dict[str, str]:
+    """Save several named reports at the same time and return their paths."""
+    writes = {n: partial(write_json, frame, folder, n) for n, frame in (as_json or {}).items()}
+    writes |= {n: partial(write_csv, frame, folder, n) for n, frame in as_csv.items()}
+    return concurrently(next(iter(as_csv.values())).sparkSession, writes)
+
+
 def _write(frame: DataFrame, folder: str, name: str, file_format: str, **options: str) -> str:
     spark, entry, draft = frame.sparkSession, f"{name}.{file_format}", draft_path(folder)
     frame.write.save(draft, file_format, **options)

@@ -14,7 +14,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.session import is_local
+from holdfast.session import is_local, overridden
 from holdfast.sources.files import hadoop_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -41,10 +41,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def stage(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``frame`` once and return a DataFrame that reads the stored result."""
+    """Compute ``frame`` once and return a DataFrame that reads the stored result.
+
+    The files last until the enclosing :func:`scratch_scope` ends, or else the application.
+    """
     spark = frame.sparkSession
     path = scratch_path(spark, "stage")
     frame.write.partitionBy(*partition_by).parquet(path)
+    if spark.conf.get(_SCOPE, _UNSCOPED) == _UNSCOPED:
+        file_system, own_folder = hadoop_path(spark, path)
+        file_system.deleteOnExit(own_folder)
     stored = spark.read.schema(frame.schema).parquet(path)
     return stored.select(*frame.columns) if partition_by else stored
 
@@ -56,13 +62,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     DataFrames built inside the block must not be used after it. The scope covers the whole
     session, so unrelated work that runs at the same time needs a session of its own.
     """
-    outer = spark.conf.get(_SCOPE, _UNSCOPED)
     scope = f"holdfast-{uuid.uuid4().hex}"
     file_system, own_folder = hadoop_path(spark, f"{shared_folder(spark)}/{scope}")
     file_system.mkdirs(own_folder)
-    spark.conf.set(_SCOPE, scope)
     try:
-        yield
+        with overridden(spark, {_SCOPE: scope}):
+            yield
     finally:
-        spark.conf.set(_SCOPE, outer)
         file_system.delete(own_folder, True)

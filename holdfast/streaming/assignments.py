@@ -12,6 +12,7 @@ from holdfast.operators.balance import group_counts, with_ratio_test
 from holdfast.operators.eligibility import Eligibility
 from holdfast.operators.history import latest_assignments
 from holdfast.operators.reshape import distinct_dates
+from holdfast.session import SHUFFLE_PARTITIONS
 from holdfast.sources.partitioned import PartitionedTable
 from holdfast.sources.schemas import ASSIGNMENTS
 from holdfast.sources.staging import stage
@@ -43,7 +44,8 @@ def ledger_monitor(
 ) -> StreamJob:
     """Keep running group counts per batch, with an alarm while they miss the planned ratio.
 
-    The state is one row per batch date, so it needs no watermark and late rows always count.
+    The state is one row per batch date. It therefore needs only a couple of partitions and no
+    watermark, and late rows always count.
     """
     spark, path = ledger_rows.sparkSession, f"{folder}/table"
     table = PartitionedTable(spark, path, BATCH_COUNTS, ["assignment_dt"], discard_own=True)
@@ -64,7 +66,7 @@ def ledger_monitor(
         for month in distinct_dates(figures.where("alarm"), "assignment_dt"):
             log.warning("The group sizes of the batch for %s are off the planned ratio", month)
 
-    return StreamJob(counts, folder, publish, table.read, output_mode="update")
+    return StreamJob(counts, folder, publish, table.read, "update", {SHUFFLE_PARTITIONS: "2"})
 
 
 def waiting_list(

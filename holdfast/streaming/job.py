@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from holdfast.session import overridden
 from holdfast.sources.staging import scratch_scope
 
 
@@ -25,17 +26,20 @@ class StreamJob:
     apply_batch: Callable[[DataFrame, int], None]
     read: Callable[[], DataFrame]
     output_mode: str = "append"
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new rows at every ``interval``; without one, take what is there and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.source.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self._apply_in_scope)
             .trigger(**trigger)
-            .start()
         )
+        # A stream copies the session's settings as it starts.
+        with overridden(self.source.sparkSession, self.settings):
+            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived so far, and return the stored outcome."""

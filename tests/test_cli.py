@@ -41,6 +41,17 @@ def test_the_life_of_a_ledger(holdfast):
     assert holdfast("withdraw", "2026-02") == (0, {"deleted_rows": run["inserted_rows"]})
 
 
+def test_a_loaded_ledger_serves_the_other_commands(holdfast, tmp_path):
+    holdfast("create-ledger")
+    assert len(holdfast("load-ledger")[1]["inserted_rows"]) == 6
+    cleared = pq.read_table(holdfast("clear-audiences")[1]["audiences"])
+    assert "control" not in cleared["experiment_group"].to_pylist()
+    screened = pq.read_table(holdfast("stream-audiences")[1]["table"])
+    assert {"send", "suppress"} <= set(screened["decision"].to_pylist())
+    code, message = holdfast("new-version", "2026-03", f"--new-ledger={tmp_path}/second")
+    assert code == 2 and "--salt" in message
+
+
 def test_a_missing_input_is_reported_in_one_line(holdfast, tmp_path):
     code, message = holdfast("passport", f"{tmp_path}/absent")
     assert code == 2 and "absent" in message.splitlines()[-1]
@@ -49,8 +60,9 @@ def test_a_missing_input_is_reported_in_one_line(holdfast, tmp_path):
 def test_results_outlive_the_command(holdfast):
     _, extract = holdfast("extract", "2026-02")
     assert pq.read_table(extract["path"]).num_rows == extract["rows"] > 0
-    _, saved = holdfast("query", "eligibility_funnel")
-    assert pq.read_table(saved["result"]).num_rows == 6
+    _, saved = holdfast("query", "latest_assignment_asof", "--month=2025-09")
+    assert {str(day) for day in pq.read_table(saved["result"])["assignment_dt"]} == {"2025-09-01"}
+    assert holdfast("query", "ledger_summary", "--month=2025-09")[0] == 2
 
 
 @pytest.mark.parametrize(

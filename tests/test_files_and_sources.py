@@ -62,9 +62,12 @@ def test_csv_keeps_notes_intact(spark, tmp_path):
     assert [row["note"] for row in read_csv(path)] == notes
 
 
-def test_an_export_ascends_across_files_and_spreads_a_hot_id(large_spark, tmp_path):
-    mart = large_spark.range(0, 9000, 1, 9).selectExpr(
-        "DATE '2026-02-01' AS dt", "IF(id % 5 = 0, nullif(9000 - id, 5), 4001) AS subs_id", "id"
+@pytest.mark.parametrize(("line", "splits"), [("id", 1), ("0", 9)], ids=["lines", "copies"])
+def test_an_export_ascends_across_files_and_spreads_a_hot_id(large_spark, tmp_path, line, splits):
+    mart = large_spark.range(0, 9000, 1, splits).selectExpr(
+        "DATE '2026-02-01' AS dt",
+        "IF(id % 5 = 0, nullif(9000 - id, 5), 4001) AS subs_id",
+        f"{line} AS ctn",
     )
     warehouse = MemoryWarehouse(large_spark, monthly_mart=mart)
     paths = exports.export_snapshots(warehouse, "2026-02-01", tmp_path, ["monthly_mart"])
@@ -80,7 +83,7 @@ def test_an_export_ascends_across_files_and_spreads_a_hot_id(large_spark, tmp_pa
 
 def test_a_rerun_replaces_an_export_and_an_empty_day_writes_nothing(spark, tmp_path):
     def export(rows):
-        mart = spark.range(rows).select(F.lit(FEBRUARY).alias("dt"), F.col("id").alias("subs_id"))
+        mart = spark.range(rows).selectExpr("DATE '2026-02-01' AS dt", "id AS subs_id", "id AS ctn")
         warehouse = MemoryWarehouse(spark, monthly_mart=mart)
         paths = exports.export_snapshots(warehouse, FEBRUARY, tmp_path, ["monthly_mart"])
         return paths["monthly_mart"]
