@@ -33,6 +33,10 @@ class Lookup:
         self.table = table if staged else stage(table)
         self.is_small = is_broadcastable(self.table)
 
+    def largest(self, count: str) -> int:
+        """The highest value of a count in the table; zero if the table is empty."""
+        return self.table.agg(F.max(count)).first()[0] or 0
+
     def attach(self, rows: DataFrame, how: str = "left", where: Column | None = None) -> DataFrame:
         """Join ``rows``, as the left side, on the keys and on ``where``.
 

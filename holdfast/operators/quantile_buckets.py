@@ -106,18 +106,18 @@ def _bucket_cuts(
     positives = melt(units, [*by, id_column], sources).where(F.col("value") > 0)
     keys = [*by, "feature"]
     label_counts = literal({name: len(b.labels) for name, b in bands.items()}, "map<string,int>")
-    bins = positives.groupBy(*keys).agg(
-        F.least(F.count_distinct("value"), label_counts[F.col("feature")]).cast("int").alias("bins")
-    )
+    bins = F.least(F.count_distinct("value"), label_counts[F.col("feature")]).alias("bins")
+    groups = Lookup(positives.groupBy(*keys).agg(bins, F.count("*").alias("n")), keys)
     cut_ranks = [
         f"IF({k} < bins, {k} * (rows_total - 1) div bins, NULL)"
         for k in range(1, max(len(band.labels) for band in bands.values()))
     ]
     last_members = running_totals(
-        Lookup(bins, keys).attach(positives, "inner").withColumn("rows", F.lit(1)),
+        groups.attach(positives, "inner").withColumn("rows", F.lit(1)),
         [*keys, "bins"],
         ["value", id_column],
         ["rows"],
+        at_most=groups.largest("n"),
         staged=True,
         block=magnitude_block("value"),
         keep=holds_rank(cut_ranks, "rows"),

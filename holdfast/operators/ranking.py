@@ -59,7 +59,7 @@ def running_totals(
         by: Columns that define a group.
         order: Sort order within a group.
         weights: Columns to accumulate.
-        at_most: A known bound on the rows of any group. A small one saves measuring them.
+        at_most: A known bound on the rows of any group, which can save measuring them.
         staged: Whether ``frame`` is a scan of stored data, and so cheap to read again.
         block: A coarse key that never decreases along ``order``. Blocks that turn out too large,
             or whole groups if there is no such key, are cut by range partitioning.
@@ -68,8 +68,9 @@ def running_totals(
     """
     spark = frame.sparkSession
     keep = F.lit(True) if keep is None else keep
-    if not fits_one_task(spark, at_most):
-        frame = frame if staged else stage(frame)
+    if not staged and not fits_one_task(spark, at_most):
+        frame, at_most = stage(frame), None
+    if at_most is None:
         at_most = largest_group(frame, by)
     if fits_one_task(spark, at_most):
         return _accumulate(frame, by, order, weights).where(keep)
@@ -78,7 +79,7 @@ def running_totals(
 
     frame = frame.withColumn("_block", block)
     starts = _block_starts(frame, by, "_block", weights, keep)
-    largest_block = starts.table.agg(F.max("_block_size")).first()[0] or 0
+    largest_block = starts.largest("_block_size")
     accumulate = _accumulate if fits_one_task(spark, largest_block) else _accumulate_ranges
     within = accumulate(starts.attach(frame, "inner"), [*by, "_block"], order, weights)
     return _add_block_starts(within, "_block", weights).where(keep)

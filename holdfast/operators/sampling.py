@@ -28,7 +28,7 @@ def draw_sample(
     hashes are picked, so row order has no effect.
     """
     sizes = Lookup(units.groupBy(*by).agg(F.count("*").alias("group_size")), by)
-    largest = sizes.table.agg(F.max("group_size")).first()[0] or 0
+    largest = sizes.largest("group_size")
     sized = sizes.attach(units, "inner")
     if largest <= cap:
         return sized

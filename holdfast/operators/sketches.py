@@ -28,7 +28,7 @@ def estimate_quantiles(frame: DataFrame, columns: Sequence[str], by: Sequence[st
         frame,
         by,
         {name: finite_sql(name) for name in columns},
-        f"kll_sketch_agg_double({{}}, {KLL_SIZE})",
+        lambda value: f"kll_sketch_agg_double({value}, {KLL_SIZE})",
         lambda sketch: F.kll_merge_agg_double(sketch, KLL_SIZE),
     )
     estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(QUANTILES.values())))
@@ -78,8 +78,13 @@ def estimate_strata_growth(
 
 
 def _count_distinct(frame: DataFrame, by: Sequence[str], digests: Mapping[str, str]) -> DataFrame:
-    build = f"hll_sketch_agg({{}}, {HLL_LOG_REGISTERS})"
-    sketches = _sketch_columns(frame, by, digests, build, F.hll_union_agg)
+    sketches = _sketch_columns(
+        frame,
+        by,
+        digests,
+        lambda digest: f"hll_sketch_agg({digest}, {HLL_LOG_REGISTERS})",
+        F.hll_union_agg,
+    )
     return sketches.withColumn("distinct", F.hll_sketch_estimate("sketch"))
 
 
@@ -87,7 +92,7 @@ def _sketch_columns(
     frame: DataFrame,
     by: Sequence[str],
     values: Mapping[str, str],
-    build: str,
+    build: Callable[[str], str],
     merge: Callable[[Column], Column],
 ) -> DataFrame:
     """Per ``by`` and named SQL expression: its merged ``sketch`` and its non-null count ``n``."""
@@ -95,7 +100,7 @@ def _sketch_columns(
     parts = []
     for group in column_groups(list(values)):
         states = ", ".join(
-            f"struct({build.format(values[name])} AS sketch, count({values[name]}) AS n)"
+            f"struct({build(values[name])} AS sketch, count({values[name]}) AS n)"
             for name in group
         )
         named = F.map_from_arrays(literal(group, "array<string>"), F.expr(f"array({states})"))

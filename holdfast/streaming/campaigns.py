@@ -1,4 +1,7 @@
-"""Streams that guard the holdout: before messages are sent, and after."""
+"""Streams that guard the holdout: before messages are sent, and after.
+
+Both use the ledger as it is when they are built, so restart them after each monthly run.
+"""
 
 from __future__ import annotations
 
