@@ -15,7 +15,7 @@ from holdfast.functions.values import KEY_SEPARATOR, column, level
 _SIGN_BIT = -(2**63)
 
 
-def split_ticket(unit: str | Column, salt: str, algorithm: str = "blake2b") -> Column:
+def split_ticket(unit: str, salt: str, algorithm: str = "blake2b") -> Column:
     """The ticket for the 8-byte big-endian digest of the UTF-8 text ``<id>|<salt>``."""
     text = F.concat(level(unit), F.lit(KEY_SEPARATOR + salt)).cast("binary")
     if algorithm == "blake2b":
@@ -37,6 +37,6 @@ def ticket_to_fraction(ticket: str | Column) -> Column:
     return column(ticket).cast("double") / 2.0**64 + 0.5
 
 
-def sample_ticket(seed: int, *keys: str) -> Column:
+def sample_ticket(unit: str, seed: int) -> Column:
     """A ticket for drawing samples, independent of the tickets behind any split."""
-    return F.xxhash64(F.lit(f"sample{KEY_SEPARATOR}{seed}"), *keys)
+    return F.xxhash64(F.lit(f"sample{KEY_SEPARATOR}{seed}"), unit)

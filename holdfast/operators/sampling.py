@@ -29,12 +29,11 @@ def draw_sample(
     """
     sizes = Lookup(units.groupBy(*by).agg(F.count("*").alias("group_size")), by)
     largest = sizes.largest("group_size")
-    sized = sizes.attach(units, "inner")
-    if largest <= cap:
-        return sized
-    quotas = sizes.table.select(
-        *by, F.col("group_size").alias("n"), F.least("group_size", F.lit(cap)).alias("quota")
-    )
-    ticketed = sized.withColumn("_ticket", sample_ticket(seed, *by, id_column))
-    marked = pick_lowest(ticketed, quotas, by, "_ticket", id_column, at_most=largest)
-    return marked.where("picked").select(*sized.columns)
+    if largest > cap:
+        quotas = sizes.table.withColumns(
+            {"n": F.col("group_size"), "quota": F.least("group_size", F.lit(cap))}
+        )
+        ticketed = units.withColumn("_ticket", sample_ticket(id_column, seed))
+        marked = pick_lowest(ticketed, quotas, by, "_ticket", id_column, at_most=largest)
+        units = marked.where("picked").select(*units.columns)
+    return sizes.attach(units, "inner")
