@@ -62,10 +62,9 @@ def classify(
 
 
 def feature_passport(
-    frame: DataFrame, descriptions: Mapping[str, str] = glossary.DESCRIPTIONS
+    profile: Profile, descriptions: Mapping[str, str] = glossary.DESCRIPTIONS
 ) -> DataFrame:
     """One row per column with the figures that suit its family; the others are null."""
-    profile = Profile(frame)
     figures = per_feature(profile.everything(), _level_lists(profile)).fillna({"top_levels": ""})
     is_measured = _in_family(BINARY, MEASURE)
     return classify(figures, descriptions).select(

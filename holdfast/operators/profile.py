@@ -260,13 +260,23 @@ def commonest(counts: DataFrame, top: int) -> DataFrame:
     )
 
 
-def overview(frame: DataFrame, by: Sequence[str] = (), max_levels: int = MAX_LEVELS) -> DataFrame:
-    """Size, surplus id rows and the mix of column kinds of each ``by`` part of the table."""
+def overview(
+    frame: DataFrame,
+    by: Sequence[str] = (),
+    counts: DataFrame | None = None,
+    max_levels: int = MAX_LEVELS,
+) -> DataFrame:
+    """Size, surplus id rows and the mix of column kinds of each ``by`` part of the table.
+
+    Pass the table's :func:`value_counts` if they are at hand, to save reading it again.
+    """
     id_column = first_present(frame, ID_COLUMNS, "subscriber id")
     kinds = {kind: columns_of_kind(frame, kind, [id_column]) for kind in (NUMERIC, TEMPORAL, TEXT)}
-    counted = dict.fromkeys([*by, id_column, *kinds[TEXT]])
+    counted = list(dict.fromkeys([*by, id_column, *kinds[TEXT]]))
+    if counts is None:
+        counts = value_counts(frame.select(*map(column, counted)), by)
     features = (
-        value_counts(frame.select(*map(column, counted)), by)
+        counts.where(F.col("feature").isin(counted))
         .groupBy(*by, "feature")
         .agg(F.sum("rows").alias("rows"), F.count_if(~F.col("is_missing")).alias("levels"))
     )

@@ -57,19 +57,16 @@ def load_dataset(spark: SparkSession, path: str) -> DataFrame:
 
 def save_passport(dataset: DataFrame, output_dir: str) -> Saved:
     """Save the feature passport, with the dataset's overview and the features at risk."""
-    steps = {
-        "passport": lambda: stage(passport.feature_passport(dataset)),
-        "overview": lambda: write_csv(profile.overview(dataset), output_dir, "overview"),
-    }
-    done = concurrently(dataset.sparkSession, steps)
-    table = done["passport"]
+    measured = profile.Profile(dataset)
+    table = stage(passport.feature_passport(measured))
     metrics = risks.risk_metrics(table)
     reports = {
         "feature_passport": table.orderBy("sort_no"),
+        "overview": profile.overview(dataset, counts=measured.counts),
         "features_at_risk": risks.features_at_risk(metrics),
         "worst_features": risks.worst_features(metrics),
     }
-    return Saved(table, {"overview": done["overview"], **write_reports(output_dir, reports)})
+    return Saved(table, write_reports(output_dir, reports))
 
 
 def save_modeling_advice(dataset: DataFrame, output_dir: str) -> Saved:

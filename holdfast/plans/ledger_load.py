@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from holdfast.operators.reshape import distinct_dates
 from holdfast.sources.ledger import Ledger, inspect_batch
 from holdfast.sources.staging import stage
 
+log = logging.getLogger(__name__)
+
 
 def load_batches(ledger: Ledger, assignments: DataFrame) -> dict[date, int]:
     """Append the rows unchanged, one batch per date, and return the size of each batch.
@@ -19,9 +22,10 @@ def load_batches(ledger: Ledger, assignments: DataFrame) -> dict[date, int]:
     """
     inspect_batch(assignments)
     batches = stage(assignments, partition_by=["assignment_dt"])
-    stored = set(ledger.months())
-    return {
-        month: ledger.append(batches.where(F.col("assignment_dt") == month))
-        for month in distinct_dates(batches, "assignment_dt")
-        if month not in stored
-    }
+    stored, loaded = ledger.months(), {}
+    for month in distinct_dates(batches, "assignment_dt"):
+        if month in stored:
+            log.warning("Skipping %s, which the ledger already holds", month)
+        else:
+            loaded[month] = ledger.append(batches.where(F.col("assignment_dt") == month))
+    return loaded

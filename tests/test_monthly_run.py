@@ -30,6 +30,15 @@ def batch_of(month, ids, salt="holdout_v1"):
     return [(row["subs_id"], month, row["experiment_group"]) for row in split]
 
 
+def unlucky_warehouse(spark):
+    """A February in which exactly those whom the split holds out have made calls."""
+    warehouse = uniform_warehouse(spark, {FEBRUARY: range(100)})
+    control = [entry[0] for entry in batch_of(FEBRUARY, range(100)) if "control" in entry]
+    mart, telling = warehouse.tables["monthly_mart"], F.col("subs_id").isin(control).cast("double")
+    warehouse.tables["monthly_mart"] = mart.withColumn("total_mou", telling)
+    return warehouse
+
+
 def test_a_run_rehearses_by_default_and_then_replaces_a_half_written_month(spark, ledger, tmp_path):
     warehouse = uniform_warehouse(spark, {FEBRUARY: range(60)})
     lopsided = [(subs_id, JANUARY, "control") for subs_id in range(20)]
@@ -55,10 +64,7 @@ def test_a_run_rehearses_by_default_and_then_replaces_a_half_written_month(spark
 
 
 def test_a_refused_run_gives_every_reason_and_keeps_the_old_rows(spark, ledger, tmp_path):
-    warehouse = uniform_warehouse(spark, {FEBRUARY: range(100)})
-    control = [entry[0] for entry in batch_of(FEBRUARY, range(100)) if "control" in entry]
-    mart, telling = warehouse.tables["monthly_mart"], F.col("subs_id").isin(control).cast("double")
-    warehouse.tables["monthly_mart"] = mart.withColumn("total_mou", telling)
+    warehouse = unlucky_warehouse(spark)
     stored = [(1, FEBRUARY, "test"), (7, MARCH, "test")]
     ledger.append(assignments(spark, *stored))
 
@@ -133,3 +139,10 @@ def test_a_new_version_gets_a_ledger_of_its_own(spark, ledger, tmp_path):
     assert entries(new_ledger) == batch_of(MARCH, range(30), "second")
     stamps = new_ledger.read().select("salt", "assignment_version").distinct()
     assert stamps.collect() == [("second", 2)]
+
+
+def test_a_refused_version_is_shown_but_not_stored(spark, tmp_path):
+    warehouse, new_ledger = unlucky_warehouse(spark), Ledger(spark, tmp_path / "second")
+    history, config = assignments(spark), HoldoutConfig(version=2)
+    run, moves = start_version(warehouse, history, new_ledger, FEBRUARY, tmp_path, config)
+    assert (run.status, moves.count(), new_ledger.exists()) == ("refused", 100, False)
