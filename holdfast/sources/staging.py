@@ -7,7 +7,6 @@ columns they need, and tells the optimizer the table's true size.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -19,38 +18,46 @@ from holdfast.sources.files import hadoop_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _SCOPE = "spark.holdfast.scratchScope"
-_UNSCOPED = "holdfast"
+_application_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    """The folder that all executors can reach.
+
+    A cluster must name one. A single-machine session that names none uses Spark's warehouse.
+    """
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="holdfast-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/holdfast.scratch"
+
+
+def application_folder(spark: SparkSession) -> str:
+    """A folder made for this application inside the shared one, and removed when it ends."""
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        path = f"{shared}/holdfast-{uuid.uuid4().hex}"
+        file_system, own_folder = hadoop_path(spark, path)
+        file_system.mkdirs(own_folder)
+        file_system.deleteOnExit(own_folder)
+        _application_folders.setdefault(key, path)
+    return _application_folders[key]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path inside the shared folder."""
-    scope = spark.conf.get(_SCOPE, _UNSCOPED)
-    return f"{shared_folder(spark)}/{scope}/{label}-{uuid.uuid4().hex}"
+    """A new path that lasts until the enclosing :func:`scratch_scope` or the application ends."""
+    folder = spark.conf.get(_SCOPE, None) or application_folder(spark)
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
 def stage(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``frame`` once and return a DataFrame that reads the stored result.
-
-    The files last until the enclosing :func:`scratch_scope` ends, or else the application.
-    """
+    """Compute ``frame`` once, into a scratch path, and return a DataFrame that reads the result."""
     spark = frame.sparkSession
     path = scratch_path(spark, "stage")
     frame.write.partitionBy(*partition_by).parquet(path)
-    if spark.conf.get(_SCOPE, _UNSCOPED) == _UNSCOPED:
-        file_system, own_folder = hadoop_path(spark, path)
-        file_system.deleteOnExit(own_folder)
     stored = spark.read.schema(frame.schema).parquet(path)
     return stored.select(*frame.columns) if partition_by else stored
 
@@ -62,11 +69,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     DataFrames built inside the block must not be used after it. The scope covers the whole
     session, so unrelated work that runs at the same time needs a session of its own.
     """
-    scope = f"holdfast-{uuid.uuid4().hex}"
-    file_system, own_folder = hadoop_path(spark, f"{shared_folder(spark)}/{scope}")
+    path = f"{shared_folder(spark)}/holdfast-{uuid.uuid4().hex}"
+    file_system, own_folder = hadoop_path(spark, path)
     file_system.mkdirs(own_folder)
     try:
-        with overridden(spark, {_SCOPE: scope}):
+        with overridden(spark, {_SCOPE: path}):
             yield
     finally:
         file_system.delete(own_folder, True)
