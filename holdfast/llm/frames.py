@@ -26,6 +26,10 @@ class Corpus:
         own = {self._names.index(name): name for name in ("doc_id", "text")}
         self.rows = docs.toDF(*[own.get(i, f"_extra_{i}") for i in range(len(self._names))])
 
+    def aliases(self, name: str | None) -> list[str]:
+        """What :attr:`rows` calls the columns that had this name."""
+        return [alias for alias, old in zip(self.rows.columns, self._names) if old == name]
+
     def restore(self, rows: DataFrame) -> DataFrame:
         """Give rows derived from :attr:`rows` exactly the original columns again."""
         return rows.select(*self.rows.columns).toDF(*self._names)

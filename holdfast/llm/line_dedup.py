@@ -56,16 +56,25 @@ def find_repeated_chunks(
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, window: int = WINDOW_LINES, passage_words: int | None = PASSAGE_WORDS
+    docs: DataFrame,
+    window: int = WINDOW_LINES,
+    passage_words: int | None = PASSAGE_WORDS,
+    length_column: str | None = None,
 ) -> DataFrame:
-    """``docs`` with the texts of :func:`find_repeated_chunks` and all other columns unchanged.
+    """``docs`` with the texts of :func:`find_repeated_chunks`, and with all its other columns.
 
     A document that loses every word is dropped. One that loses nothing stays as it is, even null.
+    For the others ``length_column``, if the table has it, becomes the new number of code points.
     """
     corpus = Corpus(docs)
+    untouched = F.size("removed_lines") == 0
+    changes = {"text": F.col("rest")}
+    for name in corpus.aliases(length_column):
+        length = F.length("rest").cast(corpus.rows.schema[name].dataType)
+        changes[name] = F.when(untouched, F.col(name)).otherwise(length)
     cleaned = _without_repeats(corpus.rows, window, passage_words)
-    survives = (F.size("removed_lines") == 0) | F.col("rest").rlike(NON_SPACE)
-    return corpus.restore(cleaned.where(survives).withColumn("text", F.col("rest")))
+    survivors = cleaned.where(untouched | F.col("rest").rlike(NON_SPACE))
+    return corpus.restore(survivors.withColumns(changes))
 
 
 def line_chunks(

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.bpe import bpe_decode, bpe_encode
 from holdfast.llm.exact_dedup import find_exact_copies
+from holdfast.llm.jaccard import find_near_copies
+from holdfast.llm.licenses import scan_licenses
 from holdfast.llm.line_dedup import find_repeated_chunks
 from holdfast.llm.packing import cut_pieces, pack_pieces
 from holdfast.llm.quality import fit_quality_model, judge_quality, trusted_documents
 from holdfast.llm.token_store import TokenStore
 from holdfast.llm.tokenizing import read_vocabulary
+from holdfast.llm.toxicity import fit_toxicity_model, score_toxicity
 from holdfast.sources.staging import scratch_path
 from holdfast.sources.warehouse import FolderWarehouse
 
@@ -32,6 +35,30 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_copies(FolderWarehouse(spark, data_dir)["documents"])
 
 
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states, with the coverage and span of every match."""
+    return scan_licenses(FolderWarehouse(spark, data_dir)["documents"])
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, linking texts that share 85% of their four-word shingles."""
+    docs = FolderWarehouse(spark, data_dir)["documents"]
+    return find_near_copies(docs, shingle_words=4, threshold=0.85)
+
+
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the third whose toxicity labels are kept back for evaluation."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending sentences, and whether its label was held out."""
+    tables = FolderWarehouse(spark, data_dir)
+    docs = tables["documents"]
+    scores = score_toxicity(docs, fit_toxicity_model(docs, tables["labels"].where(~is_held_out())))
+    return scores.select("doc_id", is_held_out().alias("held_out"), *scores.columns[1:])
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, and report each as it is read back from the files."""
     store = TokenStore(spark, scratch_path(spark, "tokens"))
