@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -253,8 +253,12 @@ def _per_block(
 
     def rows(batches: Batches) -> Iterator[tuple[int, ...]]:
         for _, present in groupby(_read_stays(batches), lambda stay: stay.block):
-            kinds = (same for _, same in groupby(present, lambda stay: stay.is_visitor))
-            yield from join(list(next(kinds)), _parties(next(kinds, ()), party_weight))
+            residents = []
+            while (stay := next(present, None)) and not stay.is_visitor:
+                residents.append(stay)
+            if residents:
+                visitors = chain([stay] if stay else [], present)
+                yield from join(residents, _parties(visitors, party_weight))
 
     def work(batches: Batches) -> Iterator[pa.RecordBatch]:
         found = rows(batches)
