@@ -27,6 +27,9 @@ _WIDE_STOPS_AND_BREAKS = [ord(stop) for stop in "\n。！？"]
 _MIN_RATE_RATIO = 3
 _MIN_EVIDENCE = 14.0
 _START_BIAS = -8.0
+# What the hidden sentences may explain of a toxic label, so that it isn't pinned on harmless words.
+# It is phased in, because at the start nothing else could compete with it.
+_LEAK = 0.1
 
 Slices = Sequence[tuple[Sequence[str], np.ndarray]]
 
@@ -94,7 +97,7 @@ class ToxicityModel:
 def train(
     slices: Slices,
     clean_weight: float = 1.0,
-    penalty: float = 6.0,
+    penalty: float = 2.0,
     dropout: float = 0.5,
     steps: int = 300,
 ) -> ToxicityModel:
@@ -121,11 +124,11 @@ def train(
     text = np.concatenate((text[featured], np.arange(len(toxic))))
     random = np.random.default_rng(0)
 
-    def gradient(values: np.ndarray) -> np.ndarray:
+    def gradient(values: np.ndarray, leak: float) -> np.ndarray:
         weights, bias = values[:-1], values[-1]
         hazards = np.logaddexp(0, bias + np.bincount(sentence, weights[feature], len(text)))
         hazards[toxic[text] & (random.random(len(text)) < dropout)] = 0
-        totals = np.bincount(text, copies * hazards).clip(1e-12, 500)
+        totals = (leak + np.bincount(text, copies * hazards)).clip(1e-12, 500)
         by_sentence = np.where(toxic, -1 / np.expm1(totals), clean_weight)[text] * _any(hazards)
         by_feature = np.bincount(feature, by_sentence[sentence], len(features))
         return np.append(by_feature + penalty / evidence * weights, copies @ by_sentence)
@@ -133,7 +136,7 @@ def train(
     values = np.append(np.zeros(len(features)), _START_BIAS)
     momentum, scale = np.zeros_like(values), np.zeros_like(values)
     for step in range(steps):
-        slope = gradient(values)
+        slope = gradient(values, _LEAK * (step / steps) ** 2)
         momentum += 0.2 * (slope - momentum)
         scale += 0.2 * (slope**2 - scale)
         values -= 0.4 * (1 - step / steps) * momentum / (np.sqrt(scale) + 1e-3)
