@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.session import overridden, shuffle_partitions
@@ -73,8 +73,9 @@ def indexes(count: Column) -> Column:
 
 
 def weight_table(weights: Iterable[float]) -> Column:
-    """A constant array of doubles, passed as one string rather than one literal per element."""
-    return F.split(F.lit(",".join(f"{w:.6g}" for w in weights)), ",").cast("array<double>")
+    """An array of doubles as a single literal. ``F.lit`` would make one literal per element."""
+    vectors = SparkSession.active()._jvm.org.apache.spark.mllib.linalg.Vectors
+    return F.lit(vectors.parse(f"[{','.join(map(str, weights))}]").toArray())
 
 
 def settle(frame: DataFrame) -> DataFrame:
