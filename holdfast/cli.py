@@ -211,9 +211,8 @@ ARGUMENTS = {
     "--version": {"type": int, "help": "number stored with each assignment"},
     "--hash-algorithm": {"choices": HASH_ALGORITHMS},
     "--strata": {"type": lambda text: tuple(text.split(",")), "help": "columns, with commas"},
-    "--ks-sample-cap": {"type": int, "help": "test balance on this many per group at most"},
 }
-_SETTINGS = "--control-share --salt --version --hash-algorithm --strata --ks-sample-cap"
+_SETTINGS = "--control-share --salt --version --hash-algorithm --strata"
 COMMANDS = {
     "create-ledger": (_create_ledger, "--ledger --drop-existing"),
     "load-ledger": (_load_ledger, "--warehouse --ledger"),

@@ -74,8 +74,6 @@ class HoldoutConfig:
         metrics: Columns on which the two groups are compared.
         srm_alpha: The group sizes fail below this p-value.
         ks_alpha: A metric fails below this false-discovery rate.
-        ks_sample_cap: If set, balance is tested on at most this many subscribers per group, so
-            that the tests do not become ever more sensitive as the base grows.
         eligibility: Who may take part.
     """
 
@@ -88,7 +86,6 @@ class HoldoutConfig:
     metrics: tuple[str, ...] = BALANCE_METRICS
     srm_alpha: float = 0.05
     ks_alpha: float = 0.05
-    ks_sample_cap: int | None = None
     eligibility: EligibilityRules = DEFAULT_RULES
 
     def __post_init__(self) -> None:
@@ -99,8 +96,6 @@ class HoldoutConfig:
             raise ValueError(f"hash_algorithm must be one of {', '.join(HASH_ALGORITHMS)}")
         if not self.metrics:
             raise ValueError("metrics must name at least one column")
-        if self.ks_sample_cap is not None and self.ks_sample_cap < 1:
-            raise ValueError("ks_sample_cap must be positive")
 
 
 DEFAULT_CONFIG = HoldoutConfig()

@@ -122,16 +122,11 @@ def ks_report(
     """:func:`ks_statistics` with p-values and false-discovery control.
 
     Each level of ``segments`` is tested separately. All tests of one ``by`` population are
-    corrected together. A sample cap affects the tests, but not the sizes, means and medians.
+    corrected together.
     """
-    parts, cap = [*by, *segments], config.ks_sample_cap
-    tests, sizes = ks_statistics(subjects, config.metrics, parts, at_most), ["control_n", "test_n"]
-    if cap is not None:
-        sampled = sampled_ks_statistics(subjects, config.metrics, parts, cap)
-        tests = side_by_side(tests.drop("ks_stat"), sampled, by=[*parts, "feature"])
-        sizes = ["control_sample_n", "test_sample_n"]
+    tests = ks_statistics(subjects, config.metrics, [*by, *segments], at_most)
     return (
-        tests.withColumn("p_value", ks_p_value("ks_stat", *sizes))
+        tests.withColumn("p_value", ks_p_value("ks_stat", "control_n", "test_n"))
         .withColumn("fdr_q_value", fdr_q_value("p_value", by))
         .withColumn("ks_significant_0_05", F.col("fdr_q_value") < config.ks_alpha)
         .select(*by, *segments, *KS_REPORT_COLUMNS)

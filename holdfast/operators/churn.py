@@ -5,22 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.config import BALANCE_METRICS, CANDIDATE_STRATA
 from holdfast.functions.values import level
 from holdfast.operators.history import any_active, smallest_finite, subscriber_months
 from holdfast.operators.logistic import fit_logistic, signed_log
-from holdfast.operators.profile import top_levels
+from holdfast.operators.lookup import Lookup
 from holdfast.operators.reshape import distinct_dates
 from holdfast.sources.staging import stage
 
 # Behaviour only. The group, identifiers, gender and age must never inform the score.
 NUMERIC_FEATURES = (*BALANCE_METRICS, "flag_4g", "flag_abonka", "app_user", *CANDIDATE_STRATA)
 CATEGORICAL_FEATURES = ("status", "periodicity", "cust_level")
-# Each categorical column gets indicators for its commonest levels; the rest share the intercept.
-ENCODED_LEVELS = 6
+# A level's churn rate is drawn towards the overall one as if by this many average subscribers.
+LEVEL_PRIOR = 20
 PENALTY = 0.0005
 
 
@@ -34,6 +34,7 @@ def churn_scores(
 
     A logistic model learns from all earlier months whose following month is in the mart by
     ``month``. If those hold only one outcome, or nothing, everyone gets the smoothed base rate.
+    Every level of a categorical column, however rare, enters by its own smoothed churn rate.
     """
     known = mart.where(F.col("dt") <= month)
     figures = {name: signed_log(value) for name, value in smallest_finite(numeric).items()}
@@ -47,23 +48,19 @@ def churn_scores(
         .fillna({"churned": True})
         .select(*figures, "churned")
     )
-    indicators = _level_indicators(examples, categorical)
-    features = [*numeric, *indicators]
-    encoded = examples.withColumns(indicators)
-    model = fit_logistic(encoded, features, F.col("churned"), F.lit(0), PENALTY).get(0)
-    score = model.probability() if model else _base_rate(examples)
-    scored = active.where(F.col("dt") == month).withColumns(indicators)
+    base_rate = examples.agg((F.count_if("churned") + 0.5) / (F.count("*") + 1)).first()[0]
+    scored = active.where(F.col("dt") == month)
+    for name in categorical:
+        risks = Lookup(_level_risks(examples, name, base_rate), [name])
+        examples, scored = (risks.attach(t).fillna({f"{name}_risk": 0}) for t in (examples, scored))
+    features = [*numeric, *[f"{name}_risk" for name in categorical]]
+    model = fit_logistic(stage(examples), features, F.col("churned"), F.lit(0), PENALTY).get(0)
+    score = model.probability() if model else F.lit(base_rate)
     return scored.select("dt", "subs_id", score.alias("churn_score"))
 
 
-def _level_indicators(examples: DataFrame, categorical: Sequence[str]) -> dict[str, Column]:
-    if not categorical:
-        return {}
-    return {
-        f"{row.feature}_{row.sort_no}": (F.col(row.feature) == row.level_name).cast("double")
-        for row in sorted(top_levels(examples, categorical, ENCODED_LEVELS).collect())
-    }
-
-
-def _base_rate(examples: DataFrame) -> Column:
-    return F.lit(examples.agg((F.count_if("churned") + 0.5) / (F.count("*") + 1)).first()[0])
+def _level_risks(examples: DataFrame, name: str, base_rate: float) -> DataFrame:
+    """For each level, the log of its odds of churning over the overall odds."""
+    rate = (F.count_if("churned") + LEVEL_PRIOR * base_rate) / (F.count("*") + LEVEL_PRIOR)
+    odds_ratio = rate / (1 - rate) * (1 - base_rate) / base_rate
+    return examples.groupBy(name).agg(F.log(odds_ratio).alias(f"{name}_risk"))

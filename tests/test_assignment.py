@@ -2,7 +2,6 @@
 
 import math
 import random
-from dataclasses import replace
 
 import pytest
 from hypothesis import given, settings
@@ -121,7 +120,7 @@ def test_ks_report_on_known_samples(any_spark):
     assert_same_rows(records(report), expected)
 
 
-def test_a_sample_cap_changes_the_compared_sizes_but_not_the_means(spark):
+def test_only_the_sampled_report_samples(spark):
     subjects = spark.range(60_000).selectExpr(
         "id AS subs_id",
         "IF(id % 10 = 0, 'control', 'test') AS experiment_group",
@@ -130,7 +129,5 @@ def test_a_sample_cap_changes_the_compared_sizes_but_not_the_means(spark):
     sampled = balance.sampled_ks_statistics(subjects, ["x"], cap=20_000).first()
     assert sampled[1:5] == (6000, 54_000, 6000, 20_000)
     whole = balance.ks_report(subjects, ONE_METRIC).first()
-    capped = balance.ks_report(subjects, replace(ONE_METRIC, ks_sample_cap=20_000)).first()
-    assert (capped.test_mean, capped.test_median) == (whole.test_mean, whole.test_median)
-    assert capped.ks_stat == sampled.ks_stat
-    assert 0 < abs(capped.ks_stat - whole.ks_stat) < 0.015
+    assert (whole.control_n, whole.test_n) == (6000, 54_000)
+    assert 0 < abs(sampled.ks_stat - whole.ks_stat) < 0.015

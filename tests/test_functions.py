@@ -157,7 +157,7 @@ def test_a_zoned_timestamp_counts_by_its_utc_day(large_spark):
 
 @pytest.mark.parametrize(
     "setting",
-    [{"control_share": 0}, {"ks_alpha": 5}, {"hash_algorithm": "crc"}, {"ks_sample_cap": 0}],
+    [{"control_share": 0}, {"ks_alpha": 5}, {"hash_algorithm": "crc"}, {"metrics": ()}],
 )
 def test_impossible_settings_are_rejected(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):
