@@ -18,7 +18,6 @@ from holdfast.llm.frames import (
     NON_SPACE,
     SPACE,
     Corpus,
-    indexes,
     labelled_sample,
     let,
     texts,
@@ -26,13 +25,10 @@ from holdfast.llm.frames import (
     whole_text,
 )
 
-BUCKETS = 2**14
+BUCKET_BITS = 14
 MAX_TRUSTED_DOCUMENTS = 20_000
 SYMBOLS = "[#*$%&|<>]"
 
-# A run of ASCII punctuation, or a run of anything else but white space.
-_TOKEN = r"[!-/:-@\[-`{-~]++|[^\x00-/:-@\[-`{-~]++"
-
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -46,19 +42,27 @@ class QualityRules:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """For each hash bucket, the log of its probability in trusted text over that in raw text."""
+    """Per hash bucket, the log of its probability in trusted text over that in raw text.
+
+    The number of buckets is a power of two.
+    """
 
     log_ratios: tuple[float, ...]
 
     def score(self, text: Column) -> Column:
         """The mean log ratio of a text's n-grams; zero if it has none."""
-        table = weight_table(self.log_ratios)
+        table, buckets = weight_table(self.log_ratios), len(self.log_ratios)
 
-        def mean(buckets: Column) -> Column:
-            total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
-            return total / F.greatest(F.size(buckets), F.lit(1))
+        def evidence(token: Column, following: Column) -> Column:
+            single, pair = _ngram_buckets(token, following, buckets)
+            return table[single] + table[pair]
 
-        return let(_ngram_buckets(text, len(self.log_ratios)), mean)
+        def mean(tokens: Column) -> Column:
+            ratios = F.zip_with(tokens, _shifted(tokens, 1), evidence)
+            total = F.aggregate(ratios, F.lit(0.0), lambda so_far, ratio: so_far + ratio)
+            return total / F.greatest(2.0 * F.size(tokens), F.lit(1))
+
+        return let(_tokens(text), mean)
 
 
 def trusted_documents(
@@ -69,17 +73,21 @@ def trusted_documents(
 
 
 def fit_quality_model(
-    trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, prior: float = 2.0
+    trusted: DataFrame, raw: DataFrame, bucket_bits: int = BUCKET_BITS, prior: float = 2.0
 ) -> QualityModel:
     """Count the n-grams of all ``trusted`` and all ``raw`` documents.
 
     Both multinomials are mixed with the same share of the uniform one, worth ``prior`` trusted
     n-grams per bucket, so that a bucket with little evidence is neutral. If either table has no
-    text, all buckets are. Only the ``buckets`` totals are collected.
+    text, all buckets are. Only the totals of the ``2 ** bucket_bits`` buckets are collected.
     """
     both = texts(trusted).select("text", F.lit(1).alias("trusted"))
     both = both.union(texts(raw).select("text", F.lit(0)))
-    grams = both.select("trusted", F.explode(_ngram_buckets(F.col("text"), buckets)).alias("bucket"))
+    buckets, tokens = 2**bucket_bits, F.col("tokens")
+    neighbours = F.inline(F.arrays_zip(tokens, _shifted(tokens, 1))).alias("token", "following")
+    pairs = both.withColumn("tokens", _tokens(F.col("text"))).select("trusted", neighbours)
+    hit = F.explode(F.array(*_ngram_buckets(F.col("token"), F.col("following"), buckets)))
+    grams = pairs.select("trusted", hit.alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.sum("trusted"), F.sum(1 - F.col("trusted"))).collect()
 
     trusted_total, raw_total = (sum(row[side] for row in counts) for side in (1, 2))
@@ -143,15 +151,20 @@ def _with_verdict(rows: DataFrame, model: QualityModel, rules: QualityRules) ->
     )
 
 
-def _ngram_buckets(text: Column, buckets: int) -> Column:
-    def bucket(*tokens: Column) -> Column:
-        return F.pmod(F.hash(*tokens), F.lit(buckets))
+def _tokens(text: Column) -> Column:
+    """The words, with each run of ASCII punctuation set apart as a token of its own."""
+    spaced = F.regexp_replace(F.regexp_replace(text, r"\p{Cntrl}", " "), r"\p{Punct}+", " $0 ")
+    return F.array_remove(F.split(spaced, " "), "")
+
 
-    def words_and_pairs(tokens: Column) -> Column:
-        pairs = F.transform(indexes(F.size(tokens) - 1), lambda i: bucket(tokens[i - 1], tokens[i]))
-        return F.concat(F.transform(tokens, lambda token: bucket(token)), pairs)
+def _ngram_buckets(token: Column, following: Column, buckets: int) -> list[Column]:
+    """The buckets of a token, and of its pair with the next token or with the text's end."""
+    grams = ([token], [token, F.coalesce(following, F.lit(""))])
+    return [F.hash(*gram).bitwiseAND(buckets - 1) for gram in grams]
 
-    return let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), words_and_pairs)
+
+def _shifted(values: Column, places: int) -> Column:
+    return F.slice(values, places + 1, F.size(values))
 
 
 def _surplus(values: Column) -> Column:
@@ -176,5 +189,17 @@ def _repeated_words(words: Column, window: int) -> Column:
         starts = let(F.sort_array(entries), repeated_starts)
         return F.when(_surplus(hashes) > 0, let(starts, covered)).otherwise(0)
 
-    starts = indexes(F.size(words) - window + 1)
-    return let(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, window))), count)
+    return let(_window_hashes(words, window), count)
+
+
+def _window_hashes(words: Column, window: int) -> Column:
+    """A hash of every window, built by joining those of shorter ones, twice as long each time."""
+
+    def joined(hashes: Column, step: int) -> Column:
+        return let(hashes, lambda h: F.zip_with(h, _shifted(h, step), lambda a, b: F.xxhash64(a, b)))
+
+    hashes, covered = words, 1
+    while covered < window:
+        step = min(covered, window - covered)
+        hashes, covered = joined(hashes, step), covered + step
+    return F.slice(hashes, 1, F.greatest(F.size(words) - window + 1, F.lit(0)))
