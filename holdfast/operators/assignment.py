@@ -11,7 +11,7 @@ from holdfast.config import CONTROL, DEFAULT_CONFIG, TEST, HoldoutConfig
 from holdfast.functions.hashing import split_ticket, ticket_to_hash
 from holdfast.operators.ranking import largest_group, pick_lowest, running_totals
 from holdfast.sources.schemas import require_columns
-from holdfast.sources.staging import stage
+from holdfast.sources.staging import stage_counted
 
 ASSIGNED_COLUMNS = ("experiment_group", "is_control", "split_hash")
 
@@ -57,8 +57,8 @@ def assign(
     """
     require_columns(units, [*by, id_column, "strata_key"], "The table to split")
     ticket = split_ticket(id_column, config.salt, config.hash_algorithm)
-    ticketed = stage(units.withColumn("_ticket", ticket))
-    population = largest_group(ticketed, by)
+    ticketed, rows = stage_counted(units.withColumn("_ticket", ticket))
+    population = largest_group(ticketed, by) if by else rows
 
     keys = [*by, "strata_key"]
     sizes = ticketed.groupBy(*keys).agg(F.count("*").alias("n"))

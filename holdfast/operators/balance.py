@@ -163,9 +163,10 @@ def check_split(
     subjects: DataFrame,
     config: HoldoutConfig = DEFAULT_CONFIG,
     by: Sequence[str] = (),
+    rows: int | None = None,
 ) -> DataFrame:
-    """Run both kinds of test on a stored split and return their :func:`verdicts`."""
-    report = ks_report(subjects, config, by, at_most=subjects.count())
+    """The :func:`verdicts` of both kinds of test on a stored split, of ``rows`` rows if known."""
+    report = ks_report(subjects, config, by, at_most=subjects.count() if rows is None else rows)
     return verdicts(ratio_test(subjects, config, by), report, by)
 
 

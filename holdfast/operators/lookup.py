@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.values import column, total
-from holdfast.session import fits_broadcast
+from holdfast.session import fits_broadcast, in_one_task_if_tiny
 from holdfast.sources.staging import stage
 
 # A key with at least this share of the rows is hot, so there are at most 1000 of them.
@@ -73,4 +73,5 @@ def is_broadcastable(table: DataFrame) -> bool:
     for name, data_type in table.dtypes:
         if data_type.startswith(_VARIABLE_WIDTH):
             row_bytes += F.coalesce(F.octet_length(column(name).cast("string")), F.lit(0))
-    return fits_broadcast(table.sparkSession, table.agg(total(row_bytes)).first()[0])
+    size = in_one_task_if_tiny(table).agg(total(row_bytes)).first()[0]
+    return fits_broadcast(table.sparkSession, size)

@@ -100,5 +100,12 @@ def literal_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) ->
     )
 
 
+def held_in_plan(report: DataFrame) -> tuple[DataFrame, list[dict]]:
+    """Compute a report of a few rows once; return it as a :func:`literal_table`, and its rows."""
+    rows = [row.asDict() for row in report.collect()]
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in report.dtypes)
+    return literal_table(report.sparkSession, rows, schema), rows
+
+
 def _name_at_position(values: Mapping[str, Column]) -> Column:
     return literal(list(values), "array<string>")[F.col("_position")]

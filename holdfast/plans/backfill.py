@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import functions as F
 
 from holdfast.config import DEFAULT_CONFIG, HoldoutConfig
-from holdfast.functions.buckets import with_strata
+from holdfast.functions.buckets import source_columns, with_strata
 from holdfast.operators.assignment import assign
 from holdfast.operators.reshape import distinct_dates
 from holdfast.plans.monthly import VERDICT, RunResult, record_run, store_if_sound
 from holdfast.plans.selection import eligible_subscribers
 from holdfast.sources.files import exists
 from holdfast.sources.ledger import Ledger, Replacement
-from holdfast.sources.staging import stage
+from holdfast.sources.staging import stage, stage_counted
 from holdfast.sources.warehouse import Warehouse
 
 
@@ -30,20 +31,24 @@ def backfill(
     """
     spark = warehouse.spark
     if not ledger.exists():
-        Ledger.create(spark, ledger.path)
+        Ledger.create(spark, ledger.path, config)
+    ledger.recover()
     months = [month for month in distinct_dates(warehouse["monthly_mart"], "dt") if month.day == 1]
     if stored := ledger.months():
         _record_if_missing(ledger, stored[-1], report_dir)
         months = [month for month in months if month > stored[-1]]
 
-    subscribers = with_strata(eligible_subscribers(warehouse, months, config), config.strata)
-    subscribers = subscribers.select("dt", "subs_id", "strata_key", *config.metrics)
-    subscribers = stage(subscribers, partition_by=["dt"])
+    settings = {month: ledger.designs.settings_for(month, config) for month in months}
+    all_strata = tuple(dict.fromkeys(name for s in settings.values() for name in s.strata))
+    subscribers = eligible_subscribers(warehouse, months, replace(config, strata=all_strata))
+    needed = dict.fromkeys(["dt", "subs_id", *source_columns(all_strata), *config.metrics])
+    subscribers = stage(subscribers.select(*needed), partition_by=["dt"])
     results = []
-    for month in months:
-        eligible = subscribers.where(F.col("dt") == month)
-        batch = stage(assign(eligible.join(ledger.read(), "subs_id", "left_anti"), config))
-        result = store_if_sound(ledger, batch, month, config)
+    for month, declared in settings.items():
+        eligible = with_strata(subscribers.where(F.col("dt") == month), declared.strata)
+        unassigned = eligible.join(ledger.read(), "subs_id", "left_anti")
+        batch = stage_counted(assign(unassigned, declared))
+        result = store_if_sound(ledger, batch, month, declared)
         results.append(record_run(spark, result, _report_folder(report_dir, month)))
     return results
 

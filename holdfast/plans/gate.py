@@ -19,16 +19,21 @@ log = logging.getLogger(__name__)
 
 
 def refusal_reasons(
-    batch: DataFrame, month: date, config: HoldoutConfig, history: DataFrame | None = None
+    batch: DataFrame,
+    month: date,
+    config: HoldoutConfig,
+    history: DataFrame | None = None,
+    rows: int | None = None,
 ) -> list[str]:
     """Every reason why the stored ``batch`` must not be inserted; empty if it may be.
 
     Besides the size and balance tests, no id may occur twice or have a later batch in
-    ``history``: a month run out of order would otherwise assign that id a second time.
+    ``history``: a month run out of order would otherwise assign that id a second time. Passing
+    the batch's number of ``rows`` saves counting them.
     """
     repeated = batch.groupBy("subs_id").count().where(F.col("count") > 1)
     checks = {
-        "tests": lambda: check_split(batch, config).select("errors").first().errors,
+        "tests": lambda: check_split(batch, config, rows=rows).select("errors").first().errors,
         "repeats": lambda: _name_ids("Ids occur more than once in the batch", repeated),
     }
     if history is not None:

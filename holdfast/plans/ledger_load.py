@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,20 +11,18 @@ from holdfast.operators.reshape import distinct_dates
 from holdfast.sources.ledger import Ledger, inspect_batch
 from holdfast.sources.staging import stage
 
-log = logging.getLogger(__name__)
-
 
 def load_batches(ledger: Ledger, assignments: DataFrame) -> dict[date, int]:
-    """Append the rows unchanged, one batch per date, and return the size of each batch.
+    """Append the rows that the ledger lacks, unchanged, and return their number for each date.
 
-    Dates that the ledger already holds are skipped, so a load can be restarted after a stop.
+    A repeated row is stored as often as it was recorded. A load can thus be restarted after a
+    stop, and repeated when late rows have arrived.
     """
     inspect_batch(assignments)
-    batches = stage(assignments, partition_by=["assignment_dt"])
-    stored, loaded = ledger.months(), {}
-    for month in distinct_dates(batches, "assignment_dt"):
-        if month in stored:
-            log.warning("Skipping %s, which the ledger already holds", month)
-        else:
-            loaded[month] = ledger.append(batches.where(F.col("assignment_dt") == month))
-    return loaded
+    ledger.recover()
+    missing = assignments.exceptAll(ledger.read().select(*assignments.columns))
+    batches = stage(missing, partition_by=["assignment_dt"])
+    return {
+        month: ledger.append(batches.where(F.col("assignment_dt") == month))
+        for month in distinct_dates(batches, "assignment_dt")
+    }

@@ -15,10 +15,11 @@ from holdfast.functions.dates import parse_month
 from holdfast.functions.labels import in_group
 from holdfast.operators import balance, ledger_audit
 from holdfast.operators.assignment import with_stored_groups
+from holdfast.operators.reshape import held_in_plan
 from holdfast.plans.selection import month_slice
 from holdfast.sources.files import set_aside, write_reports
 from holdfast.sources.ledger import NO_CHANGE, Replacement
-from holdfast.sources.staging import stage
+from holdfast.sources.staging import Counted, stage_counted
 from holdfast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,13 +48,10 @@ class Monitoring:
 
     def save(self, history: DataFrame, folder: str) -> dict[str, str]:
         """Write the reports, ledger validations and figures for charts; return the paths."""
-        this_month = history.where(F.col("assignment_dt") == self.month)
         as_json = {
             "summary": self.summary,
             "checks": self.summary.select(*CHECK_COLUMNS),
-            "ledger_month": ledger_audit.batch_summary(this_month),
-            "ledger_total": ledger_audit.ledger_summary(history),
-            "ledger_groups": ledger_audit.group_summary(history),
+            **ledger_validations(history, self.month),
         }
         as_csv = {
             "group_sizes": balance.group_sizes(self.current),
@@ -73,14 +71,24 @@ class Monitoring:
         return paths
 
 
+def ledger_validations(history: DataFrame, month: date) -> dict[str, DataFrame]:
+    """The summaries of the month's batch, of the whole ledger and of its groups, by name."""
+    return {
+        "ledger_month": ledger_audit.batch_summary(history.where(F.col("assignment_dt") == month)),
+        "ledger_total": ledger_audit.ledger_summary(history),
+        "ledger_groups": ledger_audit.group_summary(history),
+    }
+
+
 def monitor(
-    current: DataFrame,
+    whole_slice: Counted,
     month: date,
     config: HoldoutConfig = DEFAULT_CONFIG,
     change: Replacement = NO_CHANGE,
 ) -> Monitoring:
     """Test group sizes and balance on a stored slice, and sum up the run that produced it."""
-    report = stage(balance.ks_report(current, config, at_most=current.count()))
+    current, rows = whole_slice
+    report, _ = held_in_plan(balance.ks_report(current, config, at_most=rows))
     is_new = F.col("is_new")
     counts = current.agg(
         F.count("*").alias("eligible_rows"),
@@ -90,7 +98,7 @@ def monitor(
         *balance.group_counts(),
     )
     verdict = balance.verdicts(balance.with_ratio_test(counts, config), report)
-    summary = stage(
+    summary, (figures,) = held_in_plan(
         verdict.select(
             F.lit(month).alias("report_dt"),
             F.when(F.col("ok"), OK).otherwise(WARNING).alias("status"),
@@ -101,7 +109,6 @@ def monitor(
             "*",
         ).drop("ok")
     )
-    figures = summary.first().asDict()
     for finding in figures["errors"]:
         log.warning("%s: %s", month, finding)
     return Monitoring(month, current, report, summary, figures)
@@ -118,5 +125,6 @@ def monitor_month(
     month = parse_month(month)
     subscribers = with_strata(month_slice(warehouse, history, month, config), config.strata)
     needed = ["subs_id", "experiment_group", "is_new", "strata_key", *config.metrics]
-    monitoring = monitor(stage(with_stored_groups(subscribers).select(*needed)), month, config)
+    current = stage_counted(with_stored_groups(subscribers).select(*needed))
+    monitoring = monitor(current, month, config)
     return monitoring, monitoring.save(history, f"{report_dir}/{month}/monitoring")

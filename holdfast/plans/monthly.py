@@ -20,7 +20,7 @@ from holdfast.plans.selection import month_slice
 from holdfast.session import concurrently
 from holdfast.sources.files import write_json
 from holdfast.sources.ledger import NO_CHANGE, Ledger, Replacement, ledger_rows
-from holdfast.sources.staging import stage
+from holdfast.sources.staging import Counted, stage_counted
 from holdfast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -86,10 +86,13 @@ def run_month(
 
     A real run ignores the month's own stored rows, and replaces them only after every check has
     passed. Its batch thus depends on the other months alone, and a restart after a stop at any
-    point ends in the same ledger.
+    point ends in the same ledger. Settings that contradict the ledger's declared design raise a
+    ``DesignError`` before anything is split.
     """
     month = parse_month(month)
-    history = ledger.read()
+    if not dry_run:
+        ledger.recover()
+    history, config = ledger.read(), ledger.designs.settings_for(month, config)
     if dry_run:
         return rehearse_month(warehouse, history, month, report_dir, config)
 
@@ -120,11 +123,10 @@ def rehearse_month(
     folder = f"{report_dir}/{month}/dry_run"
     batch, current = split_newcomers(warehouse, history, month, config)
     steps = {
-        "batch_rows": batch.count,
-        "refusal_reasons": lambda: refusal_reasons(batch, month, config, history),
+        "refusal_reasons": lambda: refusal_reasons(batch.table, month, config, history, batch.rows),
         "monitoring": lambda: monitor(current, month, config),
     }
-    result = RunResult(month, dry_run=True, **concurrently(warehouse.spark, steps))
+    result = RunResult(month, batch.rows, dry_run=True, **concurrently(warehouse.spark, steps))
     if not result.refusal_reasons:
         result = replace(result, reports=result.monitoring.save(history, folder))
     return record_run(warehouse.spark, result, folder)
@@ -132,26 +134,27 @@ def rehearse_month(
 
 def split_newcomers(
     warehouse: Warehouse, history: DataFrame, month: date, config: HoldoutConfig = DEFAULT_CONFIG
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[Counted, Counted]:
     """Split those whom ``history`` doesn't know; return that batch and the whole current slice."""
     subscribers = with_strata(month_slice(warehouse, history, month, config), config.strata)
     existing = [f"existing_{name}" for name in ASSIGNED_COLUMNS]
-    subscribers = stage(subscribers.select("subs_id", "strata_key", *config.metrics, *existing))
-    batch = stage(assign(newcomers(subscribers), config))
-    return batch, merge_assignments(subscribers, batch)
+    needed = subscribers.select("subs_id", "strata_key", *config.metrics, *existing)
+    subscribers, rows = stage_counted(needed)
+    batch = stage_counted(assign(newcomers(subscribers), config))
+    return batch, Counted.of(merge_assignments(subscribers, batch.table), rows)
 
 
 def store_if_sound(
     ledger: Ledger,
-    batch: DataFrame,
+    batch: Counted,
     month: date,
     config: HoldoutConfig,
     history: DataFrame | None = None,
 ) -> RunResult:
     """Put a batch through the gate, and only if it passes make it the month's rows."""
-    if reasons := refusal_reasons(batch, month, config, history):
-        return RunResult(month, batch.count(), reasons)
-    change = ledger.replace_month(month, ledger_rows(batch, month, config))
+    if reasons := refusal_reasons(batch.table, month, config, history, batch.rows):
+        return RunResult(month, batch.rows, reasons)
+    change = ledger.replace_month(month, ledger_rows(batch.table, month, config))
     return RunResult(month, change.inserted_rows, change=change)
 
 

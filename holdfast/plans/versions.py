@@ -1,24 +1,50 @@
-"""Start a new holdout version: everyone is split afresh, into a ledger of its own."""
+"""Changing the design: new strata for newcomers, or a new salt for everyone in a new ledger."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.config import HoldoutConfig
+from holdfast.config import DEFAULT_CONFIG, HoldoutConfig
 from holdfast.functions.buckets import with_strata
 from holdfast.functions.dates import parse_month
 from holdfast.operators.assignment import assign
 from holdfast.plans.gate import refusal_reasons
-from holdfast.plans.monthly import RunResult, record_run
+from holdfast.plans.monthly import RunResult, record_run, run_month
 from holdfast.plans.selection import month_slice
+from holdfast.sources.designs import DeclaredDesign, DesignError
 from holdfast.sources.ledger import Ledger, ledger_rows
 from holdfast.sources.staging import stage
 from holdfast.sources.warehouse import Warehouse
 
 
+def revise_strata(ledger: Ledger, start: str | date, version: int, strata: Sequence[str]) -> bool:
+    """Declare new strata for the batches from ``start`` on; return whether that changed anything.
+
+    The salt stays, and nobody who has a group is split again.
+    """
+    start = parse_month(start)
+    current = ledger.designs.in_force(start)
+    return ledger.designs.declare(replace(current, version=version, strata=(*strata,), start=start))
+
+
+def request_run(
+    warehouse: Warehouse, ledger: Ledger, month: str | date, report_dir: str, config: HoldoutConfig
+) -> RunResult:
+    """Run a month for real, or record why settings that aren't the declared ones were rejected."""
+    month = parse_month(month)
+    try:
+        return run_month(warehouse, ledger, month, report_dir, config, dry_run=False)
+    except DesignError as error:
+        folder = f"{report_dir}/{month}/rejected_{config.version}_{quote(config.salt, safe='')}"
+        return record_run(warehouse.spark, RunResult(month, 0, [str(error)]), folder)
+
+
 def start_version(
     warehouse: Warehouse,
     old_history: DataFrame,
@@ -26,6 +52,7 @@ def start_version(
     month: str | date,
     report_dir: str,
     config: HoldoutConfig,
+    old_design: HoldoutConfig | DeclaredDesign = DEFAULT_CONFIG,
 ) -> tuple[RunResult, DataFrame]:
     """Split the month's whole slice with the salt and version in ``config``.
 
@@ -34,9 +61,13 @@ def start_version(
     the verdict and, whatever it is, each subscriber's old and new group.
     """
     month = parse_month(month)
-    foreign = (F.col("assignment_version") != config.version) | (F.col("assignment_dt") != month)
-    if new_ledger.exists() and not new_ledger.read().where(foreign).isEmpty():
-        raise ValueError(f"{new_ledger.path} holds other batches; a new version needs its own")
+    if config.salt == old_design.salt or config.version <= old_design.version:
+        raise DesignError("A new version needs a new salt and a higher number than the old one")
+    if new_ledger.exists():
+        new_ledger.recover()
+        if set(new_ledger.months()) - {month}:
+            raise ValueError(f"{new_ledger.path} holds other batches; a new version needs its own")
+        config = new_ledger.designs.settings_for(month, config)
 
     subscribers = with_strata(month_slice(warehouse, old_history, month, config), config.strata)
     previous = F.col("existing_experiment_group").alias("previous_group")
@@ -46,7 +77,7 @@ def start_version(
         result = RunResult(month, batch.count(), reasons)
     else:
         if not new_ledger.exists():
-            Ledger.create(warehouse.spark, new_ledger.path)
+            Ledger.create(warehouse.spark, new_ledger.path, config)
         change = new_ledger.replace_month(month, ledger_rows(batch, month, config))
         result = RunResult(month, change.inserted_rows, change=change)
 

@@ -20,7 +20,7 @@ from holdfast.plans import study
 from holdfast.plans.monthly import split_newcomers
 from holdfast.queries.months import REPORT_MONTH
 from holdfast.sources.staging import scratch_path
-from holdfast.sources.warehouse import FolderWarehouse
+from holdfast.sources.warehouse import open_warehouse
 
 # The smallest and the largest holdout that the business allows, in percent.
 ALLOWED_SIZES = (5, 10)
@@ -28,19 +28,19 @@ ALLOWED_SIZES = (5, 10)
 
 def behavior_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixed buckets and the strata key of every mart row."""
-    mart = FolderWarehouse(spark, data_dir)["monthly_mart"]
+    mart = open_warehouse(spark, data_dir)["monthly_mart"]
     return with_strata(mart).select("dt", "subs_id", *BUCKET_COLUMNS, "strata_key")
 
 
 def payment_gap_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each mart row has gone without a payment, in the bands of the older design."""
-    mart = FolderWarehouse(spark, data_dir)["monthly_mart"]
+    mart = open_warehouse(spark, data_dir)["monthly_mart"]
     return mart.select("dt", "subs_id", PAYMENT_GAP.label().alias("payment_gap_bucket"))
 
 
 def quantile_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's exact revenue and traffic quartile within the month."""
-    mart = FolderWarehouse(spark, data_dir)["monthly_mart"]
+    mart = open_warehouse(spark, data_dir)["monthly_mart"]
     bands = behavior_quartiles(mart)
     subscribers = subscriber_months(mart, smallest_finite([b.source for b in bands.values()]))
     return with_quantile_buckets(subscribers, bands, ["dt"]).select("dt", "subs_id", *bands)
@@ -48,7 +48,7 @@ def quantile_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_quantile_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's revenue quartile by estimated edges that can serve as fixed bands."""
-    mart, source = FolderWarehouse(spark, data_dir)["monthly_mart"], ARPU_QUARTILES.source
+    mart, source = open_warehouse(spark, data_dir)["monthly_mart"], ARPU_QUARTILES.source
     subscribers = subscriber_months(mart, smallest_finite([source]))
     bucketed = with_estimated_buckets(subscribers, ARPU_QUARTILES, "arpu_bucket", ["dt"])
     return bucketed.withColumnRenamed(source, "revenue")
@@ -72,7 +72,7 @@ def stratified_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unstratified_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every subscription on record as a single stratum."""
-    snapshots = FolderWarehouse(spark, data_dir)["subscription_snapshots"]
+    snapshots = open_warehouse(spark, data_dir)["subscription_snapshots"]
     ids = snapshots.select(F.col("subscription_id").alias("subs_id")).where("subs_id IS NOT NULL")
     return assign(with_strata(ids.distinct(), strata=()))
 
@@ -81,15 +81,15 @@ def current_assignment_slice(
     spark: SparkSession, data_dir: str, month: date = REPORT_MONTH
 ) -> DataFrame:
     """The group of every eligible subscriber: the stored one, or the one a newcomer would get."""
-    tables = FolderWarehouse(spark, data_dir)
+    tables = open_warehouse(spark, data_dir)
     _, current = split_newcomers(tables, tables["assignment_ledger"], month)
     split_stratum = F.when(F.col("is_new"), F.col("strata_key")).alias("strata_key")
-    return current.select("subs_id", *ASSIGNED_COLUMNS, split_stratum, "is_new")
+    return current.table.select("subs_id", *ASSIGNED_COLUMNS, split_stratum, "is_new")
 
 
 def study_split_job(spark: SparkSession, data_dir: str, month: date = REPORT_MONTH) -> DataFrame:
     """Run the design study and return the assignment that it saved."""
-    tables, folder = FolderWarehouse(spark, data_dir), scratch_path(spark, "study")
+    tables, folder = open_warehouse(spark, data_dir), scratch_path(spark, "study")
     return study.run_study(tables, month, folder).table
 
 
@@ -97,14 +97,14 @@ def study_split_verdict(
     spark: SparkSession, data_dir: str, month: date = REPORT_MONTH
 ) -> DataFrame:
     """Whether the design study's split is balanced."""
-    return study.study_verdict(study.study_split(FolderWarehouse(spark, data_dir), month))
+    return study.study_verdict(study.study_split(open_warehouse(spark, data_dir), month))
 
 
 def sql_level_split(spark: SparkSession, data_dir: str, month: date = REPORT_MONTH) -> DataFrame:
     """Split all rows of a mart month with the stand-alone SQL statement."""
-    return study.split_in_sql(FolderWarehouse(spark, data_dir), month)
+    return study.split_in_sql(open_warehouse(spark, data_dir), month)
 
 
 def _keyed_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    mart = FolderWarehouse(spark, data_dir)["monthly_mart"]
+    mart = open_warehouse(spark, data_dir)["monthly_mart"]
     return subscriber_months(mart, {"strata_key": F.min(strata_key(STORED_STRATA))})

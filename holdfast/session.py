@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -17,6 +17,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 TASK_ROWS = "spark.holdfast.taskRows"
 BROADCAST_BYTES = "spark.holdfast.broadcastBytes"
 DEFAULT_LIMITS = {TASK_ROWS: 50_000, BROADCAST_BYTES: 32 * 1024 * 1024}
+# What a row of a narrow table takes in a Parquet file.
+_STORED_ROW_BYTES = 20
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -76,6 +78,13 @@ def fits_one_task(spark: SparkSession, rows: int | None) -> bool:
     return rows is not None and rows <= _limit(spark, TASK_ROWS)
 
 
+def in_one_task_if_tiny(stored: DataFrame) -> DataFrame:
+    """Let one task read files that are tiny together, so that aggregates need no shuffle."""
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    is_tiny = fits_one_task(stored.sparkSession, size // _STORED_ROW_BYTES)
+    return stored.coalesce(1) if is_tiny else stored
+
+
 def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
     """Whether a table of this size may be sent to every executor."""
     return size_in_bytes <= _limit(spark, BROADCAST_BYTES)

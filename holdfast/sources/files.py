@@ -8,13 +8,14 @@ under ``_replaced``, which Parquet readers skip, until its owner decides to let
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 from functools import partial
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from holdfast.session import concurrently
 
@@ -37,9 +38,44 @@ class Saved(NamedTuple):
     paths: dict[str, str]
 
 
-def write_parquet(frame: DataFrame, folder: str, name: str) -> str:
+class OutputFolder:
+    """A folder whose entries appear whole, and that knows which of them this object wrote."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        self._own: set[str] = set()
+
+    def entries(self, inside: str = "") -> list[str]:
+        """The names in the folder, or in one of its entries."""
+        return entries(self.spark, f"{self.path}/{inside}")
+
+    def publish(self, writer: DataFrameWriter, entry: str) -> None:
+        """Write Parquet files out of sight, then make them a new entry by one rename."""
+        draft = draft_path(self.path)
+        writer.parquet(draft)
+        move(self.spark, draft, f"{self.path}/{entry}")
+        self._own.add(entry)
+
+    def move(self, source: str, target: str, *, keep_own: bool = False) -> None:
+        """Rename an entry. With ``keep_own``, a part of an own entry still counts as own."""
+        move(self.spark, f"{self.path}/{source}", f"{self.path}/{target}")
+        if keep_own and any(source.startswith(f"{entry}/") for entry in self._own):
+            self._own.add(target)
+
+    def retire(self, entry: str) -> None:
+        """Delete an entry that this object wrote; archive any other."""
+        if entry in self._own:
+            self._own.remove(entry)
+            file_system, own_folder = hadoop_path(self.spark, f"{self.path}/{entry}")
+            file_system.delete(own_folder, True)
+        else:
+            set_aside(self.spark, self.path, entry)
+
+
+def write_parquet(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> str:
     """Save a table as Snappy Parquet."""
-    return _write(frame, folder, name, "parquet", compression="snappy")
+    return _write(frame, folder, name, "parquet", compression="snappy", partitionBy=[*partition_by])
 
 
 def write_csv(frame: DataFrame, folder: str, name: str) -> str:
@@ -56,12 +92,13 @@ def write_reports(
     folder: str, as_csv: Mapping[str, DataFrame], as_json: Mapping[str, DataFrame] | None = None
 ) -> dict[str, str]:
     """Save several named reports at the same time and return their paths."""
-    writes = {n: partial(write_json, frame, folder, n) for n, frame in (as_json or {}).items()}
+    as_json = as_json or {}
+    writes = {n: partial(write_json, frame, folder, n) for n, frame in as_json.items()}
     writes |= {n: partial(write_csv, frame, folder, n) for n, frame in as_csv.items()}
-    return concurrently(next(iter(as_csv.values())).sparkSession, writes)
+    return concurrently([*as_csv.values(), *as_json.values()][0].sparkSession, writes)
 
 
-def _write(frame: DataFrame, folder: str, name: str, file_format: str, **options: str) -> str:
+def _write(frame: DataFrame, folder: str, name: str, file_format: str, **options: object) -> str:
     spark, entry, draft = frame.sparkSession, f"{name}.{file_format}", draft_path(folder)
     frame.write.save(draft, file_format, **options)
     set_aside(spark, folder, entry)
@@ -69,6 +106,36 @@ def _write(frame: DataFrame, folder: str, name: str, file_format: str, **options
     return f"{folder}/{entry}"
 
 
+def write_text(spark: SparkSession, text: str, folder: str, name: str) -> None:
+    """Save a short text as a new file, which appears only once it is complete."""
+    draft = draft_path(folder)
+    file_system, location = hadoop_path(spark, draft)
+    stream = file_system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, draft, f"{folder}/{name}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a short text file."""
+    file_system, location = hadoop_path(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read the Parquet files under ``path`` as they arrive."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
+
+
 def draft_path(folder: str) -> str:
     """A new path inside ``folder`` that readers skip, for files that are still being written."""
     return f"{folder}/{INCOMING}/{uuid.uuid4().hex}"
@@ -90,6 +157,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"Could not create {path}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file or a folder."""
     file_system, location = hadoop_path(spark, path)
@@ -109,6 +183,12 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in statuses)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path on it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

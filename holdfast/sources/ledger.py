@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import date, datetime, timezone
 from typing import NamedTuple
 
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import Row, StructType
 
-from holdfast.config import HoldoutConfig
+from holdfast.config import DEFAULT_CONFIG, HoldoutConfig
 from holdfast.functions.labels import group_labels
 from holdfast.operators.reshape import distinct_dates
+from holdfast.session import in_one_task_if_tiny
 from holdfast.sources import files
+from holdfast.sources.designs import DeclaredDesign, DesignRecord
 from holdfast.sources.partitioned import PartitionedTable
 from holdfast.sources.schemas import ASSIGNMENTS, LABELLED_ASSIGNMENTS
 
@@ -21,6 +24,7 @@ log = logging.getLogger(__name__)
 
 # Holds a Parquet file without rows, which declares the schema and marks the folder as a ledger.
 SCHEMA_FOLDER = "_schema"
+DESIGNS_FOLDER = "_designs"
 
 
 class Replacement(NamedTuple):
@@ -34,7 +38,10 @@ NO_CHANGE = Replacement(0, 0)
 
 
 class Ledger:
-    """Every assignment in force. Any Parquet reader can open it; one job writes at a time.
+    """Every assignment in force, and the ``designs`` that new ones must follow.
+
+    One job writes at a time. Wherever it stops, :meth:`read` gives the rows from before its change,
+    those from after it, or an error, and the next job that writes completes the change first.
 
     Rows that are replaced or withdrawn leave the table but stay on record in its ``_replaced``
     folder, because campaigns may already have been sent on their strength.
@@ -43,22 +50,33 @@ class Ledger:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.designs = DesignRecord(spark, f"{self.path}/{DESIGNS_FOLDER}")
         self._table = PartitionedTable(spark, self.path, LABELLED_ASSIGNMENTS, ["assignment_dt"])
 
     @classmethod
-    def create(cls, spark: SparkSession, path: str, *, drop_existing: bool = False) -> Ledger:
-        """Create an empty ledger. An existing one is emptied on request and refused otherwise.
-
-        No other method creates a ledger, so a mistyped path cannot start a second holdout.
+    def create(
+        cls,
+        spark: SparkSession,
+        path: str,
+        config: HoldoutConfig = DEFAULT_CONFIG,
+        *,
+        drop_existing: bool = False,
+    ) -> Ledger:
+        """Create an empty ledger for the salt, version and strata in ``config``.
+
+        An existing one is emptied on request and refused otherwise. No other method creates a
+        ledger, so a mistyped path cannot start a second holdout.
         """
         ledger = cls(spark, path)
         if drop_existing and ledger.exists():
+            ledger.recover()
             for month in ledger.months():
                 ledger.withdraw_month(month)
-        elif files.entries(spark, ledger.path):
+            files.set_aside(spark, ledger.path, DESIGNS_FOLDER)
+        elif set(files.entries(spark, ledger.path)) - {DESIGNS_FOLDER}:
             raise FileExistsError(f"Cannot create a ledger at {path}, which is not empty")
-        else:
-            ledger._table.read().write.parquet(f"{ledger.path}/{SCHEMA_FOLDER}")
+        ledger.designs.declare(DeclaredDesign.of(config))
+        ledger._table.read().write.parquet(f"{ledger.path}/{SCHEMA_FOLDER}", mode="ignore")
         return ledger
 
     def exists(self) -> bool:
@@ -67,10 +85,24 @@ class Ledger:
 
     def read(self) -> DataFrame:
         """All rows stored now, with their group labels. Read again after a write."""
-        if not self.exists():
-            raise FileNotFoundError(f"No ledger at {self.path}; create it first")
+        self.require_existence()
         return self._table.read()
 
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """Every row as it is stored. Rows that are later replaced or withdrawn are not retracted."""
+        stored = self.read()
+        date_last = stored.drop("assignment_dt").schema.add("assignment_dt", "date")
+        rows = files.stream_parquet(self.spark, self.path, date_last, files_per_batch)
+        return rows.select(*stored.columns)
+
+    def revision(self) -> tuple[str, ...]:
+        """A value that differs after every change to the rows."""
+        return self._table.revision()
+
+    def recover(self) -> bool:
+        """Complete the change that a stopped job left pending, and return whether there was one."""
+        return self._table.recover() is not None
+
     def months(self) -> list[date]:
         """The dates of the stored batches, oldest first."""
         return distinct_dates(self.read(), "assignment_dt")
@@ -80,14 +112,15 @@ class Ledger:
         return self.read().where(F.col("assignment_dt") == month).count()
 
     def append(self, batch: DataFrame) -> int:
-        """Add rows and return how many. Unlike :meth:`replace_month`, a rerun adds them again.
+        """Add rows and return how many. Stored files are never touched.
 
-        Each month gets all of its new rows at once, so a stop never leaves half a batch.
+        Retrying after a stop adds the rows once; repeating a finished call adds them again.
         """
-        stored, found = self.read(), inspect_batch(batch)
-        if found.rows:
-            same_months = stored.where(F.col("assignment_dt").isin(found.months))
-            self._store(batch.unionByName(same_months.select(*batch.columns)))
+        completed, found = self._table.recover() or "", inspect_batch(batch)
+        self.require_existence()
+        content = f"{found.rows}.{found.checksum}."
+        if found.rows and not completed.startswith(content):
+            self._table.append(_labelled(batch), content + uuid.uuid4().hex)
         log.info("Appended %d rows to %s", found.rows, self.path)
         return found.rows
 
@@ -102,22 +135,29 @@ class Ledger:
             return Replacement(self.withdraw_month(month), 0)
         if found.months != [month]:
             raise ValueError(f"The batch for {month} holds rows of other dates")
+        self.recover()
         deleted = self.rows_of(month)
-        self._store(batch)
+        self._table.replace(_labelled(batch))
         log.info("Replaced %s: %d rows deleted, %d inserted", month, deleted, found.rows)
         return Replacement(deleted, found.rows)
 
     def withdraw_month(self, month: date) -> int:
         """Take one month's batch out of the ledger and return the number of rows it held."""
+        self.recover()
         deleted = self.rows_of(month)
         self._table.retire(f"assignment_dt={month}")
         log.info("Withdrew %s: %d rows deleted", month, deleted)
         return deleted
 
-    def _store(self, rows: DataFrame) -> None:
-        # Sorted by id within each file, so that a lookup by id skips most row groups.
-        ordered = rows.sortWithinPartitions("assignment_dt", "subs_id")
-        self._table.replace(ordered.withColumns(group_labels()))
+    def require_existence(self) -> None:
+        """Raise unless a ledger has been created at this path."""
+        if not self.exists():
+            raise FileNotFoundError(f"No ledger at {self.path}; create it first")
+
+
+def _labelled(rows: DataFrame) -> DataFrame:
+    # Sorted by id within each file, so that a lookup by id skips most row groups.
+    return rows.sortWithinPartitions("assignment_dt", "subs_id").withColumns(group_labels())
 
 
 def ledger_rows(
@@ -142,7 +182,7 @@ def ledger_rows(
 
 
 def inspect_batch(batch: DataFrame) -> Row:
-    """Return the batch's ``rows`` and ``months``; raise if it doesn't fit the declared schema."""
+    """Return the batch's ``rows``, ``months`` and ``checksum``; raise if it doesn't fit."""
     declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(ASSIGNMENTS)}
     given = dict(batch.dtypes)
     misfits = [
@@ -152,9 +192,10 @@ def inspect_batch(batch: DataFrame) -> Row:
     ]
     if misfits:
         raise ValueError(f"The batch doesn't fit the ledger: {'; '.join(misfits)}")
-    found = batch.agg(
+    found = in_one_task_if_tiny(batch).agg(
         F.count("*").alias("rows"),
         F.collect_set("assignment_dt").alias("months"),
+        F.bit_xor(F.xxhash64(*declared)).alias("checksum"),
         *[F.count(name).alias(name) for name in declared],
     ).first()
     with_nulls = [name for name in declared if found[name] < found.rows]

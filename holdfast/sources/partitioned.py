@@ -1,20 +1,36 @@
-"""A plain partitioned Parquet table whose partitions are replaced whole."""
+"""A plain partitioned Parquet table that a stopped write cannot damage."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from holdfast.session import in_one_task_if_tiny
 from holdfast.sources import files
 
+# Holds the complete files of the change being applied. Moving them here is what decides it.
+PENDING = "_pending"
+# Holds one empty folder, named after the last change that was applied.
+APPLIED = "_applied"
+
+_APPEND, _REPLACE = "append", "replace"
+
+
+class ChangeInProgress(OSError):
+    """The table cannot be read, because a change is being applied or was stopped halfway."""
+
 
 class PartitionedTable:
-    """Like Spark's dynamic partition overwrite, but resumable, and it keeps what it replaces.
+    """A table with one writer at a time, whose changes are applied whole or not at all.
+
+    A change is written out of sight, declared by one rename, and then moved into place. From that
+    rename on :meth:`read` fails until the change is complete, and any writer completes it first.
 
-    A stream replaces the same partitions again and again. With ``discard_own`` it drops the
-    superseded copies that this very object wrote; those of earlier runs are always archived.
+    Replaced partitions are archived. A stream replaces the same ones again and again; with
+    ``discard_own`` it drops the superseded copies that this very object wrote.
     """
 
     def __init__(
@@ -31,53 +47,82 @@ class PartitionedTable:
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
         self._discard_own = discard_own
-        self._own_partitions: set[str] = set()
+        self._folder = files.OutputFolder(spark, path)
 
     def read(self) -> DataFrame:
         """The rows stored now; none if nothing has been written yet. Read again after a write."""
+        revision = self.revision()
         paths = [self.path] if files.exists(self.spark, self.path) else []
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        if self.revision() != revision:
+            raise ChangeInProgress(f"{self.path} changed while its files were listed")
+        return in_one_task_if_tiny(rows).select(*self.schema.names)
+
+    def revision(self) -> tuple[str, ...]:
+        """A value that differs after every change."""
+        if self._folder.entries(PENDING):
+            raise ChangeInProgress(
+                f"{self.path} is being changed. If the job that wrote to it has stopped, rerun it"
+            )
+        partitions = [name for name in self._folder.entries() if "=" in name]
+        return (*self._folder.entries(APPLIED), *partitions)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Write all of ``rows`` first, then move each of their partitions into place.
+    def append(self, rows: DataFrame, change: str | None = None) -> None:
+        """Add files to the partitions. Stored files are neither read nor moved.
 
-        A second call with the same ``batch_id`` doesn't compute its rows. It only moves the
-        partitions that a stop has left waiting, so each batch takes effect exactly once.
+        Repeating the last ``change`` by its name does nothing, so a retried batch counts once.
         """
-        draft = files.draft_path(self.path)
-        ready = draft if batch_id is None else f"{self.path}/{files.INCOMING}/batch-{batch_id}"
-        is_first_try = not files.exists(self.spark, ready)
-        if is_first_try:
-            rows.write.partitionBy(*self.partition_by).parquet(draft)
-            if ready != draft:
-                files.move(self.spark, draft, ready)
-        for partition in self._partitions_in(ready):
-            self.retire(partition)
-            files.move(self.spark, f"{ready}/{partition}", f"{self.path}/{partition}")
-            if is_first_try and self._discard_own:
-                self._own_partitions.add(partition)
-        self._remove_own(draft)
+        self._commit(rows, _APPEND, change)
+
+    def replace(self, rows: DataFrame, change: str | None = None) -> None:
+        """Replace each partition for which there are ``rows``; ``change`` as in :meth:`append`."""
+        self._commit(rows, _REPLACE, change)
 
     def retire(self, partition: str) -> None:
         """Take a partition, named like ``column=value``, out of the table."""
-        if partition in self._own_partitions:
-            self._own_partitions.remove(partition)
-            self._remove_own(f"{self.path}/{partition}")
-        else:
-            files.set_aside(self.spark, self.path, partition)
-
-    def _remove_own(self, folder: str) -> None:
-        """Delete a folder that this object wrote."""
-        file_system, own_folder = files.hadoop_path(self.spark, folder)
-        file_system.delete(own_folder, True)
-
-    def _partitions_in(self, folder: str) -> list[str]:
+        self.recover()
+        self._folder.retire(partition)
+
+    def recover(self) -> str | None:
+        """Complete the pending change, if there is one, and return its name."""
+        for entry in self._folder.entries(PENDING):
+            mode, _, change = entry.partition("-")
+            self._apply(f"{PENDING}/{entry}", mode)
+            self._mark_applied(change)
+            self._folder.retire(f"{PENDING}/{entry}")
+            return change
+        return None
+
+    def _commit(self, rows: DataFrame, mode: str, change: str | None) -> None:
+        self.recover()
+        if change not in self._folder.entries(APPLIED):
+            writer = rows.write.partitionBy(*self.partition_by)
+            self._folder.publish(writer, f"{PENDING}/{mode}-{change or uuid.uuid4().hex}")
+            self.recover()
+
+    def _apply(self, source: str, mode: str) -> None:
+        for partition in self._partitions_in(source):
+            if mode == _REPLACE:
+                self._folder.retire(partition)
+                self._folder.move(f"{source}/{partition}", partition, keep_own=self._discard_own)
+            else:
+                for name in self._folder.entries(f"{source}/{partition}"):
+                    self._folder.move(f"{source}/{partition}/{name}", f"{partition}/{name}")
+
+    def _mark_applied(self, change: str) -> None:
+        previous = self._folder.entries(APPLIED)
+        if not previous:
+            files.make_folder(self.spark, f"{self.path}/{APPLIED}/{change}")
+        elif change not in previous:
+            self._folder.move(f"{APPLIED}/{previous[0]}", f"{APPLIED}/{change}")
+
+    def _partitions_in(self, source: str) -> list[str]:
         found = [""]
         for column in self.partition_by:
             found = [
                 f"{parent}/{name}"
                 for parent in found
-                for name in files.entries(self.spark, folder + parent)
+                for name in self._folder.entries(source + parent)
                 if name.startswith(f"{column}=")
             ]
         return [partition.removeprefix("/") for partition in found]

@@ -10,10 +10,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from holdfast.session import is_local, overridden
+from holdfast.session import fits_one_task, is_local, overridden
 from holdfast.sources.files import hadoop_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -62,6 +64,25 @@ def stage(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return stored.select(*frame.columns) if partition_by else stored
 
 
+class Counted(NamedTuple):
+    """A stored table and its number of rows."""
+
+    table: DataFrame
+    rows: int
+
+    @classmethod
+    def of(cls, table: DataFrame, rows: int) -> Counted:
+        """A table that fits one task is read by one, so that nothing on it needs a shuffle."""
+        return cls(table.coalesce(1) if fits_one_task(table.sparkSession, rows) else table, rows)
+
+
+def stage_counted(frame: DataFrame) -> Counted:
+    """Like :func:`stage`, and count the rows as they are written."""
+    written = Observation()
+    stored = stage(frame.observe(written, F.count(F.lit(1)).alias("rows")))
+    return Counted.of(stored, written.get["rows"])
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep what the block stages in a folder made for it, and remove that folder afterwards.

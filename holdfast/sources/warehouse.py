@@ -8,9 +8,11 @@ from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from holdfast.sources.files import is_file
-from holdfast.sources.schemas import STREAMED_TABLES
+from holdfast.sources.files import is_file, qualified, stream_parquet
+from holdfast.sources.ledger import Ledger
+from holdfast.sources.schemas import ASSIGNMENTS, STREAMED_TABLES
 
 TABLES = (
     "monthly_mart",
@@ -26,6 +28,12 @@ TABLES = (
     "field_requests",
 )
 SQL_FOLDER = Path(__file__).resolve().parent.parent / "sql"
+CATALOG_PREFIX = "catalog:"
+
+# The parts of a statement: first those that may follow its end, then quoted text or one character.
+_SQL_PART = re.compile(
+    r"""(?P<filler>\s|;|--[^\n]*|/\*.*?\*/)|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|.""", re.S
+)
 
 
 class Warehouse(ABC):
@@ -44,6 +52,10 @@ class Warehouse(ABC):
             self._opened[name] = lower_case_columns(self._open(name))
         return self._opened[name]
 
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """Read a table's files as they arrive. Only tables that are kept as files allow this."""
+        raise ValueError(f"{name} can be followed only in a warehouse that is a folder of files")
+
     def sql(self, statement: str, **parameters: object) -> DataFrame:
         """Run a query over the warehouse tables, binding its ``:name`` parameters as values.
 
@@ -52,7 +64,7 @@ class Warehouse(ABC):
         used = {name: self[name] for name in TABLES if re.search(rf"(?i)\b{name}\b", statement)}
         if used:
             names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in used)
-            body = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+            body = _without_ending(statement).replace("{", "{{").replace("}", "}}")
             statement = f"WITH {names} (\n{body}\n)"
         return self.spark.sql(statement, args=parameters, **used)
 
@@ -73,14 +85,11 @@ class FolderWarehouse(Warehouse):
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table's files as they arrive, with its declared schema."""
-        reader = self.spark.readStream.schema(STREAMED_TABLES[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = f"{self.folder}/{name}.parquet"
         if is_file(self.spark, path):
             # The file source takes only folders and patterns; this pattern matches the one file.
             path = f"{self.folder}/{{{name}.parquet}}"
-        return reader.parquet(path)
+        return stream_parquet(self.spark, path, STREAMED_TABLES[name], files_per_batch)
 
 
 class CatalogWarehouse(Warehouse):
@@ -93,6 +102,17 @@ class CatalogWarehouse(Warehouse):
     def _open(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{name}")
 
+    def register(self, name: str, path: str) -> DataFrame:
+        """Make the Parquet files at ``path`` an external table, or the new content of one."""
+        table, location = f"{self.database}.{name}", qualified(self.spark, path)
+        if self.spark.catalog.tableExists(table):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {{location}}", location=location)
+            self.spark.catalog.refreshTable(table)
+        else:
+            self.spark.catalog.createTable(table, location, "parquet")
+        self._opened.pop(name, None)
+        return self[name]
+
 
 class JdbcWarehouse(Warehouse):
     """Tables of an external database; filters and column lists are pushed down to it.
@@ -122,7 +142,43 @@ class JdbcWarehouse(Warehouse):
         )
 
 
+class WarehouseWithLedger(Warehouse):
+    """Another warehouse's tables, with a stored ledger in place of ``assignment_ledger``."""
+
+    def __init__(self, tables: Warehouse, ledger: Ledger) -> None:
+        super().__init__(tables.spark)
+        self._tables = tables
+        self._ledger = ledger
+        self._columns = StructType.fromDDL(ASSIGNMENTS).names
+
+    def _open(self, name: str) -> DataFrame:
+        if name == "assignment_ledger":
+            return self._ledger.read().select(*self._columns)
+        return self._tables[name]
+
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """Follow the stored ledger, or a table of the other warehouse."""
+        if name == "assignment_ledger":
+            return self._ledger.stream(files_per_batch).select(*self._columns)
+        return self._tables.stream(name, files_per_batch)
+
+
+def open_warehouse(spark: SparkSession, location: str | Warehouse) -> Warehouse:
+    """The warehouse in a folder or at ``catalog:<database>``. An open one is returned as it is."""
+    if isinstance(location, Warehouse):
+        return location
+    if str(location).startswith(CATALOG_PREFIX):
+        return CatalogWarehouse(spark, location.removeprefix(CATALOG_PREFIX))
+    return FolderWarehouse(spark, location)
+
+
 def lower_case_columns(frame: DataFrame) -> DataFrame:
     """Rename columns to lower case; warehouses often export them in capitals."""
     lowered = [name.lower() for name in frame.columns]
     return frame if lowered == frame.columns else frame.toDF(*lowered)
+
+
+def _without_ending(statement: str) -> str:
+    """Drop the semicolon that ends a statement, and the comments around it."""
+    ends = [part.end() for part in _SQL_PART.finditer(statement) if not part["filler"]]
+    return statement[: max(ends, default=0)]

@@ -13,11 +13,13 @@ from holdfast.operators.eligibility import Eligibility
 from holdfast.operators.history import latest_assignments
 from holdfast.operators.reshape import distinct_dates
 from holdfast.session import SHUFFLE_PARTITIONS
+from holdfast.sources.ledger import Ledger
 from holdfast.sources.partitioned import PartitionedTable
 from holdfast.sources.schemas import ASSIGNMENTS
 from holdfast.sources.staging import stage
 from holdfast.streaming.job import StreamJob
-from holdfast.streaming.keyed_table import ID_SHARDS, KeyedTable, id_shard
+from holdfast.streaming.keyed_table import KeyedTable
+from holdfast.streaming.ledger_view import LedgerView
 
 log = logging.getLogger(__name__)
 
@@ -28,14 +30,13 @@ BATCH_COUNTS = (
 WAITING_LIST = "subs_id bigint, first_seen_dt date, last_seen_dt date"
 
 
-def current_assignments(ledger_rows: DataFrame, folder: str, shards: int = ID_SHARDS) -> StreamJob:
+def current_assignments(ledger_rows: DataFrame, folder: str) -> StreamJob:
     """Keep each subscriber's latest ledger row.
 
     The stored table is the only state, so no row is ever too late to be compared with it.
-    ``shards`` must stay the same for the life of ``folder``.
     """
     spark, path = ledger_rows.sparkSession, f"{folder}/table"
-    table = KeyedTable(spark, path, ASSIGNMENTS, id_shard(shards), latest_assignments)
+    table = KeyedTable(spark, path, ASSIGNMENTS, latest_assignments)
     return StreamJob(ledger_rows, folder, table.upsert, table.read)
 
 
@@ -62,7 +63,7 @@ def ledger_monitor(
                 "srm_failed AS alarm",
             )
         )
-        table.replace(figures, batch_id)
+        table.replace(figures, f"batch-{batch_id}")
         for month in distinct_dates(figures.where("alarm"), "assignment_dt"):
             log.warning("The group sizes of the batch for %s are off the planned ratio", month)
 
@@ -70,23 +71,18 @@ def ledger_monitor(
 
 
 def waiting_list(
-    snapshots: DataFrame,
-    eligibility: Eligibility,
-    ledger: DataFrame,
-    folder: str,
-    shards: int = ID_SHARDS,
+    snapshots: DataFrame, eligibility: Eligibility, ledger: Ledger | DataFrame, folder: str
 ) -> StreamJob:
     """Keep the eligible subscribers who have no assignment, with their first and last month.
 
-    Ids assigned between two runs of the stream are left out when the list is read. ``shards``
-    must stay the same for the life of ``folder``.
+    Ids that were assigned after they had been listed are left out when the list is read.
     """
-    assigned = stage(ledger.select("subs_id").distinct())
-    spark, path = ledger.sparkSession, f"{folder}/table"
-    table = KeyedTable(spark, path, WAITING_LIST, id_shard(shards), _widest_spans)
+    assigned = LedgerView(ledger, lambda rows: stage(rows.select("subs_id").distinct()))
+    spark, path = snapshots.sparkSession, f"{folder}/table"
+    table = KeyedTable(spark, path, WAITING_LIST, _widest_spans)
 
     def unassigned(rows: DataFrame) -> DataFrame:
-        return rows.join(assigned, "subs_id", "left_anti")
+        return rows.join(assigned.current(), "subs_id", "left_anti")
 
     def add_sightings(batch: DataFrame, batch_id: int) -> None:
         waiting = unassigned(eligibility.ids(batch))

@@ -1,6 +1,6 @@
 """Streams that guard the holdout: before messages are sent, and after.
 
-Both use the ledger as it is when they are built, so restart them after each monthly run.
+Given a stored ledger, both notice when a monthly run changes it.
 """
 
 from __future__ import annotations
@@ -10,60 +10,62 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.reshape import distinct_dates
 from holdfast.operators.suppression import HoldoutRoster, distinct_messages
+from holdfast.sources.ledger import Ledger
 from holdfast.sources.partitioned import PartitionedTable
 from holdfast.sources.schemas import AUDIENCES
 from holdfast.sources.staging import stage
 from holdfast.streaming.job import StreamJob
-from holdfast.streaming.keyed_table import KeyedTable, month_shard
+from holdfast.streaming.keyed_table import KeyedTable
+from holdfast.streaming.ledger_view import LedgerView
 
-DECISIONS = f"{AUDIENCES}, decision string, batch bigint"
+DECISIONS = f"{AUDIENCES}, batch bigint, decision string, queued_month date"
 DAILY_COUNTS = "campaign_id bigint, sent_dt date, contacts bigint, leaked_contacts bigint"
-COUNTED_MESSAGES = "contact_id bigint, sent_dt date, month date, batch bigint"
+COUNTED_MESSAGES = "sent_dt date, contact_id bigint"
 
 
-def screen_audiences(audiences: DataFrame, ledger: DataFrame, folder: str) -> StreamJob:
+def screen_audiences(audiences: DataFrame, ledger: Ledger | DataFrame, folder: str) -> StreamJob:
     """Decide on every queued row by the group in force on its own date.
 
     Senders read ``table/decision=send``; suppressed and quarantined rows lie beside it. Each
-    micro-batch adds partitions of its own, once.
+    micro-batch adds its files to the folders of their months, once, and they never change.
     """
-    spark, roster = ledger.sparkSession, HoldoutRoster(ledger)
-    table = PartitionedTable(spark, f"{folder}/table", DECISIONS, ["decision", "batch"])
+    roster, partitions = LedgerView(ledger, HoldoutRoster), ["decision", "queued_month"]
+    table = PartitionedTable(audiences.sparkSession, f"{folder}/table", DECISIONS, partitions)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        table.replace(roster.screen(batch).withColumn("batch", F.lit(batch_id)), batch_id)
+        stamps = {"batch": F.lit(batch_id).cast("long"), "queued_month": F.trunc("queued_at", "MM")}
+        table.append(roster.current().screen(batch).withColumns(stamps), f"batch-{batch_id}")
 
-    return StreamJob(audiences, folder, route, lambda: table.read().drop("batch"))
+    return StreamJob(audiences, folder, route, lambda: table.read().drop("batch", "queued_month"))
 
 
-def daily_leakage(contacts: DataFrame, ledger: DataFrame, folder: str) -> StreamJob:
+def daily_leakage(contacts: DataFrame, ledger: Ledger | DataFrame, folder: str) -> StreamJob:
     """Count each campaign's messages per day, and those that reached the holdout.
 
     A copy of a log record can arrive at any time, so a watermark would count some twice, and
-    Spark's deduplication state would grow without end. Counted ids go to a table instead. Copies
-    share their date, so each micro-batch reads back only the days that it touches.
+    Spark's deduplication state would grow without end. Counted ids go to a table instead, sorted
+    by day. Copies share their date, so each micro-batch reads back only the days that it touches.
     """
-    spark, roster = ledger.sparkSession, HoldoutRoster(ledger)
-    counted = PartitionedTable(spark, f"{folder}/counted", COUNTED_MESSAGES, ["month", "batch"])
-    table = KeyedTable(spark, f"{folder}/table", DAILY_COUNTS, month_shard("sent_dt"), _add_up_days)
+    spark, roster = contacts.sparkSession, LedgerView(ledger, HoldoutRoster)
+    counted = KeyedTable(spark, f"{folder}/counted", COUNTED_MESSAGES, _sorted_by_day)
+    table = KeyedTable(spark, f"{folder}/table", DAILY_COUNTS, _add_up_days)
 
     def count_new_messages(batch: DataFrame, batch_id: int) -> None:
         dated = distinct_messages(batch).withColumn("sent_dt", F.col("sent_at").cast("date"))
-        days = distinct_dates(dated, "sent_dt")
-        seen = counted.read().where(
-            (F.col("batch") < batch_id)
-            & F.col("month").isin(list({day.replace(day=1) for day in days}))
-            & F.col("sent_dt").isin(days)
-        )
+        seen = counted.changes().where(F.col("sent_dt").isin(distinct_dates(dated, "sent_dt")))
         new = stage(dated.join(seen, "contact_id", "left_anti"))
-        month, number = F.trunc("sent_dt", "month").alias("month"), F.lit(batch_id).alias("batch")
-        counted.replace(new.select("contact_id", "sent_dt", month, number), batch_id)
         ones = {"contacts": F.lit(1), "leaked_contacts": F.col("in_holdout").cast("int")}
-        table.upsert(roster.mark(new, "sent_dt").withColumns(ones), batch_id)
+        # Ids are recorded last, so that a retry finds the same ones new.
+        table.upsert(roster.current().mark(new, "sent_dt").withColumns(ones), batch_id)
+        counted.upsert(new, batch_id)
 
     return StreamJob(contacts, folder, count_new_messages, table.read)
 
 
+def _sorted_by_day(messages: DataFrame) -> DataFrame:
+    return messages.sortWithinPartitions("sent_dt")
+
+
 def _add_up_days(counts: DataFrame) -> DataFrame:
     return counts.groupBy("campaign_id", "sent_dt").agg(
         F.sum("contacts").alias("contacts"), F.sum("leaked_contacts").alias("leaked_contacts")

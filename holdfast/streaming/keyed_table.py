@@ -1,41 +1,45 @@
-"""Exactly-once upserts into a plain partitioned Parquet table."""
+"""Exactly-once upserts at a cost that follows the size of the batch, not of the table."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from holdfast.sources.partitioned import PartitionedTable
-from holdfast.sources.staging import stage
+from holdfast.sources.files import OutputFolder
 
-ID_SHARDS = 256
-IDS_PER_RUN = 2**20
+MERGE_WIDTH = 8
 
+_PREFIX = "batches-"
 
-def id_shard(shards: int = ID_SHARDS) -> Column:
-    """Deal runs of consecutive ids out to a fixed number of partitions.
 
-    A large base fills all partitions evenly, while a batch of recent ids touches only a few.
-    """
-    return F.pmod(F.hash(F.expr(f"subs_id div {IDS_PER_RUN}")), F.lit(shards))
+class _Delta(NamedTuple):
+    """A folder with the combined changes of a range of micro-batches."""
 
+    first: int
+    last: int
 
-def month_shard(day: str) -> Column:
-    """One partition per calendar month, numbered like 202601."""
-    return F.year(day) * 100 + F.month(day)
+    @property
+    def name(self) -> str:
+        return f"{_PREFIX}{self.first}-{self.last}"
 
 
 class KeyedTable:
-    """A table with one row per key, of which an upsert rewrites only the partitions it touches.
+    """A table with one row per key, stored as the changes of its micro-batches.
+
+    A batch writes only its own rows, into a folder that appears by one rename. Reading combines
+    the folders. Every ``merge_width`` batches are merged into one folder, every ``merge_width`` of
+    those again, and so on: after n batches there are O(log n) folders, and each row has been
+    rewritten O(log n) times.
 
     Args:
         spark: The session to read with.
         path: Where the table is stored.
         schema: The table's columns.
-        shard: An integer derived from the key, with a bounded number of values.
-        combine: Reduces stored and arriving rows to one row per key.
+        combine: Reduces any rows, combined before or not, to one per key.
+        merge_width: How many folders of one size are merged at a time.
     """
 
     def __init__(
@@ -43,22 +47,53 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        shard: Column,
         combine: Callable[[DataFrame], DataFrame],
+        merge_width: int = MERGE_WIDTH,
     ) -> None:
-        sharded = f"{schema}, shard int"
-        self._table = PartitionedTable(spark, path, sharded, ["shard"], discard_own=True)
-        self._shard = shard
+        self._folder = OutputFolder(spark, path)
+        self._schema = StructType.fromDDL(schema)
         self._combine = combine
+        self._merge_width = merge_width
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._table.read().drop("shard")
+        """The current rows. Read again after a write."""
+        deltas = self._current_deltas()
+        rows = self._rows_of(deltas)
+        return self._combine(rows).select(*rows.columns) if len(deltas) > 1 else rows
+
+    def changes(self) -> DataFrame:
+        """The stored rows as they are, in which a key may occur once per folder."""
+        return self._rows_of(self._current_deltas())
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch into the table; a retry of the same batch merges nothing twice."""
-        changes = stage(self._combine(changes))
-        touched = [row[0] for row in changes.select(self._shard).distinct().collect()]
-        stored = self._table.read().where(F.col("shard").isin(touched)).drop("shard")
-        merged = self._combine(changes.unionByName(stored)).withColumn("shard", self._shard)
-        self._table.replace(merged.hint("rebalance", "shard"), batch_id)
+        """Add one micro-batch, numbered from 0. A retry of the same batch adds nothing twice."""
+        if all(delta.last < batch_id for delta in self._deltas()):
+            self._write(changes, _Delta(batch_id, batch_id))
+
+        span = 1
+        while (batch_id + 1) % (span * self._merge_width) == 0:
+            span *= self._merge_width
+        due = [delta for delta in self._current_deltas() if delta.first > batch_id - span]
+        if len(due) > 1:
+            self._write(self._rows_of(due), _Delta(due[0].first, due[-1].last))
+        for superseded in set(self._deltas()) - set(self._current_deltas()):
+            self._folder.retire(superseded.name)
+
+    def _write(self, rows: DataFrame, delta: _Delta) -> None:
+        self._folder.publish(self._combine(rows).select(*self._schema.names).write, delta.name)
+
+    def _rows_of(self, deltas: list[_Delta]) -> DataFrame:
+        paths = [f"{self._folder.path}/{delta.name}" for delta in deltas]
+        return self._folder.spark.read.schema(self._schema).parquet(*paths)
+
+    def _deltas(self) -> list[_Delta]:
+        names = [name for name in self._folder.entries() if name.startswith(_PREFIX)]
+        return [_Delta(*map(int, name.removeprefix(_PREFIX).split("-"))) for name in names]
+
+    def _current_deltas(self) -> list[_Delta]:
+        """The folders that no merged one covers, oldest first."""
+        current = []
+        for delta in sorted(self._deltas(), key=lambda delta: (delta.first, -delta.last)):
+            if not current or delta.last > current[-1].last:
+                current.append(delta)
+        return current

@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 from holdfast.sources import files
 from holdfast.sources.warehouse import TABLES, FolderWarehouse
 
+# The columns and types that users of each query rely on. Every run of a query is held to them.
+RESULT_SCHEMAS = json.loads(Path(__file__).with_name("result_schemas.json").read_text())
+
 
 class Tables:
     """A folder of warehouse tables."""
@@ -40,7 +43,9 @@ class Tables:
         return started.result() if started else self._answer(query)
 
     def _answer(self, query):
-        return records(query(self.spark, str(self.folder)))
+        result = query(self.spark, str(self.folder))
+        assert ", ".join(map(" ".join, result.dtypes)) == RESULT_SCHEMAS[query.__name__]
+        return records(result)
 
     def sql(self, statement):
         result = self._duck.sql(statement)
@@ -87,6 +92,13 @@ def stopping_after(moves):
         yield
 
 
+def count_moves(action):
+    """Run ``action`` and return the number of points at which :func:`stopping_after` can stop it."""
+    with patch.object(files, "move", wraps=files.move) as move:
+        action()
+    return move.call_count
+
+
 def only(rows, *names):
     """The rows with just the named columns."""
     return [{name: row[name] for name in names} for row in rows]

@@ -161,3 +161,9 @@ def test_the_sql_split_restores_every_copy_of_a_much_repeated_row(small_tables):
     warehouse = MemoryWarehouse(small_tables.spark, monthly_mart=mart)
     split = study.split_in_sql(warehouse, date(2026, 2, 1)).groupBy("experiment_group").count()
     assert dict(split.collect()) == {"control": 2500, "test": 22_500}
+
+
+@pytest.mark.parametrize("ending", ["", ";", "; -- it's done", " -- why;\n; /* a; b */\n"])
+def test_a_statement_may_end_in_a_semicolon_and_comments(small_tables, ending):
+    statement = f"SELECT DISTINCT '; -- text' AS `a;` FROM campaigns -- all; of them\n{ending}"
+    assert small_tables.warehouse.sql(statement).collect() == [("; -- text",)]

@@ -1,5 +1,7 @@
 """Creating, filling and correcting the stored ledger."""
 
+import shutil
+from contextlib import suppress
 from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
@@ -9,10 +11,13 @@ from pyspark.sql import functions as F
 from holdfast.config import HoldoutConfig
 from holdfast.operators.history import LEDGER_COLUMNS
 from holdfast.plans.ledger_load import load_batches
+from holdfast.plans.versions import revise_strata
 from holdfast.queries import runs
+from holdfast.sources.designs import DeclaredDesign, DesignError
 from holdfast.sources.ledger import Ledger, ledger_rows
+from holdfast.sources.partitioned import ChangeInProgress
 from tests.builders import FEBRUARY, JANUARY, MARCH, assignments
-from tests.support import assert_same_rows, grouped, only, stopping_after
+from tests.support import assert_same_rows, count_moves, grouped, only, stopping_after
 
 STORED = [(1, JANUARY, "control"), (2, FEBRUARY, "test"), (2, FEBRUARY, "test")]
 
@@ -88,17 +93,54 @@ def test_replacing_a_month_leaves_the_others_alone_even_with_an_empty_batch(spar
     assert entries(ledger) == STORED[:1]
 
 
-@pytest.mark.parametrize("moves_before_the_stop", [0, 1])
-def test_a_stopped_replacement_loses_nothing(spark, ledger, tmp_path, moves_before_the_stop):
-    batch = assignments(spark, (3, FEBRUARY, "test"))
-    with stopping_after(moves_before_the_stop):
-        ledger.replace_month(FEBRUARY, batch)
-    assert entries(ledger) == (STORED[:1] if moves_before_the_stop else STORED)
+NEW = [(3, FEBRUARY, "control"), (4, FEBRUARY, "test")]
+WRITES = {
+    "append": (Ledger.append, STORED + NEW),
+    "replace": (lambda ledger, batch: ledger.replace_month(FEBRUARY, batch), STORED[:1] + NEW),
+}
 
-    ledger.replace_month(FEBRUARY, batch)
-    assert entries(ledger) == [STORED[0], (3, FEBRUARY, "test")]
-    (archived,) = tmp_path.glob("ledger/_replaced/*/assignment_dt=2026-02-01")
-    assert pq.read_table(archived)["subs_id"].to_pylist() == [2, 2]
+
+@pytest.mark.parametrize("kind", WRITES)
+def test_a_write_stopped_at_any_point_hides_and_loses_nothing(spark, ledger, tmp_path, kind):
+    (write, after), batch = WRITES[kind], assignments(spark, *NEW)
+
+    def copy(name):
+        return shutil.copytree(ledger.path, tmp_path / str(name))
+
+    moves = count_moves(lambda: write(Ledger(spark, copy("whole")), batch))
+    assert moves >= 4
+    for moves_before_the_stop in range(moves):
+        path = copy(moves_before_the_stop)
+        with stopping_after(moves_before_the_stop):
+            write(Ledger(spark, path), batch)
+        with suppress(ChangeInProgress):
+            assert entries(Ledger(spark, path)) in (STORED, after)
+
+        write(Ledger(spark, path), batch)
+        assert entries(Ledger(spark, path)) == after
+        archived = [pq.read_table(old)["subs_id"] for old in path.glob("_replaced/*/assignment_dt=*")]
+        assert ([2, 2] in [ids.to_pylist() for ids in archived]) == (kind == "replace")
+
+
+def test_a_reader_that_listed_the_files_before_a_swap_fails(spark, ledger):
+    listed = ledger.read()
+    ledger.replace_month(FEBRUARY, assignments(spark, *NEW))
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        listed.collect()
+
+
+def test_declared_designs_cannot_be_changed(ledger):
+    assert [revise_strata(ledger, FEBRUARY, 2, ["region"]) for _ in range(2)] == [True, False]
+    found = Ledger(ledger.spark, ledger.path).designs
+    assert found.settings_for(MARCH, HoldoutConfig(version=2)).strata == ("region",)
+    assert found.settings_for(JANUARY, HoldoutConfig()) == HoldoutConfig()
+    with pytest.raises(DesignError, match="already declared"):
+        revise_strata(ledger, FEBRUARY, 2, ["status"])
+    with pytest.raises(DesignError, match="keep the salt"):
+        found.declare(DeclaredDesign.of(HoldoutConfig(salt="other", version=3), MARCH))
+    for name, value in {"salt": "other", "version": 1, "strata": ("status",)}.items():
+        with pytest.raises(DesignError, match=f": {name} is "):
+            found.settings_for(MARCH, HoldoutConfig(**{"version": 2, name: value}))
 
 
 def test_an_append_adds_to_a_stored_month_and_any_parquet_reader_sees_it(spark, ledger):
@@ -111,10 +153,13 @@ def test_withdrawing_can_be_repeated(ledger):
     assert ledger.months() == [JANUARY]
 
 
-def test_a_restarted_load_adds_only_the_missing_batches(spark, ledger):
+def test_a_repeated_load_adds_exactly_the_missing_rows(spark, ledger):
     recorded = [*STORED, (4, MARCH, "test")]
     assert load_batches(ledger, assignments(spark, *recorded)) == {MARCH: 1}
     assert entries(ledger) == recorded
+    recorded += [(4, MARCH, "test"), (5, JANUARY, "control")]
+    assert load_batches(ledger, assignments(spark, *recorded)) == {JANUARY: 1, MARCH: 1}
+    assert entries(ledger) == recorded
 
 
 def test_a_batch_is_stamped_in_utc_whatever_the_time_zone(large_spark):

@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 
 from holdfast.plans.selection import eligibility_of
 from holdfast.queries import streams_sql
+from holdfast.sources.ledger import Ledger
+from holdfast.sources.schemas import AUDIENCES
 from holdfast.sources.warehouse import FolderWarehouse
 from holdfast.streaming import assignments, campaigns
 from holdfast.streaming.keyed_table import KeyedTable
+from tests import builders
 from tests.support import assert_same_rows, frame_of, only, records, stopping_after
 
 COUNTERS = "key int, n bigint"
@@ -85,29 +89,55 @@ def counter_table(spark, path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    return KeyedTable(spark, str(path), COUNTERS, F.col("key") % 3, add_up)
+    return KeyedTable(spark, str(path), COUNTERS, add_up, merge_width=3)
 
 
-@pytest.mark.parametrize("moves_before_the_stop", range(5))
+def folders(path):
+    return {found for found in path.rglob("*") if found.is_dir()}
+
+
+@pytest.mark.parametrize("moves_before_the_stop", range(4))
 def test_an_upsert_counts_once_wherever_it_is_stopped(spark, tmp_path, moves_before_the_stop):
-    counter_table(spark, tmp_path).upsert(frame_of(spark, COUNTERS, [(k, 1) for k in range(5)]), 0)
-    untouched = set((tmp_path / "shard=0").iterdir())
+    for batch_id in range(2):
+        ones = frame_of(spark, COUNTERS, [(key, 1) for key in range(3)])
+        counter_table(spark, tmp_path).upsert(ones, batch_id)
 
     changes = frame_of(spark, COUNTERS, [(1, 10), (2, 20)])
     with stopping_after(moves_before_the_stop):
-        counter_table(spark, tmp_path).upsert(changes, 1)
-    restarted = counter_table(spark, tmp_path)
-    restarted.upsert(changes, 1)
-    assert dict(restarted.read().collect()) == {0: 1, 1: 11, 2: 21, 3: 1, 4: 1}
-    assert set((tmp_path / "shard=0").iterdir()) == untouched
-
-
-def test_a_run_discards_its_own_superseded_files_but_never_those_of_another(spark, tmp_path):
-    changes, first_run = frame_of(spark, COUNTERS, [(1, 1)]), counter_table(spark, tmp_path)
-    first_run.upsert(changes, 0)
-    first_run.upsert(changes, 1)
-    assert not (tmp_path / "_replaced").exists()
-
-    counter_table(spark, tmp_path).upsert(changes, 2)
-    (archived,) = tmp_path.glob("_replaced/*/shard=1")
-    assert [pq.read_table(path)["n"].to_pylist() for path in (archived, tmp_path)] == [[2], [3]]
+        counter_table(spark, tmp_path).upsert(changes, 2)
+    restarted, after = counter_table(spark, tmp_path), {0: 2, 1: 12, 2: 22}
+    assert dict(restarted.read().collect()) in ({0: 2, 1: 2, 2: 2}, after)
+    restarted.upsert(changes, 2)
+    assert dict(restarted.read().collect()) == after
+    assert [path.name for path in tmp_path.glob("batches-*")] == ["batches-0-2"]
+    assert {path.name for path in tmp_path.glob("_replaced/*/*")} >= {"batches-0-0", "batches-1-1"}
+
+
+def test_a_batch_writes_only_its_own_rows_and_folders_stay_few(large_spark, tmp_path):
+    table = counter_table(large_spark, tmp_path)
+    table.upsert(large_spark.range(9_000).selectExpr("int(id) AS key", "1L AS n"), 0)
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("*/*.parquet")]
+    assert len(sizes) == 3 and max(sizes) < 3_300
+
+    rows_written = []
+    for batch_id in range(1, 20):
+        table.upsert(frame_of(large_spark, COUNTERS, [(batch_id * 400, 1)]), batch_id)
+        (newest,) = tmp_path.glob(f"batches-*-{batch_id}")
+        rows_written.append(pq.read_table(newest).num_rows)
+        assert len(folders(tmp_path)) <= 6
+    assert sorted(rows_written) == [1] * 13 + [3] * 3 + [9] + [9_000] * 2
+    assert table.read().agg(F.count("*"), F.sum("n")).first() == (9_000, 9_019)
+
+
+def test_a_running_screen_notices_new_control_members_and_adds_no_folders(spark, tmp_path):
+    ledger = Ledger.create(spark, tmp_path / "ledger")
+    queued = frame_of(spark, AUDIENCES, [(1, 7, "sms", datetime(2026, 2, 2))])
+    job = campaigns.screen_audiences(queued, ledger, f"{tmp_path}/out")
+    job.apply_batch(queued, 0)
+    ledger.append(builders.assignments(spark, (7, builders.FEBRUARY, "control")))
+    job.apply_batch(queued, 1)
+    after_two = len(folders(tmp_path / "out"))
+    for batch_id in (2, 2, 3):
+        job.apply_batch(queued, batch_id)
+    assert sorted(row.decision for row in job.read().collect()) == ["send"] + ["suppress"] * 3
+    assert len(folders(tmp_path / "out")) == after_two
