@@ -7,14 +7,16 @@ after. Comparing it with the whole holdout would mistake the targeting for an ef
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.config import GROUPS
 from holdfast.functions.labels import in_either_group, in_group
-from holdfast.functions.values import WHOLE_BASE, finite, level, ratio
-from holdfast.operators.history import any_active, subscriber_months, with_group
+from holdfast.functions.values import MISSING, WHOLE_BASE, finite, level, ratio
+from holdfast.operators.history import any_active, next_month, subscriber_months, with_group
 from holdfast.operators.lookup import Lookup
 from holdfast.operators.reshape import aggregate_by_value, distinct_dates
 
@@ -36,36 +38,44 @@ def campaign_members(
     ``baseline`` and ``outcome`` are the metric in the baseline month and the next, with 0 for no
     value; ``active`` is 1 or 0 for the next month. While the mart lacks the next month,
     ``outcome`` and ``active`` are null. Each of ``segments`` gives the member's level.
+
+    All shuffles move one row per month and subscriber, however many campaigns there are. The
+    rules are joined last, in the tasks that go on to aggregate the members.
     """
-    meets_rule = F.lit(True)
-    for name in TARGET_COLUMNS:
-        wanted = F.col(f"target_{name}")
-        meets_rule &= wanted.isNull() | (wanted == F.col(name))
     rules = campaigns.select(
         "campaign_id",
         F.col("baseline_dt").alias("dt"),
-        F.add_months("baseline_dt", 1).alias("later_dt"),
         *[f"target_{name}" for name in TARGET_COLUMNS],
     )
-    before = mart.where(F.col("dt").isin(distinct_dates(rules, "dt")))
-    after = mart.where(F.col("dt").isin(distinct_dates(rules, "later_dt")))
-    population = (
-        Lookup(rules, ["dt"], staged=True)
-        .attach(before, "inner", meets_rule)
-        .groupBy("campaign_id", "dt", "later_dt", "subs_id")
-        .agg(*[F.min(level(name)).alias(name) for name in segments])
+    both_months = F.explode(F.array("dt", F.add_months("dt", 1))).alias("dt")
+    relevant = mart.where(F.col("dt").isin(distinct_dates(rules.select(both_months), "dt")))
+    figures = {
+        "baseline": F.coalesce(F.min(finite(metric)), F.lit(0.0)),
+        "active": any_active().cast("double"),
+        "profiles": F.collect_set(F.struct(*dict.fromkeys([*TARGET_COLUMNS, *segments]))),
+    }
+    is_known = F.add_months("dt", 1).isin(distinct_dates(relevant, "dt"))
+    subscribers = subscriber_months(relevant, figures).withColumns(
+        {
+            "outcome": F.when(is_known, next_month("baseline", 0.0)),
+            "active": F.when(is_known, next_month("active", 0.0)),
+        }
     )
-    members = with_group(population, ledger, "dt").where(in_either_group())
+    members = with_group(subscribers, ledger, "dt").where(in_either_group())
 
-    value = F.min(finite(metric))
-    outcomes = subscriber_months(after, {"outcome": value, "active": any_active().cast("double")})
-    is_known = F.col("later_dt").isin(distinct_dates(after, "dt"))
-    return (
-        members.join(subscriber_months(before, {"baseline": value}), ["dt", "subs_id"], "left")
-        .join(outcomes.withColumnRenamed("dt", "later_dt"), ["later_dt", "subs_id"], "left")
-        .fillna(0.0, ["baseline", "outcome", "active"])
-        .withColumns({name: F.when(is_known, F.col(name)) for name in ("outcome", "active")})
-        .drop("dt", "later_dt")
+    def meets_rule(profile: Column) -> Column:
+        wanted = {name: F.col(f"target_{name}") for name in TARGET_COLUMNS}
+        return reduce(and_, [w.isNull() | (w == profile[name]) for name, w in wanted.items()])
+
+    def smallest_level(name: str) -> Column:
+        levels = F.filter("profiles", meets_rule)[name].cast("array<string>")
+        return F.array_min(F.transform(levels, lambda text: F.coalesce(text, F.lit(MISSING))))
+
+    targeted = Lookup(rules, ["dt"], staged=True).attach(
+        members, "inner", F.exists("profiles", meets_rule)
+    )
+    return targeted.withColumns({n: smallest_level(n) for n in segments}).select(
+        "campaign_id", "subs_id", *segments, "experiment_group", "baseline", "outcome", "active"
     )
 
 

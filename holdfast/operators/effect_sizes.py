@@ -24,17 +24,20 @@ def standardized_differences(
 
     Unlike a p-value, this doesn't grow with the base, so it tells a drift that matters from one
     that is merely detectable. It is null without spread or with under two values in a group.
+    Two groups that are each constant, but differ, are as unlike as can be and count as material.
     """
     long = melt(subjects, [*by, "experiment_group"], {name: finite(name) for name in metrics})
     control, test = (F.when(in_group(group), F.col("value")) for group in GROUPS)
     varies = (F.max(control) > F.min(control)) | (F.max(test) > F.min(test))
     spread = F.when(varies, F.sqrt((F.var_samp(control) + F.var_samp(test)) / 2))
     difference = ratio(F.avg(test) - F.avg(control), spread)
+    comparable = F.least(F.count(control), F.count(test)) >= 2
+    material = F.when(varies, F.abs(difference) > NEGLIGIBLE_DIFFERENCE)
     return long.groupBy(*by, "feature").agg(
         F.count(control).alias("control_n"),
         F.count(test).alias("test_n"),
         difference.alias("standardized_difference"),
-        (F.abs(difference) > NEGLIGIBLE_DIFFERENCE).alias("is_material"),
+        material.when(comparable, F.min(test) != F.min(control)).alias("is_material"),
     )
 
 

@@ -92,10 +92,18 @@ def with_group(rows: DataFrame, ledger: DataFrame, moment: str) -> DataFrame:
     Aggregate ``rows`` first, so that no id has more than a row per day and campaign. For raw
     rows, put :func:`group_periods` into a ``Lookup``.
     """
+    return _with_period(rows, ledger, moment).drop("valid_from")
+
+
+def with_assignment(rows: DataFrame, ledger: DataFrame, moment: str) -> DataFrame:
+    """Like :func:`with_group`, and also add the ``assignment_dt`` of that group."""
+    return _with_period(rows, ledger, moment).withColumnRenamed("valid_from", "assignment_dt")
+
+
+def _with_period(rows: DataFrame, ledger: DataFrame, moment: str) -> DataFrame:
     periods = group_periods(ledger).withColumnRenamed("subs_id", "_assigned_id")
     same_id = F.col("subs_id") == F.col("_assigned_id")
-    joined = rows.join(periods, same_id & in_period(moment), "left")
-    return joined.drop("_assigned_id", "valid_from", "valid_until")
+    return rows.join(periods, same_id & in_period(moment), "left").drop("_assigned_id", "valid_until")
 
 
 def subscriber_months(mart: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
@@ -105,6 +113,16 @@ def subscriber_months(mart: DataFrame, figures: Mapping[str, Column]) -> DataFra
     return mart.groupBy("dt", "subs_id").agg(*[value.alias(n) for n, value in figures.items()])
 
 
+def next_month(name: str, otherwise: object) -> Column:
+    """In :func:`subscriber_months`, the id's figure one month later, or else ``otherwise``."""
+    days = F.unix_date("dt")
+    # One month is 28 to 31 days, and other dates in between must not be taken for it.
+    ahead = Window.partitionBy("subs_id").orderBy(days).rangeBetween(28, 31)
+    nearby = F.collect_list(F.struct("dt", name)).over(ahead)
+    found = F.filter(nearby, lambda later: later["dt"] == F.add_months("dt", 1))
+    return F.coalesce(F.get(found, 0)[name], F.lit(otherwise))
+
+
 def monthly_members(mart: DataFrame, ledger: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
     """:func:`subscriber_months` for those in control or test that month, with their group."""
     grouped = with_group(subscriber_months(mart, figures), ledger, "dt")

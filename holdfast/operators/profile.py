@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from holdfast.functions.dates import DATE_TYPES, utc_date
-from holdfast.functions.values import column, finite, level, percent, quoted, ratio, total
+from holdfast.functions.values import column, finite, level, percent, quoted, total
+from holdfast.operators.measures import (
+    POWERS,
+    QUANTILES,
+    centre_and_unit,
+    outlier_shares,
+    spread_and_shape,
+)
 from holdfast.operators.quantiles import exact_quantiles
 from holdfast.operators.reshape import (
     aggregate_by_value,
@@ -33,10 +40,6 @@ NUMERIC, TEMPORAL, TEXT = "numeric", "temporal", "text"
 ID_COLUMNS = ("subs_id", "subscriber_id", "ctn")
 NO_DATE = date(1970, 1, 1)
 MAX_LEVELS = 200
-QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
-FENCE_WIDTH = 1.5
-Z_LIMIT = 3.0
-MIN_VALUES_FOR_OUTLIERS = 20
 
 
 def kind_of(field: StructField) -> str:
@@ -124,6 +127,23 @@ def summarize(frame: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     return per_feature(declared, measured).fillna({"value_count": 0, "unique_values": 0})
 
 
+def date_profile(frame: DataFrame) -> DataFrame:
+    """Per date column: its range and share of placeholder dates, from one plain aggregation."""
+    types, figures = dict(frame.dtypes), []
+    for name in columns_of_kind(frame, TEMPORAL):
+        day = utc_date(column(name), types[name])
+        placeholders = percent(F.count_if(day == NO_DATE), F.count("*"))
+        figures.append(
+            F.struct(
+                F.lit(name).alias("feature"),
+                F.when(F.count(day) > 0, placeholders).alias("sentinel_pct"),
+                F.min(day).alias("min_date"),
+                F.max(day).alias("max_date"),
+            )
+        )
+    return frame.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+
+
 def per_feature(*tables: DataFrame) -> DataFrame:
     """Line up tables that have at most one row per ``feature``."""
     return side_by_side(*tables, by=["feature"])
@@ -149,17 +169,7 @@ class Profile:
     @cached_property
     def outliers(self) -> DataFrame:
         """The percentages of values beyond the quartile fences and beyond three deviations."""
-        value, n = F.col("number"), F.sum("rows")
-        reach = FENCE_WIDTH * (F.col("p75") - F.col("p25"))
-        inside_fences = value.between(F.col("p25") - reach, F.col("p75") + reach)
-        rules = {
-            "iqr_outlier_pct": (reach > 0) & ~inside_fences,
-            "z_outlier_pct": ratio(F.abs(value - F.col("mean")), "std_pop") > Z_LIMIT,
-        }
-        rates = [
-            F.when(n >= MIN_VALUES_FOR_OUTLIERS, percent(total("rows", beyond), n)).alias(name)
-            for name, beyond in rules.items()
-        ]
+        rates = outlier_shares(F.col("number"), F.col("rows"))
         limits = F.broadcast(self.distribution)
         return self._numbers.join(limits, "feature").groupBy("feature").agg(*rates)
 
@@ -192,30 +202,18 @@ class Profile:
 
     def _moments(self) -> DataFrame:
         value, rows, n = F.col("number"), F.col("rows"), F.col("n")
-        width, average = F.max(value) - F.min(value), F.sum(value * rows) / F.sum(rows)
         centres = self._numbers.groupBy("feature").agg(
-            F.sum(rows).cast("double").alias("n"),
-            F.when(width > 0, average).otherwise(F.min(value)).alias("mean"),
-            F.when(width > 0, width).otherwise(1.0).alias("unit"),
+            F.sum(rows).alias("n"),
+            *centre_and_unit(F.min(value), F.max(value), F.sum(value * rows) / F.sum(rows)),
         )
-        # Centred and scaled, so that fourth powers neither cancel nor overflow.
         offset = (value - F.col("mean")) / F.col("unit")
         central = (
             self._numbers.join(F.broadcast(centres), "feature")
             .groupBy(*centres.columns)
-            .agg(*[(F.sum(rows * offset**k) / F.sum(rows)).alias(f"m{k}") for k in (2, 3, 4)])
-        )
-        m2 = F.col("m2")
-        skew = ratio("m3", m2**1.5) * F.sqrt(n * (n - 1)) / (n - 2)
-        kurtosis = ((n + 1) * (ratio("m4", m2 * m2) - 3) + 6) * (n - 1) / ((n - 2) * (n - 3))
-        return central.select(
-            "feature",
-            "mean",
-            (F.col("unit") * F.sqrt(ratio(m2 * n, n - 1))).alias("std"),
-            (F.col("unit") * F.sqrt(m2)).alias("std_pop"),
-            F.when(n > 3, F.coalesce(skew, F.lit(0.0))).alias("skew"),
-            F.when(n > 3, F.coalesce(kurtosis, F.lit(0.0))).alias("kurtosis"),
+            .agg(*[(F.sum(rows * offset**k) / F.sum(rows)).alias(f"m{k}") for k in POWERS])
         )
+        moments = [F.col(f"m{k}") for k in POWERS]
+        return central.select("feature", "mean", *spread_and_shape(n, F.col("unit"), *moments))
 
 
 def worst_first() -> list[Column]:

@@ -15,7 +15,7 @@ from holdfast.operators.quantiles import holds_rank
 from holdfast.operators.ranking import running_totals
 from holdfast.operators.reshape import literal, melt
 from holdfast.sources.schemas import first_present
-from holdfast.sources.staging import stage
+from holdfast.sources.staging import stage, stage_counted
 
 # Revenue columns in order of preference; the first includes income from other networks.
 REVENUE_SOURCES = ("revenue_total_interconnect", "revenue_total")
@@ -106,8 +106,7 @@ def _bucket_cuts(
     positives = melt(units, [*by, id_column], sources).where(F.col("value") > 0)
     keys = [*by, "feature"]
     label_counts = literal({name: len(b.labels) for name, b in bands.items()}, "map<string,int>")
-    bins = F.least(F.count_distinct("value"), label_counts[F.col("feature")]).alias("bins")
-    groups = Lookup(positives.groupBy(*keys).agg(bins, F.count("*").alias("n")), keys)
+    groups, largest = _bucket_counts(positives, keys, label_counts[F.col("feature")])
     cut_ranks = [
         f"IF({k} < bins, {k} * (rows_total - 1) div bins, NULL)"
         for k in range(1, max(len(band.labels) for band in bands.values()))
@@ -117,7 +116,7 @@ def _bucket_cuts(
         [*keys, "bins"],
         ["value", id_column],
         ["rows"],
-        at_most=groups.largest("n"),
+        at_most=largest,
         staged=True,
         block=magnitude_block("value"),
         keep=holds_rank(cut_ranks, "rows"),
@@ -126,3 +125,27 @@ def _bucket_cuts(
     return last_members.groupBy(*by).agg(
         *[F.collect_list(F.when(F.col("feature") == n, cut)).alias(f"_{n}_cuts") for n in bands]
     )
+
+
+def _bucket_counts(positives: DataFrame, keys: Sequence[str], labels: Column) -> tuple[Lookup, int]:
+    """Each group's ``bins``, its labels or else its distinct values; and the largest group's size.
+
+    The lowest and highest value of each magnitude block nearly always settle this. Distinct values
+    are counted only if some group has all of its many values in very few blocks.
+    """
+    blocks = positives.groupBy(*keys, magnitude_block("value")).agg(
+        F.count("*").alias("n"), (F.min("value") < F.max("value")).alias("varies")
+    )
+    seen = F.count("*") + F.count_if("varies")
+    groups, _ = stage_counted(
+        blocks.groupBy(*keys).agg(
+            F.least(seen, labels).alias("bins"),
+            F.sum("n").alias("n"),
+            ((seen < labels) & F.max("varies")).alias("is_unsure"),
+        )
+    )
+    largest, is_unsure = groups.agg(F.max("n"), F.max("is_unsure")).first()
+    if is_unsure:
+        bins = F.least(F.count_distinct("value"), labels).alias("bins")
+        groups = stage(positives.groupBy(*keys).agg(bins))
+    return Lookup(groups.select(*keys, "bins"), keys, staged=True), largest or 0

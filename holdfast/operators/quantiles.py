@@ -34,12 +34,13 @@ def exact_quantiles(
     probabilities: Mapping[str, float],
     value: str = "value",
     weight: str = "rows",
+    at_most: int | None = None,
 ) -> DataFrame:
     """One row per group with a column for each named probability.
 
     ``counts`` is a stored table that says how often each finite value occurs. Spark's
     ``percentile`` would gather a group's values in the memory of one task; here only the few
-    values around each wanted rank are ever sorted.
+    values around each wanted rank are ever sorted. ``at_most`` bounds the rows, if known.
     """
     ranks = [f"({weight}_total - 1) * {p}D" for p in probabilities.values()]
     neighbours = running_totals(
@@ -47,6 +48,7 @@ def exact_quantiles(
         by,
         [value],
         [weight],
+        at_most=at_most,
         staged=True,
         block=magnitude_block(value),
         keep=holds_rank(ranks, weight),

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.values import finite_sql, quoted, ratio
-from holdfast.operators.profile import MAX_LEVELS, QUANTILES
+from holdfast.operators.measures import QUANTILES
+from holdfast.operators.profile import MAX_LEVELS
 from holdfast.operators.reshape import column_groups, literal, stack, within
 
 # HyperLogLog with 2**14 registers: a standard error of 0.8% of the count.

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.values import finite, ratio
 from holdfast.operators.lookup import Lookup
-from holdfast.operators.quantiles import exact_quantiles
-from holdfast.operators.reshape import aggregate_by_value, stack
+from holdfast.operators.measures import column_quantiles, long_values
+from holdfast.operators.reshape import stack
 from holdfast.sources.staging import stage
 
 TAILS = {"low": 0.01, "high": 0.99}
@@ -19,7 +19,7 @@ HISTOGRAM_BINS = 40
 
 def winsorize(frame: DataFrame, metrics: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Clip each metric to its 1st and 99th percentile within ``by``; non-finite becomes null."""
-    limits = exact_quantiles(_count_values(frame, metrics, by), [*by, "feature"], TAILS)
+    limits = column_quantiles(frame, metrics, by, TAILS)
     wide_limits = limits.groupBy(*by).agg(
         *[
             F.max(F.when(F.col("feature") == name, F.col(side))).alias(f"_{name}_{side}")
@@ -38,11 +38,11 @@ def clipped_histogram(
 
     A metric that is constant after clipping has a single bin.
     """
-    counts = _count_values(frame, metrics, [])
-    one_row_per_metric = stage(exact_quantiles(counts, ["feature"], TAILS))
+    values = long_values(frame, metrics).dropna().withColumn("rows", F.lit(1))
+    one_row_per_metric = stage(column_quantiles(frame, metrics, [], TAILS))
     low, width, number = F.col("low"), F.col("high") - F.col("low"), F.col("bin_no")
     below = F.floor(ratio(bins * (_clip(F.col("value"), "low", "high") - low), width))
-    filled = counts.join(F.broadcast(one_row_per_metric), "feature").withColumn(
+    filled = values.join(F.broadcast(one_row_per_metric), "feature").withColumn(
         "bin_no", F.least(F.coalesce(below, F.lit(0)) + 1, F.lit(bins)).cast("int")
     )
     every_bin = F.explode(F.sequence(F.lit(1), F.when(width > 0, bins).otherwise(1)))
@@ -61,11 +61,5 @@ def clipped_histogram(
     )
 
 
-def _count_values(frame: DataFrame, metrics: Sequence[str], by: Sequence[str]) -> DataFrame:
-    values = {name: finite(name) for name in metrics}
-    counts = aggregate_by_value(frame, by, values, F.count("*").alias("rows"))
-    return stage(counts.dropna(subset="value"))
-
-
 def _clip(value: Column, low: str, high: str) -> Column:
     return F.when(value.isNotNull(), F.least(F.greatest(value, F.col(low)), F.col(high)))

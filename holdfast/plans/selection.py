@@ -13,6 +13,7 @@ from holdfast.functions.buckets import source_columns
 from holdfast.functions.dates import month_end
 from holdfast.operators.eligibility import SNAPSHOT_COLUMNS, Eligibility, one_row_per_id
 from holdfast.operators.history import attach_history
+from holdfast.operators.reshape import distinct_dates
 from holdfast.sources.schemas import require_columns
 from holdfast.sources.warehouse import Warehouse
 
@@ -55,8 +56,10 @@ def eligible_in(
     """The eligible ``subs_id`` of each ``dt`` among ``months``, or of every month on record."""
     snapshots = warehouse["subscription_snapshots"]
     require_columns(snapshots, SNAPSHOT_COLUMNS, "The subscription snapshot")
-    if months is not None:
-        snapshots = snapshots.where(F.col("eff_dt").isin([month_end(month) for month in months]))
+    if months is None:
+        months = {day.replace(day=1) for day in distinct_dates(snapshots, "eff_dt")}
+    # A list of days reaches the scan, which can then skip the mid-month snapshots.
+    snapshots = snapshots.where(F.col("eff_dt").isin(sorted(map(month_end, months))))
     return eligibility_of(warehouse, config).ids(snapshots)
 
 

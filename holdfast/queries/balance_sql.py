@@ -45,7 +45,11 @@ SELECT
     count(test) AS test_n,
     (avg(test) - avg(control)) / nullif(sqrt(var_samp(test) / 2 + var_samp(control) / 2), 0)
         AS standardized_difference,
-    abs(standardized_difference) > 0.1 AS is_material
+    IF(
+        var_samp(test) + var_samp(control) = 0,
+        min(test) <> min(control),
+        abs(standardized_difference) > 0.1
+    ) AS is_material
 FROM (
     SELECT
         *,

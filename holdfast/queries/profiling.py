@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.config import BALANCE_METRICS, CANDIDATE_STRATA, STORED_STRATA
-from holdfast.operators import passport, profile, risks, sketches, tails
-from holdfast.operators.profile import Profile, columns_of_kind, per_feature
+from holdfast.operators import measures, passport, profile, risks, sketches, tails
+from holdfast.operators.profile import Profile, columns_of_kind
 from holdfast.plans import analysis
 from holdfast.queries.months import REPORT_MONTH
 from holdfast.sources.files import write_csv, write_parquet
 from holdfast.sources.staging import scratch_path, stage
-from holdfast.sources.warehouse import FolderWarehouse
+from holdfast.sources.warehouse import open_warehouse
 
 TOP_LEVELS = 10
 
@@ -36,23 +36,21 @@ def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level, spread, tails and shape of each numeric column."""
-    measures = _measures(spark, data_dir)
-    return per_feature(measures.basics, measures.distribution).select(
-        "feature", F.col("value_count").alias("n"), *passport.LEVEL_FIGURES, "skew", "kurtosis"
-    )
+    mart = _mart(spark, data_dir)
+    tails_and_median = {name: measures.QUANTILES[name] for name in ("p01", "p50", "p99")}
+    figures = measures.measure_profile(mart, _measure_names(mart), tails_and_median)
+    return figures.select("feature", "n", *passport.LEVEL_FIGURES, "skew", "kurtosis")
 
 
 def outlier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each numeric column lies far from its centre."""
-    figures = _measures(spark, data_dir).everything().withColumnRenamed("value_count", "n")
-    return figures.select("feature", "n", "iqr_outlier_pct", "z_outlier_pct")
+    mart = _mart(spark, data_dir)
+    return measures.outlier_rates(mart, _measure_names(mart))
 
 
 def date_sentinel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of each date column, and how often 1970-01-01 stands in for no date."""
-    mart = _mart(spark, data_dir)
-    dates = mart.select(*columns_of_kind(mart, profile.TEMPORAL))
-    return profile.summarize(dates).select("feature", *passport.DATE_FIGURES)
+    return profile.date_profile(_mart(spark, data_dir))
 
 
 def winsorize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +86,7 @@ def feature_passport_job(
 ) -> DataFrame:
     """The passport of every column of a month's saved analysis dataset."""
     folder = scratch_path(spark, "passport")
-    rows = analysis.eligible_dataset(FolderWarehouse(spark, data_dir), month)
+    rows = analysis.eligible_dataset(open_warehouse(spark, data_dir), month)
     dataset = analysis.load_dataset(spark, write_parquet(rows, folder, f"dataset_{month}"))
     return analysis.save_passport(dataset, folder).table.drop(*passport.NOTE_COLUMNS)
 
@@ -97,7 +95,7 @@ def modeling_recommendations_job(
     spark: SparkSession, data_dir: str, month: date = REPORT_MONTH
 ) -> DataFrame:
     """Which columns of a month's analysis dataset to use, transform or exclude in models."""
-    dataset = analysis.eligible_dataset(FolderWarehouse(spark, data_dir), month)
+    dataset = analysis.eligible_dataset(open_warehouse(spark, data_dir), month)
     saved = analysis.save_modeling_advice(dataset, scratch_path(spark, "advice"))
     return saved.table.select(*passport.HEAD_COLUMNS, "action", "shortlist", "shortlist_no")
 
@@ -114,17 +112,12 @@ def approx_cardinality_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FolderWarehouse(spark, data_dir)["monthly_mart"]
+    return open_warehouse(spark, data_dir)["monthly_mart"]
 
 
 def _measure_names(mart: DataFrame) -> list[str]:
     return columns_of_kind(mart, profile.NUMERIC, without=["subs_id"])
 
 
-def _measures(spark: SparkSession, data_dir: str) -> Profile:
-    mart = _mart(spark, data_dir)
-    return Profile(mart.select(*_measure_names(mart)))
-
-
 def _risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return risks.risk_metrics(Profile(_mart(spark, data_dir)).everything(), ["subs_id"])

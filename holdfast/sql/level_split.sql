@@ -61,37 +61,49 @@ strata AS (
     GROUP BY ALL
 ),
 
--- Strata of equal size have equal remainders, so spare places are dealt to whole size classes.
--- N rows form at most sqrt(2N) classes, which bounds the unpartitioned windows over them.
-size_classes AS (
-    SELECT n, count(*) AS members, n * CAST(:share AS DOUBLE) AS fair_share
+-- Up to 255 keys, picked by hash, cut the order of all keys into ranges of similar length.
+key_cuts AS (
+    SELECT sort_array(collect_list(strata_key))
+    FROM (SELECT strata_key FROM strata ORDER BY xxhash64(strata_key), strata_key LIMIT 255)
+),
+
+ranged_strata AS (
+    SELECT
+        strata_key,
+        n,
+        array_position(sort_array(array_append((TABLE key_cuts), strata_key)), strata_key)
+            AS key_range
     FROM strata
-    GROUP BY n
+),
+
+-- Strata of equal size have equal remainders, so spare places are dealt to whole classes of one
+-- size and key range. N rows form at most sqrt(512 N) classes, which bounds the windows over them.
+size_classes AS (
+    SELECT n, key_range, count(*) AS members, n * CAST(:share AS DOUBLE) AS fair_share
+    FROM ranged_strata
+    GROUP BY n, key_range
 ),
 
 class_places AS (
     SELECT
         n,
-        members,
+        key_range,
         floor(fair_share) AS base_quota,
         bigint(rint(sum(n * members) OVER () * CAST(:share AS DOUBLE)))
             - sum(floor(fair_share) * members) OVER ()
-            - (sum(members) OVER (ORDER BY fair_share % 1 DESC, n DESC) - members) AS spare
+            - sum(members) OVER (ORDER BY fair_share % 1 DESC, n DESC, key_range) + members AS spare
     FROM size_classes
 ),
 
--- Only the class in which the spare places run out has to be ordered by key.
 quotas AS (
-    SELECT /*+ BROADCAST(class_places) */
+    SELECT
         strata_key,
-        base_quota + int(
-            row_number() OVER (
-                PARTITION BY IF(spare > 0 AND spare < members, NULL, strata_key)
-                ORDER BY strata_key
-            ) <= spare
-        ) AS quota
-    FROM strata
-    JOIN class_places USING (n)
+        base_quota + int(place <= spare) AS quota
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY n, key_range ORDER BY strata_key) AS place
+        FROM ranged_strata
+    )
+    JOIN class_places USING (n, key_range)
 ),
 
 block_places AS (

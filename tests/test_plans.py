@@ -7,7 +7,10 @@ import pytest
 from holdfast.config import HoldoutConfig
 from holdfast.functions.hashing import split_ticket
 from holdfast.operators.assignment import assign
-from holdfast.queries import balance, design, ledger, population, profiling, splits
+from holdfast.operators.measures import focused_counts
+from holdfast.queries import balance, campaigns, design, ledger, population, profiling, runs, splits
+from holdfast.sources.warehouse import SQL_FOLDER
+from tests.builders import FEBRUARY, MemoryWarehouse
 
 
 @pytest.fixture
@@ -70,3 +73,59 @@ def test_a_large_split_shuffles_only_the_rows_near_the_cut_off(spark, plan_of):
     settled, _, contested = plan.split("\n\n")[0].partition("Window")
     assert not re.search(r"\bExchange", settled)
     assert len(re.findall(r"\bExchange", contested)) == 1
+
+
+def test_date_columns_are_profiled_without_shuffling_their_values(query_plan):
+    plan = query_plan(profiling.date_sentinel_profile)
+    assert "hashpartitioning" not in plan and len(mart_scans(plan)) == 1
+
+
+def test_only_the_values_around_a_wanted_rank_are_told_apart(spark):
+    values = spark.range(200_000).selectExpr("id * 1.5D AS x")
+    cells = focused_counts(values, ["x"], [], {"median": 0.5}).collect()
+    assert sum(cell.rows for cell in cells) == 200_000
+    assert len({cell.block for cell in cells if cell.detail is not None}) == 1
+    assert len(cells) < 2_500
+
+
+def test_all_month_eligibility_pushes_the_month_ends_into_the_scan(query_plan):
+    assert "In(eff_dt, [2025-10-31," in query_plan(population.eligible_ids)
+
+
+@pytest.mark.parametrize(
+    "query", [campaigns.campaign_control_slice, campaigns.adjusted_campaign_effect]
+)
+def test_no_shuffle_carries_a_row_per_campaign_and_subscriber(large_spark, data_root, plan_of, query):
+    plan = plan_of(query(large_spark, str(data_root / "sf0.001")))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    by_campaign = [columns for columns in shuffled if "campaign_id" in columns]
+    assert by_campaign and not re.search("subs_id|experiment_group|outcome", "".join(by_campaign))
+
+
+def test_the_sql_split_spreads_equal_strata_over_many_windows(spark):
+    constant = ["active_ind", "flag_4g", "flag_abonka", "lifetime_total", "days_without_payment"]
+    mart = spark.range(110_000).selectExpr(
+        "id AS subs_id",
+        "DATE '2026-02-01' AS dt",
+        "format_string('%06d', id) AS region",
+        *[f"'' AS {name}" for name in ("status", "cust_level", "periodicity")],
+        *[f"1 AS {name}" for name in constant],
+    )
+    warehouse = MemoryWarehouse(spark, monthly_mart=mart)
+    statement = (SQL_FOLDER / "level_split.sql").read_text()
+    settings = {"month": FEBRUARY, "share": 0.1, "salt": "s"}
+    control = warehouse.sql(statement, **settings).where("experiment_group = 'control'")
+    assert control.selectExpr("count(*)", "max(subs_id)").first() == (11_000, 10_999)
+
+    definitions = statement.rpartition("\nSELECT\n")[0]
+    windows = warehouse.sql(f"{definitions} SELECT members FROM size_classes", **settings).collect()
+    assert len(windows) == 256 and max(windows).members < 5_000
+
+
+def test_the_monthly_job_starts_few_spark_jobs(spark, data_root):
+    spark.sparkContext.setJobGroup("monthly", "counted")
+    try:
+        runs.monthly_holdout_job(spark, str(data_root / "sf0.001"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("monthly")) <= 40
