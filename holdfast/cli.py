@@ -12,7 +12,7 @@ import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
-from dataclasses import fields, replace
+from dataclasses import asdict, fields, replace
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -21,9 +21,10 @@ from pyspark.sql import SparkSession
 from holdfast.config import DEFAULT_CONFIG, HASH_ALGORITHMS, HoldoutConfig
 from holdfast.functions.dates import parse_month
 from holdfast.operators.history import LEDGER_COLUMNS
-from holdfast.plans import analysis, exports
+from holdfast.plans import analysis, exports, programme
 from holdfast.plans.audiences import save_cleared_audiences
 from holdfast.plans.backfill import backfill
+from holdfast.plans.cycle import run_cycle
 from holdfast.plans.ledger_load import load_batches
 from holdfast.plans.monitoring import REFUSED, monitor_month
 from holdfast.plans.monthly import RunResult, run_month
@@ -32,26 +33,47 @@ from holdfast.plans.study import STUDY_CONFIG, run_study
 from holdfast.plans.versions import start_version
 from holdfast.queries.catalog import QUERIES
 from holdfast.session import build_session
+from holdfast.sources.designs import DeclaredDesign
 from holdfast.sources.files import write_parquet
 from holdfast.sources.ledger import Ledger
+from holdfast.sources.partitioned import ChangeInProgress
 from holdfast.sources.staging import scratch_scope
-from holdfast.sources.warehouse import CatalogWarehouse, FolderWarehouse, Warehouse
+from holdfast.sources.warehouse import (
+    CATALOG_PREFIX,
+    Warehouse,
+    WarehouseWithLedger,
+    open_warehouse,
+)
 from holdfast.streaming import assignments, campaigns
 from holdfast.streaming.job import StreamJob
 
-CATALOG_PREFIX = "catalog:"
 EXIT_BAD_REQUEST = 2
 EXIT_REFUSED = 3
+BAD_REQUESTS = (ValueError, FileNotFoundError, FileExistsError, ChangeInProgress, AnalysisException)
 
 
 def _create_ledger(spark: SparkSession, args: Namespace) -> dict:
-    """Create an empty ledger."""
-    return {"ledger": Ledger.create(spark, args.ledger, drop_existing=args.drop_existing).path}
+    """Create an empty ledger for one salt, version and set of strata."""
+    ledger = Ledger.create(spark, args.ledger, _config(args), drop_existing=args.drop_existing)
+    return {"ledger": ledger.path}
+
+
+def _declare_design(spark: SparkSession, args: Namespace) -> dict:
+    """Declare the version and strata that a ledger's batches must use from a month on."""
+    ledger = Ledger(spark, args.ledger)
+    ledger.require_existence()
+    is_new = ledger.designs.declare(DeclaredDesign.of(_config(args), args.month))
+    return {"is_new": is_new, "designs": [asdict(design) for design in ledger.designs.all()]}
+
+
+def _recover(spark: SparkSession, args: Namespace) -> dict:
+    """Complete the change that a stopped job left pending in a ledger."""
+    return {"recovered": Ledger(spark, args.ledger).recover()}
 
 
 def _load_ledger(spark: SparkSession, args: Namespace) -> dict:
     """Append the warehouse's recorded assignments to the ledger."""
-    recorded = _warehouse(spark, args)["assignment_ledger"].select(*LEDGER_COLUMNS)
+    recorded = open_warehouse(spark, args.warehouse)["assignment_ledger"].select(*LEDGER_COLUMNS)
     loaded = load_batches(Ledger(spark, args.ledger), recorded)
     return {"inserted_rows": {str(month): rows for month, rows in loaded.items()}}
 
@@ -69,6 +91,12 @@ def _monthly(spark: SparkSession, args: Namespace) -> dict:
     )
 
 
+def _cycle(spark: SparkSession, args: Namespace) -> dict:
+    """Run some months for real, then screen all campaign audiences against the ledger."""
+    warehouse, ledger = _warehouse(spark, args), Ledger(spark, args.ledger)
+    return run_cycle(warehouse, ledger, args.months, args.output, _config(args)).paths
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> dict:
     """Build a ledger from every month of the mart."""
     runs = backfill(_warehouse(spark, args), Ledger(spark, args.ledger), args.output, _config(args))
@@ -86,10 +114,9 @@ def _new_version(spark: SparkSession, args: Namespace) -> dict:
     """Split everyone afresh into a new ledger."""
     if args.salt is None or args.version is None:
         raise ValueError("A new version needs its own --salt and --version")
-    history, new_ledger = Ledger(spark, args.ledger).read(), Ledger(spark, args.new_ledger)
-    run, _ = start_version(
-        _warehouse(spark, args), history, new_ledger, args.month, args.output, _config(args)
-    )
+    old, new = Ledger(spark, args.ledger), Ledger(spark, args.new_ledger)
+    warehouse, history, design = _warehouse(spark, args), old.read(), old.designs.in_force(args.month)
+    run, _ = start_version(warehouse, history, new, args.month, args.output, _config(args), design)
     return _describe(run)
 
 
@@ -132,6 +159,22 @@ def _design_review(spark: SparkSession, args: Namespace) -> dict:
     return analysis.review_design(warehouse, args.month, args.output, _config(args)).paths
 
 
+def _selection_form(spark: SparkSession, args: Namespace) -> dict:
+    """Save the form on which the business marks each field's role."""
+    return analysis.save_selection_form(_warehouse(spark, args), args.month, args.output).paths
+
+
+def _report(spark: SparkSession, args: Namespace) -> dict:
+    """Publish the report on group quality and campaign effects as a catalog table."""
+    warehouse = _warehouse(spark, args)
+    return programme.publish_report(warehouse, args.database, args.output, _config(args)).paths
+
+
+def _history(spark: SparkSession, args: Namespace) -> dict:
+    """Store the treatment history, or with --month rebuild one month of it."""
+    return programme.save_treatment_history(_warehouse(spark, args), args.output, args.month).paths
+
+
 def _study(spark: SparkSession, args: Namespace) -> dict:
     """Try a split of the whole base with quantile buckets."""
     config = _config(args, STUDY_CONFIG)
@@ -140,34 +183,32 @@ def _study(spark: SparkSession, args: Namespace) -> dict:
 
 def _stream_audiences(spark: SparkSession, args: Namespace) -> dict:
     """Screen audience rows as they are queued."""
-    rows = FolderWarehouse(spark, args.warehouse).stream("campaign_audiences")
-    history = Ledger(spark, args.ledger).read()
-    return _follow(campaigns.screen_audiences(rows, history, args.output), args)
+    rows = _warehouse(spark, args).stream("campaign_audiences")
+    return _follow(campaigns.screen_audiences(rows, Ledger(spark, args.ledger), args.output), args)
 
 
 def _stream_leakage(spark: SparkSession, args: Namespace) -> dict:
     """Count messages to the holdout as they are logged."""
-    rows = FolderWarehouse(spark, args.warehouse).stream("campaign_contacts")
-    history = Ledger(spark, args.ledger).read()
-    return _follow(campaigns.daily_leakage(rows, history, args.output), args)
+    rows = _warehouse(spark, args).stream("campaign_contacts")
+    return _follow(campaigns.daily_leakage(rows, Ledger(spark, args.ledger), args.output), args)
 
 
 def _stream_waiting(spark: SparkSession, args: Namespace) -> dict:
     """List unassigned eligible subscribers as snapshots arrive."""
-    warehouse, history = FolderWarehouse(spark, args.warehouse), Ledger(spark, args.ledger).read()
+    warehouse, ledger = _warehouse(spark, args), Ledger(spark, args.ledger)
     rows, eligibility = warehouse.stream("subscription_snapshots"), eligibility_of(warehouse)
-    return _follow(assignments.waiting_list(rows, eligibility, history, args.output), args)
+    return _follow(assignments.waiting_list(rows, eligibility, ledger, args.output), args)
 
 
 def _stream_assignments(spark: SparkSession, args: Namespace) -> dict:
-    """Keep the current assignments as ledger rows reach the warehouse."""
-    rows = FolderWarehouse(spark, args.warehouse).stream("assignment_ledger")
+    """Keep the current assignments as ledger rows arrive."""
+    rows = _warehouse(spark, args).stream("assignment_ledger")
     return _follow(assignments.current_assignments(rows, args.output), args)
 
 
 def _stream_batches(spark: SparkSession, args: Namespace) -> dict:
-    """Watch each batch's group sizes as ledger rows reach the warehouse."""
-    rows = FolderWarehouse(spark, args.warehouse).stream("assignment_ledger")
+    """Watch each batch's group sizes as ledger rows arrive."""
+    rows = _warehouse(spark, args).stream("assignment_ledger")
     return _follow(assignments.ledger_monitor(rows, args.output, _config(args)), args)
 
 
@@ -176,7 +217,7 @@ def _query(spark: SparkSession, args: Namespace) -> dict:
     query, options = QUERIES[args.query], {"month": args.month} if args.month else {}
     if options and "month" not in inspect.signature(query).parameters:
         raise ValueError(f"{args.query} covers all months and takes no --month")
-    result = query(spark, args.warehouse, **options)
+    result = query(spark, _warehouse(spark, args), **options)
     return {"result": write_parquet(result, args.output, args.query)}
 
 
@@ -189,14 +230,17 @@ def _month(text: str) -> date:
 
 ARGUMENTS = {
     "month": {"type": _month, "help": "YYYY-MM, or the month's first day"},
+    "months": {"type": _month, "nargs": "+", "help": "each YYYY-MM"},
     "day": {"type": date.fromisoformat, "help": "YYYY-MM-DD"},
     "dataset": {"help": "path of a saved dataset"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
     "--warehouse": {"required": True, "help": f"folder of tables, or {CATALOG_PREFIX}<database>"},
     "--ledger": {"required": True, "help": "path of the ledger"},
+    "[--ledger]": {"help": "read this ledger instead of the warehouse's assignment_ledger"},
+    "--database": {"required": True, "help": "catalog database for the result"},
     "--new-ledger": {"required": True, "help": "path for the new version's ledger"},
     "--output": {"required": True, "help": "folder for results and reports"},
-    "--month": {"type": _month, "help": "for a query that looks at one month"},
+    "--month": {"type": _month, "help": "the one month to look at"},
     "--write": {"action": "store_true", "help": "change the ledger instead of rehearsing"},
     "--drop-existing": {"action": "store_true", "help": "empty the ledger if there is one"},
     "--tables": {
@@ -206,18 +250,24 @@ ARGUMENTS = {
     },
     "--sql-file": {"default": exports.ELIGIBLE_BASE_SQL, "help": "a query that uses :month"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
+    "--snapshot": {"action": "store_true", "help": "when caught up, also save one plain table"},
     "--control-share": {"type": float, "help": "fraction to hold out"},
     "--salt": {"help": "text mixed into each id's hash"},
     "--version": {"type": int, "help": "number stored with each assignment"},
     "--hash-algorithm": {"choices": HASH_ALGORITHMS},
     "--strata": {"type": lambda text: tuple(text.split(",")), "help": "columns, with commas"},
 }
-_SETTINGS = "--control-share --salt --version --hash-algorithm --strata"
+_DESIGN = "--salt --version --hash-algorithm --strata"
+_SETTINGS = f"--control-share {_DESIGN}"
+_STREAM = "--warehouse --output --every --snapshot"
 COMMANDS = {
-    "create-ledger": (_create_ledger, "--ledger --drop-existing"),
+    "create-ledger": (_create_ledger, f"--ledger --drop-existing {_DESIGN}"),
+    "declare-design": (_declare_design, f"month --ledger {_DESIGN}"),
+    "recover": (_recover, "--ledger"),
     "load-ledger": (_load_ledger, "--warehouse --ledger"),
     "withdraw": (_withdraw, "month --ledger"),
     "monthly": (_monthly, f"month --warehouse --ledger --output --write {_SETTINGS}"),
+    "cycle": (_cycle, f"months --warehouse --ledger --output {_SETTINGS}"),
     "backfill": (_backfill, f"--warehouse --ledger --output {_SETTINGS}"),
     "monitor": (_monitor, f"month --warehouse --ledger --output {_SETTINGS}"),
     "new-version": (_new_version, f"month --warehouse --ledger --new-ledger --output {_SETTINGS}"),
@@ -229,12 +279,15 @@ COMMANDS = {
     "advice": (_advice, "dataset --output"),
     "design-review": (_design_review, "month --warehouse --output --strata"),
     "study": (_study, f"month --warehouse --output {_SETTINGS}"),
-    "stream-audiences": (_stream_audiences, "--warehouse --ledger --output --every"),
-    "stream-leakage": (_stream_leakage, "--warehouse --ledger --output --every"),
-    "stream-waiting": (_stream_waiting, "--warehouse --ledger --output --every"),
-    "stream-assignments": (_stream_assignments, "--warehouse --output --every"),
-    "stream-batches": (_stream_batches, "--warehouse --output --every --control-share"),
-    "query": (_query, "query --warehouse --output --month"),
+    "selection-form": (_selection_form, "month --warehouse --output"),
+    "report": (_report, "--warehouse [--ledger] --database --output --control-share"),
+    "history": (_history, "--warehouse [--ledger] --output --month"),
+    "stream-audiences": (_stream_audiences, f"{_STREAM} --ledger"),
+    "stream-leakage": (_stream_leakage, f"{_STREAM} --ledger"),
+    "stream-waiting": (_stream_waiting, f"{_STREAM} --ledger"),
+    "stream-assignments": (_stream_assignments, f"{_STREAM} [--ledger]"),
+    "stream-batches": (_stream_batches, f"{_STREAM} [--ledger] --control-share"),
+    "query": (_query, "query --warehouse [--ledger] --output --month"),
 }
 
 
@@ -246,7 +299,7 @@ def build_parser() -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for argument in arguments.split():
-            command.add_argument(argument, **ARGUMENTS[argument])
+            command.add_argument(argument.strip("[]"), **ARGUMENTS[argument])
     return parser
 
 
@@ -259,7 +312,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             outcome = args.run(spark, args)
-    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
+    except BAD_REQUESTS as error:
         print("holdfast:", str(error).partition("\n")[0], file=sys.stderr)
         return EXIT_BAD_REQUEST
     print(json.dumps(outcome, indent=2, default=str))
@@ -267,9 +320,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    if args.warehouse.startswith(CATALOG_PREFIX):
-        return CatalogWarehouse(spark, args.warehouse.removeprefix(CATALOG_PREFIX))
-    return FolderWarehouse(spark, args.warehouse)
+    tables = open_warehouse(spark, args.warehouse)
+    stored = getattr(args, "ledger", None)
+    return WarehouseWithLedger(tables, Ledger(spark, stored)) if stored else tables
 
 
 def _config(args: Namespace, defaults: HoldoutConfig = DEFAULT_CONFIG) -> HoldoutConfig:
@@ -279,7 +332,8 @@ def _config(args: Namespace, defaults: HoldoutConfig = DEFAULT_CONFIG) -> Holdou
 
 def _follow(job: StreamJob, args: Namespace) -> dict:
     job.start(args.every).awaitTermination()
-    return {"table": f"{job.folder}/table"}
+    saved = {"snapshot": write_parquet(job.read(), job.folder, "snapshot")} if args.snapshot else {}
+    return {"table": f"{job.folder}/table", **saved}
 
 
 def _describe(run: RunResult) -> dict:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.config import CORE_STRATA
 from holdfast.functions.values import column, first_match
 from holdfast.operators.profile import NUMERIC, summarize
+from holdfast.operators.reshape import position
 
 STRATIFY = "stratify"
 CANDIDATE = "candidate_stratify"
@@ -59,6 +60,7 @@ def policy_report(
     requested = requests.dropna(subset="field_name").groupBy("field_name").count()
     return _with_measurements(policy.join(requested, "field_name", "full"), frame).select(
         "field_name",
+        "field_type",
         "split_role",
         "note",
         F.coalesce("count", F.lit(0)).alias("request_count"),
@@ -74,7 +76,24 @@ def selection_template(report: DataFrame) -> DataFrame:
     """A :func:`policy_report` as a form for the business: a question per field, blank answers."""
     blanks = dict.fromkeys(ANSWER_COLUMNS, F.lit(None).cast("string"))
     form = report.withColumns({"question": _suggestion()[1], **blanks})
-    return form.orderBy(F.asc_nulls_last("split_role"), "field_name")
+    return form.orderBy(*_form_order())
+
+
+def selection_form(policy: DataFrame, frame: DataFrame) -> DataFrame:
+    """The form on which the business marks each policy field's role, with the field's quality."""
+    return _with_measurements(policy, frame).select(
+        "field_name",
+        "field_type",
+        F.col("note").alias("short_description"),
+        F.col("split_role").alias("current_recommended_role"),
+        _suggestion()[0].alias("suggested_business_decision"),
+        _suggestion()[1].alias("selection_instruction"),
+        *[F.lit("").alias(name) for name in ANSWER_COLUMNS],
+        F.col("field_exists").alias("exists_in_slice"),
+        "missing_pct",
+        "unique_values",
+        position(*_form_order()).alias("sort_no"),
+    )
 
 
 def resolve_requests(
@@ -106,6 +125,10 @@ def _with_measurements(fields: DataFrame, frame: DataFrame) -> DataFrame:
     return marked.join(measured, "field_name", "left")
 
 
+def _form_order() -> list[Column]:
+    return [F.asc_nulls_last(name) for name in ("split_role", "field_type", "field_name")]
+
+
 def _suggestion() -> Column:
     rules = [(F.col("split_role") == role, F.lit(list(s))) for role, s in SUGGESTIONS.items()]
     return first_match(rules, F.lit(list(UNDECIDED)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.config import CONTROL
 from holdfast.functions.labels import in_group
 from holdfast.functions.values import first_match, ratio, total
-from holdfast.operators.history import group_periods, in_period, with_group
+from holdfast.operators.history import group_periods, in_period, with_assignment, with_group
 from holdfast.operators.lookup import Lookup
 
 SEND, SUPPRESS, QUARANTINE = "send", "suppress", "quarantine"
@@ -33,15 +33,21 @@ class HoldoutRoster:
         return marked.select(*audiences.columns, first_match(rules, SEND).alias("decision"))
 
 
-def clear_audiences(audiences: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Each campaign's subscribers, once each, without those in control when first queued."""
+def decide_audiences(audiences: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each campaign's subscribers, once each, judged by their assignment when first queued."""
     pairs = (
         audiences.where(F.col("subs_id").isNotNull())
         .groupBy("campaign_id", "subs_id")
         .agg(F.min("queued_at").alias("queued_at"))
     )
-    grouped = with_group(pairs, ledger, "queued_at")
-    return grouped.where(~F.col("experiment_group").eqNullSafe(CONTROL))
+    decision = F.when(in_group(CONTROL), SUPPRESS).otherwise(SEND)
+    return with_assignment(pairs, ledger, "queued_at").withColumn("decision", decision)
+
+
+def clear_audiences(audiences: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each campaign's subscribers, once each, without those in control when first queued."""
+    cleared = decide_audiences(audiences, ledger).where(F.col("decision") == SEND)
+    return cleared.drop("assignment_dt", "decision")
 
 
 def distinct_messages(contacts: DataFrame) -> DataFrame:

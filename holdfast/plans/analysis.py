@@ -96,6 +96,17 @@ def review_design(
     return Saved(reports["addition_impact"], write_reports(f"{output_dir}/{month}", reports))
 
 
+def save_selection_form(
+    warehouse: Warehouse, month: str | date, output_dir: str, config: HoldoutConfig = DEFAULT_CONFIG
+) -> Saved:
+    """Save the form for choosing each field's role, measured on the month's dataset, as one CSV."""
+    month = parse_month(month)
+    dataset = with_buckets(eligible_dataset(warehouse, month, config))
+    form = stage(policy.selection_form(warehouse["field_policy"], dataset))
+    ordered = form.coalesce(1).sortWithinPartitions("sort_no")
+    return Saved(form, {"form": write_csv(ordered, output_dir, f"field_selection_{month}")})
+
+
 def _eligible_lookup(warehouse: Warehouse, month: date, config: HoldoutConfig) -> Lookup:
     return Lookup(eligible_in(warehouse, [month], config).select("subs_id"), ["subs_id"])
 

@@ -1,5 +1,6 @@
 """Using the holdout: keeping it out of campaigns and measuring campaigns against it."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,65 +10,99 @@ from holdfast.operators.bootstrap import bootstrap_effects
 from holdfast.operators.churn import churn_scores
 from holdfast.operators.effect_sizes import detectable_effects
 from holdfast.operators.history import with_group
+from holdfast.operators.programme import global_effect
 from holdfast.plans.audiences import save_cleared_audiences
+from holdfast.plans.programme import REPORT_INPUTS, publish_report, save_treatment_history
 from holdfast.queries.months import REPORT_MONTH
+from holdfast.sources.files import qualified
 from holdfast.sources.staging import scratch_path
-from holdfast.sources.warehouse import FolderWarehouse
+from holdfast.sources.warehouse import CatalogWarehouse, FolderWarehouse, Warehouse, open_warehouse
 
 
 def suppress_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign audiences as saved for the senders, without the holdout."""
-    tables, folder = FolderWarehouse(spark, data_dir), scratch_path(spark, "audiences")
+    tables, folder = open_warehouse(spark, data_dir), scratch_path(spark, "audiences")
     return save_cleared_audiences(tables, tables["assignment_ledger"], folder).table
 
 
 def holdout_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that each campaign sent to the holdout."""
-    tables = FolderWarehouse(spark, data_dir)
+    tables = open_warehouse(spark, data_dir)
     return suppression.audit_leakage(tables["campaign_contacts"], tables["assignment_ledger"])
 
 
 def campaign_control_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's effect on revenue and activity within its own population."""
-    tables = FolderWarehouse(spark, data_dir)
+    tables = open_warehouse(spark, data_dir)
     return campaigns.campaign_effects(tables["campaigns"], _members(tables))
 
 
 def campaign_effect_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's revenue effect by targeting segment."""
-    return campaigns.effects_by_segment(_members(FolderWarehouse(spark, data_dir)))
+    return campaigns.effects_by_segment(_members(open_warehouse(spark, data_dir)))
 
 
 def campaign_effect_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental revenue by campaign kind and for the whole programme."""
-    tables = FolderWarehouse(spark, data_dir)
+    tables = open_warehouse(spark, data_dir)
     return campaigns.roll_up_effects(tables["campaigns"], _members(tables))
 
 
 def campaign_effect_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's revenue effect with a 95% bootstrap interval."""
-    return bootstrap_effects(_members(FolderWarehouse(spark, data_dir)))
+    return bootstrap_effects(_members(open_warehouse(spark, data_dir)))
 
 
 def adjusted_campaign_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's revenue effect net of the gap that the groups had before it."""
-    return campaigns.adjusted_effects(_members(FolderWarehouse(spark, data_dir)))
+    return campaigns.adjusted_effects(_members(open_warehouse(spark, data_dir)))
 
 
 def campaign_detectable_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest revenue effect that each campaign's share of the holdout can reveal."""
-    return detectable_effects(_members(FolderWarehouse(spark, data_dir)))
+    return detectable_effects(_members(open_warehouse(spark, data_dir)))
 
 
 def churn_risk_scores(spark: SparkSession, data_dir: str, month: date = REPORT_MONTH) -> DataFrame:
     """The group and churn score of each subscriber who is active in the month."""
-    tables = FolderWarehouse(spark, data_dir)
+    tables = open_warehouse(spark, data_dir)
     scores = churn_scores(tables["monthly_mart"], month)
     grouped = with_group(scores, tables["assignment_ledger"], "dt")
     return grouped.select("subs_id", "experiment_group", "churn_score")
 
 
-def _members(tables: FolderWarehouse) -> DataFrame:
+def global_holdout_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What all marketing together adds to revenue, in each month and cumulatively."""
+    tables = open_warehouse(spark, data_dir)
+    return global_effect(tables["assignment_ledger"], tables["monthly_mart"])
+
+
+def treatment_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each eligible subscriber's group by month, the messages that followed and the outcome."""
+    tables = open_warehouse(spark, data_dir)
+    return save_treatment_history(tables, scratch_path(spark, "history")).table
+
+
+def programme_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly report on group quality and campaign effects, as published to the catalog.
+
+    The sandbox is a database made for this call. Input files are entered there as external tables.
+    """
+    tables, folder = open_warehouse(spark, data_dir), scratch_path(spark, "report")
+    sandbox = CatalogWarehouse(spark, f"holdfast_{uuid.uuid4().hex}")
+    location = qualified(spark, f"{folder}/database")
+    spark.sql(f"CREATE DATABASE {sandbox.database} LOCATION {{location}}", location=location)
+    try:
+        if isinstance(tables, FolderWarehouse):
+            for name in REPORT_INPUTS:
+                sandbox.register(name, f"{tables.folder}/{name}.parquet")
+            tables = sandbox
+        return publish_report(tables, sandbox.database, folder).table
+    finally:
+        spark.sql(f"DROP DATABASE {sandbox.database} CASCADE")
+
+
+def _members(tables: Warehouse) -> DataFrame:
     return campaigns.campaign_members(
         tables["campaigns"], tables["monthly_mart"], tables["assignment_ledger"]
     )

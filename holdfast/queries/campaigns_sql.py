@@ -1,6 +1,6 @@
 """The exact campaign queries in DuckDB's SQL."""
 
-from holdfast.queries.common_sql import GROUPED_SUBSCRIBERS, each, group_on
+from holdfast.queries.common_sql import ELIGIBLE, GROUPED_SUBSCRIBERS, each, group_on
 
 _SEGMENTS = ("active_ind", "status", "cust_level", "app_user")
 
@@ -33,14 +33,16 @@ FROM {MESSAGES}
 GROUP BY campaign_id
 """
 
+_MONTHS = """(
+    SELECT
+        dt, subs_id,
+        min(revenue_total) FILTER (isfinite(revenue_total)) AS revenue,
+        max((active_ind = 1)::INT) AS active
+    FROM monthly_mart GROUP BY dt, subs_id
+)"""
+
 MEMBERS = f"""(
-    WITH months AS (
-        SELECT
-            dt, subs_id,
-            min(revenue_total) FILTER (isfinite(revenue_total)) AS revenue,
-            max((active_ind = 1)::INT) AS active
-        FROM monthly_mart GROUP BY dt, subs_id
-    ),
+    WITH months AS {_MONTHS},
     population AS (
         SELECT
             campaign_id, dt, subs_id, (dt + INTERVAL 1 MONTH)::DATE AS later_dt,
@@ -150,3 +152,64 @@ SELECT
 FROM {MEMBERS}
 GROUP BY campaign_id
 """
+
+TREATMENT_HISTORY_JOB = f"""
+WITH months AS {_MONTHS}, base AS (
+    SELECT *, (dt + INTERVAL 1 MONTH)::DATE AS later_dt FROM months SEMI JOIN {ELIGIBLE} USING (dt, subs_id)
+), sent AS (
+    SELECT
+        dt, subs_id,
+        count(DISTINCT contact_id) FILTER (date_trunc('month', sent_at) = later_dt) AS contacts,
+        count(DISTINCT campaign_id) FILTER (date_trunc('month', sent_at) = later_dt) AS campaigns,
+        count(DISTINCT contact_id) FILTER (sent_at < later_dt) AS prior_contacts
+    FROM base LEFT JOIN campaign_contacts USING (subs_id)
+    GROUP BY ALL
+)
+SELECT
+    b.dt, b.subs_id,
+    {group_on("b.subs_id", "b.dt")} AS experiment_group,
+    (
+        SELECT max(assignment_dt) FROM assignment_ledger l
+        WHERE l.subs_id = b.subs_id AND l.assignment_dt <= b.dt
+    ) AS assignment_dt,
+    contacts, campaigns AS campaign_count, prior_contacts,
+    coalesce(b.revenue, 0) AS baseline_revenue,
+    IF(later_dt IN (SELECT dt FROM months), coalesce(later.revenue, 0), NULL) AS outcome_revenue,
+    IF(later_dt IN (SELECT dt FROM months), coalesce(later.active, 0) = 1, NULL) AS outcome_active
+FROM base b
+JOIN sent USING (dt, subs_id)
+LEFT JOIN months later ON later.subs_id = b.subs_id AND later.dt = later_dt
+"""
+
+_COHORT_FIGURES = """
+    avg({0}) FILTER (is_test) - avg({0}) FILTER (NOT is_test) AS {0}_gap,
+    var_samp({0}) FILTER (is_test) / n_test + var_samp({0}) FILTER (NOT is_test) / n_control AS {0}_var
+"""
+
+GLOBAL_HOLDOUT_EFFECT = f"""
+WITH months AS {_MONTHS}, firsts AS (
+    SELECT DISTINCT ON (subs_id) subs_id, assignment_dt, experiment_group
+    FROM assignment_ledger ORDER BY subs_id, assignment_dt, created_at, experiment_group
+), outcomes AS (
+    SELECT
+        dt, assignment_dt, experiment_group = 'test' AS is_test,
+        coalesce(revenue, 0) AS monthly,
+        sum(monthly) OVER (PARTITION BY subs_id ORDER BY dt) AS summed
+    FROM firsts
+    JOIN (SELECT DISTINCT dt FROM months) ON assignment_dt < dt
+    LEFT JOIN months USING (dt, subs_id)
+    WHERE experiment_group IN ('control', 'test')
+), cohorts AS (
+    SELECT
+        dt, count(*) FILTER (NOT is_test) AS n_control, count(*) FILTER (is_test) AS n_test,
+        {each(_COHORT_FIGURES, ("monthly", "summed"))}
+    FROM outcomes GROUP BY dt, assignment_dt HAVING n_control >= 2 AND n_test >= 2
+)
+SELECT
+    dt, count(*) AS cohort_count, sum(n_control)::BIGINT AS control_n, sum(n_test)::BIGINT AS test_n,
+    sum(w * monthly_gap) AS effect, sqrt(sum(w * w * monthly_var)) AS std_error,
+    sum(w * summed_gap) AS cumulative_effect, sqrt(sum(w * w * summed_var)) AS cumulative_std_error,
+    test_n * effect AS incremental_revenue
+FROM (SELECT *, n_test / sum(n_test) OVER (PARTITION BY dt) AS w FROM cohorts)
+GROUP BY dt
+"""

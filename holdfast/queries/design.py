@@ -10,10 +10,10 @@ from holdfast.config import CANDIDATE_STRATA, CORE_STRATA, STORED_STRATA
 from holdfast.functions.buckets import with_buckets
 from holdfast.operators import design, design_search, policy, sketches
 from holdfast.operators.design import SIZE_PERCENTILES, SMALL_SIZES, Design
-from holdfast.plans.analysis import review_design
+from holdfast.plans.analysis import review_design, save_selection_form
 from holdfast.queries.months import REPORT_MONTH
 from holdfast.sources.staging import scratch_path
-from holdfast.sources.warehouse import FolderWarehouse
+from holdfast.sources.warehouse import open_warehouse
 
 CURRENT_CORE = Design("current_core", CORE_STRATA)
 WITHOUT_BUCKETS = Design("without_buckets", STORED_STRATA)
@@ -21,15 +21,24 @@ WITHOUT_BUCKETS = Design("without_buckets", STORED_STRATA)
 
 def split_column_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which policy fields the data allows as strata or as balance metrics."""
-    tables = FolderWarehouse(spark, data_dir)
+    tables = open_warehouse(spark, data_dir)
     return policy.select_split_columns(tables["field_policy"], with_buckets(tables["monthly_mart"]))
 
 
 def field_policy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policy and requested fields with their measured quality and a suggested decision."""
-    tables = FolderWarehouse(spark, data_dir)
+    tables = open_warehouse(spark, data_dir)
     mart = with_buckets(tables["monthly_mart"])
-    return policy.policy_report(tables["field_policy"], tables["field_requests"], mart)
+    report = policy.policy_report(tables["field_policy"], tables["field_requests"], mart)
+    return report.drop("field_type")
+
+
+def field_selection_template(
+    spark: SparkSession, data_dir: str, month: date = REPORT_MONTH
+) -> DataFrame:
+    """The form on which the business marks each field's role, with its type and quality."""
+    tables = open_warehouse(spark, data_dir)
+    return save_selection_form(tables, month, scratch_path(spark, "form")).table
 
 
 def strata_design_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +92,7 @@ def strata_design_review_job(
     spark: SparkSession, data_dir: str, month: date = REPORT_MONTH
 ) -> DataFrame:
     """What adding each policy field to the core would do to a month's analysis dataset."""
-    tables, folder = FolderWarehouse(spark, data_dir), scratch_path(spark, "design")
+    tables, folder = open_warehouse(spark, data_dir), scratch_path(spark, "design")
     return review_design(tables, month, folder).table
 
 
@@ -117,7 +126,7 @@ def approx_design_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FolderWarehouse(spark, data_dir)["monthly_mart"]
+    return open_warehouse(spark, data_dir)["monthly_mart"]
 
 
 def _compare(spark: SparkSession, data_dir: str, designs: Sequence[Design]) -> DataFrame:

@@ -70,6 +70,31 @@ FROM field_policy
 LEFT JOIN {statistics_of(BUCKETED_MART)} ON feature = field_name
 """
 
+_SUGGESTED_DECISION = """CASE split_role
+    WHEN 'stratify' THEN 'mandatory_for_holdout'
+    WHEN 'candidate_stratify' THEN 'optional_candidate_or_campaign_specific'
+    WHEN 'ks_check' THEN 'monitor_after_split'
+    WHEN 'exclude' THEN 'do_not_use_in_split'
+    ELSE 'discuss'
+END"""
+
+# The selection form without its freely worded instruction.
+SELECTION_FORM_FIELDS = f"""
+SELECT
+    field_name,
+    field_type,
+    note AS short_description,
+    split_role AS current_recommended_role,
+    {_SUGGESTED_DECISION} AS suggested_business_decision,
+    '' AS business_priority, '' AS business_decision, '' AS campaign_examples, '' AS business_comment,
+    feature IS NOT NULL AS exists_in_slice,
+    missing_pct,
+    unique_values,
+    row_number() OVER (ORDER BY split_role NULLS LAST, field_type NULLS LAST, field_name) AS sort_no
+FROM field_policy
+LEFT JOIN {statistics_of(f"(SELECT *, {BUCKETS} FROM {DATASET})")} ON feature = field_name
+"""
+
 FIELD_POLICY_REPORT = f"""
 SELECT
     field_name,
@@ -80,13 +105,7 @@ SELECT
     field_name IN {CORE} AS is_core,
     missing_pct,
     unique_values,
-    CASE split_role
-        WHEN 'stratify' THEN 'mandatory_for_holdout'
-        WHEN 'candidate_stratify' THEN 'optional_candidate_or_campaign_specific'
-        WHEN 'ks_check' THEN 'monitor_after_split'
-        WHEN 'exclude' THEN 'do_not_use_in_split'
-        ELSE 'discuss'
-    END AS suggested_decision
+    {_SUGGESTED_DECISION} AS suggested_decision
 FROM (SELECT field_name FROM field_policy UNION SELECT field_name FROM field_requests) f
 LEFT JOIN field_policy USING (field_name)
 LEFT JOIN {statistics_of(BUCKETED_MART)} ON feature = field_name

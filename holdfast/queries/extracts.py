@@ -11,14 +11,14 @@ from holdfast.plans.analysis import build_dataset
 from holdfast.plans.exports import SNAPSHOT_TABLES, export_snapshots, extract_month
 from holdfast.queries.months import REPORT_MONTH
 from holdfast.sources.staging import scratch_path
-from holdfast.sources.warehouse import FolderWarehouse
+from holdfast.sources.warehouse import open_warehouse
 
 LINE_COLUMNS = ("dt", "ctn", "subs_id", "cust_level", "status", "region")
 
 
 def snapshot_export(spark: SparkSession, data_dir: str, month: date = REPORT_MONTH) -> DataFrame:
     """Export the first and the last day of a month, and describe what the files hold."""
-    tables, folder = FolderWarehouse(spark, data_dir), scratch_path(spark, "export")
+    tables, folder = open_warehouse(spark, data_dir), scratch_path(spark, "export")
     return stack(
         _describe_export(spark, name, day, path)
         for day in (month, month_end(month))
@@ -30,7 +30,7 @@ def eligible_base_extract(
     spark: SparkSession, data_dir: str, month: date = REPORT_MONTH
 ) -> DataFrame:
     """The saved result of the stored statement that selects a month's commercial customers."""
-    extract = extract_month(FolderWarehouse(spark, data_dir), month, scratch_path(spark, "extract"))
+    extract = extract_month(open_warehouse(spark, data_dir), month, scratch_path(spark, "extract"))
     saved = spark.read.parquet(extract.path)
     return saved.select(*LINE_COLUMNS, "dev_name", "act_date", "lifetime_total")
 
@@ -39,13 +39,13 @@ def eligible_dataset_job(
     spark: SparkSession, data_dir: str, month: date = REPORT_MONTH
 ) -> DataFrame:
     """The saved analysis dataset of a month."""
-    saved = build_dataset(FolderWarehouse(spark, data_dir), month, scratch_path(spark, "dataset"))
+    saved = build_dataset(open_warehouse(spark, data_dir), month, scratch_path(spark, "dataset"))
     return saved.table.select(*LINE_COLUMNS, "active_ind", "lifetime_total", "days_without_payment")
 
 
 def epoch_date_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """An older file export with its day and second counts turned back into dates."""
-    return decode_epoch_dates(FolderWarehouse(spark, data_dir)["mart_extract"])
+    return decode_epoch_dates(open_warehouse(spark, data_dir)["mart_extract"])
 
 
 def _describe_export(spark: SparkSession, name: str, day: date, path: str | None) -> DataFrame:

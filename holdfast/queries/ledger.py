@@ -8,7 +8,7 @@ from holdfast.operators import ledger_audit
 from holdfast.operators.history import latest_assignments
 from holdfast.plans.gate import audit_batches
 from holdfast.queries.months import CLOSED_MONTH
-from holdfast.sources.warehouse import FolderWarehouse
+from holdfast.sources.warehouse import open_warehouse
 
 
 def latest_assignment_asof(
@@ -63,9 +63,9 @@ def batch_check_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FolderWarehouse(spark, data_dir)["assignment_ledger"]
+    return open_warehouse(spark, data_dir)["assignment_ledger"]
 
 
 def _rechecked(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = FolderWarehouse(spark, data_dir)
+    tables = open_warehouse(spark, data_dir)
     return audit_batches(tables, tables["assignment_ledger"])

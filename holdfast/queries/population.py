@@ -5,38 +5,46 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import eligibility, ledger_audit
+from holdfast.operators.reconciliation import reconcile_sources
 from holdfast.plans.selection import eligibility_of, eligible_in, month_slice
 from holdfast.queries.months import REPORT_MONTH
-from holdfast.sources.warehouse import FolderWarehouse
+from holdfast.sources.warehouse import open_warehouse
 
 
 def eligible_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's subscribers who may take part."""
-    return eligible_in(FolderWarehouse(spark, data_dir))
+    return eligible_in(open_warehouse(spark, data_dir))
 
 
 def eligibility_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many subscribers each exclusion rule leaves in each month."""
-    tables = FolderWarehouse(spark, data_dir)
+    tables = open_warehouse(spark, data_dir)
     return eligibility_of(tables).funnel(tables["subscription_snapshots"])
 
 
 def population_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals in, returns to and departures from the eligible base."""
-    tables = FolderWarehouse(spark, data_dir)
+    tables = open_warehouse(spark, data_dir)
     months = eligibility.month_end_lines(tables["subscription_snapshots"]).select("dt").distinct()
     return eligibility.population_flow(eligible_in(tables), months)
 
 
 def report_slice(spark: SparkSession, data_dir: str, month: date = REPORT_MONTH) -> DataFrame:
     """The input of the monthly run: features and any assignment of each eligible subscriber."""
-    tables = FolderWarehouse(spark, data_dir)
+    tables = open_warehouse(spark, data_dir)
     return month_slice(tables, tables["assignment_ledger"], month)
 
 
 def assignment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible subscribers whom a month left without an assignment."""
-    tables = FolderWarehouse(spark, data_dir)
+    tables = open_warehouse(spark, data_dir)
     return ledger_audit.assignment_gaps(
         eligible_in(tables), tables["monthly_mart"], tables["assignment_ledger"]
     )
+
+
+def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers whom the mart or the snapshots miss, and those with repeated mart rows."""
+    tables = open_warehouse(spark, data_dir)
+    mart, snapshots = tables["monthly_mart"], tables["subscription_snapshots"]
+    return reconcile_sources(mart, snapshots, eligible_in(tables))

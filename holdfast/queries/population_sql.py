@@ -1,6 +1,6 @@
 """The population queries in DuckDB's SQL."""
 
-from holdfast.queries.common_sql import ELIGIBLE, MONTH_END_LINES, each
+from holdfast.queries.common_sql import BUCKETED_MART, CORE, ELIGIBLE, MONTH_END_LINES, each, key
 
 ELIGIBLE_IDS = f"SELECT dt, subs_id FROM {ELIGIBLE}"
 
@@ -99,3 +99,34 @@ WHERE NOT EXISTS (
     SELECT 1 FROM assignment_ledger l WHERE l.subs_id = e.subs_id AND assignment_dt <= e.dt
 )
 """
+
+SOURCE_RECONCILIATION = f"""
+SELECT * FROM (
+    SELECT
+        dt, subs_id,
+        e.subs_id IS NOT NULL AS eligible,
+        coalesce(n_rows, 0) AS mart_rows,
+        coalesce(n_distinct, 0) AS distinct_rows,
+        coalesce(n_strata, 0) AS strata_count,
+        coalesce(n_lines, 0) AS snapshot_rows,
+        CASE
+            WHEN mart_rows = 0 THEN 'no_mart_row'
+            WHEN snapshot_rows = 0 THEN 'no_snapshot'
+            WHEN strata_count > 1 THEN 'strata_conflict'
+            WHEN distinct_rows > 1 THEN 'value_conflict'
+            WHEN mart_rows > 1 THEN 'exact_copies'
+        END AS finding
+    FROM (
+        SELECT
+            dt, subs_id, sum(copies)::BIGINT AS n_rows, count(*) AS n_distinct,
+            count(DISTINCT {key(CORE)}) AS n_strata
+        FROM (SELECT *, count(*) AS copies FROM {BUCKETED_MART} GROUP BY ALL)
+        GROUP BY dt, subs_id
+    )
+    FULL JOIN {ELIGIBLE} e USING (dt, subs_id)
+    LEFT JOIN (
+        SELECT dt, subs_id, count(*) AS n_lines FROM {MONTH_END_LINES} GROUP BY ALL
+    ) USING (dt, subs_id)
+)
+WHERE finding IS NOT NULL
+"""

@@ -6,21 +6,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.config import DEFAULT_CONFIG
+from holdfast.config import CORE_STRATA, DEFAULT_CONFIG
 from holdfast.operators import ledger_audit
 from holdfast.operators.history import LEDGER_COLUMNS
 from holdfast.operators.reshape import side_by_side
 from holdfast.plans.backfill import backfill
+from holdfast.plans.cycle import run_cycle
 from holdfast.plans.ledger_load import load_batches
 from holdfast.plans.monitoring import monitor_month
 from holdfast.plans.monthly import rehearse_month, run_month
-from holdfast.plans.versions import start_version
+from holdfast.plans.versions import request_run, revise_strata, start_version
 from holdfast.queries.months import CLOSED_MONTH, NEXT_MONTH, REPORT_MONTH, WITHDRAWN_MONTH
 from holdfast.sources.ledger import Ledger
 from holdfast.sources.staging import scratch_path
-from holdfast.sources.warehouse import FolderWarehouse
+from holdfast.sources.warehouse import Warehouse, open_warehouse
 
 SECOND_VERSION = replace(DEFAULT_CONFIG, salt="holdout_v2", version=2)
+REVISED_STRATA = (*CORE_STRATA, "tranz_flag", "first_sim")
 # The time of the insert is left out, so that repeating a run gives the same result.
 REPEATABLE_COLUMNS = tuple(name for name in LEDGER_COLUMNS if name != "created_at")
 RATIO_FIGURES = ("control_count", "test_count", "control_share", "srm_p_value")
@@ -30,7 +32,7 @@ def monthly_holdout_job(
     spark: SparkSession, data_dir: str, month: date = REPORT_MONTH
 ) -> DataFrame:
     """The ledger as the month's run would leave it."""
-    tables = FolderWarehouse(spark, data_dir)
+    tables = open_warehouse(spark, data_dir)
     ledger = _ledger_copy(tables)
     run_month(tables, ledger, month, scratch_path(spark, "reports"), dry_run=False)
     return ledger.read().select(*REPEATABLE_COLUMNS)
@@ -40,7 +42,7 @@ def monthly_holdout_dry_run(
     spark: SparkSession, data_dir: str, month: date = REPORT_MONTH
 ) -> DataFrame:
     """The one-row summary of a rehearsal of the month."""
-    tables = FolderWarehouse(spark, data_dir)
+    tables = open_warehouse(spark, data_dir)
     run = rehearse_month(tables, tables["assignment_ledger"], month, scratch_path(spark, "reports"))
     return run.monitoring.summary.select(
         "report_dt",
@@ -60,7 +62,7 @@ def monthly_holdout_replay(
     spark: SparkSession, data_dir: str, month: date = CLOSED_MONTH
 ) -> DataFrame:
     """What rerunning an older month would change for each of its subscribers."""
-    tables = FolderWarehouse(spark, data_dir)
+    tables = open_warehouse(spark, data_dir)
     ledger = _ledger_copy(tables)
     run = run_month(tables, ledger, month, scratch_path(spark, "reports"), dry_run=False)
     in_month = F.col("assignment_dt") == month
@@ -72,7 +74,7 @@ def monthly_holdout_replay(
 def holdout_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger that results from running every month in order, starting from nothing."""
     ledger = Ledger(spark, scratch_path(spark, "ledger"))
-    backfill(FolderWarehouse(spark, data_dir), ledger, scratch_path(spark, "reports"))
+    backfill(open_warehouse(spark, data_dir), ledger, scratch_path(spark, "reports"))
     return ledger.read().select(*REPEATABLE_COLUMNS)
 
 
@@ -80,7 +82,7 @@ def holdout_monitoring_job(
     spark: SparkSession, data_dir: str, month: date = CLOSED_MONTH
 ) -> DataFrame:
     """The headline figures from the monitoring reports of a finished month."""
-    tables, folder = FolderWarehouse(spark, data_dir), scratch_path(spark, "reports")
+    tables, folder = open_warehouse(spark, data_dir), scratch_path(spark, "reports")
     monitoring, paths = monitor_month(tables, tables["assignment_ledger"], month, folder)
     validations = spark.read.json(
         [paths["ledger_month"], paths["ledger_total"]],
@@ -101,17 +103,38 @@ def holdout_monitoring_job(
 
 def holdout_new_version(spark: SparkSession, data_dir: str, month: date = NEXT_MONTH) -> DataFrame:
     """Each subscriber's old and new group if a second holdout version started in the month."""
-    tables = FolderWarehouse(spark, data_dir)
+    tables = open_warehouse(spark, data_dir)
     ledger, folder = Ledger(spark, scratch_path(spark, "ledger")), scratch_path(spark, "reports")
     history = tables["assignment_ledger"]
     _, moves = start_version(tables, history, ledger, month, folder, SECOND_VERSION)
     return moves
 
 
+def holdout_cycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every campaign's subscribers, screened against the ledger that two monthly runs leave."""
+    tables, folder = open_warehouse(spark, data_dir), scratch_path(spark, "cycle")
+    return run_cycle(tables, _ledger_copy(tables), [REPORT_MONTH, NEXT_MONTH], folder).table
+
+
+def holdout_design_revision_job(
+    spark: SparkSession, data_dir: str, month: date = REPORT_MONTH
+) -> DataFrame:
+    """The ledger after richer strata were declared as version 2 and the month was run under it.
+
+    Two more requests follow, with a foreign salt and with the old version. Both are rejected.
+    """
+    tables, folder = open_warehouse(spark, data_dir), scratch_path(spark, "reports")
+    ledger = _ledger_copy(tables)
+    revise_strata(ledger, month, 2, REVISED_STRATA)
+    for requested in (replace(DEFAULT_CONFIG, version=2), SECOND_VERSION, DEFAULT_CONFIG):
+        request_run(tables, ledger, month, folder, requested)
+    return ledger.read().select(*REPEATABLE_COLUMNS)
+
+
 def ledger_create_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A newly created ledger after the recorded batches were loaded into it."""
     ledger = Ledger.create(spark, scratch_path(spark, "ledger"))
-    load_batches(ledger, FolderWarehouse(spark, data_dir)["assignment_ledger"])
+    load_batches(ledger, open_warehouse(spark, data_dir)["assignment_ledger"])
     return ledger.read()
 
 
@@ -119,13 +142,13 @@ def ledger_withdraw_month(
     spark: SparkSession, data_dir: str, month: date = WITHDRAWN_MONTH
 ) -> DataFrame:
     """What withdrawing one month would do to each batch of the ledger."""
-    tables = FolderWarehouse(spark, data_dir)
+    tables = open_warehouse(spark, data_dir)
     ledger = _ledger_copy(tables)
     ledger.withdraw_month(month)
     return ledger_audit.withdrawal_effects(tables["assignment_ledger"], ledger.read())
 
 
-def _ledger_copy(tables: FolderWarehouse) -> Ledger:
+def _ledger_copy(tables: Warehouse) -> Ledger:
     ledger = Ledger.create(tables.spark, scratch_path(tables.spark, "ledger"))
     ledger.append(tables["assignment_ledger"])
     return ledger

@@ -4,39 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.plans.selection import eligibility_of
 from holdfast.sources.staging import scratch_path
-from holdfast.sources.warehouse import FolderWarehouse
+from holdfast.sources.warehouse import open_warehouse
 from holdfast.streaming import assignments, campaigns
 
 
 def stream_suppress_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every queued audience row with the decision to send, suppress or quarantine it."""
-    tables, folder = FolderWarehouse(spark, data_dir), scratch_path(spark, "stream")
+    tables, folder = open_warehouse(spark, data_dir), scratch_path(spark, "stream")
     audiences = tables.stream("campaign_audiences")
     return campaigns.screen_audiences(audiences, tables["assignment_ledger"], folder).catch_up()
 
 
 def stream_daily_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per campaign and day, and how many of them reached the holdout."""
-    tables, folder = FolderWarehouse(spark, data_dir), scratch_path(spark, "stream")
+    tables, folder = open_warehouse(spark, data_dir), scratch_path(spark, "stream")
     contacts = tables.stream("campaign_contacts")
     return campaigns.daily_leakage(contacts, tables["assignment_ledger"], folder).catch_up()
 
 
 def stream_current_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's current assignment."""
-    rows = FolderWarehouse(spark, data_dir).stream("assignment_ledger")
+    rows = open_warehouse(spark, data_dir).stream("assignment_ledger")
     current = assignments.current_assignments(rows, scratch_path(spark, "stream")).catch_up()
     return current.drop("first_seen_dt", "control_share", "salt")
 
 
 def stream_ledger_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group counts per batch, with an alarm where they miss the planned ratio."""
-    rows = FolderWarehouse(spark, data_dir).stream("assignment_ledger")
+    rows = open_warehouse(spark, data_dir).stream("assignment_ledger")
     return assignments.ledger_monitor(rows, scratch_path(spark, "stream")).catch_up()
 
 
 def stream_first_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible subscribers who are waiting for their first assignment."""
-    tables, folder = FolderWarehouse(spark, data_dir), scratch_path(spark, "stream")
+    tables, folder = open_warehouse(spark, data_dir), scratch_path(spark, "stream")
     snapshots, ledger = tables.stream("subscription_snapshots"), tables["assignment_ledger"]
     return assignments.waiting_list(snapshots, eligibility_of(tables), ledger, folder).catch_up()

@@ -19,10 +19,10 @@ GROUP BY dt, subs_id, experiment_group
 """
 
 
-def keyed_slice(tables, month):
+def keyed_slice(tables, month, strata=CORE):
     """A month's slice with its strata key."""
     bucketed = f"SELECT *, {BUCKETS} FROM ({slice_of(month)})"
-    return tables.sql(f"SELECT *, {key(CORE)} AS strata_key FROM ({bucketed})")
+    return tables.sql(f"SELECT *, {key(strata)} AS strata_key FROM ({bucketed})")
 
 
 def split_hash(subs_id, salt="holdout_v1"):
@@ -135,14 +135,14 @@ def is_refused(batch, ledger, month):
     return not verdict(batch)["ok"] or any(row["subs_id"] in later for row in batch)
 
 
-def run_month(tables, ledger, month):
+def run_month(tables, ledger, month, strata=CORE, version=1):
     """The ledger after the month's run, and whether the batch was refused."""
     known = {row["subs_id"] for row in ledger if row["assignment_dt"] < month}
-    batch = split([row for row in keyed_slice(tables, month) if row["subs_id"] not in known])
+    batch = split([r for r in keyed_slice(tables, month, strata) if r["subs_id"] not in known])
     if is_refused(batch, ledger, month):
         return ledger, True
     stamp = {"first_seen_dt": month, "assignment_dt": month, "control_share": 0.1}
-    stamp |= {"salt": "holdout_v1", "assignment_version": 1}
+    stamp |= {"salt": "holdout_v1", "assignment_version": version}
     own = ("subs_id", "experiment_group", "is_control", "split_hash")
     kept = [row for row in ledger if row["assignment_dt"] != month]
     return kept + [{**stamp, **{name: row[name] for name in own}} for row in batch], False

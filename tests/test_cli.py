@@ -6,6 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from holdfast import cli
+from holdfast.plans.programme import REPORT_INPUTS
+from holdfast.sources.warehouse import CatalogWarehouse
+from tests.support import read_csv
 
 
 @pytest.fixture
@@ -20,7 +23,7 @@ def holdfast(spark, data_root, tmp_path, capsys):
     def run(command, *arguments):
         _, accepted = cli.COMMANDS[command]
         needed = [f"{flag}={path}" for flag, path in paths.items() if flag in accepted]
-        code = cli.main([command, *arguments, *needed])
+        code = cli.main([command, *needed, *arguments])
         printed = capsys.readouterr()
         return code, json.loads(printed.out) if printed.out else printed.err
 
@@ -35,6 +38,11 @@ def test_the_life_of_a_ledger(holdfast):
     code, run = holdfast("monthly", "2026-02", "--write", "--control-share", "0.05")
     assert (code, run["dry_run"]) == (0, False)
     assert run["summary"]["control_count"] == round(run["inserted_rows"] * 0.05) > 0
+    (summary,) = pq.read_table(holdfast("query", "ledger_summary")[1]["result"]).to_pylist()
+    current = pq.read_table(holdfast("stream-assignments", "--snapshot")[1]["snapshot"])
+    assert summary["total_assigned"] == current.num_rows == run["inserted_rows"]
+    code, message = holdfast("monthly", "2026-03", "--write", "--salt=other")
+    assert code == 2 and "salt is 'other'" in message
 
     code, out_of_order = holdfast("monthly", "2026-01")
     assert (code, out_of_order["status"], out_of_order["dry_run"]) == (3, "refused", True)
@@ -52,6 +60,39 @@ def test_a_loaded_ledger_serves_the_other_commands(holdfast, tmp_path):
     assert code == 2 and "--salt" in message
 
 
+def test_a_catalog_serves_queries_and_reports_but_not_streams(holdfast, spark, data_root, tmp_path):
+    spark.sql(f"CREATE DATABASE carrier LOCATION '{tmp_path}/carrier'")
+    catalog, where = CatalogWarehouse(spark, "carrier"), ["--warehouse=catalog:carrier", "--ledger="]
+    code, message = holdfast("report", "--database=carrier", *where)
+    assert code == 2 and "monthly_mart" in message
+    for name in REPORT_INPUTS:
+        catalog.register(name, f"{data_root}/sf0.001/{name}.parquet")
+
+    assert pq.read_table(holdfast("query", "ledger_batch_summary", *where)[1]["result"]).num_rows == 6
+    code, message = holdfast("stream-assignments", *where)
+    assert code == 2 and "folder of files" in message
+    for folder in ("first", "second"):
+        _, saved = holdfast("report", "--database=carrier", *where, f"--output={tmp_path}/{folder}")
+        report = spark.table(saved["table"])
+        assert report.count() == 6 and f"/{folder}/" in report.inputFiles()[0]
+
+
+def test_one_month_of_the_history_can_be_rebuilt(holdfast, tmp_path):
+    before = pq.read_table(holdfast("history", "--ledger=")[1]["history"])
+    files = set(tmp_path.glob("out/treatment_history/dt=*/*.parquet"))
+    after = pq.read_table(holdfast("history", "--ledger=", "--month=2026-01")[1]["history"])
+    assert {path.parent.name for path in files if not path.exists()} == {"dt=2026-01-01"}
+    assert sorted(map(str, after.to_pylist())) == sorted(map(str, before.to_pylist()))
+
+
+def test_the_selection_form_keeps_its_order_and_its_notes(holdfast, data_root):
+    form = read_csv(holdfast("selection-form", "2026-02")[1]["form"])
+    policy = pq.read_table(data_root / "sf0.001" / "field_policy.parquet").to_pylist()
+    assert [int(row["sort_no"]) for row in form] == list(range(1, len(policy) + 1))
+    notes = {row["field_name"]: row["short_description"] for row in form}
+    assert notes == {row["field_name"]: row["note"] or "" for row in policy}
+
+
 def test_a_missing_input_is_reported_in_one_line(holdfast, tmp_path):
     code, message = holdfast("passport", f"{tmp_path}/absent")
     assert code == 2 and "absent" in message.splitlines()[-1]
@@ -60,6 +101,8 @@ def test_a_missing_input_is_reported_in_one_line(holdfast, tmp_path):
 def test_results_outlive_the_command(holdfast):
     _, extract = holdfast("extract", "2026-02")
     assert pq.read_table(extract["path"]).num_rows == extract["rows"] > 0
+    holdfast("create-ledger")
+    holdfast("load-ledger")
     _, saved = holdfast("query", "latest_assignment_asof", "--month=2025-09")
     assert {str(day) for day in pq.read_table(saved["result"])["assignment_dt"]} == {"2025-09-01"}
     assert holdfast("query", "ledger_summary", "--month=2025-09")[0] == 2

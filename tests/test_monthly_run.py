@@ -1,18 +1,24 @@
 """The jobs that write to the ledger: what they store, refuse, report and survive."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from holdfast.config import HoldoutConfig
 from holdfast.plans import backfill as backfill_module
+from holdfast.plans import cycle
 from holdfast.plans.gate import refusal_reasons
 from holdfast.plans.monitoring import monitor_month
 from holdfast.plans.monthly import run_month
-from holdfast.plans.versions import start_version
+from holdfast.plans.versions import request_run, start_version
+from holdfast.sources.designs import DesignError
 from holdfast.sources.ledger import Ledger
+from holdfast.sources.partitioned import ChangeInProgress
+from holdfast.sources.schemas import AUDIENCES
 from tests import brute_force
 from tests.builders import FEBRUARY, JANUARY, MARCH, assignments, uniform_warehouse
-from tests.support import read_csv, read_json
+from tests.support import frame_of, read_csv, read_json, stopping_after
 
 
 @pytest.fixture
@@ -139,10 +145,53 @@ def test_a_new_version_gets_a_ledger_of_its_own(spark, ledger, tmp_path):
     assert entries(new_ledger) == batch_of(MARCH, range(30), "second")
     stamps = new_ledger.read().select("salt", "assignment_version").distinct()
     assert stamps.collect() == [("second", 2)]
+    with pytest.raises(DesignError, match="salt is 'holdout_v1' instead of 'second'"):
+        run_month(warehouse, new_ledger, MARCH, tmp_path, dry_run=False)
+    assert entries(new_ledger) == batch_of(MARCH, range(30), "second")
 
 
 def test_a_refused_version_is_shown_but_not_stored(spark, tmp_path):
     warehouse, new_ledger = unlucky_warehouse(spark), Ledger(spark, tmp_path / "second")
     history, config = assignments(spark), HoldoutConfig(version=2)
-    run, moves = start_version(warehouse, history, new_ledger, FEBRUARY, tmp_path, config)
+    with pytest.raises(DesignError, match="new salt"):
+        start_version(warehouse, history, new_ledger, FEBRUARY, tmp_path, config)
+    older = HoldoutConfig(salt="older")
+    run, moves = start_version(warehouse, history, new_ledger, FEBRUARY, tmp_path, config, older)
     assert (run.status, moves.count(), new_ledger.exists()) == ("refused", 100, False)
+
+
+def test_the_next_month_completes_a_stopped_swap_and_reassigns_nobody(spark, ledger, tmp_path):
+    february = [(subs_id, FEBRUARY, "control") for subs_id in range(10)]
+    ledger.append(assignments(spark, *february[:5]))
+    with stopping_after(2):
+        ledger.replace_month(FEBRUARY, assignments(spark, *february))
+    assert not (tmp_path / "ledger" / "assignment_dt=2026-02-01").exists()
+    with pytest.raises(ChangeInProgress):
+        ledger.read()
+
+    run_month(uniform_warehouse(spark, {MARCH: range(30)}), ledger, MARCH, tmp_path, dry_run=False)
+    assert entries(ledger) == february + batch_of(MARCH, range(10, 30))
+
+
+def test_a_rejected_request_is_reported_with_its_reason(spark, ledger, tmp_path):
+    warehouse = uniform_warehouse(spark, {MARCH: range(30)})
+    run = request_run(warehouse, ledger, MARCH, tmp_path, HoldoutConfig(salt="a/b"))
+    (verdict,) = read_json(run.reports["verdict"])
+    assert verdict["status"] == "refused" and "salt is 'a/b'" in verdict["refusal_reasons"][0]
+    assert entries(ledger) == []
+
+
+def test_a_restarted_cycle_keeps_the_verdicts_it_had_reached(spark, ledger, tmp_path):
+    warehouse = uniform_warehouse(spark, {FEBRUARY: range(10), MARCH: range(10, 30)})
+    queued = [(1, subs_id, "sms", datetime(2026, 3, 2)) for subs_id in range(30)]
+    warehouse.tables["campaign_audiences"] = frame_of(spark, AUDIENCES, queued)
+    # This row blocks February, but March replaces it, so a second try of February would pass.
+    ledger.append(assignments(spark, (1, MARCH, "control")))
+
+    for _ in range(2):
+        lists = cycle.run_cycle(warehouse, ledger, [FEBRUARY, MARCH], tmp_path)
+        assert entries(ledger) == batch_of(MARCH, range(10, 30))
+    suppressed = spark.read.parquet(f"{lists.paths['audiences']}/decision=suppress").collect()
+    assert {r.subs_id for r in suppressed} == {e[0] for e in entries(ledger) if "control" in e}
+    totals = [read_json(path)[0] for path in sorted(tmp_path.glob("*/run/ledger_total.json"))]
+    assert [total["total_assigned"] for total in totals] == [1, 20]

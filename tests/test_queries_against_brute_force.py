@@ -4,8 +4,17 @@ import math
 import statistics
 from datetime import date
 
-from holdfast.queries import balance, design, ledger, runs, splits, splits_sql
-from holdfast.queries.common_sql import CANDIDATES, GROUPED_SUBSCRIBERS, STORED, each
+from holdfast.queries import (
+    balance,
+    campaigns,
+    campaigns_sql,
+    design,
+    ledger,
+    runs,
+    splits,
+    splits_sql,
+)
+from holdfast.queries.common_sql import CANDIDATES, CORE, GROUPED_SUBSCRIBERS, STORED, each
 from tests import brute_force
 from tests.support import assert_same_rows, grouped, only
 
@@ -123,6 +132,60 @@ def test_holdout_new_version(tables):
     assert_same_rows(tables.run(runs.holdout_new_version), only(rows, *names))
 
 
+def test_holdout_design_revision_job(tables):
+    strata = (*CORE, "tranz_flag", "first_sim")
+    expected, _ = brute_force.run_month(tables, tables.sql(RECORDED_LEDGER), FEBRUARY, strata, 2)
+    assert_same_rows(tables.run(runs.holdout_design_revision_job), expected)
+
+
+def test_holdout_cycle_job(tables):
+    stored = tables.sql("FROM assignment_ledger ORDER BY created_at DESC, experiment_group")
+    for month in (FEBRUARY, MARCH):
+        stored, _ = brute_force.run_month(tables, stored, month)
+    by_id = grouped(stored, "subs_id")
+    pairs = tables.sql(
+        "SELECT campaign_id, subs_id, min(queued_at) AS queued_at "
+        "FROM campaign_audiences WHERE subs_id IS NOT NULL GROUP BY ALL"
+    )
+    for pair in pairs:
+        known = [r for r in by_id[pair["subs_id"]] if r["assignment_dt"] <= pair["queued_at"].date()]
+        latest = max(known, key=lambda row: row["assignment_dt"], default={})
+        pair |= {name: latest.get(name) for name in ("experiment_group", "assignment_dt")}
+        pair["assigned_in_cycle"] = bool(latest) and "created_at" not in latest
+        pair["decision"] = "suppress" if pair["experiment_group"] == "control" else "send"
+    assert_same_rows(tables.run(runs.holdout_cycle_job), pairs)
+
+
+def test_programme_report_job(tables):
+    batches = {batch["assignment_dt"]: batch["ok"] for batch in batch_verdicts(tables)}
+    stored = grouped(tables.sql(RECORDED_LEDGER), "assignment_dt")
+    per_campaign = tables.sql(f"""
+        SELECT baseline_dt, coalesce(leaked_contacts, 0) AS leaked, test_n * effect AS gain
+        FROM campaigns
+        LEFT JOIN ({campaigns_sql.HOLDOUT_LEAKAGE_AUDIT}) USING (campaign_id)
+        LEFT JOIN ({campaigns_sql.CAMPAIGN_CONTROL_SLICE}) USING (campaign_id)
+    """)
+    expected = []
+    for dt, rows in grouped(tables.sql(brute_force.SUBSCRIBER_MONTHS), "dt").items():
+        base, own = brute_force.verdict(rows), grouped(per_campaign, "baseline_dt")[dt]
+        gains = [row["gain"] for row in own if row["gain"] is not None]
+        by_base = "balanced" if base["ok"] else "base_drifted"
+        expected.append(
+            {
+                "dt": dt,
+                "batch_rows": len(stored[dt]),
+                "batch_ok": batches.get(dt),
+                **only([base], "control_share", "srm_failed", "ks_significant")[0],
+                "diagnosis": {None: "no_batch", False: "split_faulty"}.get(batches.get(dt), by_base),
+                "campaign_count": len(own),
+                "leaked_contacts": sum(row["leaked"] for row in own),
+                "measured_campaigns": len(gains),
+                "incremental_revenue": sum(gains) if gains else None,
+            }
+        )
+    assert_same_rows(tables.run(campaigns.programme_report_job), expected)
+
+
 def test_study_split_verdict(tables):
     values = {row["subs_id"]: row for row in brute_force.keyed_slice(tables, FEBRUARY)}
     rows = [{**values[row["subs_id"]], **row} for row in tables.sql(splits_sql.STUDY_SPLIT_JOB)]
@@ -175,7 +238,7 @@ def test_segment_ks_drift(tables):
     assert_same_rows(tables.run(balance.segment_ks_drift), only(expected, *names, "significant"))
 
 
-def test_pre_insert_gate_and_its_errors(tables):
+def batch_verdicts(tables):
     members = tables.sql(f"""
         SELECT * FROM (
             SELECT DISTINCT ON (dt, subs_id) assignment_dt AS dt, subs_id, experiment_group
@@ -186,7 +249,11 @@ def test_pre_insert_gate_and_its_errors(tables):
         ) USING (dt, subs_id)
     """)
     batches = grouped(members, "dt").items()
-    verdicts = [{"assignment_dt": dt, **brute_force.verdict(rows)} for dt, rows in batches]
+    return [{"assignment_dt": dt, **brute_force.verdict(rows)} for dt, rows in batches]
+
+
+def test_pre_insert_gate_and_its_errors(tables):
+    verdicts = batch_verdicts(tables)
     names = ("assignment_dt", "control_count", "test_count", "srm_p_value", "srm_failed")
     expected = only(verdicts, *names, "ks_features_checked", "ks_failed_features", "ok")
     assert_same_rows(tables.run(ledger.pre_insert_gate), expected)

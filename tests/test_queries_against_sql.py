@@ -4,9 +4,9 @@ import importlib
 
 import pytest
 
-from holdfast.queries import profiling, profiling_sql
+from holdfast.queries import design, design_sql, profiling, profiling_sql
 from holdfast.queries.catalog import QUERIES
-from tests.support import assert_same_rows
+from tests.support import RESULT_SCHEMAS, assert_same_rows
 
 STATEMENTS = {
     name: statement
@@ -27,3 +27,14 @@ def test_feature_passport_job(tables):
         has_levels = row["family"] in ("categorical", "identifier_or_device")
         assert (row.pop("top_levels") is not None) == has_levels
     assert_same_rows(passport, tables.sql(profiling_sql.PASSPORT_FIGURES))
+
+
+def test_field_selection_template(tables):
+    form = tables.run(design.field_selection_template)
+    wordings = {(row["suggested_business_decision"], row.pop("selection_instruction")) for row in form}
+    assert len(wordings) == len(dict(wordings)) and all(dict(wordings).values())
+    assert_same_rows(form, tables.sql(design_sql.SELECTION_FORM_FIELDS))
+
+
+def test_every_query_has_a_declared_schema():
+    assert RESULT_SCHEMAS.keys() == QUERIES.keys()
