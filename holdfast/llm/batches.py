@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -24,6 +25,7 @@ SLICE_BYTES = 2 * 1024 * 1024
 
 _PACKAGE = Path(__file__).resolve().parent.parent
 _supplied_applications: set[str] = set()
+_supplying = threading.Lock()
 
 
 def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -35,8 +37,13 @@ def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: st
 def supply_package(spark: SparkSession) -> None:
     """Hand the package's sources to present and future executors, once per application."""
     context = spark.sparkContext
-    if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
-        return
+    with _supplying:
+        if context.applicationId not in _supplied_applications and _PACKAGE.is_dir():
+            context.addPyFile(_shared_archive(spark))
+            _supplied_applications.add(context.applicationId)
+
+
+def _shared_archive(spark: SparkSession) -> str:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
@@ -47,8 +54,7 @@ def supply_package(spark: SparkSession) -> None:
         stream.write(content.getvalue())
     finally:
         stream.close()
-    context.addPyFile(file_system.makeQualified(location).toUri().toString())
-    _supplied_applications.add(context.applicationId)
+    return file_system.makeQualified(location).toUri().toString()
 
 
 def text_slices(batches: Batches, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

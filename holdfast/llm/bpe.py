@@ -9,9 +9,10 @@ such sequence can end at any position, so no position is tried twice and the tim
 from __future__ import annotations
 
 import base64
+from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import ahocorasick
 import pyarrow as pa
@@ -20,7 +21,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import Batches, as_lists, flat_values, map_batches, runs_up_to, text_slices
+from holdfast.llm.batches import (
+    Batches,
+    as_lists,
+    flat_values,
+    map_batches,
+    runs_up_to,
+    text_slices,
+)
 from holdfast.llm.frames import texts
 from holdfast.llm.tokenizing import BatchEncoder
 
@@ -82,7 +90,8 @@ class BacktrackingEncoder:
 
     def _tokens(self, piece: str) -> list[str]:
         # Keyed by the number of bytes after the match's first; the longest is reported first.
-        longest = dict(reversed(list(self._automaton.iter(piece[::-1]))))
+        longest: dict[int, str] = {}
+        deque(starmap(longest.setdefault, self._automaton.iter(piece[::-1])), maxlen=0)
         ranks, compatible = self._ranks, self._compatible
         chosen, dead_ends = [""], set()
         left = len(piece)

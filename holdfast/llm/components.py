@@ -38,6 +38,6 @@ def _attach_smaller(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node points at just one other, and nothing points at a node that does."""
-    ends = edges.select("node", F.lit(True).alias("points")).union(edges.select("root", F.lit(False)))
+    ends = edges.selectExpr("node", "true AS points").union(edges.selectExpr("root", "false"))
     nodes = ends.groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("links"))
     return nodes.where("points AND links > 1").count() == 0

@@ -28,7 +28,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import Batches, as_lists, flat_values, map_batches, offsets_of, text_slices
+from holdfast.llm.batches import (
+    Batches,
+    as_lists,
+    flat_values,
+    map_batches,
+    offsets_of,
+    text_slices,
+)
 from holdfast.llm.components import component_roots
 from holdfast.llm.frames import Corpus, document_key, settle, texts, with_group_totals
 from holdfast.llm.prefix_tree import OrderedSet, PrefixTree, is_enough
@@ -96,8 +103,9 @@ def _components(docs: DataFrame, words: int, similarity: float, block_weight: in
     roots = component_roots(_join_across_blocks(sets, groups, threshold, block_weight))
 
     grouped = nodes.join(groups.select("node", "label"), "node", "left")
-    merged = grouped.join(roots.toDF("label", "root"), "label", "left")
-    component = F.coalesce("root", "label", "node").alias("component")
+    labelled = grouped.withColumn("label", F.coalesce("label", "node"))
+    merged = labelled.join(roots.toDF("label", "root"), "label", "left")
+    component = F.coalesce("root", "label").alias("component")
     whole = with_group_totals(
         settle(merged.select("digest", "key", "copies", component)),
         ["component"],
@@ -194,7 +202,8 @@ def _join_within_blocks(sets: DataFrame, threshold: Fraction, block_weight: int)
         F.col("node").alias("label"),
     )
     label = partial(_label_groups, threshold=threshold)
-    return settle(_per_block(sets, stays, label, ["node", "block", "label", "weight"], block_weight))
+    columns = ["node", "block", "label", "weight"]
+    return settle(_per_block(sets, stays, label, columns, block_weight))
 
 
 def _join_across_blocks(
@@ -225,7 +234,7 @@ def _join_across_blocks(
         & is_enough(F.least("reach", "host_reach"), F.col("size"), F.col("host_size"), threshold)
     )
     visits = contested.where("standing < top").join(settle(hosts), "token").where(worthwhile)
-    visits = settle(visits.select(F.col("host").alias("block"), "node", "standing.label").distinct())
+    visits = settle(visits.selectExpr("host AS block", "node", "standing.label").distinct())
 
     residents = groups.join(visits.select("block").distinct(), "block").select(*visits.columns)
     stays = residents.withColumn("is_visitor", F.lit(False))

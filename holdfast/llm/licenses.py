@@ -140,8 +140,10 @@ class TemplateIndex:
         for _, coverage, template, text, first, end in ranked:
             if coverage >= min_coverage and not taken[first:end].any():
                 taken[first:end] = True
-                span = np.array([words.starts[first], words.ends[end - 1]]) - words.text_starts[text]
-                found[text].append((*self._templates[template][:2], coverage, *span.tolist()))
+                origin = words.text_starts[text]
+                span = int(words.starts[first] - origin), int(words.ends[end - 1] - origin)
+                name, form, *_ = self._templates[template]
+                found[text].append((name, form, coverage, *span))
         return [sorted(matches, key=lambda match: match[3]) for matches in found]
 
     def _alignments(self, words: Words, hashes: np.ndarray) -> Iterator[tuple]:

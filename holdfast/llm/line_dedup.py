@@ -49,9 +49,9 @@ def find_repeated_chunks(
         ``removed_lines``, numbered from 1.
     """
     cleaned = _without_repeats(texts(docs), window, passage_words)
-    n_lines = F.when(F.col("text") == "", 0).otherwise(F.size(_lines()))
+    n_lines = F.when(F.col("text") == "", 0).otherwise(F.size(_lines())).cast("long")
     return cleaned.select(
-        "doc_id", F.col("rest").alias("text"), n_lines.cast("long").alias("n_lines"), "removed_lines"
+        "doc_id", F.col("rest").alias("text"), n_lines.alias("n_lines"), "removed_lines"
     )
 
 

@@ -23,7 +23,7 @@ class OrderedSet(NamedTuple):
 
 
 def is_enough(overlap, size, other_size, threshold: Fraction):
-    """Whether an overlap gives sets of these sizes the Jaccard similarity; for arrays or columns."""
+    """Whether sets of these sizes and this overlap reach the threshold; for arrays or columns."""
     share, whole = threshold.as_integer_ratio()
     return overlap * whole >= (size + other_size - overlap) * share
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -196,10 +197,10 @@ def _window_hashes(words: Column, window: int) -> Column:
     """A hash of every window, built by joining those of shorter ones, twice as long each time."""
 
     def joined(hashes: Column, step: int) -> Column:
-        return let(hashes, lambda h: F.zip_with(h, _shifted(h, step), lambda a, b: F.xxhash64(a, b)))
+        return F.zip_with(hashes, _shifted(hashes, step), lambda a, b: F.xxhash64(a, b))
 
     hashes, covered = words, 1
     while covered < window:
         step = min(covered, window - covered)
-        hashes, covered = joined(hashes, step), covered + step
+        hashes, covered = let(hashes, partial(joined, step=step)), covered + step
     return F.slice(hashes, 1, F.greatest(F.size(words) - window + 1, F.lit(0)))

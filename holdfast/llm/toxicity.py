@@ -15,7 +15,7 @@ THRESHOLD = 0.7
 MAX_DOCUMENTS_PER_CLASS = 4_000
 MAX_BYTES_PER_CLASS = 16 * 1024 * 1024
 
-_ASSESSMENT = "struct<score: double, offending: array<struct<start: long, end: long, score: double>>>"
+_ASSESSMENT = "score double, offending array<struct<start: long, end: long, score: double>>"
 
 
 def fit_toxicity_model(
@@ -57,7 +57,9 @@ def fit_toxicity_model(
     return train(slices, clean_weight)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Score every row by its text alone, so that repeated rows fare alike. There is no shuffle.
 
     A text without words, or a null one, scores zero. Other columns are ignored.

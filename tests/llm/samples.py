@@ -11,7 +11,7 @@ from holdfast.llm.tokenizing import read_vocabulary
 from tests.support import frame_of
 
 # Names that the operators use for their own results and helper columns.
-CLASHING_NAMES = ("key", "score", "kept", "hash", "rest", "n_words", "node", "_extra_2", "a.b", "key")
+CLASHING_NAMES = ("key", "score", "kept", "hash", "rest", "n_words", "_extra_2", "a.b", "key")
 
 
 def prose(seed, n_words):

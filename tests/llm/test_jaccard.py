@@ -44,7 +44,8 @@ def edited_families():
         for _ in range(members):
             words = list(rng.choice(versions[: rng.choice([1, 200])]))
             at = rng.randrange(len(words))
-            words[at : at + rng.randint(0, 1)] = rng.choices(["ka", "NU", f"w{at}"], k=rng.randint(1, 2))
+            inserted = rng.choices(["ka", "NU", f"w{at}"], k=rng.randint(1, 2))
+            words[at : at + rng.randint(0, 1)] = inserted
             versions.append(words)
         texts += map(" ".join, versions)
     texts += [f"{prose('shared', 60)} {prose(-n, n % 12)}" for n in range(1, 40)]
@@ -63,9 +64,9 @@ def test_components_match_all_pairs(spark, size, threshold, block_weight):
 def test_a_link_exactly_at_the_threshold_counts_and_one_row_stays(spark):
     words = [f"w{n}" for n in range(24)]
     whole, just_enough, too_little = (" ".join(words[cut]) for cut in np.s_[:, :20, 5:])
-    rows = [(2, whole), (1, just_enough), (3, too_little), (4, "same"), (4, "same"), (5, ""), (6, "")]
-    kept = surviving(drop_near_copies(documents(spark, rows)))
-    assert kept == [(1, just_enough), (3, too_little), (4, "same"), (5, ""), (6, "")]
+    staying = [(1, just_enough), (3, too_little), (4, "same"), (5, ""), (6, "")]
+    docs = documents(spark, [(2, whole), (4, "same"), *staying])
+    assert surviving(drop_near_copies(docs)) == staying
 
 
 def test_an_empty_table_has_no_components(spark):

@@ -55,7 +55,8 @@ def test_a_plan_places_every_piece_once(counts):
 
 
 @pytest.mark.parametrize(
-    ("counts", "capacity"), [({5: 100, 4: 100, 3: 300, 2: 100}, 10), ({8: 30, 4: 90, 11: 5, 3: 15}, 20)]
+    ("counts", "capacity"),
+    [({5: 100, 4: 100, 3: 300, 2: 100}, 10), ({8: 30, 4: 90, 11: 5, 3: 15}, 20)],
 )
 def test_exact_pairs_and_triples_beat_best_fit(counts, capacity):
     fewest = sum(length * count for length, count in counts.items()) / capacity

@@ -36,7 +36,8 @@ def statistics(doc_id, text):
 
 def test_statistics_match_plain_python(spark):
     rng, nine = random.Random(4), "a b c d e f g h i"
-    rows = [(n, "".join(rng.choices(["a ", "b ", "a\n", "\n", "<é>\t"], k=3 * n))) for n in range(60)]
+    fragments = ["a ", "b ", "a\n", "\n", "<é>\t"]
+    rows = [(n, "".join(rng.choices(fragments, k=3 * n))) for n in range(60)]
     rows += [(100 + n, f"{nine} {prose(n, n)} {nine}") for n in (41, 42)]
     rows += [(119, prose(1, 19)), (120, prose(1, 20)), (121, "no " * 20_000), *ODD_ROWS]
     judged = judge_quality(documents(spark, rows), NEUTRAL).collect()

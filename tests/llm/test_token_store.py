@@ -85,5 +85,5 @@ def test_the_query_reads_back_the_whole_corpus(spark, corpus_dir, corpus_sql):
     rows = corpus_sql("FROM documents ORDER BY doc_id")
     all_ids = library_ids(queries.STORE_TOKENIZER, [row["text"] for row in rows], 2)
     starts = accumulate(map(len, all_ids), initial=0)
-    expected = [(r["doc_id"], at, len(ids), crc32(ids)) for r, at, ids in zip(rows, starts, all_ids)]
+    expected = zip([row["doc_id"] for row in rows], starts, map(len, all_ids), map(crc32, all_ids))
     assert in_order(queries.stored_tokens(spark, corpus_dir).collect()) == in_order(expected)
