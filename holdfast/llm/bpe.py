@@ -37,6 +37,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _REMEMBERED_PAIRS = 2**18
 _DECODED_AT_ONCE = 2**19
+_DECODED = "doc_id long, ids array<int>, decoded binary"
 
 
 def bpe_encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -56,7 +57,18 @@ def bpe_decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     """
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
     work = partial(_decode_batches, rank_file=rank_file)
-    return map_batches(rows, work, "doc_id long, ids array<int>, decoded binary")
+    return map_batches(rows, work, _DECODED)
+
+
+def bpe_encode_and_decode(
+    docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """:func:`bpe_decode` of :func:`bpe_encode`, with one Python worker per task instead of two."""
+
+    def work(batches: Batches) -> Batches:
+        return _decode_batches(_encode_batches(batches, rank_file, pattern), rank_file)
+
+    return map_batches(texts(docs), work, _DECODED)
 
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -124,7 +136,8 @@ class BacktrackingEncoder:
 
 @lru_cache(maxsize=1)
 def _batch_encoder(rank_file: bytes, pattern: str) -> BatchEncoder:
-    return BatchEncoder(partial(map, BacktrackingEncoder(parse_ranks(rank_file), pattern).encode))
+    encoder = BacktrackingEncoder(parse_ranks(rank_file), pattern)
+    return BatchEncoder(partial(map, encoder.encode), by_words=pattern == SPLIT_PATTERN)
 
 
 @lru_cache(maxsize=1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.bpe import bpe_decode, bpe_encode
+from holdfast.llm.bpe import bpe_encode_and_decode
 from holdfast.llm.exact_dedup import find_exact_copies
 from holdfast.llm.jaccard import find_near_copies
 from holdfast.llm.licenses import scan_licenses
@@ -76,9 +76,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the decoded bytes."""
-    ranks = read_vocabulary(BPE_RANKS)
-    decoded = bpe_decode(bpe_encode(FolderWarehouse(spark, data_dir)["documents"], ranks), ranks)
-    return decoded.select(
+    docs = FolderWarehouse(spark, data_dir)["documents"]
+    return bpe_encode_and_decode(docs, read_vocabulary(BPE_RANKS)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -45,11 +45,12 @@ def read_vocabulary(name: str, folder: str | None = None) -> bytes:
 class BatchEncoder:
     """Encodes Arrow arrays of texts with a function that encodes a list of strings."""
 
-    def __init__(self, encode: Encode) -> None:
+    def __init__(self, encode: Encode, by_words: bool = True) -> None:
         self._encode = encode
         self._known: dict[str, bytes] = {}
         (expected,) = encode([_TRIAL_TEXT])
-        self._by_words = self._encode_words(pa.array([_TRIAL_TEXT]))[0].tolist() == expected
+        ids, _ = self._encode_words(pa.array([_TRIAL_TEXT]))
+        self._by_words = by_words and ids.tolist() == expected
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id`` if given, and the texts' offsets."""
