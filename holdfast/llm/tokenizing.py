@@ -23,7 +23,7 @@ from holdfast.llm.batches import flat_bytes, offsets_of
 Encode = Callable[[list[str]], Iterable[list[int]]]
 
 # A worker remembers at most this many words, of at most this many characters each.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 LONGEST_REMEMBERED = 40
 
 _WORDS_PER_CALL = 256
@@ -31,7 +31,7 @@ _WORDS_PER_CALL = 256
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _STARTS_NO_SPACE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), _WIDE_SPACE_LEADS)
 # A tokenizer is used word by word only if that makes no difference to this text.
-_TRIAL_TEXT = "It's one of the  two.\n\nThree:\tfour 5 67 (été) ,\r\n   end   x \n"
+_TRIAL_TEXT = "It's one, of the  two.\n\nThree:\tfour 5 67 (été) ,\r\n   end   x \n"
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> bytes:
@@ -110,7 +110,7 @@ def library_encoder(definition: bytes) -> BatchEncoder:
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Byte positions that no token spans: the ends of texts and the edges of white space."""
+    """Byte positions that no token spans: the ends of texts and of most words."""
     is_cut = np.zeros(len(data) + 1, bool)
     before, after = data[:-1], data[1:]
     # The last blank of a run belongs to the word after it, if that is in the same text.
@@ -118,5 +118,7 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_cut[offsets[1:] - 1] = False
     is_space = (after == 0x20) | (after == 0x0A)
     is_cut[1 : len(data)] |= is_space & (before > 0x20) & (before < 0x7F)
+    is_stop = (after == ord(".")) | (after == ord(","))
+    is_cut[1 : len(data)] |= is_stop & (before >= ord("a")) & (before <= ord("z"))
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
