@@ -115,7 +115,8 @@ def _new_version(spark: SparkSession, args: Namespace) -> dict:
     if args.salt is None or args.version is None:
         raise ValueError("A new version needs its own --salt and --version")
     old, new = Ledger(spark, args.ledger), Ledger(spark, args.new_ledger)
-    warehouse, history, design = _warehouse(spark, args), old.read(), old.designs.in_force(args.month)
+    warehouse, history = _warehouse(spark, args), old.read()
+    design = old.designs.in_force(args.month)
     run, _ = start_version(warehouse, history, new, args.month, args.output, _config(args), design)
     return _describe(run)
 

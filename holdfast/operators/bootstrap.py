@@ -5,7 +5,8 @@ members, in proportion to their sizes, and then drawing inside each block. The b
 therefore be resampled in parallel, and every replicate still has exactly the group's size.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,7 @@ MIN_GROUP_SIZE = 30
 VALUES_PER_BLOCK = 20_000
 # With more members per distinct value than this, drawing counts beats drawing members.
 _COUNTS_FASTER_FROM = 10
+_BLOCKS_PER_HAND = 100
 _GROUP = ["campaign_id", "is_test"]
 _BLOCK = [*_GROUP, "block"]
 
@@ -81,11 +83,16 @@ def _effects(sums: DataFrame, *by: str) -> DataFrame:
 def _resample(blocked: DataFrame, replicates: int, seed: int) -> DataFrame:
     """Per block and replicate: the number of draws ``n`` and their ``outcome_sum``."""
 
-    def deal_draws(key: tuple, blocks: pd.DataFrame) -> pd.DataFrame:
-        blocks = blocks.sort_values("block")
+    def deal_draws(key: tuple[Any, ...], parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Dealt a hand of blocks at a time, with all later blocks standing in as one.
+        blocks, generator = pd.concat(parts).sort_values("block"), _generator(seed, key)
         sizes = blocks["members"].to_numpy()
-        draws = _generator(seed, key).multinomial(sizes.sum(), sizes / sizes.sum(), replicates)
-        return blocks[_BLOCK].assign(draws=list(draws.T))
+        left = np.full(replicates, sizes.sum())
+        for first in range(0, len(sizes), _BLOCKS_PER_HAND):
+            end = first + _BLOCKS_PER_HAND
+            shares = np.append(sizes[end:].sum(), sizes[first:end]) / sizes[first:].sum()
+            left, *draws = generator.multinomial(left, shares).T
+            yield blocks[first:end][_BLOCK].assign(draws=draws)
 
     def draw_in_block(key: tuple, values: pd.DataFrame, dealt: pd.DataFrame) -> pd.DataFrame:
         values, draws = values.sort_values("outcome"), dealt["draws"].iloc[0]

@@ -103,7 +103,8 @@ def with_assignment(rows: DataFrame, ledger: DataFrame, moment: str) -> DataFram
 def _with_period(rows: DataFrame, ledger: DataFrame, moment: str) -> DataFrame:
     periods = group_periods(ledger).withColumnRenamed("subs_id", "_assigned_id")
     same_id = F.col("subs_id") == F.col("_assigned_id")
-    return rows.join(periods, same_id & in_period(moment), "left").drop("_assigned_id", "valid_until")
+    joined = rows.join(periods, same_id & in_period(moment), "left")
+    return joined.drop("_assigned_id", "valid_until")
 
 
 def subscriber_months(mart: DataFrame, figures: Mapping[str, Column]) -> DataFrame:

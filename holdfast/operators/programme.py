@@ -32,8 +32,9 @@ def treatment_history(
         .groupBy(F.add_months(F.trunc("sent_at", "month"), -1).alias("dt"), "subs_id")
         .agg(F.count("*").alias("contacts"), F.count_distinct("campaign_id").alias("campaigns"))
     )
-    parts = [eligible.withColumn("eligible", F.lit(True)), subscriber_months(mart, figures), messages]
-    months = side_by_side(*parts, by=["dt", "subs_id"]).fillna(0, ["revenue", "contacts", "campaigns"])
+    listed = eligible.withColumn("eligible", F.lit(True))
+    months = side_by_side(listed, subscriber_months(mart, figures), messages, by=["dt", "subs_id"])
+    months = months.fillna(0, ["revenue", "contacts", "campaigns"])
 
     so_far = F.sum("contacts").over(Window.partitionBy("subs_id").orderBy("dt"))
     is_known = F.add_months("dt", 1).isin(distinct_dates(mart, "dt"))
@@ -58,7 +59,7 @@ def global_effect(ledger: DataFrame, mart: DataFrame, metric: str = OUTCOME_METR
     Groups are compared within each cohort, and the cohorts weighted by their test members.
     """
     order = ["assignment_dt", "created_at", "experiment_group"]
-    members = first_row(ledger.select("subs_id", *order), ["subs_id"], order).where(in_either_group())
+    members = first_row(ledger.select("subs_id", *order), ["subs_id"], order)
     monthly = subscriber_months(mart, {"value": F.min(finite(metric))}).dropna(subset="value")
     series = monthly.groupBy("subs_id").agg(F.collect_list(F.struct("dt", "value")).alias("series"))
 
@@ -67,9 +68,13 @@ def global_effect(ledger: DataFrame, mart: DataFrame, metric: str = OUTCOME_METR
         summed = F.aggregate(F.sort_array(counted), F.lit(0.0), lambda s, entry: s + entry.value)
         return F.coalesce(summed, F.lit(0.0))
 
-    outcomes = {"": sum_after(F.date_sub("dt", 1)), "cumulative_": sum_after(F.col("assignment_dt"))}
+    outcomes = {
+        "": sum_after(F.date_sub("dt", 1)),
+        "cumulative_": sum_after(F.col("assignment_dt")),
+    }
     member_months = (
-        members.join(series, "subs_id", "left")
+        members.where(in_either_group())
+        .join(series, "subs_id", "left")
         .withColumn("dt", F.explode(literal(distinct_dates(mart, "dt"), "array<date>")))
         .where("assignment_dt < dt")
         .withColumns({f"{kind}value": value for kind, value in outcomes.items()})

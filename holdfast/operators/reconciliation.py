@@ -1,4 +1,4 @@
-"""Compare the sources of the monthly run with each other, and repeated mart rows among themselves."""
+"""Compare the monthly run's sources with each other, and repeated mart rows among themselves."""
 
 from __future__ import annotations
 

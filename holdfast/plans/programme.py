@@ -1,4 +1,4 @@
-"""The stored tables about the programme as a whole: the regular report and the treatment history."""
+"""Stored tables about the whole programme: the regular report and the treatment history."""
 
 from __future__ import annotations
 
@@ -84,12 +84,14 @@ def save_treatment_history(
 ) -> Saved:
     """Store the treatment history by month. Given a ``month``, rebuild only that one."""
     months = [parse_month(month)] if month else None
-    inputs = [warehouse[name] for name in ("monthly_mart", "assignment_ledger", "campaign_contacts")]
-    rows = stage(treatment_history(eligible_in(warehouse, months, config), *inputs))
+    eligible, mart = eligible_in(warehouse, months, config), warehouse["monthly_mart"]
+    ledger, contacts = warehouse["assignment_ledger"], warehouse["campaign_contacts"]
+    rows = stage(treatment_history(eligible, mart, ledger, contacts))
     path = f"{output_dir}/treatment_history"
     table = PartitionedTable(warehouse.spark, path, TREATMENT_HISTORY, ["dt"])
     table.replace(rows)
-    for emptied in {*(months or distinct_dates(table.read(), "dt"))} - {*distinct_dates(rows, "dt")}:
+    rebuilt = months or distinct_dates(table.read(), "dt")
+    for emptied in set(rebuilt) - set(distinct_dates(rows, "dt")):
         table.retire(f"dt={emptied}")
     return Saved(table.read(), {"history": path})
 

@@ -1,6 +1,6 @@
 """Ready-made questions over the warehouse tables.
 
-Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. In place of a folder,
+Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. Instead of a folder,
 ``data_dir`` may be ``catalog:<database>`` or any ``Warehouse``. No query changes its input: a job
 that writes runs in a sandbox inside the shared checkpoint folder, on its own copy of the ledger.
 To run a job for real, use ``holdfast.plans`` or the command line.

@@ -155,7 +155,8 @@ GROUP BY campaign_id
 
 TREATMENT_HISTORY_JOB = f"""
 WITH months AS {_MONTHS}, base AS (
-    SELECT *, (dt + INTERVAL 1 MONTH)::DATE AS later_dt FROM months SEMI JOIN {ELIGIBLE} USING (dt, subs_id)
+    SELECT *, (dt + INTERVAL 1 MONTH)::DATE AS later_dt
+    FROM months SEMI JOIN {ELIGIBLE} USING (dt, subs_id)
 ), sent AS (
     SELECT
         dt, subs_id,
@@ -183,7 +184,8 @@ LEFT JOIN months later ON later.subs_id = b.subs_id AND later.dt = later_dt
 
 _COHORT_FIGURES = """
     avg({0}) FILTER (is_test) - avg({0}) FILTER (NOT is_test) AS {0}_gap,
-    var_samp({0}) FILTER (is_test) / n_test + var_samp({0}) FILTER (NOT is_test) / n_control AS {0}_var
+    var_samp({0}) FILTER (is_test) / n_test
+        + var_samp({0}) FILTER (NOT is_test) / n_control AS {0}_var
 """
 
 GLOBAL_HOLDOUT_EFFECT = f"""
@@ -206,7 +208,8 @@ WITH months AS {_MONTHS}, firsts AS (
     FROM outcomes GROUP BY dt, assignment_dt HAVING n_control >= 2 AND n_test >= 2
 )
 SELECT
-    dt, count(*) AS cohort_count, sum(n_control)::BIGINT AS control_n, sum(n_test)::BIGINT AS test_n,
+    dt, count(*) AS cohort_count,
+    sum(n_control)::BIGINT AS control_n, sum(n_test)::BIGINT AS test_n,
     sum(w * monthly_gap) AS effect, sqrt(sum(w * w * monthly_var)) AS std_error,
     sum(w * summed_gap) AS cumulative_effect, sqrt(sum(w * w * summed_var)) AS cumulative_std_error,
     test_n * effect AS incremental_revenue

@@ -86,7 +86,8 @@ SELECT
     note AS short_description,
     split_role AS current_recommended_role,
     {_SUGGESTED_DECISION} AS suggested_business_decision,
-    '' AS business_priority, '' AS business_decision, '' AS campaign_examples, '' AS business_comment,
+    '' AS business_priority, '' AS business_decision,
+    '' AS campaign_examples, '' AS business_comment,
     feature IS NOT NULL AS exists_in_slice,
     missing_pct,
     unique_values,

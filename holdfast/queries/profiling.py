@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast.config import BALANCE_METRICS, CANDIDATE_STRATA, STORED_STRATA
 from holdfast.operators import measures, passport, profile, risks, sketches, tails

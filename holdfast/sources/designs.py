@@ -70,7 +70,7 @@ class DesignRecord:
             if (design.salt, design.hash_algorithm) != (earlier.salt, earlier.hash_algorithm):
                 raise DesignError("A revision must keep the salt and hash; start a new ledger")
             if design.version <= earlier.version:
-                raise DesignError(f"Version {earlier.version} is already declared; use a higher one")
+                raise DesignError(f"Version {earlier.version} is already declared")
             if design.start < earlier.start:
                 raise DesignError(f"A revision cannot start before {earlier.start}")
         content = json.dumps(asdict(design), default=str)

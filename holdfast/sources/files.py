@@ -73,7 +73,9 @@ class OutputFolder:
             set_aside(self.spark, self.path, entry)
 
 
-def write_parquet(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> str:
+def write_parquet(
+    frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+) -> str:
     """Save a table as Snappy Parquet."""
     return _write(frame, folder, name, "parquet", compression="snappy", partitionBy=[*partition_by])
 

@@ -89,7 +89,7 @@ class Ledger:
         return self._table.read()
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Every row as it is stored. Rows that are later replaced or withdrawn are not retracted."""
+        """Every row as it is stored. Those later replaced or withdrawn are not retracted."""
         stored = self.read()
         date_last = stored.drop("assignment_dt").schema.add("assignment_dt", "date")
         rows = files.stream_parquet(self.spark, self.path, date_last, files_per_batch)

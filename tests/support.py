@@ -93,7 +93,7 @@ def stopping_after(moves):
 
 
 def count_moves(action):
-    """Run ``action`` and return the number of points at which :func:`stopping_after` can stop it."""
+    """Run ``action`` and count the points at which :func:`stopping_after` can stop it."""
     with patch.object(files, "move", wraps=files.move) as move:
         action()
     return move.call_count

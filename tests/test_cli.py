@@ -62,13 +62,15 @@ def test_a_loaded_ledger_serves_the_other_commands(holdfast, tmp_path):
 
 def test_a_catalog_serves_queries_and_reports_but_not_streams(holdfast, spark, data_root, tmp_path):
     spark.sql(f"CREATE DATABASE carrier LOCATION '{tmp_path}/carrier'")
-    catalog, where = CatalogWarehouse(spark, "carrier"), ["--warehouse=catalog:carrier", "--ledger="]
+    catalog = CatalogWarehouse(spark, "carrier")
+    where = ["--warehouse=catalog:carrier", "--ledger="]
     code, message = holdfast("report", "--database=carrier", *where)
     assert code == 2 and "monthly_mart" in message
     for name in REPORT_INPUTS:
         catalog.register(name, f"{data_root}/sf0.001/{name}.parquet")
 
-    assert pq.read_table(holdfast("query", "ledger_batch_summary", *where)[1]["result"]).num_rows == 6
+    _, saved = holdfast("query", "ledger_batch_summary", *where)
+    assert pq.read_table(saved["result"]).num_rows == 6
     code, message = holdfast("stream-assignments", *where)
     assert code == 2 and "folder of files" in message
     for folder in ("first", "second"):

@@ -118,8 +118,8 @@ def test_a_write_stopped_at_any_point_hides_and_loses_nothing(spark, ledger, tmp
 
         write(Ledger(spark, path), batch)
         assert entries(Ledger(spark, path)) == after
-        archived = [pq.read_table(old)["subs_id"] for old in path.glob("_replaced/*/assignment_dt=*")]
-        assert ([2, 2] in [ids.to_pylist() for ids in archived]) == (kind == "replace")
+        archived = map(pq.read_table, path.glob("_replaced/*/assignment_dt=*"))
+        assert ([2, 2] in [old["subs_id"].to_pylist() for old in archived]) == (kind == "replace")
 
 
 def test_a_reader_that_listed_the_files_before_a_swap_fails(spark, ledger):

@@ -132,6 +132,6 @@ def test_a_rare_but_telling_level_changes_the_churn_score(spark):
     plans = {n: f"common {n % 8}" if n < 800 else "rare" for n in range(840)}
     january = [(JANUARY, n, 1, plan) for n, plan in plans.items() if n < 830]
     february = [(FEBRUARY, n, 1, plan) for n, plan in plans.items() if 80 <= n < 800 or n >= 830]
-    mart = frame_of(spark, "dt date, subs_id bigint, active_ind int, plan string", january + february)
-    scores = {row.subs_id: row.churn_score for row in churn_scores(mart, FEBRUARY, [], ["plan"]).collect()}
+    mart = frame_of(spark, "dt date, subs_id long, active_ind int, plan string", january + february)
+    scores = dict(churn_scores(mart, FEBRUARY, [], ["plan"]).drop("dt").collect())
     assert scores[100] < 0.15 and scores[835] > 0.8

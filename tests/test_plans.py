@@ -95,7 +95,7 @@ def test_all_month_eligibility_pushes_the_month_ends_into_the_scan(query_plan):
 @pytest.mark.parametrize(
     "query", [campaigns.campaign_control_slice, campaigns.adjusted_campaign_effect]
 )
-def test_no_shuffle_carries_a_row_per_campaign_and_subscriber(large_spark, data_root, plan_of, query):
+def test_campaign_members_are_never_shuffled(large_spark, data_root, plan_of, query):
     plan = plan_of(query(large_spark, str(data_root / "sf0.001")))
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
     by_campaign = [columns for columns in shuffled if "campaign_id" in columns]

@@ -148,7 +148,8 @@ def test_holdout_cycle_job(tables):
         "FROM campaign_audiences WHERE subs_id IS NOT NULL GROUP BY ALL"
     )
     for pair in pairs:
-        known = [r for r in by_id[pair["subs_id"]] if r["assignment_dt"] <= pair["queued_at"].date()]
+        day = pair["queued_at"].date()
+        known = [row for row in by_id[pair["subs_id"]] if row["assignment_dt"] <= day]
         latest = max(known, key=lambda row: row["assignment_dt"], default={})
         pair |= {name: latest.get(name) for name in ("experiment_group", "assignment_dt")}
         pair["assigned_in_cycle"] = bool(latest) and "created_at" not in latest
@@ -169,6 +170,7 @@ def test_programme_report_job(tables):
     for dt, rows in grouped(tables.sql(brute_force.SUBSCRIBER_MONTHS), "dt").items():
         base, own = brute_force.verdict(rows), grouped(per_campaign, "baseline_dt")[dt]
         gains = [row["gain"] for row in own if row["gain"] is not None]
+        by_batch = {None: "no_batch", False: "split_faulty"}.get(batches.get(dt))
         by_base = "balanced" if base["ok"] else "base_drifted"
         expected.append(
             {
@@ -176,7 +178,7 @@ def test_programme_report_job(tables):
                 "batch_rows": len(stored[dt]),
                 "batch_ok": batches.get(dt),
                 **only([base], "control_share", "srm_failed", "ks_significant")[0],
-                "diagnosis": {None: "no_batch", False: "split_faulty"}.get(batches.get(dt), by_base),
+                "diagnosis": by_batch or by_base,
                 "campaign_count": len(own),
                 "leaked_contacts": sum(row["leaked"] for row in own),
                 "measured_campaigns": len(gains),

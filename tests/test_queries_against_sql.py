@@ -31,7 +31,7 @@ def test_feature_passport_job(tables):
 
 def test_field_selection_template(tables):
     form = tables.run(design.field_selection_template)
-    wordings = {(row["suggested_business_decision"], row.pop("selection_instruction")) for row in form}
+    wordings = {(r["suggested_business_decision"], r.pop("selection_instruction")) for r in form}
     assert len(wordings) == len(dict(wordings)) and all(dict(wordings).values())
     assert_same_rows(form, tables.sql(design_sql.SELECTION_FORM_FIELDS))
 

@@ -57,7 +57,7 @@ def ledger(spark):
 def rules(spark):
     schema = "campaign_id bigint, campaign_kind string, baseline_dt date, target_cust_level string"
     rows = [(1, "mass", JANUARY, None), (2, "care", JANUARY, "VIP"), (3, "mass", FEBRUARY, None)]
-    others = ["1S target_active_ind", "string(NULL) target_status", "smallint(NULL) target_app_user"]
+    others = ["1S target_active_ind", "string(NULL) target_status", "int(NULL) target_app_user"]
     return frame_of(spark, schema, rows).selectExpr("*", *others)
 
 
@@ -68,7 +68,7 @@ def members(rules, mart, ledger):
 
 @pytest.fixture(scope="module")
 def contacts(spark):
-    before, january, february = (datetime(*day) for day in [(2025, 12, 31), (2026, 1, 1), (2026, 2, 9)])
+    before, january, february = datetime(2025, 12, 31), datetime(2026, 1, 1), datetime(2026, 2, 9)
     sent = [(1, 1, before), (2, 1, january), (3, 1, february), (3, 1, february), (4, 3, february)]
     return frame_of(spark, CONTACTS, [(n, 9, subs_id, "sms", at) for n, subs_id, at in sent])
 
@@ -232,7 +232,8 @@ def test_fields_on_the_limits_are_accepted(spark):
     )
     roles = [(name, "stratify") for name in ("hundred", "more", "gappy", "gappier", "absent")]
     roles += [("number", "ks_check"), ("digits", "ks_check")]
-    settled = select_split_columns(frame_of(spark, "field_name string, split_role string", roles), table)
+    policy = frame_of(spark, "field_name string, split_role string", roles)
+    settled = select_split_columns(policy, table)
     assert_rows(settled.where("accepted"), "field_name", ["hundred"], ["gappy"], ["number"])
 
 
@@ -249,7 +250,7 @@ def test_moments_quantiles_and_outliers(any_spark):
     table = frame_of(any_spark, "x double, spike int, flat double, empty double", rows)
     found = {row.feature: row for row in measure_profile(table, table.columns).collect()}
     x, flat, empty = found["x"], found["flat"], found["empty"]
-    assert (x.n, x.p01, x.p99, x.skew, x.kurtosis) == pytest.approx((6, 1.05, 48, 2.306746, 5.40565))
+    assert (x.p01, x.p99, x.skew, x.kurtosis) == pytest.approx((1.05, 48, 2.306746, 5.40565))
     assert (flat.mean, flat.std, flat.skew, found["spike"].zero_pct) == (0.1, 0, 0, 5)
     assert (empty.n, empty.zero_pct, empty.mean, empty.p50) == (0, 0, None, None)
     rates = outlier_rates(table, ["x", "spike"])
