@@ -10,16 +10,16 @@ trees that can hold a partner for it, and lose no link on the way:
 3. Sets that share prefix shingles move into blocks of bounded size, one tree each, and are joined
    there. A group too large for one block is split, and its most typical set visits every part.
 4. Where a prefix shingle still connects different groups in different blocks, the sets of the
-   lesser group visit the other's tree. The bulk of a huge group thus never travels.
-5. Connected components merge the groups. No step lists all the pairs within one.
+   lesser group visit the other's tree. The bulk of a huge group thus never travels, and a tree
+   with many visitors is copied to several tasks.
+5. Connected components merge the groups, without ever listing the pairs within one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import chain, groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -28,28 +28,19 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import (
-    Batches,
-    as_lists,
-    flat_values,
-    map_batches,
-    offsets_of,
-    text_slices,
-)
+from holdfast.llm.batches import Batches, as_lists, map_batches, offsets_of, text_slices
+from holdfast.llm.block_join import SET_WEIGHT, join_blocks, label_groups, link_groups, list_links
 from holdfast.llm.components import component_roots
 from holdfast.llm.frames import Corpus, document_key, settle, texts, with_group_totals
-from holdfast.llm.prefix_tree import OrderedSet, PrefixTree, is_enough
+from holdfast.llm.prefix_tree import is_enough
 from holdfast.llm.shingles import HASH_BITS, shingle_sets
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BLOCK_WEIGHT = 2**18
 
-# A set weighs this much on top of its shingles, which bounds the number of sets in a block.
-_SET_WEIGHT = 64
 # The counted slice of hashes, relative to the share of a set that a partner may lack.
 _SCREEN_MARGIN = Fraction(3, 2)
-_OUTPUT_ROWS = 10_000
 
 
 def find_near_copies(
@@ -85,22 +76,77 @@ def drop_near_copies(
     return Corpus(docs).keep(members.where(F.col("key") == F.col("first")).select("key"))
 
 
-def _components(docs: DataFrame, words: int, similarity: float, block_weight: int) -> DataFrame:
-    """Each row's ``key`` and ``n_shingles``, and its component's ``first`` key and size."""
-    if words < 1 or not 0 < similarity <= 1:
-        raise ValueError("Shingles need at least one word, and the threshold must lie in (0, 1]")
-    threshold = Fraction(similarity).limit_denominator(10**6)
+class Links(NamedTuple):
+    """The join itself, between one representative (the smallest id) of each distinct set.
+
+    Attributes:
+        pairs: ``doc_id``, ``other_id`` and their ``similarity``, once for every link.
+        members: ``doc_id`` and ``representative_id``, for every input row.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def find_links(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    block_weight: int = BLOCK_WEIGHT,
+) -> Links:
+    """List the links behind :func:`find_near_copies`, which describes how odd rows are treated.
+
+    Copies are not expanded, but n different texts that all resemble each other do have n squared
+    links. Use the components when only the groups matter.
+    """
+    limit = _exact(threshold)
+    rows, nodes, sets = _prepare(docs, shingle_words, limit)
+    residents = _placements(sets, block_weight).where("NOT is_visitor")
+    alone = settle(residents.withColumn("weight", F.lit(1)))
+    stays = _stays(alone, _visits(sets, alone, limit))
+    links = settle(join_blocks(sets, stays, list_links, ["a", "b", "overlap"], limit, block_weight))
+    for end in ("a", "b"):
+        named = nodes.select("node", "key", "size").toDF(end, f"key_{end}", f"size_{end}")
+        links = links.join(named, end)
+    pairs = links.selectExpr(
+        "least(key_a, key_b).doc_id AS doc_id",
+        "greatest(key_a, key_b).doc_id AS other_id",
+        "overlap / (size_a + size_b - overlap) AS similarity",
+    )
+    classes = rows.join(nodes.selectExpr("digest", "key AS first"), "digest", "left")
+    representative = F.coalesce("first", "key")["doc_id"].alias("representative_id")
+    return Links(pairs, classes.select("key.doc_id", representative))
+
+
+def _exact(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _prepare(docs: DataFrame, words: int, threshold: Fraction) -> tuple[DataFrame, ...]:
+    """Each row's key and digest, the :func:`_distinct_sets` and the :func:`_ordered_sets`."""
+    if words < 1:
+        raise ValueError("A shingle needs at least one word")
     keyed = texts(docs).select(document_key().alias("key"), "text")
     key_type = keyed.schema["key"].dataType.simpleString()
-
     screened = min(1, _SCREEN_MARGIN * (1 - threshold))
     work = partial(_summarize, words=words, screen_below=int(screened * 2**HASH_BITS))
     schema = f"key {key_type}, digest binary, n_shingles long, screen array<long>"
     rows = settle(map_batches(keyed, work, schema))
     nodes = _distinct_sets(rows, threshold)
-    sets = _ordered_sets(keyed, nodes.where("may_link"), words, threshold)
-    groups = _join_within_blocks(sets, threshold, block_weight)
-    roots = component_roots(_join_across_blocks(sets, groups, threshold, block_weight))
+    return rows, nodes, _ordered_sets(keyed, nodes.where("may_link"), words, threshold)
+
+
+def _components(docs: DataFrame, words: int, threshold: float, block_weight: int) -> DataFrame:
+    """Each row's ``key`` and ``n_shingles``, and its component's ``first`` key and size."""
+    limit = _exact(threshold)
+    rows, nodes, sets = _prepare(docs, words, limit)
+    join = partial(join_blocks, sets, threshold=limit, party_weight=block_weight)
+    placements = _placements(sets, block_weight)
+    groups = settle(join(placements, label_groups, ["node", "block", "label", "weight"]))
+    stays = _shifts(groups, _visits(sets, groups, limit), block_weight)
+    roots = component_roots(join(stays, link_groups, ["a", "b"]))
 
     grouped = nodes.join(groups.select("node", "label"), "node", "left")
     labelled = grouped.withColumn("label", F.coalesce("label", "node"))
@@ -178,15 +224,15 @@ def _ordered_sets(keyed: DataFrame, nodes: DataFrame, words: int, threshold: Fra
     )
 
 
-def _join_within_blocks(sets: DataFrame, threshold: Fraction, block_weight: int) -> DataFrame:
-    """Each ``node`` with its ``block``, and the ``label`` and ``weight`` of its group there."""
+def _placements(sets: DataFrame, block_weight: int) -> DataFrame:
+    """Split each home into blocks: every node's own, and those that the home's anchor visits."""
     # The set with the fewest shingles of its own, and the least rare ones, links to most others.
     typicality = F.struct(F.col("n_tokens") / F.col("size"), F.col("prefix")[0], "node")
     homes = with_group_totals(
         sets.select("node", "home", "n_tokens", typicality.alias("typicality")),
         ["home"],
         "node",
-        weight=(F.sum, F.col("n_tokens") + _SET_WEIGHT),
+        weight=(F.sum, F.col("n_tokens") + SET_WEIGHT),
         anchor=(F.max, "typicality"),
     )
     parts = F.ceil(F.col("weight") / block_weight)
@@ -195,21 +241,16 @@ def _join_within_blocks(sets: DataFrame, threshold: Fraction, block_weight: int)
     # Part -1 stands for the set's own place; the anchor also gets a row for each part it visits.
     stops = F.explode(F.sequence(F.lit(-1), F.when(is_anchor, parts - 1).otherwise(-1)))
     is_visitor = F.col("part") >= 0
-    stays = homes.withColumn("part", stops).select(
+    return homes.withColumn("part", stops).select(
         F.xxhash64("home", F.when(is_visitor, F.col("part")).otherwise(own_part)).alias("block"),
         is_visitor.alias("is_visitor"),
         "node",
         F.col("node").alias("label"),
     )
-    label = partial(_label_groups, threshold=threshold)
-    columns = ["node", "block", "label", "weight"]
-    return settle(_per_block(sets, stays, label, columns, block_weight))
 
 
-def _join_across_blocks(
-    sets: DataFrame, groups: DataFrame, threshold: Fraction, block_weight: int
-) -> DataFrame:
-    """Links ``(a, b)`` between the labels of groups, enough to connect all that are linked."""
+def _visits(sets: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """The other blocks in which each node may have a partner whose group outranks its own."""
     postings = sets.join(groups, "node").select(
         "*",
         F.struct("weight", "label").alias("standing"),
@@ -234,102 +275,26 @@ def _join_across_blocks(
         & is_enough(F.least("reach", "host_reach"), F.col("size"), F.col("host_size"), threshold)
     )
     visits = contested.where("standing < top").join(settle(hosts), "token").where(worthwhile)
-    visits = settle(visits.selectExpr("host AS block", "node", "standing.label").distinct())
-
-    residents = groups.join(visits.select("block").distinct(), "block").select(*visits.columns)
-    stays = residents.withColumn("is_visitor", F.lit(False))
-    stays = stays.union(visits.withColumn("is_visitor", F.lit(True)))
-    link = partial(_link_groups, threshold=threshold)
-    return _per_block(sets, stays, link, ["a", "b"], block_weight)
-
-
-class _Stay(NamedTuple):
-    """A set's presence in a block."""
-
-    block: int
-    is_visitor: bool
-    label: int
-    content: OrderedSet
-
-
-BlockJoin = Callable[[list[_Stay], Iterator[list[_Stay]]], Iterator[tuple[int, ...]]]
+    return settle(visits.selectExpr("host AS block", "node", "size", "standing.label").distinct())
+
+
+def _shifts(groups: DataFrame, visits: DataFrame, block_weight: int) -> DataFrame:
+    """The stays of the visited blocks, each copied as often as keeps its visitors few."""
+    load = F.sum(F.col("size") + SET_WEIGHT)
+    copies = settle(visits.groupBy("block").agg(F.ceil(load / block_weight).alias("copies")))
+    every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+    one_copy = F.pmod(F.xxhash64("node", "block"), F.col("copies"))
+    residents, visitors = (
+        side.join(copies, "block").withColumn("copy", copy)
+        for side, copy in ((groups, every_copy), (visits, one_copy))
+    )
+    copied = {"block": F.xxhash64("block", "copy")}
+    return _stays(residents.withColumns(copied), visitors.withColumns(copied))
 
 
-def _per_block(
-    sets: DataFrame, stays: DataFrame, join: BlockJoin, columns: list[str], party_weight: int
-) -> DataFrame:
-    """Call ``join`` with each block's residents and its visitors, who come a party at a time."""
-
-    def rows(batches: Batches) -> Iterator[tuple[int, ...]]:
-        for _, present in groupby(_read_stays(batches), lambda stay: stay.block):
-            residents = []
-            while (stay := next(present, None)) and not stay.is_visitor:
-                residents.append(stay)
-            if residents:
-                visitors = chain([stay] if stay else [], present)
-                yield from join(residents, _parties(visitors, party_weight))
-
-    def work(batches: Batches) -> Iterator[pa.RecordBatch]:
-        found = rows(batches)
-        while some := list(islice(found, _OUTPUT_ROWS)):
-            yield pa.record_batch(list(np.array(some, np.int64).T), columns)
-
-    loaded = stays.join(sets, "node").select("block", "is_visitor", "label", "size", "tokens")
-    arranged = loaded.repartition("block").sortWithinPartitions("block", "is_visitor")
-    return map_batches(arranged, work, ", ".join(f"{name} long" for name in columns))
-
-
-def _read_stays(batches: Batches) -> Iterator[_Stay]:
-    for batch in batches:
-        tokens, offsets = flat_values(batch["tokens"])
-        fields = (batch[name].to_pylist() for name in ("block", "is_visitor", "label", "size"))
-        for *stay, size, own in zip(*fields, np.split(tokens, offsets[1:-1])):
-            yield _Stay(*stay, OrderedSet(own, size))
-
-
-def _parties(visitors: Iterator[_Stay], most_weight: int) -> Iterator[list[_Stay]]:
-    party, weight = [], 0
-    for visitor in visitors:
-        party.append(visitor)
-        weight += len(visitor.content.tokens) + _SET_WEIGHT
-        if weight >= most_weight:
-            yield party
-            party, weight = [], 0
-    if party:
-        yield party
-
-
-def _label_groups(
-    residents: list[_Stay], parties: Iterator[list[_Stay]], threshold: Fraction
-) -> Iterator[tuple[int, ...]]:
-    """Join a block with itself. The groups that link to a visiting anchor take its label."""
-    contents = [stay.content for stay in residents]
-    tree, labels = PrefixTree(contents, threshold), np.array([stay.label for stay in residents])
-    for own, similar in enumerate(tree.similar(contents)):
-        met = np.append(labels[similar], labels[own])
-        if met.min() < met.max():
-            labels[np.isin(labels, met, kind="sort")] = met.min()
-    weights = dict(zip(*np.unique(labels, return_counts=True)))
-    for party in parties:
-        for anchor, similar in zip(party, tree.similar([stay.content for stay in party])):
-            labels[np.isin(labels, labels[similar], kind="sort")] = anchor.label
-            weights[anchor.label] = np.iinfo(np.int32).max
-    for stay, label in zip(residents, labels):
-        yield stay.label, stay.block, label, weights[label]
-
-
-def _link_groups(
-    residents: list[_Stay], parties: Iterator[list[_Stay]], threshold: Fraction
-) -> Iterator[tuple[int, ...]]:
-    """Link each visitor once to every group that it meets and that no earlier one has merged."""
-    tree = PrefixTree([stay.content for stay in residents], threshold)
-    labels = np.array([stay.label for stay in residents])
-    for party in parties:
-        for visitor, similar in zip(party, tree.similar([stay.content for stay in party])):
-            met = np.unique(labels[similar])
-            yield from ((visitor.label, label) for label in met)
-            if len(met) > 1:
-                labels[np.isin(labels, met, kind="sort")] = met[0]
+def _stays(residents: DataFrame, visitors: DataFrame) -> DataFrame:
+    staying = residents.select("block", "node", "label", F.lit(False).alias("is_visitor"))
+    return staying.union(visitors.select("block", "node", "label", F.lit(True)))
 
 
 def _summarize(batches: Batches, words: int, screen_below: int) -> Iterator[pa.RecordBatch]:

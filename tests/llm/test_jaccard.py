@@ -12,18 +12,20 @@ from hypothesis import strategies as st
 
 from holdfast.llm import queries
 from holdfast.llm.components import component_roots
-from holdfast.llm.jaccard import drop_near_copies, find_near_copies
+from holdfast.llm.jaccard import drop_near_copies, find_links, find_near_copies
 from holdfast.llm.prefix_tree import OrderedSet, PrefixTree
 from tests.llm.samples import ODD_ROWS, documents, in_order, nulls_last, prose, surviving
 from tests.support import frame_of
 
 
+def shingles(text, size):
+    words = (text or "").encode().lower().split()
+    starts = range(max(len(words) - size + 1, bool(words)))
+    return frozenset(b" ".join(words[i : i + size]) for i in starts)
+
+
 def all_pairs(rows, size, threshold):
-    sets = []
-    for _, text in rows:
-        words = (text or "").encode().lower().split()
-        starts = range(max(len(words) - size + 1, bool(words)))
-        sets.append({b" ".join(words[i : i + size]) for i in starts})
+    sets = [shingles(text, size) for _, text in rows]
     share, whole = threshold.as_integer_ratio()
     group = list(range(len(rows)))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
@@ -61,6 +63,19 @@ def test_components_match_all_pairs(spark, size, threshold, block_weight):
     assert in_order(found.collect()) == all_pairs(rows, size, Fraction(threshold))
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    rows = sorted(edited_families())
+    first = {shingles(text, 5): doc_id for doc_id, text in reversed(rows)}
+    expected = [
+        (*sorted((first[a], first[b])), len(a & b) / len(a | b))
+        for a, b in combinations(first, 2)
+        if 5 * len(a & b) >= 4 * len(a | b)
+    ]
+    pairs, members = find_links(documents(spark, [*rows, (900, None)]), block_weight=2_000)
+    assert len(expected) > 500 and in_order(pairs.collect()) == in_order(expected)
+    assert dict(members.collect()) == {900: 900} | {i: first[shingles(t, 5)] for i, t in rows}
+
+
 def test_a_link_exactly_at_the_threshold_counts_and_one_row_stays(spark):
     words = [f"w{n}" for n in range(24)]
     whole, just_enough, too_little = (" ".join(words[cut]) for cut in np.s_[:, :20, 5:])
