@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from holdfast.sources.files import hadoop_path
 from holdfast.sources.staging import application_folder
@@ -28,13 +29,21 @@ _supplied_applications: set[str] = set()
 _supplying = threading.Lock()
 
 
-def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    frame: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
     """``mapInArrow`` for functions of this package, which executors need not have installed."""
-    supply_package(frame.sparkSession)
-    return frame.mapInArrow(work, schema)
 
+    def run(batches: Batches) -> Batches:
+        yield from work(batches)
+        # The worker now idles beside stages that need the memory themselves.
+        pa.default_memory_pool().release_unused()
 
-def supply_package(spark: SparkSession) -> None:
+    _supply_package(frame.sparkSession)
+    return frame.mapInArrow(run, schema)
+
+
+def _supply_package(spark: SparkSession) -> None:
     """Hand the package's sources to present and future executors, once per application."""
     context = spark.sparkContext
     with _supplying:
@@ -60,7 +69,8 @@ def _shared_archive(spark: SparkSession) -> str:
 def text_slices(batches: Batches, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, into slices with about ``limit`` bytes in ``text``."""
     for batch in batches:
-        for first, end in runs_up_to(pc.binary_length(batch["text"]).to_numpy(), limit):
+        sizes = pc.binary_length(batch["text"].cast(pa.large_string())).fill_null(0)
+        for first, end in runs_up_to(sizes.to_numpy(), limit):
             yield batch.slice(first, end - first)
 
 

@@ -11,21 +11,21 @@ import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from holdfast.llm.batches import flat_bytes, offsets_of
 
 Encode = Callable[[list[str]], Iterable[list[int]]]
 
-# A worker remembers at most this many words, of at most this many characters each.
-REMEMBERED_WORDS = 800_000
-LONGEST_REMEMBERED = 40
+# How much memory a worker spends on the words that it has seen and their ids.
+REMEMBERED_BYTES = 32 * 1024 * 1024
 
+_ENTRIES = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
 _WORDS_PER_CALL = 256
 # The first UTF-8 bytes of all white space outside ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -47,7 +47,7 @@ class BatchEncoder:
 
     def __init__(self, encode: Encode, by_words: bool = True) -> None:
         self._encode = encode
-        self._known: dict[str, bytes] = {}
+        self._known: list[pa.RecordBatch] = []
         (expected,) = encode([_TRIAL_TEXT])
         ids, _ = self._encode_words(pa.array([_TRIAL_TEXT]))
         self._by_words = by_words and ids.tolist() == expected
@@ -69,23 +69,34 @@ class BatchEncoder:
         words = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         ).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = pa.array(self._packed_ids(distinct), pa.large_binary())
-        ids, word_offsets = flat_bytes(packed.take(words.indices))
+        ids, word_offsets = flat_bytes(self._packed_ids(words.dictionary).take(words.indices))
         return ids.view(np.int32), word_offsets[np.searchsorted(cuts, offsets)] // 4
 
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_WORDS:
-            # Common words turn up early, so the oldest entries are the ones to keep.
-            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS * 2 // 3))
-        packed = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        unseen = [words[index] for index in missing]
-        for index, word, ids in zip(missing, unseen, self._encode(unseen)):
-            packed[index] = array("i", ids).tobytes()
-            if len(word) <= LONGEST_REMEMBERED:
-                self._known[word] = packed[index]
-        return packed
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as bytes."""
+        known = pa.Table.from_batches(self._known, _ENTRIES)
+        places = pc.index_in(known["word"], words)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+
+        unseen = words.take(missing)
+        encoded = self._encode(unseen.to_numpy(zero_copy_only=False).tolist())
+        entries = {"word": unseen, "ids": [array("i", ids).tobytes() for ids in encoded]}
+        new = pa.record_batch(entries, schema=_ENTRIES)
+        self._remember(new)
+        packed = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, new["ids"]])
+        return packed.take(np.argsort(np.concatenate((found, missing))))
+
+    def _remember(self, new: pa.RecordBatch) -> None:
+        """Common words turn up early, so it is the latest entries that make room."""
+        sizes = [entries.nbytes for entries in self._known]
+        if not 0 < new.nbytes <= REMEMBERED_BYTES // 4:
+            return
+        while sum(sizes) + new.nbytes > REMEMBERED_BYTES:
+            del self._known[-1], sizes[-1]
+        if sizes and sizes[-1] < REMEMBERED_BYTES // 64:
+            new = pa.concat_batches([self._known.pop(), new])
+        self._known.append(new)
 
 
 @lru_cache(maxsize=1)

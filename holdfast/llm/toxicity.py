@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import SLICE_BYTES, as_lists, supply_package, text_slices
-from holdfast.llm.frames import Corpus, settle, texts, whole_text
+from holdfast.llm.batches import (
+    SLICE_BYTES,
+    Batches,
+    as_lists,
+    map_batches,
+    runs_up_to,
+    text_slices,
+)
+from holdfast.llm.frames import Corpus, settle, texts
 from holdfast.llm.toxicity_model import Sentences, ToxicityModel, train
 
 THRESHOLD = 0.7
 MAX_DOCUMENTS_PER_CLASS = 4_000
 MAX_BYTES_PER_CLASS = 16 * 1024 * 1024
 
-_ASSESSMENT = "score double, offending array<struct<start: long, end: long, score: double>>"
+_SPANS = "array<struct<start: long, end: long, score: double>>"
 
 
 def fit_toxicity_model(
@@ -44,13 +53,12 @@ def fit_toxicity_model(
     distinct = drawn.where(F.octet_length("text") <= max_bytes).groupBy("text", "toxic")
     so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("ticket"))
     sample = distinct.agg(F.min("ticket").alias("ticket")).withColumn("bytes", so_far)
-    sample = sample.where(F.col("bytes") <= max_bytes).toArrow().sort_by("ticket")
+    sample = sorted(sample.where(F.col("bytes") <= max_bytes).collect(), key=lambda r: r.ticket)
 
-    slices = [
-        (part["text"].to_pylist(), part["toxic"].to_numpy(zero_copy_only=False))
-        for part in text_slices(sample.to_batches(), SLICE_BYTES // 2)
-    ]
-    n_toxic = sum(int(flags.sum()) for _, flags in slices)
+    lengths = np.array([len(row.text) for row in sample])
+    parts = [sample[first:end] for first, end in runs_up_to(lengths, SLICE_BYTES // 4)]
+    slices = [([row.text for row in part], np.array([row.toxic for row in part])) for part in parts]
+    n_toxic = sum(row.toxic for row in sample)
     if not 0 < n_toxic < len(sample):
         return train([])
     clean_weight = (labelled[False] / (len(sample) - n_toxic)) / (labelled[True] / n_toxic)
@@ -68,37 +76,43 @@ def score_toxicity(
     ``offending``: the ``start``, ``end`` (code points from 0, end excluded) and ``score`` of each
     sentence that is more likely toxic than not. A predicted text always names its worst sentence.
     """
-    supply_package(docs.sparkSession)
-    assessed = texts(docs).select("doc_id", _assessment(model, threshold).alias("found"))
-    predicted = (F.col("found.score") >= threshold).cast("int").alias("predicted")
-    return assessed.select("doc_id", "found.score", predicted, "found.offending")
+
+    def assess(batches: Batches) -> Batches:
+        for batch, sentences in _with_sentences(batches):
+            scores, by_sentence = model.probabilities(sentences)
+            spans = _offending(sentences, by_sentence, scores >= threshold)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "offending": spans})
+
+    assessed = map_batches(texts(docs), assess, f"doc_id long, score double, offending {_SPANS}")
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return assessed.select("doc_id", "score", predicted, "offending")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, with all their columns."""
-    supply_package(docs.sparkSession)
-    corpus = Corpus(docs)
-    return corpus.restore(corpus.rows.where(_assessment(model, threshold)["score"] < threshold))
 
+    def harmless(batches: Batches) -> Batches:
+        for batch, sentences in _with_sentences(batches):
+            scores, _ = model.probabilities(sentences)
+            yield batch.filter(scores < threshold)
+
+    corpus = Corpus(docs)
+    return corpus.restore(map_batches(corpus.rows, harmless, corpus.rows.schema))
 
-def _assessment(model: ToxicityModel, threshold: float) -> Column:
-    def assess(batch: pa.Array) -> pa.Array:
-        slices = text_slices([pa.record_batch({"text": batch})], SLICE_BYTES // 4)
-        return pa.concat_arrays([_assess(s["text"].to_pylist(), model, threshold) for s in slices])
 
-    return F.arrow_udf(assess, _ASSESSMENT)(whole_text())
+def _with_sentences(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Sentences]]:
+    for batch in text_slices(batches, SLICE_BYTES // 4):
+        yield batch, Sentences([text or "" for text in batch["text"].to_pylist()])
 
 
-def _assess(some_texts: list[str], model: ToxicityModel, threshold: float) -> pa.Array:
-    sentences = Sentences(some_texts)
-    scores, by_sentence = model.probabilities(sentences)
-    worst = np.zeros(len(scores))
-    np.maximum.at(worst, sentences.text, by_sentence)
-    named_from = np.where(scores >= threshold, worst.clip(max=0.5), 0.5)
-    named = np.flatnonzero(by_sentence >= named_from[sentences.text])
-    fields = [values[named] for values in (*sentences.spans(), by_sentence)]
-    offending = as_lists(
+def _offending(sentences: Sentences, scores: np.ndarray, is_toxic: np.ndarray) -> pa.Array:
+    """For each text, the span and score of the sentences to name."""
+    worst = np.zeros(sentences.n_texts)
+    np.maximum.at(worst, sentences.text, scores)
+    named_from = np.where(is_toxic, worst.clip(max=0.5), 0.5)
+    named = np.flatnonzero(scores >= named_from[sentences.text])
+    fields = [values[named] for values in (*sentences.spans(), scores)]
+    return as_lists(
         pa.StructArray.from_arrays(fields, ["start", "end", "score"]),
-        np.searchsorted(sentences.text[named], np.arange(len(scores) + 1)),
+        np.searchsorted(sentences.text[named], np.arange(sentences.n_texts + 1)),
     )
-    return pa.StructArray.from_arrays([scores, offending], ["score", "offending"])

@@ -167,12 +167,7 @@ def _telling_features(slices: Slices) -> tuple[np.ndarray, np.ndarray]:
 
     Distinct sentences are counted, so that copies of a text or a line add no evidence.
     """
-    toxic = list(_distinct_sentences(slices, toxic=True))
-    n_toxic, n_clean = sum(count for count, _ in toxic), 0
-    seen = np.sort(np.concatenate([np.zeros(0, np.uint64), *(hashes for _, hashes in toxic)]))
-    firsts = run_starts(seen)
-    in_toxic = np.diff(firsts, append=len(seen))
-    features, in_toxic = seen[firsts[in_toxic > 2]], in_toxic[in_toxic > 2]
+    (n_toxic, features, in_toxic), n_clean = _recurring_in_toxic(slices), 0
     in_clean = np.zeros(len(features), np.int64)
     for count, hashes in _distinct_sentences(slices, toxic=False):
         n_clean += count
@@ -187,6 +182,19 @@ def _telling_features(slices: Slices) -> tuple[np.ndarray, np.ndarray]:
     return features[chosen], evidence[chosen]
 
 
+def _recurring_in_toxic(slices: Slices) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of toxic texts' sentences, the features in three or more, and in how many each."""
+    sentences, seen = 0, bytearray()
+    for count, hashes in _distinct_sentences(slices, toxic=True):
+        sentences += count
+        seen += hashes.data
+    ordered = np.frombuffer(seen, np.uint64)
+    ordered.sort()
+    surplus = ordered[2:][ordered[2:] == ordered[:-2]]
+    firsts = run_starts(surplus)
+    return sentences, surplus[firsts], np.diff(firsts, append=len(surplus)) + 2
+
+
 def _distinct_sentences(slices: Slices, toxic: bool) -> Iterator[tuple[int, np.ndarray]]:
     """Per slice, the number of new sentences with this label, and their features, once each."""
     known = np.zeros(0, np.uint64)
