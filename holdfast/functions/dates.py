@@ -5,7 +5,7 @@ from __future__ import annotations
 import calendar
 import re
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,12 @@ def month_end(month: date) -> date:
     return month.replace(day=calendar.monthrange(month.year, month.month)[1])
 
 
+def month_after(day: date) -> date:
+    """The same day of the next month, or its last if that month is too short."""
+    last = month_end(month_end(day.replace(day=1)) + timedelta(days=1))
+    return last.replace(day=min(day.day, last.day))
+
+
 def newest_first(moment: str | Column) -> Column:
     """An ascending sort key that puts later dates and times first."""
     return F.expr(_EPOCH) - column(moment).cast("timestamp_ntz")

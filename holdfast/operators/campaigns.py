@@ -6,7 +6,9 @@ after. Comparing it with the whole holdout would mistake the targeting for an ef
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import reduce
 from operator import and_
 
@@ -14,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.config import GROUPS
+from holdfast.functions.dates import month_after
 from holdfast.functions.labels import in_either_group, in_group
 from holdfast.functions.values import MISSING, WHOLE_BASE, finite, level, ratio
-from holdfast.operators.history import any_active, next_month, subscriber_months, with_group
+from holdfast.operators.history import with_group
 from holdfast.operators.lookup import Lookup
-from holdfast.operators.reshape import aggregate_by_value, distinct_dates
+from holdfast.operators.reshape import aggregate_by_value, distinct_dates, literal
 
 # Mart columns that a campaign can target, through its column of that name prefixed "target_".
 TARGET_COLUMNS = ("active_ind", "status", "cust_level", "app_user")
@@ -47,20 +50,7 @@ def campaign_members(
         F.col("baseline_dt").alias("dt"),
         *[f"target_{name}" for name in TARGET_COLUMNS],
     )
-    both_months = F.explode(F.array("dt", F.add_months("dt", 1))).alias("dt")
-    relevant = mart.where(F.col("dt").isin(distinct_dates(rules.select(both_months), "dt")))
-    figures = {
-        "baseline": F.coalesce(F.min(finite(metric)), F.lit(0.0)),
-        "active": any_active().cast("double"),
-        "profiles": F.collect_set(F.struct(*dict.fromkeys([*TARGET_COLUMNS, *segments]))),
-    }
-    is_known = F.add_months("dt", 1).isin(distinct_dates(relevant, "dt"))
-    subscribers = subscriber_months(relevant, figures).withColumns(
-        {
-            "outcome": F.when(is_known, next_month("baseline", 0.0)),
-            "active": F.when(is_known, next_month("active", 0.0)),
-        }
-    )
+    subscribers = _before_and_after(mart, distinct_dates(rules, "dt"), metric, segments)
     members = with_group(subscribers, ledger, "dt").where(in_either_group())
 
     def meets_rule(profile: Column) -> Column:
@@ -163,6 +153,38 @@ def adjusted_effects(members: DataFrame) -> DataFrame:
     )
 
 
+def _before_and_after(
+    mart: DataFrame, months: Sequence[date], metric: str, segments: Sequence[str]
+) -> DataFrame:
+    """Per baseline month and id: its distinct ``profiles``, and its figures then and a month on."""
+    later = {month: month_after(month) for month in months}
+    serves = defaultdict(list)
+    for month in months:
+        serves[month].append(month)
+        serves[later[month]].append(month)
+    rows = mart.where(F.col("dt").isin(list(serves)))
+    present = distinct_dates(rows, "dt")
+    is_known = F.col("dt").isin([month for month in months if later[month] in present])
+
+    entries = [{"key": day, "value": baselines} for day, baselines in serves.items()]
+    served = F.map_from_entries(literal(entries, "array<struct<key: date, value: array<date>>>"))
+    is_before, value = F.col("row_dt") == F.col("dt"), finite(metric)
+    profile = F.struct(*dict.fromkeys([*TARGET_COLUMNS, *segments]))
+    return (
+        rows.withColumnRenamed("dt", "row_dt")
+        .withColumn("dt", F.explode(served[F.col("row_dt")]))
+        .groupBy("dt", "subs_id")
+        .agg(
+            F.collect_set(F.when(is_before, profile)).alias("profiles"),
+            F.min(F.when(is_before, value)).alias("baseline"),
+            F.min(F.when(~is_before, value)).alias("outcome"),
+            F.max(F.when(~is_before & (F.col("active_ind") == 1), 1.0)).alias("active"),
+        )
+        .fillna(0.0, ["baseline", "outcome", "active"])
+        .withColumns({name: F.when(is_known, F.col(name)) for name in ("outcome", "active")})
+    )
+
+
 def _per_group(name: str) -> Mapping[str, Column]:
     return {group: F.when(in_group(group), F.col(name)) for group in GROUPS}
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.values import finite, magnitude_block, percent, ratio, total
 from holdfast.operators.lookup import Lookup
 from holdfast.operators.quantiles import exact_quantiles, holds_rank
-from holdfast.operators.reshape import column_groups, literal_table, melt, side_by_side, stack
+from holdfast.operators.reshape import literal_table, numbered_values, side_by_side, with_names
 from holdfast.sources.staging import stage, stage_counted
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -26,7 +26,7 @@ POWERS = (2, 3, 4)
 
 def long_values(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per cell of a stored table: ``by``, ``feature`` and its ``value``, if finite."""
-    return stack(melt(frame, by, {n: finite(n) for n in group}) for group in column_groups(columns))
+    return with_names(_numbered_cells(frame, columns, by), columns)
 
 
 def measure_profile(
@@ -104,8 +104,8 @@ def focused_counts(
     frame: DataFrame, columns: Sequence[str], by: Sequence[str], probabilities: Mapping[str, float]
 ) -> DataFrame:
     """Counts per ``value`` around the wanted ranks; elsewhere per block, under its lowest value."""
-    keys, value = [*by, "feature"], F.col("value")
-    values = long_values(frame, columns, by).withColumn("block", magnitude_block(value))
+    keys, value = [*by, "_position"], F.col("value")
+    values = _numbered_cells(frame, columns, by).withColumn("block", magnitude_block(value))
     blocks = values.dropna(subset="value").groupBy(*keys, "block")
     blocks = blocks.agg(
         F.count("*").alias("rows"),
@@ -131,11 +131,11 @@ def focused_counts(
     else:
         one_row_per_column = F.broadcast(outline)
         guided = values.join(one_row_per_column, keys, "left")
-    detail = F.when(F.array_contains("wanted", F.col("block")), value)
+    detail = F.when(F.array_contains("wanted", F.col("block")), value).otherwise(0.0)
     offset = (value - F.col("mean")) / F.col("unit")
     square = offset * offset
     powers = dict(zip(POWERS, (square, square * offset, square * square)))
-    return guided.groupBy(*keys, "block", detail.alias("detail")).agg(
+    counts = guided.groupBy(*keys, "block", detail.alias("detail")).agg(
         F.count("*").alias("rows"),
         F.count_if(value == 0).alias("zeros"),
         F.min(value).alias("value"),
@@ -143,3 +143,9 @@ def focused_counts(
         *[F.max(name).alias(name) for name in ("mean", "unit")],
         *[F.sum(power).alias(f"power_{k}") for k, power in powers.items()],
     )
+    return with_names(counts, columns)
+
+
+def _numbered_cells(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    cells = numbered_values(frame, {name: finite(name) for name in columns}, in_column_groups=True)
+    return cells.select(*by, "_position", F.col("_value").alias("value"))

@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdfast.session import in_one_task_if_tiny
+
 COLUMNS_PER_GROUP = 14
 MAX_COLUMN_GROUPS = 6
 
@@ -37,14 +39,27 @@ def aggregate_by_value(
     one row per task. Names are attached afterwards, which keeps the grouping key short. Set
     ``in_column_groups`` if the entries are many columns of a stored table.
     """
+    cells = numbered_values(frame, values, in_column_groups)
+    grouped = cells.groupBy(*by, "_position", F.col("_value").alias("value"))
+    return with_names(grouped.agg(*aggregates), values, name)
+
+
+def numbered_values(
+    frame: DataFrame, values: Mapping[str, Column], in_column_groups: bool = False
+) -> DataFrame:
+    """Each row once per entry of ``values``, with the entry's ``_position`` and ``_value``."""
     names = list(values)
     parts = []
     for group in column_groups(names) if in_column_groups else [names]:
         numbered = F.posexplode(F.array(*[values[n] for n in group])).alias("_index", "_value")
         place = F.col("_index") + names.index(group[0])
         parts.append(frame.select("*", numbered).withColumn("_position", place))
-    grouped = stack(parts).groupBy(*by, "_position", F.col("_value").alias("value"))
-    return grouped.agg(*aggregates).withColumn(name, _name_at_position(values)).drop("_position")
+    return stack(parts)
+
+
+def with_names(frame: DataFrame, names: Iterable[str], name: str = "feature") -> DataFrame:
+    """Replace the ``_position`` from :func:`numbered_values` with the entry's name."""
+    return frame.withColumn(name, _name_at_position(names)).drop("_position")
 
 
 def column_groups(names: Sequence[str]) -> list[Sequence[str]]:
@@ -85,7 +100,8 @@ def within(by: Sequence[str], aggregate: Column) -> Column:
 
 def distinct_dates(frame: DataFrame, name: str) -> list[date]:
     """The dates in a column, oldest first. The calendar bounds the length of the list."""
-    return sorted(row[0] for row in frame.select(name).dropna().distinct().collect())
+    dates = in_one_task_if_tiny(frame.select(name)).dropna().distinct()
+    return sorted(row[0] for row in dates.collect())
 
 
 def literal(value: object, data_type: str) -> Column:
@@ -107,5 +123,5 @@ def held_in_plan(report: DataFrame) -> tuple[DataFrame, list[dict]]:
     return literal_table(report.sparkSession, rows, schema), rows
 
 
-def _name_at_position(values: Mapping[str, Column]) -> Column:
-    return literal(list(values), "array<string>")[F.col("_position")]
+def _name_at_position(names: Iterable[str]) -> Column:
+    return literal(list(names), "array<string>")[F.col("_position")]

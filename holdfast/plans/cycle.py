@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from holdfast.config import DEFAULT_CONFIG, HoldoutConfig
 from holdfast.functions.dates import parse_month
 from holdfast.operators.suppression import decide_audiences
-from holdfast.plans.monitoring import REFUSED, ledger_validations
+from holdfast.plans.monitoring import REFUSED, save_validations
 from holdfast.plans.monthly import RUN_RECORD, VERDICT, record_run, run_month
-from holdfast.sources.files import Saved, exists, write_parquet, write_reports
+from holdfast.sources.files import Saved, exists, write_parquet
 from holdfast.sources.ledger import Ledger
 from holdfast.sources.warehouse import Warehouse
 
@@ -50,5 +50,5 @@ def _run_once(
         return spark.read.json(f"{folder}/{VERDICT}.json", RUN_RECORD).first().status
     run = run_month(warehouse, ledger, month, output_dir, config, dry_run=False)
     if run.status == REFUSED:
-        write_reports(f"{output_dir}/{month}/run", {}, ledger_validations(ledger.read(), month))
+        save_validations(ledger.read(), month, f"{output_dir}/{month}/run")
     return record_run(spark, run, folder).status

@@ -17,6 +17,7 @@ from holdfast.operators import balance, ledger_audit
 from holdfast.operators.assignment import with_stored_groups
 from holdfast.operators.reshape import held_in_plan
 from holdfast.plans.selection import month_slice
+from holdfast.session import concurrently
 from holdfast.sources.files import set_aside, write_reports
 from holdfast.sources.ledger import NO_CHANGE, Replacement
 from holdfast.sources.staging import Counted, stage_counted
@@ -46,13 +47,9 @@ class Monitoring:
     summary: DataFrame
     figures: dict
 
-    def save(self, history: DataFrame, folder: str) -> dict[str, str]:
-        """Write the reports, ledger validations and figures for charts; return the paths."""
-        as_json = {
-            "summary": self.summary,
-            "checks": self.summary.select(*CHECK_COLUMNS),
-            **ledger_validations(history, self.month),
-        }
+    def save(self, folder: str) -> dict[str, str]:
+        """Write the reports and the figures for charts; return the paths."""
+        as_json = {"summary": self.summary, "checks": self.summary.select(*CHECK_COLUMNS)}
         as_csv = {
             "group_sizes": balance.group_sizes(self.current),
             "largest_strata": balance.largest_strata(self.current),
@@ -65,19 +62,37 @@ class Monitoring:
             as_csv |= test_reports
         else:
             for name in test_reports:
-                set_aside(history.sparkSession, folder, f"{name}.csv")
+                set_aside(self.current.sparkSession, folder, f"{name}.csv")
         paths = write_reports(folder, as_csv, as_json)
         log.info("Reports written: %s", ", ".join(paths.values()))
         return paths
 
 
-def ledger_validations(history: DataFrame, month: date) -> dict[str, DataFrame]:
-    """The summaries of the month's batch, of the whole ledger and of its groups, by name."""
-    return {
+def save_validations(history: DataFrame, month: date, folder: str) -> dict[str, str]:
+    """Write the summaries of the month's batch, the whole ledger and its groups."""
+    as_json = {
         "ledger_month": ledger_audit.batch_summary(history.where(F.col("assignment_dt") == month)),
         "ledger_total": ledger_audit.ledger_summary(history),
         "ledger_groups": ledger_audit.group_summary(history),
     }
+    return write_reports(folder, {}, as_json)
+
+
+def monitor_and_save(
+    whole_slice: Counted,
+    history: DataFrame,
+    month: date,
+    folder: str,
+    config: HoldoutConfig = DEFAULT_CONFIG,
+    change: Replacement = NO_CHANGE,
+) -> tuple[Monitoring, dict[str, str]]:
+    """Test the slice and validate the ledger side by side; return the tests and all paths."""
+    steps = {
+        "tests": lambda: monitor(whole_slice, month, config, change),
+        "validations": lambda: save_validations(history, month, folder),
+    }
+    monitoring, validations = concurrently(history.sparkSession, steps).values()
+    return monitoring, monitoring.save(folder) | validations
 
 
 def monitor(
@@ -126,5 +141,4 @@ def monitor_month(
     subscribers = with_strata(month_slice(warehouse, history, month, config), config.strata)
     needed = ["subs_id", "experiment_group", "is_new", "strata_key", *config.metrics]
     current = stage_counted(with_stored_groups(subscribers).select(*needed))
-    monitoring = monitor(current, month, config)
-    return monitoring, monitoring.save(history, f"{report_dir}/{month}/monitoring")
+    return monitor_and_save(current, history, month, f"{report_dir}/{month}/monitoring", config)

@@ -15,7 +15,14 @@ from holdfast.functions.dates import parse_month
 from holdfast.operators.assignment import ASSIGNED_COLUMNS, assign, merge_assignments, newcomers
 from holdfast.operators.reshape import literal_table
 from holdfast.plans.gate import refusal_reasons
-from holdfast.plans.monitoring import OK, REFUSED, Monitoring, monitor
+from holdfast.plans.monitoring import (
+    OK,
+    REFUSED,
+    Monitoring,
+    monitor,
+    monitor_and_save,
+    save_validations,
+)
 from holdfast.plans.selection import month_slice
 from holdfast.session import concurrently
 from holdfast.sources.files import write_json
@@ -101,8 +108,8 @@ def run_month(
     batch, current = split_newcomers(warehouse, earlier, month, config)
     result = store_if_sound(ledger, batch, month, config, history)
     if not result.refusal_reasons:
-        monitoring = monitor(current, month, config, result.change)
-        reports = monitoring.save(ledger.read(), folder)
+        stored, change = ledger.read(), result.change
+        monitoring, reports = monitor_and_save(current, stored, month, folder, config, change)
         result = replace(result, monitoring=monitoring, reports=reports)
     return record_run(warehouse.spark, result, folder)
 
@@ -128,7 +135,8 @@ def rehearse_month(
     }
     result = RunResult(month, batch.rows, dry_run=True, **concurrently(warehouse.spark, steps))
     if not result.refusal_reasons:
-        result = replace(result, reports=result.monitoring.save(history, folder))
+        reports = result.monitoring.save(folder) | save_validations(history, month, folder)
+        result = replace(result, reports=reports)
     return record_run(warehouse.spark, result, folder)
 
 

@@ -79,7 +79,7 @@ def fits_one_task(spark: SparkSession, rows: int | None) -> bool:
 
 
 def in_one_task_if_tiny(stored: DataFrame) -> DataFrame:
-    """Let one task read files that are tiny together, so that aggregates need no shuffle."""
+    """Let one task read a table whose files are tiny, so that aggregates need no shuffle."""
     size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     is_tiny = fits_one_task(stored.sparkSession, size // _STORED_ROW_BYTES)
     return stored.coalesce(1) if is_tiny else stored

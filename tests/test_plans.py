@@ -84,7 +84,7 @@ def test_only_the_values_around_a_wanted_rank_are_told_apart(spark):
     values = spark.range(200_000).selectExpr("id * 1.5D AS x")
     cells = focused_counts(values, ["x"], [], {"median": 0.5}).collect()
     assert sum(cell.rows for cell in cells) == 200_000
-    assert len({cell.block for cell in cells if cell.detail is not None}) == 1
+    assert len({cell.block for cell in cells if cell.detail}) == 1
     assert len(cells) < 2_500
 
 
