@@ -10,10 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from holdfast.llm import queries
+from holdfast.llm import queries, tokenizing
 from holdfast.llm.bpe import SPLIT_PATTERN, BacktrackingEncoder, bpe_decode, bpe_encode, parse_ranks
 from holdfast.llm.tokenizing import BatchEncoder, library_encoder, read_vocabulary
-from tests.llm.samples import ODD_ROWS, documents, in_order
+from tests.llm.samples import ODD_ROWS, documents, in_order, prose
 from tests.support import frame_of
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000\u0301.!'1éΣ漢😀", "  ", "a", "the", "'s", "IN"]
@@ -56,6 +56,16 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert encoded_lists(encoder, ["a b c", ""]) == [[5], [0]]
 
 
+def test_forgetting_words_changes_no_id(rank_file, monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 8_000)
+    expected, asked = merging_encoder(parse_ranks(rank_file)), []
+    encoder = BatchEncoder(lambda words: asked.extend(words) or map(expected, words))
+    for seed in range(80):
+        texts = [prose(seed, 30), "x" * 3_000 * (seed % 2)]
+        assert encoded_lists(encoder, texts) == [expected(text) for text in texts]
+    assert len(set(asked)) < len(asked) < 80 * 30 * 2 / 3
+
+
 def test_backtracking_gives_the_ids_of_merging(rank_file):
     ranks = parse_ranks(rank_file)
     expected = merging_encoder(ranks)
