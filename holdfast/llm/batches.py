@@ -24,6 +24,7 @@ Batches = Iterable[pa.RecordBatch]
 # A task works on about this much text at once, or on one document if that is longer.
 SLICE_BYTES = 2 * 1024 * 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parent.parent
 _supplied_applications: set[str] = set()
 _supplying = threading.Lock()
@@ -32,14 +33,20 @@ _supplying = threading.Lock()
 def map_batches(
     frame: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` for functions of this package, which executors need not have installed."""
+    """``mapInArrow`` for functions of this package, which executors need not have installed.
+
+    Unless the session limits the bytes of an Arrow batch, it is given a limit that suits texts.
+    """
 
     def run(batches: Batches) -> Batches:
         yield from work(batches)
         # The worker now idles beside stages that need the memory themselves.
         pa.default_memory_pool().release_unused()
 
-    _supply_package(frame.sparkSession)
+    spark = frame.sparkSession
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES * 4)
+    _supply_package(spark)
     return frame.mapInArrow(run, schema)
 
 
