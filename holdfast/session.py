@@ -31,6 +31,13 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has its application to itself. With a class loader per session, executors would look up
+    # names over the network whenever they compile a plan.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan to its listeners again after every stage.
+    "spark.sql.ui.explainMode": "simple",
+    # Every sort and aggregation in a task takes a whole page at once, by default up to 64 MiB.
+    "spark.buffer.pageSize": "4m",
 }
 
 
@@ -85,9 +92,14 @@ def in_one_task_if_tiny(stored: DataFrame) -> DataFrame:
     return stored.coalesce(1) if is_tiny else stored
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size of the largest table that may be sent to every executor."""
+    return _limit(spark, BROADCAST_BYTES)
+
+
 def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
     """Whether a table of this size may be sent to every executor."""
-    return size_in_bytes <= _limit(spark, BROADCAST_BYTES)
+    return size_in_bytes <= broadcast_bytes(spark)
 
 
 def concurrently(
