@@ -1,34 +1,40 @@
-"""A Bloom filter, built from SQL aggregates, that tells which hashes may occur more than once."""
+"""Bloom filters, built from SQL aggregates, that keep most rows of a corpus out of a shuffle.
+
+Each hash sets four bits of one 64-bit word. The table of words is broadcast, and never has more of
+them than fit ``spark.holdfast.broadcastBytes``. A fuller filter lets more rows through by mistake,
+but no filter ever misses one, so its size can't change a result.
+"""
 
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.frames import settle
-
-# What is broadcast never has more 64-bit words than this: 32 MiB, their numbers included.
-MAX_FILTER_WORDS = 2**21
+from holdfast.session import broadcast_bytes
 
 _BITS_PER_HASH = 4
 _ROWS_PER_WORD = 2
+# A word and its number.
+_WORD_BYTES = 16
+# With more keys to a word, over half of all other keys would pass as well.
+_MOST_KEYS_PER_WORD = 30
 
 
 class RepeatFilter:
     """The first pass over a table of hashes; :meth:`mark` is the second.
 
-    Each hash sets four bits of one word. Only the bits that were set twice are kept, so a repeated
-    hash always passes and a unique one seldom does. The words are then folded onto at most
-    ``max_words``. With more repeats than those can tell apart, more unique hashes pass; a repeated
-    one is never missed.
+    Only the bits that were set twice are kept, so a repeated hash always passes and a unique one
+    seldom does. The words are then folded onto at most ``max_words``.
     """
 
-    def __init__(self, stored: DataFrame, value: Column, max_words: int = MAX_FILTER_WORDS) -> None:
+    def __init__(self, stored: DataFrame, value: Column, max_words: int | None = None) -> None:
         self._words = max(1, stored.count() // _ROWS_PER_WORD)
-        self._max_words = max_words
-        hits = stored.select(self._word(value).alias("word"), _bits(value).alias("bits"))
+        self._max_words = max_words or _broadcast_words(stored.sparkSession)
+        hits = stored.select(_word(value, self._words).alias("word"), _bits(value).alias("bits"))
         words = hits.groupBy("word").agg(
             F.bit_or("bits").alias("seen"),
             F.bit_xor("bits").alias("odd"),
@@ -39,18 +45,54 @@ class RepeatFilter:
         even = F.col("seen").bitwiseXOR(F.col("odd"))
         explained = F.col("hits") == F.bit_count("seen") + F.bit_count(even)
         twice = words.withColumn("twice", F.when(explained, even).otherwise(F.col("seen")))
-        folded = twice.where("twice != 0").groupBy((F.col("word") % max_words).alias("_word"))
-        self._table = settle(folded.agg(F.bit_or("twice").alias("_twice")))
+        slot = F.col("word") % self._max_words
+        self._table = _word_table(twice.where("twice != 0"), slot, F.col("twice"))
 
     def mark(self, rows: DataFrame, value: Column) -> DataFrame:
         """Add ``maybe_repeated`` for the hash ``value``, without moving the rows."""
-        slot = self._word(value) % self._max_words
-        probed = rows.join(F.broadcast(self._table), slot == F.col("_word"), "left")
-        passes = F.col("_twice").bitwiseAND(_bits(value)).eqNullSafe(_bits(value))
-        return probed.withColumn("maybe_repeated", passes).drop("_word", "_twice")
+        slot = _word(value, self._words) % self._max_words
+        return _probe(rows, self._table, slot, _bits(value), "maybe_repeated")
+
+
+class Sifted(NamedTuple):
+    """The rows that may have one of some keys, and the others, which surely don't."""
+
+    suspects: DataFrame
+    others: DataFrame
+
+
+def sift(rows: DataFrame, stored: DataFrame) -> Sifted:
+    """Split ``rows``, without moving them, by whether their ``key`` may be one of ``stored``.
+
+    Only the suspects then need to be joined with ``stored``. If that has too many keys for a
+    filter to be worth reading ``rows`` twice, every row is a suspect.
+    """
+    n_keys = stored.count()
+    words = min(n_keys // _ROWS_PER_WORD + 1, _broadcast_words(rows.sparkSession))
+    if n_keys > words * _MOST_KEYS_PER_WORD:
+        return Sifted(rows, rows.where(F.lit(False)))
+    value = F.xxhash64("key")
+    slot, bits = _word(value, words), _bits(value)
+    marked = _probe(rows, _word_table(stored, slot, bits), slot, bits, "_passes")
+    return Sifted(*(marked.where(side).drop("_passes") for side in ("_passes", "NOT _passes")))
+
+
+def _broadcast_words(spark: SparkSession) -> int:
+    return max(1, broadcast_bytes(spark) // _WORD_BYTES)
+
+
+def _word_table(rows: DataFrame, slot: Column, bits: Column) -> DataFrame:
+    return settle(rows.groupBy(slot.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+
+
+def _probe(rows: DataFrame, table: DataFrame, slot: Column, bits: Column, name: str) -> DataFrame:
+    probed = rows.join(F.broadcast(table), slot == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.withColumn(name, passes).drop("_word", "_bits")
+
 
-    def _word(self, value: Column) -> Column:
-        return F.shiftrightunsigned(value, 6 * _BITS_PER_HASH) % self._words
+def _word(value: Column, words: int) -> Column:
+    return F.shiftrightunsigned(value, 6 * _BITS_PER_HASH) % words
 
 
 def _bits(value: Column) -> Column:

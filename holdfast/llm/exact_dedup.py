@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.bloom import MAX_FILTER_WORDS, RepeatFilter
-from holdfast.llm.frames import SPACE, Corpus, document_key, settle, texts, with_group_totals
+from holdfast.llm.bloom import RepeatFilter
+from holdfast.llm.frames import SPACE, document_key, settle, texts, with_group_totals
+from holdfast.llm.survivors import survivors
 
 
-def find_exact_copies(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> DataFrame:
+def find_exact_copies(docs: DataFrame, max_filter_words: int | None = None) -> DataFrame:
     """Group the texts that are identical once ASCII white space is deleted.
 
     Of each group the row with the most code points stays, then the one with the smallest id (null
     last). Null, empty and blank texts form one group. Repeated rows all count towards the group's
-    size, and exactly one of them stays. Other columns are ignored.
+    size, and exactly one of them stays. Other columns are ignored. ``max_filter_words`` bounds the
+    Bloom filter, by default to the session's broadcast limit; it never changes the result.
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (the id of the row that stays),
     ``group_size``, ``kept`` and ``text_sha256`` (of the text without white space).
@@ -28,12 +30,16 @@ def find_exact_copies(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS)
     )
 
 
-def drop_exact_copies(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> DataFrame:
-    """The rows of ``docs`` that :func:`find_exact_copies` keeps, with all their columns."""
-    return Corpus(docs).keep(_copy_groups(docs, max_filter_words).where("kept").select("claim.key"))
+def drop_exact_copies(docs: DataFrame, max_filter_words: int | None = None) -> DataFrame:
+    """The rows of ``docs`` that :func:`find_exact_copies` keeps, with all their columns.
+
+    Texts without a copy go straight from the scan to the result.
+    """
+    copies = _copy_groups(docs, max_filter_words).where("group_size > 1")
+    return survivors(docs, copies.select("claim.key", "kept"))
 
 
-def _copy_groups(docs: DataFrame, max_filter_words: int) -> DataFrame:
+def _copy_groups(docs: DataFrame, max_filter_words: int | None) -> DataFrame:
     # The smallest claim wins. Storing the table fixes the row numbers that break the last ties.
     claim = F.struct(
         (-F.length("text")).alias("shortness"),

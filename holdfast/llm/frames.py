@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.session import overridden, shuffle_partitions
@@ -34,11 +34,6 @@ class Corpus:
         """Give rows derived from :attr:`rows` exactly the original columns again."""
         return rows.select(*self.rows.columns).toDF(*self._names)
 
-    def keep(self, keys: DataFrame) -> DataFrame:
-        """One row for each document whose :func:`document_key` is in the column ``key``."""
-        keyed = self.rows.withColumn("key", document_key())
-        return self.restore(keyed.join(keys, "key", "left_semi").dropDuplicates(["key"]))
-
 
 def whole_text() -> Column:
     """The column ``text``, with null read as empty."""
@@ -73,9 +68,8 @@ def indexes(count: Column) -> Column:
 
 
 def weight_table(weights: Iterable[float]) -> Column:
-    """An array of doubles as a single literal. ``F.lit`` would make one literal per element."""
-    vectors = SparkSession.active()._jvm.org.apache.spark.mllib.linalg.Vectors
-    return F.lit(vectors.parse(f"[{','.join(map(str, weights))}]").toArray())
+    """An array of doubles that is folded into one literal. ``F.lit`` makes one per element."""
+    return F.split(F.lit(",".join(map(str, weights))), ",").cast("array<double>")
 
 
 def settle(frame: DataFrame) -> DataFrame:

@@ -31,9 +31,10 @@ from pyspark.sql import functions as F
 from holdfast.llm.batches import Batches, as_lists, map_batches, offsets_of, text_slices
 from holdfast.llm.block_join import SET_WEIGHT, join_blocks, label_groups, link_groups, list_links
 from holdfast.llm.components import component_roots
-from holdfast.llm.frames import Corpus, document_key, settle, texts, with_group_totals
+from holdfast.llm.frames import document_key, settle, texts, with_group_totals
 from holdfast.llm.prefix_tree import is_enough
 from holdfast.llm.shingles import HASH_BITS, shingle_sets
+from holdfast.llm.survivors import survivors
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -71,9 +72,13 @@ def drop_near_copies(
     threshold: float = THRESHOLD,
     block_weight: int = BLOCK_WEIGHT,
 ) -> DataFrame:
-    """One row of each component of :func:`find_near_copies`, that with the smallest id."""
+    """One row of each component of :func:`find_near_copies`, that with the smallest id.
+
+    Documents without words all stay, though a repeated row only once.
+    """
     members = _components(docs, shingle_words, threshold, block_weight)
-    return Corpus(docs).keep(members.where(F.col("key") == F.col("first")).select("key"))
+    contested = members.where("component_size > 1 OR n_shingles = 0")
+    return survivors(docs, contested.select("key", (F.col("key") == F.col("first")).alias("kept")))
 
 
 class Links(NamedTuple):

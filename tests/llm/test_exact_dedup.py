@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.llm import queries, queries_sql
-from holdfast.llm.bloom import RepeatFilter
+from holdfast.llm.bloom import RepeatFilter, sift
 from holdfast.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from tests.llm.samples import ODD_ROWS, documents, in_order, nulls_last, surviving
 from tests.support import assert_same_rows, records
@@ -37,9 +37,27 @@ def test_groups_are_exact_however_full_the_filter_is(spark, filter_words):
     assert in_order(found) == in_order(expected)
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(any_spark):
     expected = [members[0] for members in groups_of(ROWS).values()]
-    assert surviving(drop_exact_copies(documents(spark, ROWS))) == in_order(expected)
+    assert surviving(drop_exact_copies(documents(any_spark, ROWS))) == in_order(expected)
+
+
+def test_texts_without_a_copy_stay_in_the_task_that_read_them(spark):
+    docs = spark.range(0, 4000, 1, 4).selectExpr("id AS doc_id", "string(id % 3900) AS text")
+    rows = drop_exact_copies(docs).select("doc_id", F.spark_partition_id()).collect()
+    assert sorted(doc_id for doc_id, _ in rows) == list(range(3900))
+    assert sum(task == doc_id // 1000 for doc_id, task in rows) > 0.98 * 3800
+
+
+def test_sifting_loses_no_row_and_misses_no_key(spark, large_spark):
+    def sifted(session):
+        parts = sift(session.range(5000).toDF("key"), session.range(200).toDF("key"))
+        suspects, others = ([row.key for row in part.collect()] for part in parts)
+        assert sorted(suspects + others) == list(range(5000)) and set(suspects) >= set(range(200))
+        return len(suspects)
+
+    assert sifted(spark) < 250
+    assert sifted(large_spark) == 5000
 
 
 def test_the_filter_passes_every_repeat_and_few_others(spark):
@@ -53,6 +71,7 @@ def test_the_filter_passes_every_repeat_and_few_others(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert find_exact_copies(documents(spark, [])).collect() == []
+    assert surviving(drop_exact_copies(documents(spark, []))) == []
 
 
 def test_the_query_matches_its_statement(spark, corpus_dir, corpus_sql):
