@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.session import overridden, shuffle_partitions
@@ -68,8 +68,13 @@ def indexes(count: Column) -> Column:
 
 
 def weight_table(weights: Iterable[float]) -> Column:
-    """An array of doubles that is folded into one literal. ``F.lit`` makes one per element."""
-    return F.split(F.lit(",".join(map(str, weights))), ",").cast("array<double>")
+    """An array of doubles as a single literal.
+
+    ``F.lit`` would make one literal per element, and an array parsed from text in SQL may be
+    parsed again for every lookup.
+    """
+    vectors = SparkSession.active()._jvm.org.apache.spark.mllib.linalg.Vectors
+    return F.lit(vectors.parse(f"[{','.join(map(str, weights))}]").toArray())
 
 
 def settle(frame: DataFrame) -> DataFrame:

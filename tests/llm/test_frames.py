@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from holdfast.llm.frames import weight_table
 
 
-def test_a_weight_table_is_parsed_once_and_not_for_every_element(spark, capsys):
+def test_a_weight_table_is_a_literal_before_any_optimization(spark, capsys):
     weights = [0.1, -2e-05, 3.0]
     places = F.sequence(F.col("id").cast("int"), F.lit(2))
     looked_up = F.transform(places, lambda place: weight_table(weights)[place])
     found = spark.range(1).select(looked_up.alias("w"))
-    found.explain()
+    found.explain("extended")
     assert "split(" not in capsys.readouterr().out
     assert found.first().w == weights

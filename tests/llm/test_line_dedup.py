@@ -58,6 +58,12 @@ def test_copies_and_long_passages_go_but_a_lone_footer_stays(spark):
     assert kept == in_order([*untouched, (4, "y\nz")])
 
 
+def test_a_full_filter_changes_nothing(spark, large_spark):
+    rows = [(n, "\n".join(lines(n % 50, 4))) for n in range(120)] + ODD_ROWS
+    found = find_repeated_chunks(documents(large_spark, rows)).collect()
+    assert in_order(found) == brute_force(spark, rows)
+
+
 def test_equal_hashes_alone_remove_nothing(spark):
     real = F.xxhash64
 
