@@ -4,6 +4,10 @@ A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever
 at both neighbouring lines. A boundary thus depends on a few nearby lines only: a shared block is
 cut the same way wherever it stands, except near its two ends. Chunks have three lines on average,
 and at least two unless the text has just one.
+
+Those chunks miss short blocks and the ends of long ones. So the shortest passage, a run of whole
+lines with over ``passage_words`` words, that begins at each line is a chunk too, and so is the
+shortest that ends there. Together they cover every word of a repeated passage, wherever it stands.
 """
 
 from __future__ import annotations
@@ -38,11 +42,14 @@ def find_repeated_chunks(
     so a lone heading or footer stays. Null and empty texts have no lines. Rows equal in id and
     text are one document listed twice, and get the same result. Other columns are ignored.
 
+    Chunks may overlap, and a line goes if any chunk that holds it came earlier. A passage that
+    repeats itself may thus shrink to one period, but the first occurrence of a line always stays.
+
     Args:
         docs: The documents.
         window: How many lines the rolling hash covers.
-        passage_words: A line with more words is a paragraph that was never wrapped, and also
-            counts as a chunk by itself. ``None`` turns that off.
+        passage_words: A repeated run of whole lines with more words loses all of them, even if it
+            is a single line. ``None`` leaves only the chunks that the rolling hash cuts.
 
     Returns:
         One row per input row: ``doc_id``, the remaining ``text``, ``n_lines`` before removal and
@@ -105,7 +112,7 @@ def _without_repeats(rows: DataFrame, window: int, passage_words: int | None) ->
         numbers = F.array_except(indexes(F.size(lines)), F.col("removed"))
         return F.array_join(F.transform(numbers, lambda number: lines[number - 1]), "\n")
 
-    joined = rows.withColumn("key", document_key()).join(removals, "key", "left")
+    joined = rows.withColumn("key", document_key()).join(settle(removals), "key", "left")
     return joined.withColumns(
         {
             "rest": F.when(F.isnull("removed"), F.col("text")).otherwise(let(_lines(), remaining)),
@@ -119,25 +126,54 @@ def _lines() -> Column:
 
 
 def _chunks(lines: Column, window: int, passage_words: int | None) -> Column:
-    def span(first: Column, last: Column) -> Column:
-        return F.struct(first.alias("first"), last.alias("last"))
+    def lines_of(span: Column) -> Column:
+        first, last = _bounds(span)
+        return F.slice(lines, first, last - first + 1)
 
-    def lines_of(part: Column) -> Column:
-        return F.slice(lines, part["first"], part["last"] - part["first"] + 1)
-
-    def is_multi_line(part: Column) -> Column:
-        return F.size(F.filter(lines_of(part), lambda line: line.rlike(NON_SPACE))) >= 2
+    def is_multi_line(span: Column) -> Column:
+        return F.size(F.filter(lines_of(span), lambda line: line.rlike(NON_SPACE))) >= 2
 
     def between(ends: Column) -> Column:
         before = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
-        return F.zip_with(before, ends, lambda previous, last: span(previous + 1, last))
+        return F.zip_with(before, ends, lambda previous, last: _span(previous + 1, last))
+
+    def chunk(span: Column) -> Column:
+        first, last = _bounds(span)
+        text = F.array_join(F.slice(lines, first, last - first + 1), "\n")
+        return F.struct(first.alias("first"), last.alias("last"), text.alias("chunk"))
 
     spans = F.filter(let(let(_rolling_hashes(lines, window), _chunk_ends), between), is_multi_line)
     if passage_words is not None:
-        long_line = f"^{SPACE}*+(?:{NON_SPACE}++{SPACE}++){{{passage_words}}}+{NON_SPACE}"
-        passages = F.filter(indexes(F.size(lines)), lambda n: lines[n - 1].rlike(long_line))
-        spans = F.concat(spans, F.transform(passages, lambda n: span(n, n)))
-    return F.transform(spans, lambda s: s.withField("chunk", F.array_join(lines_of(s), "\n")))
+        # A span listed twice would look like a repeat to the Bloom filter.
+        spans = F.array_distinct(F.concat(spans, _passage_spans(lines, passage_words)))
+    return F.transform(spans, chunk)
+
+
+def _span(first: Column, last: Column) -> Column:
+    """Two line numbers in one long, since ``array_distinct`` takes quadratic time on structs."""
+    return F.shiftleft(first.cast("long"), 32) + last
+
+
+def _bounds(span: Column) -> tuple[Column, Column]:
+    return F.shiftright(span, 32).cast("int"), span.bitwiseAND(2**32 - 1).cast("int")
+
+
+def _passage_spans(lines: Column, words: int) -> Column:
+    """The shortest runs of lines with over ``words`` words that begin or end at each line."""
+
+    def once_per_word(line: Column, index: Column) -> Column:
+        count = F.regexp_count(line, F.lit(f"{NON_SPACE}++"))
+        return F.array_repeat(index + 1, F.least(count, F.lit(words + 1)))
+
+    def spans(line_of: Column) -> Column:
+        def begins_line(word: Column) -> Column:
+            return ~F.get(line_of, word - 1).eqNullSafe(F.get(line_of, word - 2))
+
+        every = indexes(F.size(line_of) - words)
+        starts = F.filter(every, lambda n: begins_line(n) | begins_line(n + (words + 1)))
+        return F.transform(starts, lambda n: _span(line_of[n - 1], line_of[n - 1 + words]))
+
+    return let(F.flatten(F.transform(lines, once_per_word)), spans)
 
 
 def _rolling_hashes(lines: Column, window: int) -> Column:

@@ -14,6 +14,19 @@ def lines(seed, count):
     return [prose(f"{seed} {n}", 6) for n in range(count)]
 
 
+def shortest_passages(own):
+    """From each line with a word, the fewest lines forwards and backwards with over 50 words."""
+    counts = [len(line.encode().split()) for line in own]
+    for start in (i for i, count in enumerate(counts) if count):
+        for direction in (range(start, len(own)), range(start, -1, -1)):
+            words = 0
+            for i in direction:
+                words += counts[i]
+                if words > 50:
+                    yield min(start, i), max(start, i) + 1
+                    break
+
+
 def brute_force(spark, rows):
     """Cut every text in plain Python, and remove what an earlier chunk already spelled."""
     distinct = list({line for _, text in rows for line in (text or "").split("\n")})
@@ -27,9 +40,8 @@ def brute_force(spark, rows):
         ends = [i + 1 for i in inner if rolling[i] < min(rolling[i - 1], rolling[i + 1])]
         spans = zip([0, *ends], [*ends, len(own)])
         spans = [(a, b) for a, b in spans if sum(bool(x.encode().split()) for x in own[a:b]) > 1]
-        spans += [(i, i + 1) for i, line in enumerate(own) if len(line.encode().split()) > 50]
         removed = set()
-        for first, end in spans:
+        for first, end in sorted({*spans, *shortest_passages(own)}):
             if tuple(own[first:end]) in seen:
                 removed.update(range(first + 1, end + 1))
             seen.add(tuple(own[first:end]))
@@ -49,6 +61,27 @@ def test_a_shared_block_goes_wherever_it_stands(spark):
         assert len(removed[n]) >= 30 and removed[n] <= set(range(n + 1, n + 41))
 
 
+def test_a_passage_of_a_few_lines_goes_whole_inside_differing_text(spark):
+    shapes = [[50 // count + 1] * count for count in range(2, 9)]
+    shapes += [[50, 1], [1, 50], [30, 30, 10], [2, 60, 3], [1, 2, 45, 45, 2, 1], [1] * 51]
+    rows, expected = [], {}
+    for shape in shapes:
+        block = [prose(f"{shape} {n}", words) for n, words in enumerate(shape)]
+        for before in range(5):
+            n = len(rows)
+            rows.append((n, "\n".join(lines(n, before) + block + lines(f"end {n}", 4 - before))))
+            expected[n] = list(range(before + 1, before + len(block) + 1)) if before else []
+    found = find_repeated_chunks(documents(spark, rows)).collect()
+    assert {row.doc_id: row.removed_lines for row in found} == expected
+
+
+def test_a_passage_repeated_within_a_text_stays_once(spark):
+    block = [prose(n, 20) for n in range(3)]
+    rows = [(1, "\n".join(["a", *block, "b", *block, "c"])), (2, "\n".join(lines("loop", 2) * 30))]
+    kept = surviving(remove_repeated_chunks(documents(spark, rows)))
+    assert kept == [(1, "\n".join(["a", *block, "b", "c"])), (2, "\n".join(lines("loop", 2)))]
+
+
 def test_copies_and_long_passages_go_but_a_lone_footer_stays(spark):
     original, passage, footer = "\n".join(lines("a", 7)), prose("passage", 51), prose("footer", 50)
     untouched = [(1, original), (3, f"x\n{passage}"), (5, f"p\n{footer}"), (6, f"q\n{footer}")]
