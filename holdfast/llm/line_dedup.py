@@ -1,9 +1,9 @@
 """Remove runs of lines that occur more than once in a corpus, found by content-defined chunking.
 
-A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever it is lower than
-at both neighbouring lines. A boundary thus depends on a few nearby lines only: a shared block is
-cut the same way wherever it stands, except near its two ends. Chunks have three lines on average,
-and at least two unless the text has just one.
+A rolling hash runs over the hashes of a text's worded lines, and a chunk ends wherever it is lower
+than at both neighbours. A boundary thus depends on a few nearby lines only: a shared block is cut
+the same way wherever it stands, except near its two ends. Chunks have three worded lines on average
+and at least two. Blank lines belong to the chunk before them, or else to the text's first chunk.
 
 Those chunks miss short blocks and the ends of long ones. So the shortest passage, a run of whole
 lines with over ``passage_words`` words, that begins at each line is a chunk too, and so is the
@@ -112,7 +112,10 @@ def _without_repeats(rows: DataFrame, window: int, passage_words: int | None) ->
         numbers = F.array_except(indexes(F.size(lines)), F.col("removed"))
         return F.array_join(F.transform(numbers, lambda number: lines[number - 1]), "\n")
 
-    joined = rows.withColumn("key", document_key()).join(settle(removals), "key", "left")
+    # Storing the removals frees the chunks' shuffle files before the texts are shuffled. They grow
+    # with the corpus and take far more memory than their files suggest, so they are not broadcast.
+    stored = settle(removals).hint("merge")
+    joined = rows.withColumn("key", document_key()).join(stored, "key", "left")
     return joined.withColumns(
         {
             "rest": F.when(F.isnull("removed"), F.col("text")).otherwise(let(_lines(), remaining)),
@@ -126,23 +129,12 @@ def _lines() -> Column:
 
 
 def _chunks(lines: Column, window: int, passage_words: int | None) -> Column:
-    def lines_of(span: Column) -> Column:
-        first, last = _bounds(span)
-        return F.slice(lines, first, last - first + 1)
-
-    def is_multi_line(span: Column) -> Column:
-        return F.size(F.filter(lines_of(span), lambda line: line.rlike(NON_SPACE))) >= 2
-
-    def between(ends: Column) -> Column:
-        before = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
-        return F.zip_with(before, ends, lambda previous, last: _span(previous + 1, last))
-
     def chunk(span: Column) -> Column:
         first, last = _bounds(span)
         text = F.array_join(F.slice(lines, first, last - first + 1), "\n")
         return F.struct(first.alias("first"), last.alias("last"), text.alias("chunk"))
 
-    spans = F.filter(let(let(_rolling_hashes(lines, window), _chunk_ends), between), is_multi_line)
+    spans = _content_defined_spans(lines, window)
     if passage_words is not None:
         # A span listed twice would look like a repeat to the Bloom filter.
         spans = F.array_distinct(F.concat(spans, _passage_spans(lines, passage_words)))
@@ -158,6 +150,25 @@ def _bounds(span: Column) -> tuple[Column, Column]:
     return F.shiftright(span, 32).cast("int"), span.bitwiseAND(2**32 - 1).cast("int")
 
 
+def _content_defined_spans(lines: Column, window: int) -> Column:
+    """The runs into which the rolling hash cuts the lines; none unless two lines have a word."""
+
+    def cut(worded: Column) -> Column:
+        def last_line(end: Column) -> Column:
+            return F.coalesce(F.get(worded, end) - 1, F.size(lines))
+
+        rolling = _rolling_hashes(F.transform(worded, lambda n: lines[n - 1]), window)
+        ends = F.transform(let(rolling, _chunk_ends), last_line)
+        return F.when(F.size(worded) >= 2, ends).otherwise(F.array().cast("array<int>"))
+
+    def between(ends: Column) -> Column:
+        before = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
+        return F.zip_with(before, ends, lambda previous, last: _span(previous + 1, last))
+
+    numbers = F.filter(indexes(F.size(lines)), lambda n: lines[n - 1].rlike(NON_SPACE))
+    return let(let(numbers, cut), between)
+
+
 def _passage_spans(lines: Column, words: int) -> Column:
     """The shortest runs of lines with over ``words`` words that begin or end at each line."""
 

@@ -27,21 +27,22 @@ def shortest_passages(own):
                     break
 
 
-def brute_force(spark, rows):
+def brute_force(spark, rows, with_passages=True):
     """Cut every text in plain Python, and remove what an earlier chunk already spelled."""
     distinct = list({line for _, text in rows for line in (text or "").split("\n")})
     hashes = dict(zip(distinct, evaluate(spark, "line string", distinct, F.xxhash64("line"))))
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: nulls_last(row[0])):
         own = text.split("\n") if text else []
-        values = [hashes[line] % 2**64 for line in own]
+        worded = [i for i, line in enumerate(own) if line.encode().split()]
+        values = [hashes[own[i]] % 2**64 for i in worded]
         rolling = [h ^ (g << 1 | g >> 63) % 2**64 ^ 2**63 for g, h in zip([0, *values], values)]
-        inner = range(1, len(own) - 2)
-        ends = [i + 1 for i in inner if rolling[i] < min(rolling[i - 1], rolling[i + 1])]
-        spans = zip([0, *ends], [*ends, len(own)])
-        spans = [(a, b) for a, b in spans if sum(bool(x.encode().split()) for x in own[a:b]) > 1]
+        inner = range(1, len(worded) - 2)
+        ends = [worded[i + 1] for i in inner if rolling[i] < min(rolling[i - 1], rolling[i + 1])]
+        spans = zip([0, *ends], [*ends, len(own)]) if len(worded) > 1 else []
+        passages = shortest_passages(own) if with_passages else []
         removed = set()
-        for first, end in sorted({*spans, *shortest_passages(own)}):
+        for first, end in sorted({*spans, *passages}):
             if tuple(own[first:end]) in seen:
                 removed.update(range(first + 1, end + 1))
             seen.add(tuple(own[first:end]))
@@ -82,6 +83,25 @@ def test_a_passage_repeated_within_a_text_stays_once(spark):
     assert kept == [(1, "\n".join(["a", *block, "b", "c"])), (2, "\n".join(lines("loop", 2)))]
 
 
+def test_blank_lines_between_paragraphs_hide_no_repeat(spark):
+    rows = []
+    for gap in ("\n\n", "\n\n\n", "\r\n \t\r\n"):
+        block = [prose(f"{gap} {n}", 30) for n in range(100)]
+        for n in (len(rows), len(rows) + 1):
+            rows.append((n, gap + gap.join(lines(n, 2) + block + lines(f"end {n}", 2)) + gap))
+    docs = documents(spark, rows)
+    whole = find_repeated_chunks(docs).collect()
+    assert in_order(whole) == brute_force(spark, rows)
+    by_hash_alone = find_repeated_chunks(docs, passage_words=None).collect()
+    assert in_order(by_hash_alone) == brute_force(spark, rows, with_passages=False)
+    removed = {row.doc_id: row.removed_lines for row in whole}
+    cut = {row.doc_id: row.removed_lines for row in by_hash_alone}
+    for n, text in rows[1::2]:
+        worded = [i for i, line in enumerate(text.split("\n"), 1) if line.strip()]
+        assert [i for i in worded if i in removed[n]] == worded[2:102] and not removed[n - 1]
+        assert cut[n] == list(range(cut[n][0], cut[n][-1] + 1))
+
+
 def test_copies_and_long_passages_go_but_a_lone_footer_stays(spark):
     original, passage, footer = "\n".join(lines("a", 7)), prose("passage", 51), prose("footer", 50)
     untouched = [(1, original), (3, f"x\n{passage}"), (5, f"p\n{footer}"), (6, f"q\n{footer}")]
