@@ -7,6 +7,7 @@ template may stand, and only there are the two aligned word by word, within a na
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -78,23 +79,36 @@ class Alignment(NamedTuple):
 
 def align(template: Sequence[int], text: Sequence[int], diagonal: int, band: int) -> Alignment:
     """The best local alignment that keeps template word i within ``band`` of ``diagonal + i``."""
-    nothing = (0, 0, 0)
-    best, above = Alignment(0, 0, 0, 0), {}
+    template, text = np.asarray(template, np.uint64), np.asarray(text, np.uint64)
+    scores = _band_scores(template, text, diagonal, band)
+    row, column = divmod(int(scores.argmax()), scores.shape[1])
+    score, end = int(scores[row, column]), diagonal - band + row + column
+    matched = first = 0
+    while scores[row, column]:
+        place = diagonal - band + row - 1 + column
+        if template[row - 1] == text[place]:
+            row -= 1
+            matched, first = matched | 1 << row, place
+        else:
+            steps = ((row, column - 1), (row - 1, column + 1), (row - 1, column))
+            row, column = max(steps, key=lambda cell: scores[cell])
+    return Alignment(score, matched, first, end if score else 0)
+
+
+def _band_scores(template: np.ndarray, text: np.ndarray, diagonal: int, band: int) -> np.ndarray:
+    """Row i + 1 scores the band of template word i. The first row and last column stay zero."""
+    width = 2 * band + 1
+    scores = np.zeros((len(template) + 1, width + 1), np.int32)
+    gaps = _MISMATCH_OR_GAP * np.arange(width)
     for i, word in enumerate(template):
-        row = {}
-        for j in range(max(0, diagonal + i - band), min(len(text), diagonal + i + band + 1)):
-            if word == text[j]:
-                score, matched, first = above.get(j - 1, (0, 0, j))
-                row[j] = (score + _MATCH, matched | 1 << i, first)
-                if row[j][0] > best.score:
-                    best = Alignment(*row[j], j + 1)
-                continue
-            steps = (above.get(j - 1, nothing), above.get(j, nothing), row.get(j - 1, nothing))
-            score, matched, first = max(steps)
-            if score + _MISMATCH_OR_GAP > 0:
-                row[j] = (score + _MISMATCH_OR_GAP, matched, first)
-        above = row
-    return best
+        origin = diagonal + i - band
+        low, high = max(0, -origin), min(width, len(text) - origin)
+        if low < high:
+            gains = np.where(text[origin + low : origin + high] == word, _MATCH, _MISMATCH_OR_GAP)
+            down = np.maximum(scores[i, low + 1 : high + 1] + _MISMATCH_OR_GAP, 0)
+            best = np.maximum(scores[i, low:high] + gains, down)
+            scores[i + 1, low:high] = np.maximum.accumulate(best - gaps[low:high]) + gaps[low:high]
+    return scores
 
 
 def winnow(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,9 +130,10 @@ class TemplateIndex:
         self._words = [Words([t.text]).hashes().tolist() for t in templates]
         if any(len(words) < MIN_TEMPLATE_WORDS for words in self._words):
             raise ValueError(f"A template needs at least {MIN_TEMPLATE_WORDS} words")
+        self._counts = [Counter(words) for words in self._words]
         required = [set(Words([t.required]).hashes().tolist()) for t in templates]
         self._required_bits = [
-            sum(1 << i for i, word in enumerate(words) if word in wanted)
+            sum(1 << words.index(word) for word in wanted.intersection(words))
             for words, wanted in zip(self._words, required)
         ]
 
@@ -136,7 +151,8 @@ class TemplateIndex:
         words = Words(some_texts)
         hashes = words.hashes()
         found, taken = [[] for _ in some_texts], np.zeros(len(hashes), bool)
-        ranked = sorted(self._alignments(words, hashes), key=lambda a: (-a[0], -a[1], *a[2:]))
+        alignments = self._alignments(words, hashes, min_coverage)
+        ranked = sorted(alignments, key=lambda a: (-a[0], -a[1], *a[2:]))
         for _, coverage, template, text, first, end in ranked:
             if coverage >= min_coverage and not taken[first:end].any():
                 taken[first:end] = True
@@ -146,7 +162,7 @@ class TemplateIndex:
                 found[text].append((name, form, coverage, *span))
         return [sorted(matches, key=lambda match: match[3]) for matches in found]
 
-    def _alignments(self, words: Words, hashes: np.ndarray) -> Iterator[tuple]:
+    def _alignments(self, words: Words, hashes: np.ndarray, min_coverage: float) -> Iterator[tuple]:
         """Score, coverage, template, text and span of words, for each candidate that aligns."""
         tried = set()
         for template, text, diagonal in self._candidates(words, hashes):
@@ -156,7 +172,12 @@ class TemplateIndex:
             tried.update((template, text, diagonal + d) for d in range(-(band // 2), band // 2 + 1))
             low = max(diagonal - band, int(words.offsets[text]))
             high = min(diagonal + len(wording) + band, int(words.offsets[text + 1]))
-            best = align(wording, hashes[low:high].tolist(), diagonal - low, band)
+            # Common word pairs make ordinary prose a candidate for long templates, but no alignment
+            # can cover more words than the two share.
+            shared = Counter(hashes[low:high].tolist()) & self._counts[template]
+            if shared.total() / len(wording) < min_coverage:
+                continue
+            best = align(wording, hashes[low:high], diagonal - low, band)
             if best.matched and not self._required_bits[template] & ~best.matched:
                 coverage = best.matched.bit_count() / len(wording)
                 yield best.score, coverage, template, text, low + best.first, low + best.end

@@ -26,6 +26,11 @@ def found_in(text):
     return [(name, coverage, text[start:end]) for name, _, coverage, start, end in matches]
 
 
+def wording_of(name, form):
+    (text,) = (t.text for t in TEMPLATES if (t.license, t.form) == (name, form))
+    return text
+
+
 def test_every_template_is_told_from_all_others():
     for template in TEMPLATES:
         wording = template.text.strip(".\n").upper().replace(" ", "\n * ")
@@ -33,6 +38,46 @@ def test_every_template_is_told_from_all_others():
         assert found_in(text) == [(template.license, 1.0, wording)]
 
 
+@pytest.mark.parametrize(
+    ("name", "form", "ending"),
+    [
+        ("ISC", "text", "PERFORMANCE OF THIS SOFTWARE"),
+        ("BSD-2-Clause", "text", "POSSIBILITY OF SUCH DAMAGE"),
+        ("BSD-3-Clause", "text", "POSSIBILITY OF SUCH DAMAGE"),
+        ("Unlicense", "text", "please refer to"),
+        ("Apache-2.0", "text", "limitations under the License"),
+        ("CC0-1.0", "text", "this CC0 or use of the Work"),
+        ("MPL-2.0", "text", "defined by the Mozilla Public License, v. 2.0"),
+        ("GPL-2.0", "text", "instead of this License"),
+        ("GPL-3.0", "text", "why-not-lgpl.html"),
+        ("LGPL-2.1", "text", "all there is to it"),
+        ("LGPL-3.0", "text", "that version for the Library"),
+        ("GPL-2.0", "header", "write to the Free Software Foundation, Inc"),
+        ("AGPL-3.0", "header", "along with this program. If not, see"),
+    ],
+)
+def test_a_whole_license_is_matched_to_its_last_word(name, form, ending):
+    text = f"{prose(1, 30)}\n{wording_of(name, form)}\n{prose(2, 30)}"
+    (((*match, _, end),),) = INDEX.matches([text], MIN_COVERAGE)
+    assert match == [name, form, 1.0] and " ".join(text[:end].split()).endswith(ending)
+
+
+def test_an_opening_alone_is_reported_as_an_excerpt():
+    openings = {
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "ISC": wording_of("ISC", "text").partition("THE SOFTWARE")[0],
+        "BSD-3-Clause": wording_of("BSD-3-Clause", "text").partition("THIS SOFTWARE")[0],
+        "GPL-3.0": wording_of("GPL-3.0", "header").partition("This program is distributed")[0],
+    }
+    found = INDEX.matches(list(openings.values()), MIN_COVERAGE)
+    assert [match[:2] for (match,) in found] == [(name, "excerpt") for name in openings]
+
+
+def test_a_gnu_header_is_named_by_its_grant():
+    mixed = wording_of("GPL-3.0", "header").replace("General", "Lesser General", 1)
+    assert [name for name, *_ in found_in(mixed)] == ["LGPL-3.0"]
+
+
 def test_an_edited_license_is_matched_with_lower_coverage():
     edited = " ".join([*MIT[:30], "and", "so", "on", *MIT[30:60], "other", *MIT[70:]])
     ((name, coverage, span),) = found_in(f"{prose(1, 20_000)} {edited} {prose(2, 9)}")
