Jaccard join: count shingles in one shuffle

Symptom: The Jaccard join (near_copies) shuffled 506 MB to read 0.10 GB of documents.
Evidence: Ordering shingles by frequency moved them once to count them and again to join the counts back, 94 MB in three exchanges.
Fix: A window counts them in one exchange. The most common shingles, 16,384 at most at any corpus size, are counted apart and broadcast, so they crowd no task. All counts stay exact.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 868 -> 860 s, shuffle 2.58 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.43 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5023 -> 4564 s, shuffle 36.69 -> 17.49 GB, spill 12.42 -> 7.91 GB, read 23.25 -> 25.30 GB, longest task 43 -> 48 s, peak JVM execution memory of a task 1107 -> 772 MB; with hot keys, at 0.6 GB of input CPU 743 -> 636 s, shuffle 0.97 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.94 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 143 -> 105 MB.

@@ -25,7 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.batches import Batches, as_lists, map_batches, offsets_of, text_slices
@@ -42,6 +42,10 @@ BLOCK_WEIGHT = 2**18
 
 # The counted slice of hashes, relative to the share of a set that a partner may lack.
 _SCREEN_MARGIN = Fraction(3, 2)
+# A shingle is frequent in a slice of texts if this many of them have it.
+_FREQUENT_HOLDERS = 4
+# The rows of the broadcast table of common shingles, whatever the size of the corpus.
+_COMMON_SHINGLES = 2**14
 
 
 def find_near_copies(
@@ -204,15 +208,13 @@ def _ordered_sets(keyed: DataFrame, nodes: DataFrame, words: int, threshold: Fra
     """
     chosen = keyed.dropDuplicates(["key"]).join(nodes, "key").select("node", "text")
     work = partial(_list_shingles, words=words)
-    listed = settle(map_batches(chosen, work, "node long, shingles array<long>"))
-    postings = listed.select("node", F.explode("shingles").alias("shingle"))
-    counts = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("leader"))
+    schema = "node long, shingles array<long>, frequent array<long>"
+    postings = _counted_postings(settle(map_batches(chosen, work, schema)))
     token = F.shiftleft(F.least(F.floor(F.log2("n")), F.lit(31)), HASH_BITS) + F.col("shingle")
-    # With both sides stored, adaptive execution can split the join on a very common shingle.
-    shared = settle(counts.where("n > 1").select("shingle", token.alias("token"), "leader"))
+    shared = postings.where("n > 1").select("node", token.alias("token"), "leader")
 
     entries = F.sort_array(F.collect_list(F.struct("token", "leader"))).alias("entries")
-    sets = postings.join(shared, "shingle").repartition("node").groupBy("node").agg(entries)
+    sets = shared.repartition("node").groupBy("node").agg(entries)
     share, whole = threshold.as_integer_ratio()
     least_overlap = F.expr(f"(size * {share} + {whole - 1}) DIV {whole}").cast("int")
     prefix_length = F.size("entries") - least_overlap + 1
@@ -229,6 +231,26 @@ def _ordered_sets(keyed: DataFrame, nodes: DataFrame, words: int, threshold: Fra
     )
 
 
+def _counted_postings(listed: DataFrame) -> DataFrame:
+    """Each ``node`` and ``shingle``, with how many nodes have it, ``n``, and their ``leader``.
+
+    A window counts them in one shuffle. The most common shingles would crowd single tasks there,
+    so they are counted apart and their rows stay in place. Either way, every row is counted.
+    """
+    postings = listed.select("node", F.explode("shingles").alias("shingle"))
+    totals = {"n": F.count("*"), "leader": F.min("node")}
+
+    frequent = listed.select(F.explode("frequent").alias("shingle")).groupBy("shingle").count()
+    commonest = frequent.orderBy(F.desc("count"), "shingle").limit(_COMMON_SHINGLES)
+    crowds = postings.join(F.broadcast(commonest), "shingle", "left_semi").groupBy("shingle")
+    common = F.broadcast(settle(crowds.agg(*[total.alias(n) for n, total in totals.items()])))
+
+    holders = Window.partitionBy("shingle")
+    others = postings.join(common, "shingle", "left_anti")
+    counted = others.withColumns({name: total.over(holders) for name, total in totals.items()})
+    return counted.unionByName(postings.join(common, "shingle"))
+
+
 def _placements(sets: DataFrame, block_weight: int) -> DataFrame:
     """Split each home into blocks: every node's own, and those that the home's anchor visits."""
     # The set with the fewest shingles of its own, and the least rare ones, links to most others.
@@ -317,8 +339,12 @@ def _summarize(batches: Batches, words: int, screen_below: int) -> Iterator[pa.R
 
 def _list_shingles(batches: Batches, words: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        shingles = _lists(shingle_sets(batch["text"], words))
-        yield pa.record_batch({"node": batch["node"], "shingles": shingles})
+        sets = shingle_sets(batch["text"], words)
+        distinct, holders = np.unique(np.concatenate(sets), return_counts=True)
+        frequent = [own[holders[distinct.searchsorted(own)] >= _FREQUENT_HOLDERS] for own in sets]
+        yield pa.record_batch(
+            {"node": batch["node"], "shingles": _lists(sets), "frequent": _lists(frequent)}
+        )
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:

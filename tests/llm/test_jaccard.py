@@ -1,16 +1,20 @@
 """The prefix-tree join finds exactly the components that comparing all pairs would."""
 
+import io
 import random
+import re
 from collections import Counter
+from contextlib import redirect_stdout
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from holdfast.llm import queries
+from holdfast.llm import frames, jaccard, queries
 from holdfast.llm.components import component_roots
 from holdfast.llm.jaccard import drop_near_copies, find_links, find_near_copies
 from holdfast.llm.prefix_tree import OrderedSet, PrefixTree
@@ -94,6 +98,31 @@ def test_the_query_matches_all_pairs(spark, corpus_dir, corpus_sql):
     assert in_order(found) == all_pairs(rows, 4, Fraction(85, 100))
 
 
+@pytest.fixture(scope="module")
+def plans(large_spark):
+    """The plan of every table that the join stores, as it would be for a huge corpus."""
+    with patch.object(frames, "stage", wraps=frames.stage) as stage:
+        find_near_copies(documents(large_spark, [(1, prose(1, 50)), (2, prose(1, 51))]))
+    with redirect_stdout(io.StringIO()) as printed:
+        for call in stage.call_args_list:
+            call.args[0].explain()
+    return printed.getvalue().split("== Physical Plan ==")
+
+
+def test_shingles_are_counted_in_one_shuffle_that_the_common_ones_avoid(plans):
+    assert "SortMergeJoin [shingle" not in "".join(plans)
+    [ordering] = [plan for plan in plans if "collect_list" in plan]
+    assert ordering.count("Exchange hashpartitioning(shingle") == 1
+    assert re.search(r"hashpartitioning\(shingle.*\n.*Project.*\n.*Broadcast.*LeftAnti", ordering)
+
+
+def test_odd_rows_and_a_full_table_of_common_shingles_change_no_component(large_spark):
+    rows = [*edited_families()[-60:], *ODD_ROWS, *ODD_ROWS[:-3]]
+    with patch.object(jaccard, "_COMMON_SHINGLES", 20):
+        found = find_near_copies(documents(large_spark, rows))
+    assert in_order(found.collect()) == all_pairs(rows, 5, Fraction("0.8"))
+
+
 SETS = st.lists(st.tuples(st.sets(st.integers(0, 9), min_size=1), st.integers(0, 2)), min_size=1)
 
 
