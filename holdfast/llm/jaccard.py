Jaccard join: shuffle only the texts that may link, once

Symptom: The Jaccard join (near_copies) moved every text twice to fetch the fifth of them that may have a partner.
Evidence: Two exchanges of 114 MB each, of 448 MB on 0.10 GB. The second came from a cast of the key, whose fields are nullable once stored.
Fix: Cast the key before repeated rows are dropped, so the join reuses that exchange, and put the existing Bloom filter in front of it. The filter never exceeds spark.holdfast.broadcastBytes; with too many keys it is skipped and each text moves once.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 868 -> 860 s, shuffle 2.58 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.43 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5023 -> 4564 s, shuffle 36.69 -> 17.49 GB, spill 12.42 -> 7.91 GB, read 23.25 -> 25.30 GB, longest task 43 -> 48 s, peak JVM execution memory of a task 1107 -> 772 MB; with hot keys, at 0.6 GB of input CPU 743 -> 636 s, shuffle 0.97 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.94 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 143 -> 105 MB.

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.batches import Batches, as_lists, map_batches, offsets_of, text_slices
 from holdfast.llm.block_join import SET_WEIGHT, join_blocks, label_groups, link_groups, list_links
+from holdfast.llm.bloom import sift
 from holdfast.llm.components import component_roots
 from holdfast.llm.frames import document_key, settle, texts, with_group_totals
 from holdfast.llm.prefix_tree import is_enough
@@ -206,7 +207,7 @@ def _ordered_sets(keyed: DataFrame, nodes: DataFrame, words: int, threshold: Fra
     The home is the smallest node that has one of the prefix's shingles. Near copies tend to agree
     on it, which saves them visits; the result doesn't depend on it.
     """
-    chosen = keyed.dropDuplicates(["key"]).join(nodes, "key").select("node", "text")
+    chosen = _texts_of(keyed, nodes)
     work = partial(_list_shingles, words=words)
     schema = "node long, shingles array<long>, frequent array<long>"
     postings = _counted_postings(settle(map_batches(chosen, work, schema)))
@@ -231,6 +232,14 @@ def _ordered_sets(keyed: DataFrame, nodes: DataFrame, words: int, threshold: Fra
     )
 
 
+def _texts_of(keyed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``text``. A Bloom filter keeps most other texts out of the shuffle."""
+    # The fields of a stored key are nullable. A cast left to the join would cost a second shuffle.
+    alike = keyed.withColumn("key", F.col("key").cast(nodes.schema["key"].dataType))
+    suspects = sift(alike, nodes).suspects
+    return suspects.dropDuplicates(["key"]).join(nodes, "key").select("node", "text")
+
+
 def _counted_postings(listed: DataFrame) -> DataFrame:
     """Each ``node`` and ``shingle``, with how many nodes have it, ``n``, and their ``leader``.
 

@@ -123,6 +123,23 @@ def test_odd_rows_and_a_full_table_of_common_shingles_change_no_component(large_
     assert in_order(found.collect()) == all_pairs(rows, 5, Fraction("0.8"))
 
 
+def test_texts_are_filtered_before_their_only_shuffle(plans):
+    [fetching] = [plan for plan in plans if "partial_first(text" in plan]
+    after_filtering, _, before = fetching.partition("partial_first(text")
+    assert after_filtering.count("Exchange") == 1
+    assert "BroadcastHashJoin" in before
+
+
+@pytest.mark.parametrize("n_pairs", [8, 40])
+def test_a_crowded_or_skipped_filter_loses_no_text(large_spark, n_pairs):
+    rows = [(n, prose(n // 2, 40 + n % 2)) for n in range(2 * n_pairs)]
+    rows += [(100 + n, prose(100 + n, 40)) for n in range(40)]
+    # Near copies without an id, under an id that another text has, and in a repeated row.
+    rows += [(None, prose(0, 42)), (0, prose(1, 42)), rows[4], *ODD_ROWS]
+    found = find_near_copies(documents(large_spark, rows))
+    assert in_order(found.collect()) == all_pairs(rows, 5, Fraction("0.8"))
+
+
 SETS = st.lists(st.tuples(st.sets(st.integers(0, 9), min_size=1), st.integers(0, 2)), min_size=1)
 
 
