strata_column_stability: shuffle each subscriber's rows once

Symptom: The query shuffled 76 MB on a mart of 0.07 GB, of which it reads 13 columns.
Evidence: Three exchanges of about 25 MB moved the same rows: one to settle each month's levels, and one for each side of the join with the month before.
Fix: Partition by subscriber once, settle the levels there and find the month before with a window. Hot ids such as a reseller's pool, 1,000 at most, are first reduced to a row a month. No table is broadcast.
Effect: at 1 GB of input CPU 514 -> 453 s, shuffle 0.78 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.19 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 369 -> 69 MB; at 6 GB of input CPU 1242 -> 938 s, shuffle 4.69 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.14 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 537 -> 151 MB; with hot keys, at 1 GB of input CPU 489 -> 411 s, shuffle 0.65 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.18 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 302 -> 69 MB.

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.values import KEY_SEPARATOR, WHOLE_BASE, finite, level, ratio
 from holdfast.operators.design import FRAGMENTATION_LIMITS, FragmentationLimits, size_statistics
 from holdfast.operators.history import subscriber_months
-from holdfast.operators.lookup import Lookup
+from holdfast.operators.lookup import HOT_SHARE, Lookup
 from holdfast.operators.reshape import literal, literal_table, melt, stack
+from holdfast.session import shuffle_partitions
 from holdfast.sources.staging import stage
 
 # At a 10% share, a smaller stratum has no control place of its own.
@@ -129,16 +130,11 @@ def collapse_small_strata(
 
 def column_stability(mart: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per month and column: how many subscribers changed level since the month before."""
-    months = stage(subscriber_months(mart, {name: F.min(level(name)) for name in columns}))
-    earlier = months.withColumnsRenamed({name: f"earlier_{name}" for name in ["dt", *columns]})
+    changed = [F.count_if(level(name) != level(f"earlier_{name}")).alias(name) for name in columns]
     changes = (
-        months.withColumn("earlier_dt", F.add_months("dt", -1))
-        .join(earlier, ["earlier_dt", "subs_id"])
+        _with_month_before(_settled_months(mart, columns), columns)
         .groupBy("dt")
-        .agg(
-            F.count("*").alias("compared"),
-            *[F.count_if(F.col(name) != F.col(f"earlier_{name}")).alias(name) for name in columns],
-        )
+        .agg(F.count("*").alias("compared"), *changed)
     )
     return melt(changes, ["dt", "compared"], {name: F.col(name) for name in columns}).select(
         "dt",
@@ -147,3 +143,29 @@ def column_stability(mart: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.col("value").alias("changed"),
         ratio("value", "compared").alias("changed_share"),
     )
+
+
+def _settled_months(mart: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per month and id, each column's value with the smallest level, partitioned by id.
+
+    Hot ids are reduced to a row a month first, so that none of them crowds a partition.
+    """
+    rows = mart.select("dt", "subs_id", *columns).where("dt IS NOT NULL AND subs_id IS NOT NULL")
+    smallest = {name: F.min_by(name, level(name)) for name in columns}
+    is_hot = F.col("subs_id").isin(rows.freqItems(["subs_id"], HOT_SHARE).first()[0])
+    even = rows.where(~is_hot).unionByName(stage(subscriber_months(rows.where(is_hot), smallest)))
+    by_id = even.repartition(shuffle_partitions(mart.sparkSession), "subs_id")
+    return subscriber_months(by_id, smallest)
+
+
+def _with_month_before(months: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``dt`` and ``columns`` beside the id's ``earlier_`` ones, if it has a row a month before."""
+    names = ["dt", *columns]
+    # One month is 28 to 31 days, and other dates in between must not be taken for it.
+    before = Window.partitionBy("subs_id").orderBy("day").rangeBetween(-31, -28)
+    return (
+        months.select("subs_id", F.unix_date("dt").alias("day"), F.struct(*names).alias("now"))
+        .withColumn("nearby", F.collect_list("now").over(before))
+        .select("now.*", F.inline("nearby").alias(*[f"earlier_{name}" for name in names]))
+        .where(F.col("earlier_dt") == F.add_months("dt", -1))
+    )

@@ -102,6 +102,14 @@ def test_campaign_members_are_never_shuffled(large_spark, data_root, plan_of, qu
     assert by_campaign and not re.search("subs_id|experiment_group|outcome", "".join(by_campaign))
 
 
+def test_stability_shuffles_subscribers_once_and_the_pool_only_reduced(query_plan, small_tables):
+    plan = query_plan(design.strata_column_stability)
+    assert "Join" not in plan
+    assert re.findall(r"hashpartitioning\((\w+)", plan) == ["subs_id", "dt"]
+    [pool] = small_tables.sql("SELECT mode(subs_id) AS id FROM monthly_mart")
+    assert re.search(rf"NOT subs_id#\w+ IN.*\b{pool['id']}\b", plan)
+
+
 def test_the_sql_split_spreads_equal_strata_over_many_windows(spark):
     constant = ["active_ind", "flag_4g", "flag_abonka", "lifetime_total", "days_without_payment"]
     mart = spark.range(110_000).selectExpr(

@@ -1,7 +1,7 @@
 """Cases small enough to work out by hand, so that no second implementation is trusted."""
 
 import math
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -221,6 +221,32 @@ def test_stability_compares_consecutive_months_only(spark):
     assert_rows(changes, "dt compared changed changed_share", (FEBRUARY, 2, 1, 0.5))
 
 
+@pytest.mark.parametrize("copies", [1, 200])
+def test_stability_treats_odd_rows_of_rare_and_hot_ids_alike(any_spark, copies):
+    # As text, 10 comes before 2, and MISSING between upper and lower case.
+    rows = [(JANUARY, 1, "a", 2), (JANUARY, 1, None, 10), (FEBRUARY, 1, "MISSING", 10)]
+    rows += [(JANUARY, 2, "A", None), (JANUARY, 2, None, 1), (FEBRUARY, 2, "A ", None)]
+    rows += [(JANUARY, None, "a", 1), (FEBRUARY, None, "b", 0), (None, 1, "", 0)]
+    # The last days of March all follow the last of February; the 27th follows no row.
+    rows += [(date(2026, 2, day), 3, plan, 0) for day, plan in [(26, "x"), (28, "")]]
+    rows += [(date(2026, 3, day), 3, "", day % 2) for day in (2, 27, 28, 31)]
+    strangers = [(JANUARY, n, "a", 0) for n in range(10, 10_000)]
+    schema = "dt date, subs_id bigint, plan string, flag smallint"
+    cells = frame_of(any_spark, schema, rows * copies + strangers).coalesce(1)
+    assert_rows(
+        design_search.column_stability(cells, ["plan", "flag"]),
+        "dt feature compared changed",
+        *[(FEBRUARY, "plan", 2, 1), (FEBRUARY, "flag", 2, 1)],
+        *[(date(2026, 3, 28), "plan", 1, 0), (date(2026, 3, 28), "flag", 1, 0)],
+        *[(date(2026, 3, 31), "plan", 1, 0), (date(2026, 3, 31), "flag", 1, 1)],
+    )
+
+
+def test_an_empty_mart_has_no_stability(spark):
+    cells = frame_of(spark, "dt date, subs_id bigint, plan string", [])
+    assert design_search.column_stability(cells, ["plan"]).collect() == []
+
+
 def test_fields_on_the_limits_are_accepted(spark):
     table = spark.range(200).selectExpr(
         "id % 100 AS hundred",
