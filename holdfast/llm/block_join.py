Jaccard join: keep most sets out of the joins that place them

Symptom: The Jaccard join (near_copies) shuffled every ordered set twice just to learn its blocks, before moving it there.
Evidence: Two exchanges by node of 85 MB each on 0.51 GB, although most homes fit one block and the second join kept 1,634 rows for 21,186 sets.
Fix: Only sets of split homes and of visited blocks enter those joins, picked by the size-limited Bloom filter. The others go straight to their home's block. join_blocks now takes stays that already carry their sets.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 868 -> 860 s, shuffle 2.58 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.43 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5023 -> 4564 s, shuffle 36.69 -> 17.49 GB, spill 12.42 -> 7.91 GB, read 23.25 -> 25.30 GB, longest task 43 -> 48 s, peak JVM execution memory of a task 1107 -> 772 MB; with hot keys, at 0.6 GB of input CPU 743 -> 636 s, shuffle 0.97 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.94 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 143 -> 105 MB.

@@ -93,14 +93,13 @@ def list_links(block: Block) -> Iterator[tuple[int, int, int]]:
 
 
 def join_blocks(
-    sets: DataFrame,
     stays: DataFrame,
     join: Callable[[Block], Iterator[tuple[int, ...]]],
     columns: list[str],
     threshold: Fraction,
     party_weight: int,
 ) -> DataFrame:
-    """Bring each set to the blocks that ``stays`` names, and list what ``join`` finds in each."""
+    """Bring the sets in ``stays`` to their blocks, and list what ``join`` finds in each."""
 
     def rows(batches: Batches) -> Iterator[tuple[int, ...]]:
         for _, present in groupby(_read_stays(batches), lambda stay: stay.block):
@@ -116,7 +115,7 @@ def join_blocks(
         while some := list(islice(found, _OUTPUT_ROWS)):
             yield pa.record_batch(list(np.array(some, np.int64).T), columns)
 
-    loaded = stays.join(sets, "node").select("block", "is_visitor", "label", "size", "tokens")
+    loaded = stays.select("block", "is_visitor", "label", "size", "tokens")
     arranged = loaded.repartition("block").sortWithinPartitions("block", "is_visitor")
     return map_batches(arranged, work, ", ".join(f"{name} long" for name in columns))
 

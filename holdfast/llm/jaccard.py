@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.batches import Batches, as_lists, map_batches, offsets_of, text_slices
 from holdfast.llm.block_join import SET_WEIGHT, join_blocks, label_groups, link_groups, list_links
-from holdfast.llm.bloom import sift
+from holdfast.llm.bloom import Sifted, sift
 from holdfast.llm.components import component_roots
 from holdfast.llm.frames import document_key, settle, texts, with_group_totals
 from holdfast.llm.prefix_tree import is_enough
@@ -113,8 +113,8 @@ def find_links(
     rows, nodes, sets = _prepare(docs, shingle_words, limit)
     residents = _placements(sets, block_weight).where("NOT is_visitor")
     alone = settle(residents.withColumn("weight", F.lit(1)))
-    stays = _stays(alone, _visits(sets, alone, limit))
-    links = settle(join_blocks(sets, stays, list_links, ["a", "b", "overlap"], limit, block_weight))
+    stays = _stays(alone, _visits(sets, alone, limit)).join(sets, "node")
+    links = settle(join_blocks(stays, list_links, ["a", "b", "overlap"], limit, block_weight))
     for end in ("a", "b"):
         named = nodes.select("node", "key", "size").toDF(end, f"key_{end}", f"size_{end}")
         links = links.join(named, end)
@@ -152,11 +152,12 @@ def _components(docs: DataFrame, words: int, threshold: float, block_weight: int
     """Each row's ``key`` and ``n_shingles``, and its component's ``first`` key and size."""
     limit = _exact(threshold)
     rows, nodes, sets = _prepare(docs, words, limit)
-    join = partial(join_blocks, sets, threshold=limit, party_weight=block_weight)
-    placements = _placements(sets, block_weight)
-    groups = settle(join(placements, label_groups, ["node", "block", "label", "weight"]))
-    stays = _shifts(groups, _visits(sets, groups, limit), block_weight)
-    roots = component_roots(join(stays, link_groups, ["a", "b"]))
+    join = partial(join_blocks, threshold=limit, party_weight=block_weight)
+    placed = _placed_sets(sets, block_weight)
+    groups = settle(join(placed, label_groups, ["node", "block", "label", "weight"]))
+    stays = settle(_shifts(groups, _visits(sets, groups, limit), block_weight))
+    needed = _sift_by(sets, stays, "node").suspects
+    roots = component_roots(join(stays.join(needed, "node"), link_groups, ["a", "b"]))
 
     grouped = nodes.join(groups.select("node", "label"), "node", "left")
     labelled = grouped.withColumn("label", F.coalesce("label", "node"))
@@ -260,6 +261,19 @@ def _counted_postings(listed: DataFrame) -> DataFrame:
     return counted.unionByName(postings.join(common, "shingle"))
 
 
+def _placed_sets(sets: DataFrame, block_weight: int) -> DataFrame:
+    """The sets with their :func:`_placements`. Those whose home fits one block need no join."""
+    homes = sets.groupBy("home").agg(F.sum(F.col("n_tokens") + SET_WEIGHT).alias("weight"))
+    crowded, others = _sift_by(sets, settle(homes.where(F.col("weight") > block_weight)), "home")
+    at_home = {"block": F.xxhash64("home"), "is_visitor": F.lit(False), "label": F.col("node")}
+    split = _placements(crowded, block_weight).join(crowded, "node")
+    return others.withColumns(at_home).unionByName(split)
+
+
+def _sift_by(sets: DataFrame, stored: DataFrame, name: str) -> Sifted:
+    return sift(sets.withColumn("key", F.col(name)), stored.select(F.col(name).alias("key")))
+
+
 def _placements(sets: DataFrame, block_weight: int) -> DataFrame:
     """Split each home into blocks: every node's own, and those that the home's anchor visits."""
     # The set with the fewest shingles of its own, and the least rare ones, links to most others.

@@ -140,6 +140,13 @@ def test_a_crowded_or_skipped_filter_loses_no_text(large_spark, n_pairs):
     assert in_order(found.collect()) == all_pairs(rows, 5, Fraction("0.8"))
 
 
+def test_only_sets_of_split_homes_and_visited_blocks_are_joined_with_their_places(plans):
+    placing, visiting = (plan for plan in plans if "MapInArrow run(block" in plan)
+    at_home = re.search(r"Union.*?FileScan.*?\n", placing, re.DOTALL)
+    assert at_home and "tokens" in at_home[0] and "Exchange" not in at_home[0]
+    assert re.search(r"BroadcastHashJoin.*\n(?:(?!.*Exchange).*\n)*.*FileScan.*tokens", visiting)
+
+
 SETS = st.lists(st.tuples(st.sets(st.integers(0, 9), min_size=1), st.integers(0, 2)), min_size=1)
 
 
